@@ -141,8 +141,9 @@ class KeyedTable(SnapshotTable):
         self.keys = list(keys)
         self.compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, label: str, keep: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Rows that fail ``keep`` go at the next compaction."""
+        label = label or uuid.uuid4().hex
         if 0 < len(self._live_versions(label)) < self.compact_every:
             self._commit(rows, _CHANGES, label)
             return

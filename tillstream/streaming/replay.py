@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from tillstream.sources.tables import read_table, table_path
 from tillstream.sources.topics import Topics, in_topics
 from tillstream.streaming.run import Mode, StreamRun, wait_for
 
+# Session setting: how many bytes of stored files make one micro-batch. By default it follows the cluster's size.
+MICRO_BATCH_BYTES = "spark.tillstream.microBatchBytes"
 _MICRO_BATCH_BYTES_PER_CORE = 64 * 2**20
 _DATASET = "dataset"
 
@@ -36,19 +37,18 @@ class Replay:
         (self._folder / "waiting" / name).create_once(writer.parquet)
         return self
 
-    def prepare_in_arrival_order(self, inputs: Mapping[str, DataFrame], datasets: int | None = None) -> "Replay":
-        """Divide the inputs at the same arrival times into equal spans.
+    def prepare_in_arrival_order(self, inputs: Mapping[str, DataFrame], least_datasets: int = 2) -> "Replay":
+        """Divide all inputs at the same arrival times, which cut the first one's range into equal spans.
 
-        By default there are enough for each to make a moderate micro-batch on this cluster, and at least two.
+        There are enough datasets for each to make a moderate micro-batch. Rows without a time are in the first.
         """
-        if datasets is None:
-            size = sum(estimated_bytes(rows) for rows in inputs.values())
-            datasets = max(2, math.ceil(size / _micro_batch_bytes(self._folder.spark)))
+        size = sum(estimated_bytes(rows) for rows in inputs.values())
+        datasets = max(least_datasets, math.ceil(size / _micro_batch_bytes(self._folder.spark)))
         micros = F.unix_micros("arrival_ts")
-        times = reduce(DataFrame.union, [rows.select("arrival_ts") for rows in inputs.values()])
-        first, last = times.agg(F.min(micros), F.max(micros)).fillna(0).first()
+        first, last = next(iter(inputs.values())).agg(F.min(micros), F.max(micros)).fillna(0).first()
+        span = F.floor((micros - first) / ((last - first) // datasets + 1))
         for name, rows in inputs.items():
-            self.prepare(name, rows, F.floor((micros - first) / ((last - first) // datasets + 1)))
+            self.prepare(name, rows, F.least(F.greatest(span, F.lit(0)), F.lit(datasets - 1)))
         return self
 
     def source(self, name: str) -> str:
@@ -116,4 +116,5 @@ def catch_up_run(spark: SparkSession, checkpoint: str) -> StreamRun:
 
 
 def _micro_batch_bytes(spark: SparkSession) -> int:
-    return _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    default = _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(MICRO_BATCH_BYTES, str(default)))
