@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -46,6 +48,30 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def deliver(source: Path, schema: str, rows: Iterable[tuple]) -> str:
+    """Add a file of rows to a folder that a job streams from."""
+    source.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), source / f"{len(list(source.iterdir()))}.parquet")
+    return str(source)
+
+
+def message(topic: str, offset: int, seconds: float, value: dict | str | None, partition: int = 0) -> tuple:
+    """A row of the broker's log; a dict is sent as JSON."""
+    return topic, partition, offset, at(seconds), None, json.dumps(value) if isinstance(value, dict) else value
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Make session settings for the time of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in sorted order, nulls first, with times in UTC."""
     if isinstance(rows, DataFrame):

@@ -6,38 +6,31 @@ Each ``as_*`` function gives null unless the value was written as that type.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.plans.barriers import with_columns_once
+
 AMOUNT = "decimal(38,18)"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
-def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct with the named top-level fields as variants, or null unless ``text`` is one JSON object."""
-    fields = ", ".join(f"`{name}` variant" for name in (*names, _SEAL))
-    return _whole_object(text, f"struct<{fields}>")
-
-
-def object_entries(text: Column) -> Column:
-    """A map of all top-level fields to variants, or null unless ``text`` is one JSON object."""
-    return _whole_object(text, "map<string, variant>")
-
+def with_object(rows: DataFrame, name: str, text: Column, fields: Iterable[str] | None = None) -> DataFrame:
+    """Add the column ``name``, which is null unless ``text`` is exactly one JSON object.
 
-def _whole_object(text: Column, schema: str) -> Column:
+    It is a struct of the given top-level ``fields`` or, without those, a map of all of them.
+    """
+    schema = "map<string, variant>"
+    if fields is not None:
+        schema = "struct<" + ", ".join(f"`{field}` variant" for field in (*fields, _SEAL)) + ">"
     # from_json stops at the end of the first value and ignores the rest. Here the text is followed by a seal
     # that holds its hash, so the seal is the array's second element only if nothing stood between the two.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<{schema}>", _STRICT)
-
-    def unseal(pair: Column) -> Column:
-        return F.when(as_integer(F.get(pair, 1)[_SEAL]) == seal, F.get(pair, 0))
-
-    # The lambda's argument stands for the parsed value, so that using it twice doesn't parse twice.
-    return F.transform(F.array(parsed), unseal)[0]
+    parsed = with_columns_once(rows, {name: F.from_json(sealed, f"array<{schema}>", _STRICT)})
+    return with_columns_once(parsed, {name: F.when(F.get(name, 1)[_SEAL].try_cast("bigint") == seal, F.get(name, 0))})
 
 
 def json_type(value: Column) -> Column:

@@ -22,12 +22,12 @@ def segment_users(
     tables = (views.select("user_id", "seq").distinct(), carts, sales, payments)
     rows = stack_activity(*[table.select("user_id", F.lit(1).alias(name)) for table, name in zip(tables, _COUNTS)])
     users = materialize(rows.groupBy("user_id").agg(*[F.count(name).alias(name) for name in _COUNTS]))
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
 
     # Users with equal counts are one weighted point, which leaves far fewer points than users.
     coordinates = [F.log1p(name) for name in _COUNTS]
     points = users.groupBy(*_COUNTS).count().select(array_to_vector(F.array(*coordinates)).alias("features"), "count")
+    if len(points.take(2)) < 2:
+        return users.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, weightCol="count", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, seed=0)
     centres = sorted((centre.tolist() for centre in k_means.fit(points).clusterCenters()), key=sum)
     distances = [

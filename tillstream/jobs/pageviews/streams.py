@@ -112,19 +112,14 @@ def start_event_time_url_counts(
     views = run.read_records(spark, source, schemas.PAGE_VIEWS).where(cleaning.is_complete())
     views = cleaning.drop_bots(views).withColumn("timing", timing)
     is_on_time = F.col("timing").isNull()
-    counts = (
-        run.watermarked(views.where(is_on_time), "event_time", max_late_seconds + max_early_seconds)
-        # Unlike dropDuplicates, an aggregation merges a view's copies before the shuffle.
-        .groupBy(F.window("event_time", f"{window_seconds} seconds"), "url", "page_view_id")
-        .count()
-        .groupBy("window", "url")
-        .agg(F.count("*").alias("view_count"))
-        .select(F.col("window.start").alias("window_start"), "url", "view_count")
-    )
+    on_time = run.watermarked(views.where(is_on_time), "event_time", max_late_seconds + max_early_seconds)
+    # Unlike dropDuplicates, an aggregation merges a view's copies before the shuffle, and gives out whole windows.
+    distinct_views = on_time.groupBy(F.window("event_time", f"{window_seconds} seconds"), "url", "page_view_id").count()
     counts_table, off_time_table = url_counts(spark, output), off_time_views(spark, output)
 
     def store(batch: MicroBatch) -> None:
-        counts_table.append(batch.rows.where(is_on_time), batch.label)
+        windows = batch.rows.where(is_on_time).groupBy(F.col("window.start").alias("window_start"), "url")
+        counts_table.append(windows.agg(F.count("*").alias("view_count")), batch.label)
         off_time_table.append(batch.rows.where(~is_on_time), batch.label)
 
-    return run.start(counts.unionByName(views.where(~is_on_time), allowMissingColumns=True), store)
+    return run.start(distinct_views.unionByName(views.where(~is_on_time), allowMissingColumns=True), store)

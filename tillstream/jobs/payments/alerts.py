@@ -11,7 +11,7 @@ from tillstream.operators.intervals import arrival_window, with_window_bounds
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.schemas import ARRIVAL_ORDER, MONEY_TOTAL
 from tillstream.sources.messages import encode
-from tillstream.streaming.run import StreamRun
+from tillstream.streaming.run import MicroBatch, StreamRun
 from tillstream.streaming.sinks import Outbox
 
 _ALERT = (
@@ -50,20 +50,23 @@ def start_velocity_alerts(
     """Publish an alert for each sliding window in which a sender's accepted payments reach a count or an amount."""
     payments = run.watermarked(run.read_records(spark, source, schemas.PAYMENTS))
     accepted = accepted_payments(payments, blocked_users).where(F.col("user_id").isNotNull())
-    # Two aggregations count recipients exactly without keeping a set of them in any one state row.
-    alerts = (
-        accepted.groupBy(arrival_window(window_seconds, slide_seconds), *PARTIES)
-        .agg(F.count("*").alias("payments"), F.sum("amount").alias("amount"))
-        .groupBy("window", "user_id")
-        .agg(
+    # The state has one row per recipient, so no state row holds a set that could grow.
+    per_recipient = accepted.groupBy(arrival_window(window_seconds, slide_seconds), *PARTIES).agg(
+        F.count("*").alias("payments"), F.sum("amount").alias("amount")
+    )
+    outbox = velocity_outbox(spark, output, brokers)
+
+    def alert(batch: MicroBatch) -> None:
+        # All rows of a window leave the state in the same micro-batch.
+        totals = batch.rows.groupBy("window", "user_id").agg(
             F.sum("payments").alias("payment_count"),
             F.sum("amount").alias("total_amount"),
             F.count("to_user_id").alias("recipient_count"),
         )
-        .where((F.col("payment_count") >= min_count) | (F.col("total_amount") >= min_amount))
-    )
-    messages = encode(with_window_bounds(alerts), output_topic, "user_id", _ALERT_FIELDS)
-    return run.deliver(messages, velocity_outbox(spark, output, brokers).publish, slide_seconds)
+        alerts = totals.where((F.col("payment_count") >= min_count) | (F.col("total_amount") >= min_amount))
+        outbox.publish(encode(with_window_bounds(alerts), output_topic, "user_id", _ALERT_FIELDS), batch.label)
+
+    return run.start(per_recipient, alert, slide_seconds)
 
 
 def repeated_payments(payments: DataFrame, within_seconds: int = 10) -> DataFrame:

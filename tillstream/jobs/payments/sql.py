@@ -22,11 +22,14 @@ _ENTRIES = f"""(
     UNION ALL SELECT seq, 'credit', to_user_id, arrival_ts, amount FROM {_ACCEPTED} WHERE to_user_id IS NOT NULL
 )"""
 
+# Spark writes a decimal below a millionth with an exponent.
+_AMOUNT_TEXT = """if(amount >= 0.000001, amount::VARCHAR,
+    rtrim(digits[1] || '.' || digits[2:], '.') || 'E-' || (19 - len(digits)))"""
+
 VALIDATED_MESSAGES = f"""
 SELECT partition_id, msg_offset, user_id AS id, to_user_id, amount, user_id AS msg_key,
-    format('{{{{"id":{{}},"to":{{}},"amount":{{}}}}}}', coalesce(to_json(user_id), 'null'),
-        coalesce(to_json(to_user_id), 'null'), amount::VARCHAR) AS msg_value
-FROM {DECODED_PAYMENTS} WHERE reason IS NULL AND {_IS_ACCEPTED}
+    left(json_object('id', user_id, 'to', to_user_id), -1) || ',"amount":' || {_AMOUNT_TEXT} || '}}' AS msg_value
+FROM (SELECT *, ltrim(amount::VARCHAR, '0.') AS digits FROM {DECODED_PAYMENTS}) WHERE reason IS NULL AND {_IS_ACCEPTED}
 """
 
 POSITIVE_PAYMENTS = "SELECT * FROM payments WHERE amount > 0"

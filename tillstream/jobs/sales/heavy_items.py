@@ -11,7 +11,7 @@ from tillstream.functions.time import arrival_day
 from tillstream.sources.stored import KeyedTable
 from tillstream.streaming.run import StreamRun
 
-_HEAVY_ITEMS = "arrival_day date, day_total bigint, items array<struct<item_id: string, count_estimate: bigint>>"
+_HEAVY_ITEMS = "arrival_day date, day_total bigint, items array<struct<item: string, count: bigint>>"
 
 # A frequent-items sketch with n counters is off by at most 3.5 / n of the total: here under a tenth of the share.
 _COUNTERS_PER_HEAVY_ITEM = 40
@@ -43,7 +43,8 @@ def start_heavy_items(
 
 def read_heavy_items(spark: SparkSession, output: str) -> DataFrame:
     """One row per day and heavy item, as of the job's latest batch."""
-    return _table(spark, output).read().select("arrival_day", F.inline("items"), "day_total")
+    days = _table(spark, output).read()
+    return days.select("arrival_day", F.inline("items").alias("item_id", "count_estimate"), "day_total")
 
 
 def _table(spark: SparkSession, output: str) -> KeyedTable:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import lower_case_words
-from tillstream.operators.ranking import top_per_group
+from tillstream.operators.frequent import most_frequent
+from tillstream.plans.barriers import with_columns_once
 from tillstream.plans.sizing import spread
 
 PHRASE_LENGTHS = (2, 3)
@@ -18,22 +19,21 @@ def top_phrases(texts: DataFrame, top: int = 100, lengths: Sequence[int] = PHRAS
     A phrase is that many consecutive words of one line, in lower case and joined by single spaces.
     """
     lines = spread(texts.select("text")).select(F.explode(F.split("text", r"[\r\n]+")).alias("line"))
-    # The generator keeps the optimizer from splitting the line again at each use of its words.
-    words = lines.select(F.explode(F.array(lower_case_words(F.col("line")))).alias("words"))
+    words = with_columns_once(lines, {"words": lower_case_words(F.col("line"))})
     length = F.col("phrase_length")
-    counts = (
+    phrases = (
         words.withColumn("phrase_length", F.explode(F.lit(list(lengths))))
         .where(F.size("words") >= length)
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
-        .groupBy("phrase_length", F.array_join(F.slice("words", F.col("start"), length), " ").alias("phrase"))
-        .agg(F.count("*").alias("occurrences"))
+        .select("phrase_length", F.array_join(F.slice("words", F.col("start"), length), " ").alias("phrase"))
+    )
+    return most_frequent(phrases, "phrase_length", "phrase", top).select(
+        "phrase_length", F.col("rank").alias("phrase_rank"), "phrase", F.col("count").alias("occurrences")
     )
-    ranked = top_per_group(counts, ["phrase_length"], [F.desc("occurrences"), "phrase"], top, "phrase_rank")
-    return ranked.select("phrase_length", "phrase_rank", "phrase", "occurrences")
 
 
 def top_phrases_of_files(spark: SparkSession, paths: list[str], top: int = 100) -> DataFrame:
     """Find the most frequent phrases of two and three words in text files or folders of them."""
     if not paths:
-        raise ValueError("usage: top-phrases-of-files --paths PATH [PATH ...]")
+        raise ValueError("usage: top_phrases_of_files(spark, [PATH, ...]) needs at least one path")
     return top_phrases(spark.read.text(list(paths)).toDF("text"), top)

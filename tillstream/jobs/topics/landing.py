@@ -76,8 +76,7 @@ def quarantine_messages(messages: DataFrame, output: str, strict: bool = False)
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level JSON fields each topic carries, with which types, and in what share of its objects."""
-    entries = json.object_entries(F.col("msg_value"))
-    objects = spread(messages).select("topic", "arrival_ts", F.explode(F.array_compact(F.array(entries))).alias("entries"))
+    objects = json.with_object(spread(messages), "entries", F.col("msg_value")).where(F.col("entries").isNotNull())
     # A null name stands for the object itself, so one pass also counts each topic's objects.
     names = F.array_append(F.array_distinct(F.map_keys("entries")), F.lit(None).cast("string"))
     counts = materialize(

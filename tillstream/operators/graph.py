@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans.lineage import Iterations, materialize
 
-_WALK_STEPS_PER_SAVE = 6
+_WALK_STEPS_PER_SAVE = 4
+_PASSES_BEFORE_SHORTCUTS = 8
+# Lengths would double without end around a cycle that nothing leads into.
+_LONGEST_SHORTCUT = 2**24
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,63 +54,94 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that can be reached from the nodes in ``sources``, by breadth-first search from all at once.
+    """Each ``node`` that can be reached from the nodes in ``sources``, searching from all of them at once.
 
-    ``hops`` is the least number of edges, and ``source`` the least of the sources at that distance.
+    ``hops`` is the least number of edges, and ``source`` the least of the sources at that distance. Each pass goes
+    one edge further from the nodes that have just improved. A search that isn't done after the first passes is
+    following long chains, so from then on each pass also halves those.
     """
-    iterations = Iterations()
-    edges = iterations.keep(edges.select("src", "dst").distinct())
-    reached = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    for hops in itertools.count():
-        reached, measures = iterations.save(reached, frontier=F.count_if(F.col("hops") == hops))
-        if not measures["frontier"]:
+    states, shortened = Iterations(), Iterations()
+    edges = states.keep(edges.select("src", "dst").distinct().withColumn("length", F.lit(1)))
+    start = [F.lit(0).alias("hops"), F.col("node").alias("source"), F.lit(True).alias("improved")]
+    reached = sources.select("node", *start).distinct()
+    for passes in itertools.count():
+        reached, measures = states.save(reached, improved=F.count_if("improved"))
+        if not measures["improved"]:
             break
-        onward = edges.join(reached.where(F.col("hops") == hops), F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), F.lit(hops + 1).alias("hops"), "source"
-        )
-        reached = first_per_key(reached.unionByName(onward), ["node"], ["hops", "source"])
-    return reached
+        if passes >= _PASSES_BEFORE_SHORTCUTS:
+            edges, _ = shortened.save(_halve_chains(edges, reached), edges=F.count("*"))
+        hops = (F.col("hops") + F.col("length")).alias("hops")
+        onward = edges.join(reached.where("improved"), F.col("src") == F.col("node"))
+        ways = onward.select(F.col("dst").alias("node"), hops, "source", "improved")
+        known = reached.withColumn("improved", F.lit(False))
+        reached = first_per_key(ways.unionByName(known), ["node"], ["hops", "source", "improved"])
+    return reached.drop("improved")
+
+
+def _halve_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Where a node not yet reached has one way in, let its outgoing edges start where that one does."""
+    only_ways_in = (
+        edges.groupBy(F.col("dst").alias("node"))
+        .agg(F.count("*").alias("ways"), F.min("src").alias("before"), F.min("length").alias("extra"))
+        .where((F.col("ways") == 1) & (F.col("extra") < _LONGEST_SHORTCUT))
+        .join(reached, "node", "left_anti")
+    )
+    length = F.col("length") + F.coalesce("extra", F.lit(0))
+    bypassing = (F.col("src") == F.col("node")) & (F.col("length") < _LONGEST_SHORTCUT)
+    return edges.join(only_ways_in, bypassing, "left").select(
+        F.coalesce("before", "src").alias("src"), "dst", length.alias("length")
+    )
 
 
-def random_walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def random_walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-8) -> DataFrame:
     """Each ``node``'s long-run probability (PageRank) as its ``score``. Edges have a ``weight``.
 
     With probability ``damping`` the walk follows an edge, chosen by weight. Otherwise, and always where no edge
-    leaves, it jumps to any node. The loop ends when the errors of all scores add up to less than ``tolerance``.
+    leaves, it jumps to any node. The loop ends once a step changes no score by more than the share ``tolerance``.
     """
     iterations = Iterations()
-    leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    moves = edges.join(leaving, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    # A loop that carries nothing keeps every node in each step's aggregation without a second join.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"))
-    moves = iterations.keep(moves.unionByName(loops))
-    start = moves.groupBy(F.col("src").alias("node")).agg(F.lit(1.0).alias("mass"), F.sum("share").alias("passed_on"))
-
-    # The mass per node averages 1. What isn't passed on along edges is spread evenly, as ``jump``.
-    jump = F.avg(F.col("mass") * (1 - F.col("passed_on")))
-    state, measures = iterations.save(start, jump=jump, total=F.sum("mass"))
-    while measures["total"]:
+    # The loop shuffles numbers instead of names. Storing them is what keeps them the same from step to step.
+    numbered = iterations.keep(nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node")))
+    moves = iterations.keep(_numbered_moves(numbered, edges, damping))
+    start = moves.where(F.col("jumping").isNotNull()).select(F.col("src").alias("node"), F.lit(1.0).alias("mass"), "jumping")
+
+    # The mass that jumps is spread evenly. Using a slightly old figure for it only changes the scale of the limit.
+    sums = {"jump": F.avg(F.col("mass") * F.col("jumping")), "total": F.sum("mass")}
+    state, measures = iterations.save(start, **sums, change=F.max("mass"))
+    while (measures["change"] or 0) > tolerance:
         for _ in range(_WALK_STEPS_PER_SAVE):
             state = _walk_step(state, moves, measures["jump"])
-        change = F.sum(F.abs(F.col("mass") - F.col("mass_before")))
-        state, measures = iterations.save(state, jump=jump, total=F.sum("mass"), change=change)
-        if 2 * measures["change"] / measures["total"] * damping / (1 - damping) < tolerance:
-            break
-    return state.select("node", (F.col("mass") / F.lit(measures["total"])).alias("score"))
+        change = F.max(F.abs(F.col("mass_before") / F.col("mass") - 1))
+        state, measures = iterations.save(state, **sums, change=change)
+    score = (F.col("mass") / F.lit(measures["total"])).alias("score")
+    return state.join(numbered, "node").select(F.col("name").alias("node"), score)
+
+
+def _numbered_moves(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges with the ``share`` of their source's mass that they carry, and one empty loop per node.
+
+    The loops keep every node in each step's aggregation without a second join. They alone have ``jumping``, the
+    share of the node's mass that follows no edge.
+    """
+    leaving = edges.groupBy(F.col("src").alias("name")).agg(F.sum("weight").alias("leaving"))
+    sources = numbered.join(leaving, "name", "left")
+    moves = (
+        edges.join(sources.toDF("src", "from", "leaving"), "src")
+        .join(numbered.toDF("dst", "to"), "dst")
+        .select("from", "to", damping * F.col("weight") / F.col("leaving"), F.lit(None))
+    )
+    loops = sources.select("node", "node", F.lit(0.0), F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping))
+    return moves.union(loops).toDF("src", "dst", "share", "jumping")
 
 
 def _walk_step(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """One step with a fixed ``jump``. Any value leads to the same scores but for their scale."""
-    is_loop = F.col("src") == F.col("dst")
     return (
-        moves.join(state, F.col("src") == F.col("node"))
+        moves.join(state.select(F.col("node").alias("src"), "mass"), "src")
         .groupBy(F.col("dst").alias("node"))
         .agg(
             (F.sum(F.col("mass") * F.col("share")) + jump).alias("mass"),
-            F.max(F.when(is_loop, F.col("mass"))).alias("mass_before"),
-            F.max(F.when(is_loop, F.col("passed_on"))).alias("passed_on"),
+            F.max(F.when(F.col("jumping").isNotNull(), F.col("mass"))).alias("mass_before"),
+            F.max("jumping").alias("jumping"),
         )
     )
 

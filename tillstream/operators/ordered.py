@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.plans.sizing import shuffle_partitions
+from tillstream.runtime import configure
 
 # Session setting: parts are not made smaller than this, as splitting would cost more than it saves.
 MIN_PART_ROWS = "spark.tillstream.minPartRows"
 _DEFAULT_MIN_PART_ROWS = 50_000
-_PARTS_PER_PARTITION = 2
+_PARTS_PER_PARTITION = 8
 _SAMPLES_PER_PART = 32
 _PART = "_part"
 
@@ -152,7 +153,7 @@ class OrderedRows:
 
 def _hot_key_cuts(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
     """The hot keys with the order values at which their parts begin, and the most cuts that any key can have."""
-    spark = guide.sparkSession
+    spark = configure(guide.sparkSession)
     row_count = guide.count()
     part_rows = max(
         int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS))),

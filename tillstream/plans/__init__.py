@@ -1 +1 @@
-"""Help for shaping query plans: cutting lineage and sizing inputs."""
+"""Help for shaping query plans: cutting lineage, sizing inputs and holding filters in place."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from tillstream.runtime import work_folder
+from tillstream.runtime import configure, work_folder
 from tillstream.sources.files import CreatedLocation, Location
 
 
@@ -45,6 +45,6 @@ class Iterations:
 
 
 def _save(rows: DataFrame) -> tuple[DataFrame, CreatedLocation]:
-    spark = rows.sparkSession
+    spark = configure(rows.sparkSession)
     folder = Location(spark, work_folder(spark, "rows")).create_once(rows.write.parquet)
     return spark.read.schema(rows.schema).parquet(folder.path), folder

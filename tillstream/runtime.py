@@ -6,14 +6,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Results are wrong without these.
+REQUIRED_SETTINGS = {
+    # Spark 4.1 skips the shuffle after a union of equally partitioned inputs. Under adaptive execution the union may
+    # then fail to line its inputs up, and an aggregation over it gives a key twice.
+    "spark.sql.unionOutputPartitioning": "false",
+    # JSON allows a name to repeat within an object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 SESSION_DEFAULTS = {
     # Split a join's hot partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON allows a name to repeat within an object.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state lives off the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,7 +30,9 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give the session the library's defaults, leaving alone every setting its owner has made."""
+    """Make the required settings, and the default ones where the session has none. Readers and tables call this."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
     defaults = dict(SESSION_DEFAULTS)
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

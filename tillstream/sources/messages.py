@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import json
 from tillstream.functions.time import parse_zoned_time
+from tillstream.plans.barriers import with_columns_once
 
 CART_KINDS = ("add", "remove")
 REJECTS = "topic string, partition_id bigint, msg_offset bigint, arrival_ts timestamp, reason string, msg_value string"
@@ -107,23 +108,17 @@ def with_fields(messages: DataFrame, records: Mapping[str, Record]) -> DataFrame
     """
     text = F.col("msg_value")
     fields = {field.name: field for record in records.values() for field in record}
-    values = []
+    values = {}
     for name, field in fields.items():
         topics = [topic for topic, record in records.items() if any(other.name == name for other in record)]
-        values.append(F.when(F.col("topic").isin(topics), _value(field, text)).alias(field.column))
+        value = _value(field, text)
+        values[field.column] = value if len(topics) == len(records) else F.when(F.col("topic").isin(topics), value)
     field_fault = F.coalesce(*[F.when(F.col("topic") == topic, _fault(record)) for topic, record in records.items()])
     reason = (
         F.when(text.isNull() | (text == ""), "empty").when(F.col("_json").isNull(), "not_object").otherwise(field_fault)
     )
-    # The optimizer copies an expression into every filter on its result, but not through a generator. So the
-    # two one-row generators make sure that a message is parsed once and each of its fields is converted once.
-    return (
-        messages.where(F.col("topic").isin(*records))
-        .withColumn("_json", F.explode(F.array(json.object_fields(text, fields))))
-        .select("*", F.inline(F.array(F.struct(*values))))
-        .withColumn("reason", reason)
-        .drop("_json")
-    )
+    parsed = json.with_object(messages.where(F.col("topic").isin(*records)), "_json", text, fields)
+    return with_columns_once(parsed, values).withColumn("reason", reason).drop("_json")
 
 
 def decode(messages: DataFrame, records: Mapping[str, Record]) -> DataFrame:

@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.ranking import last_per_key
+from tillstream.runtime import configure
 from tillstream.sources.files import CreatedLocation, Location
 from tillstream.sources.tables import no_rows
 
 
 class _ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
-        self.spark = spark
+        self.spark = configure(spark)
         self.folder = Location(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = list(partition_by)
 
     def _write(self, rows: DataFrame, name: str) -> CreatedLocation | None:
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema.toNullable()]
-        return (self.folder / name).create_once(rows.select(*columns).write.partitionBy(self.partition_by).parquet)
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"the rows for {self.folder.path} lack the columns {sorted(missing)}")
+        return (self.folder / name).create_once(rows.to(self.schema).write.partitionBy(self.partition_by).parquet)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

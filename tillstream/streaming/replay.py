@@ -55,13 +55,6 @@ class Replay:
         """The folder from which the job streams the input ``name``."""
         return (self._folder / "delivered" / name).make_folder().path
 
-    def deliver_next(self) -> bool:
-        """Move the next dataset of every input to its source folder. False if none was left."""
-        numbers = self._datasets("waiting")
-        if numbers:
-            self._deliver(numbers[0])
-        return bool(numbers)
-
     def play(self, start: Callable[[StreamRun], StreamingQuery], stop_after: int | None = None) -> None:
         """Play the waiting datasets, or only the next ``stop_after``, and drain the job with the very last one.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
+from tillstream.plans.barriers import with_columns_once
 from tillstream.sources.files import Location
 from tillstream.sources.stored import SnapshotTable
 from tillstream.sources.tables import stream_files
@@ -124,9 +125,9 @@ class StreamRun:
         end = self._end_of_input(stream.sparkSession).select(end_of_time.alias(column))
         delay = f"{self.lateness_seconds + extra_seconds} seconds"
         timed = stream.unionByName(end, allowMissingColumns=True).withWatermark(column, delay)
-        # Later filters on the other columns stop at the generator, so they can't remove the end before it is seen.
-        others = F.inline(F.array(F.struct(*stream.drop(column).columns)))
-        return timed.where(F.col(column) < end_of_time).select(column, others)
+        # A later filter on another column must not remove the end before the watermark has seen it.
+        others = {name: F.col(name) for name in stream.columns if name != column}
+        return with_columns_once(timed.where(F.col(column) < end_of_time), others)
 
     def start(
         self,
