@@ -60,6 +60,11 @@ def message(topic: str, offset: int, seconds: float, value: dict | str | None, p
     return topic, partition, offset, at(seconds), None, json.dumps(value) if isinstance(value, dict) else value
 
 
+def messages(topic: str, values: Iterable[dict | str | None], seconds_apart: float = 0) -> list[tuple]:
+    """Consecutive rows of one partition of the broker's log."""
+    return [message(topic, offset, offset * seconds_apart, value) for offset, value in enumerate(values)]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Make session settings for the time of a block."""
@@ -108,4 +113,5 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, deliver, frame, message, tuples
+from tests.support import at, deliver, frame, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.carts import abandoned, streams
 from tillstream.operators.intervals import with_batches
@@ -31,8 +31,8 @@ def test_notifications(spark, events, notified):
 
 
 def test_a_remove_after_a_restart_still_cancels_its_batch(spark, source, output, run, drain):
-    events = [(0, "a", "add"), (0, "b", "add"), (1, "a", "remove")]
-    log = [message("cart_event", n, second, {"userId": user, "kind": kind}) for n, (second, user, kind) in enumerate(events)]
+    events = [("a", "add"), ("b", "add"), ("a", "remove")]
+    log = messages("cart_event", [{"userId": user, "kind": kind} for user, kind in events], seconds_apart=0.5)
     for rows, how in [(log[:2], run), (log[2:], drain)]:
         wait_for(abandoned.start_abandoned_carts(spark, deliver(source, schemas.TOPIC_MESSAGES, rows), output, how))
     published = abandoned.notification_outbox(spark, output).sent.read()

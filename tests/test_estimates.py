@@ -74,7 +74,8 @@ def test_seen_id_filter(spark, data_dir):
 
 
 def test_the_stored_filter_takes_under_three_bytes_per_id(spark, output):
-    ledger.summarize_seen_ids(spark.range(10**6).select(F.xxhash64(F.col("id") % 500_000).alias("page_view_id")), output)
+    views = spark.range(10**6).select(F.xxhash64(F.col("id") % 500_000).alias("page_view_id"))
+    ledger.summarize_seen_ids(views, output)
     assert sum(file.stat().st_size for file in Path(output).rglob("*")) < 3 * 500_000
 
 

@@ -14,7 +14,7 @@ from tests.odd_tables import write_odd_tables
 from tests.support import at, data_folder, frame, run_sql, tuples, write_tables
 from tillstream import schemas
 from tillstream.jobs.learning import classifiers, queries, recommendations
-from tillstream.jobs.learning.logistic import LogisticModel, model_table
+from tillstream.jobs.learning.logistic import LogisticModel, with_scores
 from tillstream.sources.tables import read_table
 
 CUTOFF = f"'{queries.TRAINING_CUTOFF}'"
@@ -55,7 +55,7 @@ def test_classifiers_rank_held_out_users(spark, supplied, query, label, table):
     scores = query(spark, supplied).toArrow()
     counts = f"SELECT user_id, count(DISTINCT seq) FROM {table} WHERE user_id IS NOT NULL GROUP BY user_id"
     assert tuples(scores.select([0, 1])) == tuples(run_sql(supplied, counts))
-    truth = run_sql(supplied, f"SELECT user_id, {label} AS label FROM user_labels WHERE held_out AND {label} IS NOT NULL")
+    truth = run_sql(supplied, f"SELECT user_id, {label} AS label FROM user_labels WHERE held_out AND label IS NOT NULL")
     assert area_under_roc(scores.to_pandas().merge(truth.to_pandas()), scores.column_names[2]) > 0.9
 
 
@@ -64,9 +64,9 @@ def test_a_stored_model_gives_the_same_scores_and_held_out_labels_change_nothing
     views, labels = read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "user_labels")
     scores = dict(tuples(classifiers.score_bots(views, labels, output), "user_id", "bot_score"))
     classifiers.score_bots(views, labels.selectExpr("user_id", "is_bot != held_out AS is_bot", "held_out"), output)
-    stored = LogisticModel.load(model_table(spark, output))
+    rescored = with_scores(classifiers.browsing_features(views), output, "bot_score")
     assert len(set(scores.values())) > 1
-    assert dict(tuples(classifiers.browsing_features(views).select("user_id", stored.probability()))) == pytest.approx(scores)
+    assert dict(tuples(rescored, "user_id", "bot_score")) == pytest.approx(scores)
 
 
 def test_training_on_one_class_gives_equal_scores(spark):
@@ -105,7 +105,9 @@ def test_recommendations_beat_the_most_popular_items(spark, supplied):
         else:
             later.add((user, item))
     users, popular = set().union(*buyers.values()), sorted(buyers, key=lambda item: (-len(buyers[item]), item))
-    baseline = {(user, item) for user in users for item in itertools.islice((i for i in popular if user not in buyers[i]), 10)}
+    baseline = set()
+    for user in users:
+        baseline.update(itertools.islice(((user, item) for item in popular if user not in buyers[item]), 10))
 
     offers = tuples(queries.item_recommendations(spark, supplied))
     offered = {(user, item) for user, _, item, _ in offers if item in buyers and user not in buyers[item]}
@@ -117,14 +119,16 @@ def test_recommendations_beat_the_most_popular_items(spark, supplied):
 
 def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     bought = [("all", str(item)) for item in range(30)] + [("other", "x"), ("other", "y")]
-    sales = frame(spark, schemas.ITEM_TRANSACTIONS, [(seq, at(seq), *pair, Decimal(1)) for seq, pair in enumerate(bought)])
-    offers = tuples(recommendations.recommend_items(sales), "user_id", "item_id")
+    sales = [(seq, at(seq), *pair, Decimal(1)) for seq, pair in enumerate(bought)]
+    recommended = recommendations.recommend_items(frame(spark, schemas.ITEM_TRANSACTIONS, sales))
+    offers = tuples(recommended, "user_id", "item_id")
     assert offers[:2] == [("all", "x"), ("all", "y")] and len(offers) == 12
 
 
 def test_the_forecast_beats_repeating_the_last_day(spark, supplied):
     truth = f"""SELECT item_id, DATE {CUTOFF} + ahead AS forecast_day,
-            count(*) FILTER (arrival_ts::DATE = DATE {CUTOFF} + ahead), count(*) FILTER (arrival_ts::DATE = DATE {CUTOFF} - 1)
+            count(*) FILTER (arrival_ts::DATE = DATE {CUTOFF} + ahead),
+            count(*) FILTER (arrival_ts::DATE = DATE {CUTOFF} - 1)
         FROM (SELECT *, unnest([0, 1, 2, 3]) AS ahead FROM item_transactions WHERE amount > 0 AND item_id IS NOT NULL)
         GROUP BY ALL HAVING min(arrival_ts) < {CUTOFF}"""
     forecasts = tuples(queries.item_demand_forecast(spark, supplied), "item_id", "forecast_day", "actual", "forecast")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, message, tuples
+from tests.support import at, frame, messages, tuples
 from tillstream import schemas
 from tillstream.functions.time import parse_zoned_time
 from tillstream.jobs.topics.landing import InvalidMessages, field_census, quarantine_messages
@@ -17,7 +17,7 @@ from tillstream.sources.messages import RECORDS, decode, encode
 
 
 def log_of(spark, topic, values):
-    return frame(spark, schemas.TOPIC_MESSAGES, [message(topic, offset, 0, value) for offset, value in enumerate(values)])
+    return frame(spark, schemas.TOPIC_MESSAGES, messages(topic, values))
 
 
 def decoded(spark, topic, values, column):
@@ -79,8 +79,8 @@ def test_zoned_times_become_instants(spark):
 
 def test_encoding_keeps_nulls_and_writes_times_in_utc(spark):
     rows = frame(spark, "user string, note string, time timestamp", [('é "1"', None, at(0.000001))])
-    messages = encode(rows, "out", "user", {"userId": "user", "note": "note", "at": "time"})
-    [(topic, key, value)] = tuples(messages, "topic", "msg_key", "msg_value")
+    encoded = encode(rows, "out", "user", {"userId": "user", "note": "note", "at": "time"})
+    [(topic, key, value)] = tuples(encoded, "topic", "msg_key", "msg_value")
     assert (topic, key) == ("out", 'é "1"')
     assert json.loads(value) == {"userId": 'é "1"', "note": None, "at": "2025-03-03T00:00:00.000001Z"}
 
@@ -110,6 +110,6 @@ def test_kafka_reader_is_given_brokers_topics_and_stored_offsets(spark):
 
 def test_kafka_records_become_text_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    messages = topics.from_kafka_records(frame(spark, schema, [(None, "é".encode(), "a", 1, 2, at(3))]))
-    assert messages.schema == frame(spark, schemas.TOPIC_MESSAGES, []).schema
-    assert tuples(messages) == [("a", 1, 2, at(3), None, "é")]
+    log = topics.from_kafka_records(frame(spark, schema, [(None, "é".encode(), "a", 1, 2, at(3))]))
+    assert log.schema == frame(spark, schemas.TOPIC_MESSAGES, []).schema
+    assert tuples(log) == [("a", 1, 2, at(3), None, "é")]

@@ -41,10 +41,13 @@ def test_running_aggregates_of_split_keys_equal_a_sequential_walk(spark, pairs):
         following=ordered.next_row("value"),
     )
 
+    def known(values):
+        return [value for value in values if value is not None]
+
     def walk(key, position, own):
         before = [value for other, place, value in rows if other == key and place < position]
         after = [value for other, place, value in rows if other == key and place > position]
-        earlier, so_far, ahead = ([v for v in part if v is not None] for part in (before, [*before, own], [own, *after]))
+        earlier, so_far, ahead = known(before), known([*before, own]), known([own, *after])
         neighbours = [{"value": side[index]} if side else None for side, index in ((before, -1), (after, 0))]
         nearest = [side[index] if side else None for side, index in ((so_far, -1), (ahead, 0))]
         extremes = max(earlier, default=None), min(so_far, default=None)
@@ -63,15 +66,25 @@ def test_a_key_with_most_rows_is_numbered_by_all_tasks(spark):
     assert max(count for _, count, _ in tasks) < 50_000
 
 
+def test_a_key_can_be_cut_into_the_thousands_of_parts_of_a_large_cluster(spark):
+    rows = spark.range(200_000).withColumn("key", F.lit("hot"))
+    with settings(spark, {MIN_PART_ROWS: 1, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 2_000}):
+        by_key = OrderedRows.of(rows, ["key"], ["id"])
+    numbered = by_key.with_columns(number=ordered.running_count()).with_columns(before=ordered.previous_row("number"))
+    assert numbered.rows.where(F.col("before.number") == F.col("id")).count() == 199_999
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_finds_the_nearest_fact(spark, forward):
     rng, schema = random.Random(1), "key string, time int, tie int"
     rows, facts = ([(rng.choice(["hot"] * 4 + ["a", None]), rng.randrange(40), n) for n in range(80)] for _ in range(2))
+    sides = frame(spark, schema, rows), frame(spark, schema, facts)
     with settings(spark, {MIN_PART_ROWS: 4}):
-        joined = join_as_of(frame(spark, schema, rows), frame(spark, schema, facts), "key", "time", "tie", forward=forward)
+        joined = join_as_of(*sides, "key", "time", "tie", forward=forward)
 
     def nearest(key, time):
-        usable = [fact[1:] for fact in facts if key and fact[0] == key and (fact[1] >= time if forward else fact[1] <= time)]
+        of_key = [(when, tie) for other, when, tie in facts if key is not None and other == key]
+        usable = [(when, tie) for when, tie in of_key if (when >= time if forward else when <= time)]
         return (min if forward else max)(usable, default=(None, None))[1]
 
     assert tuples(joined, "tie", "match.tie") == [(tie, nearest(key, time)) for key, time, tie in rows]
@@ -85,9 +98,9 @@ def test_spacing_follows_a_long_chain_of_kept_rows(spark):
         if arrival >= free_from.get(key, arrival):
             free_from[key] = arrival + timedelta(seconds=10)
             expected.append((key, seq, arrival))
+    with_copies = frame(spark, "id int, seq bigint, arrival_ts timestamp", rows + rows[:9])
     with Iterations() as iterations:
-        kept = keep_spaced(frame(spark, "id int, seq bigint, arrival_ts timestamp", rows + rows[:9]), "id", 10, iterations)
-        assert tuples(kept) == sorted(expected)
+        assert tuples(keep_spaced(with_copies, "id", 10, iterations)) == sorted(expected)
 
 
 def test_components_span_long_chains_and_hubs(spark):
@@ -115,8 +128,8 @@ def test_nearest_sources_equal_a_search_from_each_source(spark):
 
 
 def test_three_cycles_are_found_once_in_each_direction(spark):
-    rng = random.Random(5)
-    edges = {(rng.randrange(2), rng.choice([0, rng.randrange(12)]), rng.choice([0, rng.randrange(12)])) for _ in range(400)}
+    rng, with_hub = random.Random(5), [0] * 12 + list(range(12))
+    edges = {(rng.randrange(2), rng.choice(with_hub), rng.choice(with_hub)) for _ in range(400)}
     expected = [
         (day, [a, b, c])
         for day, (a, b, c) in itertools.product(range(2), itertools.permutations(range(12), 3))
@@ -133,7 +146,8 @@ def test_random_walk_scores_solve_the_walks_equations(spark):
     for src, dst, weight in edges:
         moves[dst, src] = weight / sum(other for start, _, other in edges if start == src)
     exact = np.linalg.solve(np.eye(7) - 0.6 * moves, np.ones(7))
-    scores = graph.random_walk_scores(spark.range(7).toDF("node"), frame(spark, "src long, dst long, weight int", edges), 0.6)
+    nodes = spark.range(7).toDF("node")
+    scores = graph.random_walk_scores(nodes, frame(spark, "src long, dst long, weight int", edges), damping=0.6)
     assert [score for _, score in tuples(scores)] == pytest.approx(exact / exact.sum(), rel=2e-7)
 
 

@@ -13,7 +13,7 @@ from tests.support import at, deliver, frame, message, run_sql, tuples
 from tillstream import schemas
 from tillstream.jobs.pageviews import cleaning, journeys, ledger, queries, sql, streams
 from tillstream.jobs.pageviews.cleaning_stream import read_cleaned_views, start_page_view_cleaning
-from tillstream.sources.stored import KeyedTable, SnapshotTable
+from tillstream.sources.stored import KeyedTable, read_snapshot
 from tillstream.streaming.run import wait_for
 from tillstream.streaming.sinks import Quarantine
 
@@ -66,8 +66,8 @@ def test_a_view_that_is_out_of_order_does_not_use_up_its_id(spark):
 def test_the_sink_gets_each_batch_sorted(spark, source, drain):
     views = [view(2, happened=1), view(1), view(4, happened=-1, arrived=2), view(3, happened=-2, arrived=3)]
     received = []
-    deliver(source, schemas.PAGE_VIEWS, numbered(views))
-    wait_for(streams.start_event_time_sort(spark, str(source), lambda rows, label: received.extend(rows.collect()), drain))
+    folder = deliver(source, schemas.PAGE_VIEWS, numbered(views))
+    wait_for(streams.start_event_time_sort(spark, folder, lambda rows, label: received.extend(rows.collect()), drain))
     assert [(row.page_view_id, row.sort_position) for row in received] == [(1, 1), (2, 2), (3, 1), (4, 2)]
 
 
@@ -88,7 +88,8 @@ def test_the_job_remembers_ids_and_counters_and_each_run_adds_its_own_folders(sp
     with pytest.raises(ValueError, match="history"):
         start_page_view_cleaning(spark, str(source), output, drain, history=table(spark))
 
-    wait_for(start_page_view_cleaning(spark, str(source), output, replace(drain, checkpoint=f"{run.checkpoint}-second")))
+    second_run = replace(drain, checkpoint=f"{run.checkpoint}-second")
+    wait_for(start_page_view_cleaning(spark, str(source), output, second_run))
     assert read_cleaned_views(spark, output).count() == 6
 
 
@@ -97,7 +98,7 @@ def test_a_rerun_of_the_backfill_replaces_views_and_quarantine(spark, output):
     views = cleaning.backfill_page_views(table(spark, view(3), view(4, arrived=86_400), view(None)), output)
     assert tuples(views, "page_view_id") == [(3,), (4,)]
     assert {file.split("/")[-2] for file in views.inputFiles()} == {"arrival_day=2025-03-03", "arrival_day=2025-03-04"}
-    assert tuples(SnapshotTable(spark, f"{output}/quarantine", schemas.PAGE_VIEWS).read()) == [(2, *view(None))]
+    assert tuples(read_snapshot(spark, f"{output}/quarantine")) == [(2, *view(None))]
 
 
 def test_an_id_is_forgotten_exactly_ten_minutes_after_it_was_kept(spark, source, output, run, drain):
@@ -108,7 +109,7 @@ def test_an_id_is_forgotten_exactly_ten_minutes_after_it_was_kept(spark, source,
 
 
 def test_a_wrong_clock_is_set_aside_and_does_not_close_others_windows(spark, source, output, run, drain):
-    views = numbered([view(1), view(2, happened=10**8), view(3, arrived=600), view(3, arrived=600), view(4, arrived=601)])
+    views = numbered([view(1), view(2, happened=10**8), *[view(3, arrived=600)] * 2, view(4, arrived=601)])
     for rows, how in [(views[:2], run), (views[2:], drain)]:
         wait_for(streams.start_event_time_url_counts(spark, deliver(source, schemas.PAGE_VIEWS, rows), output, how))
     assert tuples(streams.url_counts(spark, output).read()) == [(at(0), "/", 2)]
@@ -130,7 +131,8 @@ def test_counters_survive_a_stop_between_the_two_writes_and_another_grouping(spa
 
 def test_a_gap_of_exactly_half_an_hour_continues_a_visit(spark):
     views = table(spark, view(1, "/in"), view(2, "/out", 1800), view(3, "/next", 3600.000001))
-    assert tuples(journeys.page_visits(views), "visit_no", "entry_url", "exit_url") == [(1, "/in", "/out"), (2, "/next", "/next")]
+    visits = tuples(journeys.page_visits(views), "visit_no", "entry_url", "exit_url")
+    assert visits == [(1, "/in", "/out"), (2, "/next", "/next")]
 
 
 def test_republished_messages_hold_exactly_the_stored_views(spark, tmp_path):

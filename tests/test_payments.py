@@ -3,10 +3,10 @@
 import json
 from decimal import Decimal
 
-from tests.support import at, deliver, frame, message, tuples
+from tests.support import at, deliver, frame, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.payments import accounts, alerts, screening
-from tillstream.sources.stored import SnapshotTable
+from tillstream.sources.stored import read_snapshot
 from tillstream.streaming.run import wait_for
 from tillstream.streaming.sinks import Quarantine
 
@@ -24,7 +24,7 @@ def test_only_positive_payments_between_unblocked_parties_are_published(spark, s
     sent = [("1", "2", 12.5), ("1", "666", 5), ("123", "1", 5), ("1", "9", 5), ("1", "2", -5), ("1", "2", 0)]
     sent += [(None, " 9", 0.001), ("1", "2", "n/a")]
     values = [dict(zip(("userId", "to", "amount"), payment)) for payment in sent]
-    deliver(source, schemas.TOPIC_MESSAGES, [message("payment", offset, 0, value) for offset, value in enumerate(values)])
+    deliver(source, schemas.TOPIC_MESSAGES, messages("payment", values))
     listed = blocked(spark, ("9", at(99)), ("9", None), (None, None))
     wait_for(screening.start_payment_validation(spark, str(source), listed, output, run))
     published = tuples(screening.validation_outbox(spark, output).sent.read(), "topic", "msg_key", "msg_value")
@@ -36,12 +36,11 @@ def test_only_positive_payments_between_unblocked_parties_are_published(spark, s
 
 
 def test_the_audit_stores_accepted_and_refused_payments_apart(spark, output):
-    rows = payments(spark, ("666", "234", None), ("1", "234", "0"), ("1", "2", None), ("1", "2", "0"), (None, None, "1"))
-    screening.audit_payments(rows, blocked(spark), output)
-    stored = {name: SnapshotTable(spark, f"{output}/{name}", "seq long, verdict string") for name in ("accepted", "refused")}
-    assert tuples(stored["accepted"].read()) == [(4, "accepted")]
+    refused = [("666", "234", None), ("1", "234", "0"), ("1", "2", None), ("1", "2", "0")]
+    screening.audit_payments(payments(spark, *refused, (None, None, "1")), blocked(spark), output)
     verdicts = ["blocked_sender", "blocked_recipient", "missing_amount", "not_positive"]
-    assert tuples(stored["refused"].read()) == list(enumerate(verdicts))
+    assert tuples(read_snapshot(spark, f"{output}/refused"), "seq", "verdict") == list(enumerate(verdicts))
+    assert tuples(read_snapshot(spark, f"{output}/accepted"), "seq", "verdict") == [(4, "accepted")]
 
 
 def test_a_listing_counts_from_its_own_instant(spark):
@@ -53,7 +52,8 @@ def test_a_listing_counts_from_its_own_instant(spark):
 
 def test_a_payment_to_oneself_is_debited_before_it_is_credited(spark):
     statement = accounts.account_statements(payments(spark, ("a", "a", "0.0001"), ("a", None, "2")), blocked(spark))
-    assert tuples(statement, "seq", "side", "balance") == [(0, "credit", 0), (0, "debit", Decimal("-0.0001")), (1, "debit", -2)]
+    balances = [(0, "credit", 0), (0, "debit", Decimal("-0.0001")), (1, "debit", -2)]
+    assert tuples(statement, "seq", "side", "balance") == balances
 
 
 def test_an_outlier_is_strictly_above_five_times_the_mean(spark):

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, deliver, frame, message, tuples
+from tests.support import at, deliver, frame, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.sales import addresses, top_sellers
 from tillstream.streaming.run import wait_for
@@ -34,13 +34,14 @@ def test_consecutive_windows_make_one_spell(spark):
 
 
 def test_top_sellers_are_published_with_their_details(spark, source, output, drain):
-    values = [{"itemId": "a", "amount": 7}, {"itemId": "b", "amount": 6.99}, {"amount": 7}]
-    deliver(source, schemas.TOPIC_MESSAGES, [message("sold", offset, 0, value) for offset, value in enumerate(values)])
+    values = [{"itemId": "a", "amount": 7, "userId": []}, {"itemId": "b", "amount": 6.99}, {"amount": 7}]
+    deliver(source, schemas.TOPIC_MESSAGES, messages("sold", values))
     catalog = frame(spark, schemas.ITEM_CATALOG, [("a", "lamp", None)])
     options = {"topic": "sold", "window_seconds": 2, "min_amount": Decimal(7)}
     wait_for(top_sellers.start_top_sellers(spark, str(source), catalog, output, drain, **options))
     published = tuples(top_sellers.top_seller_outbox(spark, output).sent.read(), "msg_key", "msg_value")
-    assert [(key, json.loads(value)) for key, value in published] == [("a", {"id": "a", "description": "lamp", "discount": 10})] * 2
+    details = {"id": "a", "description": "lamp", "discount": 10}
+    assert [(key, json.loads(value)) for key, value in published] == [("a", details)] * 2
     assert tuples(Quarantine(spark, output).table.read(), "msg_offset", "reason") == [(2, "missing_field")]
 
 

@@ -2,10 +2,10 @@
 
 from itertools import groupby
 
-from tests.support import at, deliver, frame, message, tuples
+from tests.support import at, deliver, frame, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.sessions import history, streams
-from tillstream.sources.stored import SnapshotTable
+from tillstream.sources.stored import read_snapshot
 from tillstream.streaming.run import wait_for
 
 
@@ -19,7 +19,7 @@ def test_sessions_build_on_the_stored_event_and_idle_ones_stay_readable(spark, s
     events = [(4, "a", False), (4, "b", None), (1, "a", False), (2, "a", False), (3, "a", False), (3, "b", True)]
     events += [(1, "b", True), (1, "c", False), (2, "b", False), (3, "c", False), (3, "d", True), (5, "a", False)]
     values = [dict(zip(("id", "data", "isLast"), event)) for event in events]
-    log = [message("user_event", offset, 2 * offset, value) for offset, value in enumerate(values)]
+    log = messages("user_event", values, seconds_apart=2)
     tables = streams.SessionTables(spark, output)
 
     wait_for(streams.start_user_sessions(spark, deliver(source, schemas.TOPIC_MESSAGES, log[:6]), store, output, run))
@@ -49,13 +49,12 @@ def test_the_backfill_nests_events_newest_first_and_splits_only_long_sessions(sp
         (1, 1, True, 2, "a", "b", True, "kept"),
         (1, 2, False, 5, "c", "g", True, "kept"),
     ]
-    schema = "session_no long, part_no long, events array<struct<data: string>>"
-    records = tuples(SnapshotTable(spark, f"{output}/sessions", schema).read(), "session_no", "part_no", "events.data")
+    records = tuples(read_snapshot(spark, f"{output}/sessions"), "session_no", "part_no", "events.data")
     assert records == [(1, 1, ["b", "a", "kept"]), (2, 1, ["e", "d", "c", "kept"]), (2, 2, ["g", "f"])]
 
 
 def test_an_idle_session_times_out_and_its_id_counts_on(spark, source, output, run, drain):
-    events = [(seq, at(second), key, "x", None) for seq, (second, key) in enumerate([(0, 1), (1800, 1), (3610, 2), (3620, 1)])]
+    events = [(second, at(second), key, "x", None) for second, key in [(0, 1), (1800, 1), (3610, 2), (3620, 1)]]
     tables, columns = streams.TimedSessionTables(spark, output), ("id", "session_no", "event_count", "outcome")
     wait_for(streams.start_session_timeouts(spark, deliver(source, schemas.USER_EVENTS, events[:3]), output, run))
     assert tuples(tables.ended.read(), *columns) == [(1, 1, 2, "timeout")] and tables.open.read().isEmpty()

@@ -16,7 +16,7 @@ AS_IF_LARGE = {MIN_PART_ROWS: 8, MICRO_BATCH_BYTES: 6_000, "spark.sql.autoBroadc
 
 @pytest.fixture(scope="module", params=["supplied", "odd", "empty"])
 def comparisons(request, spark, tmp_path_factory):
-    """The selected comparisons on one set of tables. Each mostly waits for small Spark jobs, so they run side by side."""
+    """The selected comparisons on one set of tables. They mostly wait for small jobs, so they run side by side."""
     tables, folder = request.param, tmp_path_factory.mktemp(request.param)
     make_folder = {
         "supplied": lambda: data_folder("sf0.01"),

@@ -1,6 +1,7 @@
 """Stored tables, Avro files and the shared work folder."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,13 @@ def test_upserts_keep_the_last_write_across_compactions(spark, output, broadcast
     assert len(os.listdir(output)) <= 4
 
 
+def test_compaction_forgets_the_rows_that_are_not_to_be_kept(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["key"], compact_every=2)
+    for key in range(3):
+        table.upsert(frame(spark, PAIRS, [(key, "")]), keep=F.col("key") >= key - 1)
+    assert tuples(table.read(), "key") == [(1,), (2,)]
+
+
 def test_a_failed_write_leaves_the_previous_state(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"])
     table.create(frame(spark, PAIRS, [(1, "kept")]))
@@ -101,6 +109,6 @@ def test_compaction_keeps_the_earliest_runs_record_and_leaves_the_runs(spark, tm
     write_avro(frame(spark, AVRO_COLUMNS, [(1, "u", "/a", 0.0, 1), (2, "u", "/b", -1.0, 1)]), f"{runs}/100", VIEW_AVRO)
     files = sorted(Path(runs).rglob("*"))
     for _ in range(2):
-        merged = compact_runs(spark, str(runs), output).withColumn("event_day", F.col("event_day").cast("string"))
-        assert tuples(merged, "url", "run_epoch", "event_day") == [("/b", 100, "1969-12-31"), ("/early", 99, "1970-01-02")]
+        merged = tuples(compact_runs(spark, str(runs), output), "url", "run_epoch", "event_day")
+        assert merged == [("/b", 100, date(1969, 12, 31)), ("/early", 99, date(1970, 1, 2))]
     assert sorted(Path(runs).rglob("*")) == files

@@ -4,7 +4,7 @@ import json
 import logging
 from dataclasses import replace
 
-from tests.support import at, deliver, frame, message, tuples
+from tests.support import at, deliver, frame, message, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.topics import consumers, health, landing, monitor, sensors
 from tillstream.sources.topics import OFFSETS
@@ -12,8 +12,8 @@ from tillstream.streaming.run import StartAt, wait_for
 from tillstream.streaming.sinks import Quarantine
 
 
-def send(source, *messages):
-    return deliver(source, schemas.TOPIC_MESSAGES, messages)
+def send(source, *rows):
+    return deliver(source, schemas.TOPIC_MESSAGES, rows)
 
 
 def test_the_monitor_reports_idle_batches_from_the_latest_offsets_on(spark, source, output, run, drain, caplog):
@@ -23,8 +23,8 @@ def test_the_monitor_reports_idle_batches_from_the_latest_offsets_on(spark, sour
         for rows, how in deliveries:
             at_latest = replace(how, start_at=StartAt.LATEST)
             wait_for(monitor.start_topic_monitor(spark, send(source, *rows), output, at_latest, topics="a,b"))
-    reports = tuples(monitor.reports_table(spark, output).read(), "batch_ts", "from_offset", "until_offset", "batch_count")
-    assert reports == [(at(10), 5, 30, 25), (at(20), 30, 30, 0), (at(30), 30, 41, 1)]
+    reports = monitor.reports_table(spark, output).read().drop("topic", "partition_id", "partition_count")
+    assert tuples(reports) == [(at(10), 5, 30, 25), (at(20), 30, 30, 0), (at(30), 30, 41, 1)]
     titles = [text.split()[0] for text in caplog.messages]
     assert (titles.count("report"), titles.count("preview")) == (3, 21)
 
@@ -39,15 +39,12 @@ def test_the_tail_reports_only_what_comes_after_it_attached(spark, source, outpu
 def test_runs_that_share_only_offsets_read_every_message_once(spark, source, output):
     log, received = send(source, *[message("a", offset, 0, "") for offset in (3, 5, 8)], message("b", 1, 0, "")), []
 
-    def consume(**options):
-        received.append([])
-        consumers.consume_from_offsets(
-            spark, log, output, sink=lambda rows, label: received[-1].extend(tuples(rows, "topic", "msg_offset")), **options
-        )
+    def receive(rows, label):
+        received[-1].extend(tuples(rows, "topic", "msg_offset"))
 
-    consume(stop=frame(spark, OFFSETS, [("a", 0, 6)]))
-    consume()
-    consume()
+    for stop in (frame(spark, OFFSETS, [("a", 0, 6)]), None, None):
+        received.append([])
+        consumers.consume_from_offsets(spark, log, output, stop=stop, sink=receive)
     assert received == [[("a", 3), ("a", 5)], [("a", 8), ("b", 1)], []]
     assert tuples(consumers.offsets_table(spark, output).read()) == [("a", 0, 9), ("b", 0, 2)]
 
@@ -63,7 +60,7 @@ def test_a_silence_is_raised_while_it_lasts_and_completed_afterwards(spark, sour
 
 def test_each_kind_of_reading_goes_to_its_own_topic(spark, source, output, run):
     lines = ["1500,t1,speed,-3.5", "0,t2,position,1,2", "0,t1,speed,1e3"]
-    log = send(source, *[message("yard-raw-sensors", n, 0, line) for n, line in enumerate(lines)], message("a", 0, 0, ""))
+    log = send(source, *messages("yard-raw-sensors", lines), message("a", 0, 0, ""))
     wait_for(sensors.start_sensor_split(spark, log, output, run))
     published = tuples(sensors.reading_outbox(spark, output).sent.read(), "topic", "msg_key", "msg_value")
     position = {"truckId": "t2", "readingTime": "1970-01-01T00:00:00.000000Z", "latitude": 1, "longitude": 2}
@@ -74,7 +71,7 @@ def test_each_kind_of_reading_goes_to_its_own_topic(spark, source, output, run):
 
 
 def test_landed_tables_are_typed_and_divided_by_day(spark, source, output, run):
-    log = send(source, message("user_event", 0, 0, {"id": 1}), message("user_event", 1, 86_400, {"id": 2, "isLast": True}))
+    log = send(source, *messages("user_event", [{"id": 1}, {"id": 2, "isLast": True}], seconds_apart=86_400))
     wait_for(landing.start_topic_landing(spark, log, output, run))
     landed = spark.read.parquet(f"{output}/user_event")
     assert tuples(landed, "id", "is_last", "arrival_day") == [(1, False, at(0).date()), (2, True, at(86_400).date())]

@@ -1,10 +1,9 @@
 """Scoring users as bots or fraudsters, and carts by whether they will end in a purchase.
 
-Each ``*_features`` function describes its subject by behaviour alone. To score new data with a stored model, add
-``LogisticModel.load(model_table(spark, path)).probability()`` to those features.
+Each ``*_features`` function describes its subject by behaviour alone, and each ``score_*`` function trains and
+stores a model. ``logistic.with_scores`` applies a stored model to the features of new data.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ from tillstream.functions.time import (
     utc_hour,
 )
 from tillstream.jobs.carts.abandoned import is_add, is_cart_change
-from tillstream.jobs.learning.logistic import LogisticModel, model_table
+from tillstream.jobs.learning.logistic import train_model, with_scores
 from tillstream.jobs.pageviews.cleaning import BOT_MARK
 from tillstream.jobs.pageviews.journeys import VISIT_GAP_SECONDS
 from tillstream.jobs.sales.reports import purchases
@@ -129,19 +128,17 @@ def score_carts(carts: DataFrame, sales: DataFrame, cutoff: date, model: str, wi
 
     A case whose outcome was still open at the cutoff is left out of training.
     """
-    spark, cases = carts.sparkSession, materialize(cart_features(carts, sales, within_seconds))
-    fitted = LogisticModel.fit(cases.where(plus_seconds("first_add_ts", within_seconds) < midnight(cutoff)), _CART_HISTORY)
-    model_table(spark, model).replace(fitted.as_rows(spark))
-    return cases.where(F.col("arrival_day") >= cutoff).select(*_CASE, fitted.probability().alias("buy_score"))
+    cases = materialize(cart_features(carts, sales, within_seconds))
+    train_model(cases.where(plus_seconds("first_add_ts", within_seconds) < midnight(cutoff)), _CART_HISTORY, model)
+    return with_scores(cases.where(F.col("arrival_day") >= cutoff), model, "buy_score").select(*_CASE, "buy_score")
 
 
 def _score_users(described: DataFrame, count: str, labels: DataFrame, label: str, model: str, score: str) -> DataFrame:
     """Train on the users whose label is given and not held out. All columns but the user and ``count`` are features."""
-    spark, users = described.sparkSession, materialize(described)
+    users = materialize(described)
     training = labels.where(~F.col("held_out")).select("user_id", F.col(label).alias("label")).dropna()
-    fitted = LogisticModel.fit(users.join(training, "user_id"), users.drop("user_id", count).columns)
-    model_table(spark, model).replace(fitted.as_rows(spark))
-    return users.select("user_id", count, fitted.probability().alias(score))
+    train_model(users.join(training, "user_id"), users.drop("user_id", count).columns, model)
+    return with_scores(users, model, score).select("user_id", count, score)
 
 
 def _with_pauses(rows: DataFrame, guide: DataFrame | None = None) -> DataFrame:

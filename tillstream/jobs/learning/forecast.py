@@ -16,7 +16,8 @@ def forecast_demand(sales: DataFrame, first_day: date, days: int = 4, history_da
     """
     day, last_day = F.col("arrival_day"), first_day + timedelta(days=days - 1)
     sold = sales.where((F.col("amount") > 0) & F.col("item_id").isNotNull())
-    daily = sold.where(F.col("arrival_ts") < midnight(last_day + timedelta(days=1))).groupBy("item_id", arrival_day()).count()
+    until_last_day = sold.where(F.col("arrival_ts") < midnight(last_day + timedelta(days=1)))
+    daily = until_last_day.groupBy("item_id", arrival_day()).count()
     is_recent = (day < first_day) & (day >= first_day - timedelta(days=history_days))
     # Both lists have at most one entry per day of their range.
     items = daily.groupBy("item_id").agg(

@@ -24,6 +24,17 @@ def model_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, "position int, feature string, weight double, certainty double")
 
 
+def train_model(examples: DataFrame, features: Sequence[str], path: str) -> None:
+    """Fit a model to rows with a boolean ``label`` and store it, replacing an earlier one."""
+    spark = examples.sparkSession
+    model_table(spark, path).replace(LogisticModel.fit(examples, features).as_rows(spark))
+
+
+def with_scores(rows: DataFrame, path: str, score: str) -> DataFrame:
+    """Add a stored model's probability as the column ``score`` to rows that have its features."""
+    return rows.withColumn(score, LogisticModel.load(model_table(rows.sparkSession, path)).probability())
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """The weights of the intercept and the features, each with the ``certainty`` (inverse variance) of its value."""
@@ -45,7 +56,8 @@ class LogisticModel:
         if positives in (0, total):
             return cls.constant(features, (positives + 1) / (total + 2))
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(vectors.select("features", F.col("label").cast("double")))
+        labelled = vectors.select("features", F.col("label").cast("double"))
+        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(labelled)
         weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         return cls(list(features), weights, [1.0] * len(weights))
 

@@ -51,8 +51,8 @@ def start_payment_risk(
         latest = [F.max(name).alias(name) for name in ("is_listed", "last_ts", *_TALLIES)]
         changed = batch.cache(tallied.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*latest))
         senders.upsert(changed, batch.label)
-        examples = _with_features(changed.where(F.col("payments") > 0)).withColumn("label", F.col("is_listed").isNotNull())
-        models.replace(model.updated(examples, forgetting).as_rows(spark), batch.label)
+        examples = changed.where(F.col("payments") > 0).withColumn("label", F.col("is_listed").isNotNull())
+        models.replace(model.updated(_with_features(examples), forgetting).as_rows(spark), batch.label)
 
     payments = run.read_records(spark, payment_source, schemas.PAYMENTS)
     listings = run.read_records(spark, listing_source, "user_id string").withColumn("is_listed", F.lit(True))

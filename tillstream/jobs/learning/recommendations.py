@@ -60,7 +60,8 @@ def _item_neighbours(bought: DataFrame, buyers: DataFrame, context: int, neighbo
 def _popular_candidates(bought: DataFrame, buyers: DataFrame, top: int) -> DataFrame:
     """For a buyer of n items the n + ``top`` most popular ones, which are sure to hold ``top`` that are new to them."""
     items = buyers.select("item_id", (-F.col("buyers")).alias("unpopularity"), F.lit("all").alias("catalog"))
-    ranked = OrderedRows.of(items, ["catalog"], ["unpopularity", "item_id"]).with_columns(popularity_rank=running_count())
+    by_popularity = OrderedRows.of(items, ["catalog"], ["unpopularity", "item_id"])
+    ranked = by_popularity.with_columns(popularity_rank=running_count())
     last_rank = F.col("position") + top
     ranks = F.sequence(F.when(F.col("position") == 1, 1).otherwise(last_rank), last_rank)
     wanted = bought.select("user_id", F.explode(ranks).alias("popularity_rank"))

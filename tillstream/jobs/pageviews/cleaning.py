@@ -86,8 +86,7 @@ def drop_out_of_order(
     ``last_kept`` (``user_id``, ``event_time``) stands for views that came before all of these.
     """
     timed = views.dropna(subset=["user_id", "event_time"])
-    # Of a user's views at one instant only the first can pass, so copies are merged before they are sorted.
-    contenders = first_per_key(timed, ["user_id", "event_time"], order)
+    contenders = timed.distinct()
     if last_kept is not None:
         contenders = contenders.unionByName(last_kept, allowMissingColumns=True)
     by_user = OrderedRows.of(contenders, ["user_id"], order, guide=timed)

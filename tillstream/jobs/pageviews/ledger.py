@@ -23,7 +23,8 @@ def merge_url_counters(views: DataFrame, output: str, days_per_increment: int =
     counters = KeyedTable(spark, f"{output}/url_counters", _COUNTERS, ["url"])
     _count_processed(processed, counters)
     for label, increment in daily_increments(views, max(processed.labels(), default=None), days_per_increment):
-        processed.append(first_views(usable_views(increment)).join(processed.read(), "page_view_id", "left_anti"), label)
+        firsts = first_views(usable_views(increment))
+        processed.append(firsts.join(processed.read(), "page_view_id", "left_anti"), label)
         _count_processed(processed, counters)
     return counters.read()
 

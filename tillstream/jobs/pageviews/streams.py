@@ -14,6 +14,9 @@ from tillstream.streaming.batches import WholeBatches
 from tillstream.streaming.per_batch import start_per_batch
 from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, Sink, StreamRun
 
+_LAST_KEPT = "user_id string, event_time timestamp"
+_KEPT_IDS = "page_view_id bigint, arrival_ts timestamp"
+
 
 def kept_views(spark: SparkSession, output: str) -> AppendTable:
     """The table of views that a filtering job has passed on."""
@@ -45,7 +48,7 @@ def start_order_check(
 
     The memory is one time per user and never expires. A watermark couldn't do this, as it is one time for all users.
     """
-    last_kept = KeyedTable(spark, run.state_path("last_kept"), "user_id string, event_time timestamp", ["user_id"])
+    last_kept = KeyedTable(spark, run.state_path("last_kept"), _LAST_KEPT, ["user_id"])
     whole_batches = WholeBatches(run, batch_seconds)
     kept_table = kept_views(spark, output)
 
@@ -72,7 +75,7 @@ def start_expiring_dedup(
     ``dropDuplicatesWithinWatermark`` forgets an id at some point after its time is up, depending on the triggers.
     Here the limit is exact, so a rerun gives the same views.
     """
-    memory = KeyedTable(spark, run.state_path("kept_ids"), "page_view_id bigint, arrival_ts timestamp", ["page_view_id"])
+    memory = KeyedTable(spark, run.state_path("kept_ids"), _KEPT_IDS, ["page_view_id"])
     whole_batches = WholeBatches(run, batch_seconds)
     kept_table = kept_views(spark, output)
 

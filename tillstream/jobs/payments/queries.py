@@ -20,8 +20,9 @@ def _blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payment topic through the validation job and read back what it published."""
-    blocked = _blocked(spark, data_dir)
-    output = stream_in_place(spark, data_dir, "topic_messages", screening.start_payment_validation, blocked_users=blocked)
+    output = stream_in_place(
+        spark, data_dir, "topic_messages", screening.start_payment_validation, blocked_users=_blocked(spark, data_dir)
+    )
     return screening.validation_outbox(spark, output).sent.read().drop("topic")
 
 

@@ -20,13 +20,14 @@ def volume_table(spark: SparkSession, output: str) -> AppendTable:
 def start_payment_volume(spark: SparkSession, source: str, output: str, run: StreamRun) -> StreamingQuery:
     """Record each micro-batch of payments as it is received, to check a feed or a replay against its source."""
     volume = volume_table(spark, output)
+    previous_label = max(volume.labels(), default=None)
 
     def record(batch: MicroBatch) -> None:
-        if batch.rows.isEmpty():
-            return
-        rows = batch.rows.select("arrival_ts", "amount", F.lit(0).alias("batch_no"), F.lit(1).alias("rows_so_far"))
-        for label in volume.labels()[-1:]:
-            rows = rows.unionByName(volume.read(label).select("batch_no", "rows_so_far"), allowMissingColumns=True)
+        nonlocal previous_label
+        rows = batch.rows.withColumns({"batch_no": F.lit(0), "rows_so_far": F.lit(1)})
+        if previous_label is not None:
+            previous = volume.read(previous_label).select("batch_no", "rows_so_far")
+            rows = rows.unionByName(previous, allowMissingColumns=True)
         summary = rows.agg(
             (F.max("batch_no") + 1).alias("batch_no"),
             utc_day(F.min("arrival_ts")).alias("arrival_day"),
@@ -35,5 +36,6 @@ def start_payment_volume(spark: SparkSession, source: str, output: str, run: Str
             F.sum("rows_so_far").alias("rows_so_far"),
         )
         volume.append(summary, batch.label)
+        previous_label = batch.label
 
     return run.start(run.read_records(spark, source, schemas.PAYMENTS).select("arrival_ts", "amount"), record)

@@ -24,6 +24,8 @@ SLIDE_SECONDS = 1
 DEFAULT_DESCRIPTION = "some_description"
 DEFAULT_DISCOUNT = Decimal("10.00")
 
+# The buyer plays no role here, so an unreadable one doesn't make a sale invalid.
+_ITEM_AND_AMOUNT = [field for field in SALE if field.required]
 _TOP_SELLER = (
     "window_start timestamp, window_end timestamp, id string, txn_count bigint, total_amount decimal(38,18), "
     "description string, discount decimal(5,2)"
@@ -45,7 +47,9 @@ def item_totals(sales: DataFrame, *groups: Column) -> DataFrame:
     return countable_sales(sales).groupBy(*groups, "item_id").agg(*totals)
 
 
-def window_totals(sales: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+def window_totals(
+    sales: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
     """Each item's totals in every sliding window in which it was sold."""
     return with_window_bounds(item_totals(sales, arrival_window(window_seconds, slide_seconds)))
 
@@ -85,7 +89,7 @@ def start_top_sellers(
     brokers: str | None = None,
 ) -> StreamingQuery:
     """Publish each top seller of the sales topic with its catalog details, once for every window that it tops."""
-    decoded = decode(run.read_topics(spark, source, topic), {topic: SALE})
+    decoded = decode(run.read_topics(spark, source, topic), {topic: _ITEM_AND_AMOUNT})
     sales = run.watermarked(valid_records(decoded).select("arrival_ts", "item_id", "amount"))
     totals = window_totals(sales, window_seconds, slide_seconds)
     quarantine, outbox = Quarantine(spark, output), top_seller_outbox(spark, output, brokers)

@@ -62,7 +62,7 @@ def number_events(events: DataFrame, store: DataFrame, latest: DataFrame | None
 
 
 def session_headers(numbered: DataFrame, continued: DataFrame | None = None) -> DataFrame:
-    """One row of ``HEADERS`` per session of the numbered events, merged with the headers that they have ``continued``."""
+    """One row of ``HEADERS`` per session of the numbered events, merged with any ``continued`` headers."""
     parts = numbered.select(
         "id",
         "session_no",

@@ -22,20 +22,35 @@ def backfill_sessions(
     unbounded, a session with more than ``events_per_record`` events goes on in further records. Their ``part_no``
     counts from 1 at the oldest events.
     """
-    element = F.struct("id", "data", "is_last")
-    parts = (
-        _with_opening(number_events(events, store))
-        .rows.groupBy("id", "session_no", (F.floor((_event_count() - 1) / events_per_record) + 1).alias("part_no"))
-        .agg(
-            F.bool_or("closes").alias("closed"),
-            F.min("arrival_ts").alias("start_ts"),
-            F.max("arrival_ts").alias("end_ts"),
-            F.sort_array(F.collect_list(F.struct("event_no", element.alias("element"))), False)["element"].alias("events"),
-        )
+    records = _session_records(events, store, events_per_record)
+    table = SnapshotTable(events.sparkSession, f"{output}/sessions", records.schema)
+    table.replace(records)
+    sessions = table.read().groupBy("id", "session_no")
+    return sessions.agg(
+        F.bool_or("closed").alias("closed"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("event_count").alias("event_count"),
+        F.min_by("first_data", "part_no").alias("first_data"),
+        F.max_by("last_data", "part_no").alias("last_data"),
+        F.bool_or("has_stored").alias("has_stored"),
+        F.max("stored_data").alias("stored_data"),
+    )
+
+
+def _session_records(events: DataFrame, store: DataFrame, events_per_record: int) -> DataFrame:
+    part_no = (F.floor((_event_count() - 1) / events_per_record) + 1).alias("part_no")
+    numbered_element = F.struct("event_no", F.struct("id", "data", "is_last").alias("element"))
+    numbered = _with_opening(number_events(events, store)).rows
+    parts = numbered.groupBy("id", "session_no", part_no).agg(
+        F.bool_or("closes").alias("closed"),
+        F.min("arrival_ts").alias("start_ts"),
+        F.max("arrival_ts").alias("end_ts"),
+        F.sort_array(F.collect_list(numbered_element), asc=False)["element"].alias("events"),
     )
     stored_element = F.struct("id", "stored.data", "stored.is_last")
     holds_stored = (F.col("part_no") == 1) & F.col("stored").isNotNull()
-    records = with_stored_event(parts, store).select(
+    return with_stored_event(parts, store).select(
         *parts.drop("events").columns,
         F.size("events").alias("event_count"),
         F.element_at("events", -1)["data"].alias("first_data"),
@@ -44,22 +59,6 @@ def backfill_sessions(
         F.when(holds_stored, F.col("stored.data")).alias("stored_data"),
         F.when(holds_stored, F.array_append("events", stored_element)).otherwise(F.col("events")).alias("events"),
     )
-    table = SnapshotTable(events.sparkSession, f"{output}/sessions", records.schema)
-    table.replace(records)
-    return (
-        table.read()
-        .groupBy("id", "session_no")
-        .agg(
-            F.bool_or("closed").alias("closed"),
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("event_count").alias("event_count"),
-            F.min_by("first_data", "part_no").alias("first_data"),
-            F.max_by("last_data", "part_no").alias("last_data"),
-            F.bool_or("has_stored").alias("has_stored"),
-            F.max("stored_data").alias("stored_data"),
-        )
-    )
 
 
 def open_session_snapshots(events: DataFrame, store: DataFrame) -> DataFrame:

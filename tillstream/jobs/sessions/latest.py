@@ -17,7 +17,9 @@ def latest_events_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/latest_events", _LATEST_EVENTS, ["id"])
 
 
-def start_latest_events(spark: SparkSession, source: str, store: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+def start_latest_events(
+    spark: SparkSession, source: str, store: DataFrame, output: str, run: StreamRun
+) -> StreamingQuery:
     """Upsert a stream of user events into a copy of the event store, so that it holds each id's newest event.
 
     Events compete with the stored row itself, so an older one never replaces a newer, not even in another run.

@@ -97,7 +97,8 @@ WITH marked AS (
 )
 SELECT id, session_no, min(arrival_ts) AS start_ts, max(arrival_ts) AS end_ts, count(*) AS event_count,
     CASE WHEN bool_or(is_last) THEN 'marker'
-        WHEN end_ts + INTERVAL 30 MINUTE < (SELECT max(arrival_ts) FROM marked) THEN 'timeout' ELSE 'open' END AS outcome
+        WHEN end_ts + INTERVAL 30 MINUTE < (SELECT max(arrival_ts) FROM marked) THEN 'timeout'
+        ELSE 'open' END AS outcome
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY arrival_ts, seq) AS session_no FROM marked)
 GROUP BY id, session_no
 """

@@ -15,7 +15,9 @@ from tillstream.streaming.batches import WholeBatches
 from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
 from tillstream.streaming.sinks import Quarantine
 
-_TIMED_SESSIONS = "id bigint, session_no bigint, start_ts timestamp, end_ts timestamp, event_count bigint, outcome string"
+_TIMED_SESSIONS = (
+    "id bigint, session_no bigint, start_ts timestamp, end_ts timestamp, event_count bigint, outcome string"
+)
 
 
 class SessionTables:

@@ -27,7 +27,8 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay stored lines through the job that counts words per second."""
     replay = replay_tables(spark, data_dir, "text_lines")
-    replay.play(lambda run: words.start_word_count(spark, replay.source("text_lines"), parquet_sink(replay.output), run))
+    source, sink = replay.source("text_lines"), parquet_sink(replay.output)
+    replay.play(lambda run: words.start_word_count(spark, source, sink, run))
     return read_parquet_sink(spark, replay.output)
 
 

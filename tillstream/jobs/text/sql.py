@@ -4,7 +4,8 @@ from tillstream.sources.sql import sliding_windows
 
 _WORDS = """(
     SELECT seq, arrival_ts, (generate_subscripts(words, 1) - 1)::INT AS position, unnest(words) AS word
-    FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS words FROM text_lines WHERE NOT regexp_full_match(line, ' +'))
+    FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS words FROM text_lines)
+    WHERE NOT regexp_full_match(line, ' +')
 )"""
 
 WORDS = f"SELECT seq, position, word FROM {_WORDS}"

@@ -17,7 +17,7 @@ _WORD_TOTALS = "word string, word_count bigint, first_seen timestamp, last_seen
 
 def split_words(lines: DataFrame) -> DataFrame:
     """One row per word of each line of a table or stream, with its ``position`` in the line from 0."""
-    return lines.select(*lines.drop("line").columns, F.posexplode(space_tokens(F.col("line"))).alias("position", "word"))
+    return lines.select("*", F.posexplode(space_tokens(F.col("line"))).alias("position", "word")).drop("line")
 
 
 def window_word_counts(
@@ -38,7 +38,8 @@ def start_word_count(
     spark: SparkSession, source: str, sink: Sink, run: StreamRun, *, batch_seconds: int = WORD_BATCH_SECONDS
 ) -> StreamingQuery:
     """Count the words of each batch of a stream of lines, and deliver the counts once the batch is complete."""
-    return run.deliver(batch_word_counts(run.watermarked(_lines(spark, source, run)), batch_seconds), sink, batch_seconds)
+    lines = run.watermarked(_lines(spark, source, run))
+    return run.deliver(batch_word_counts(lines, batch_seconds), sink, batch_seconds)
 
 
 def start_windowed_word_count(

@@ -78,7 +78,8 @@ def batch_reports(messages: DataFrame, batch_seconds: int, positions: DataFrame
 
 def batch_previews(messages: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first messages of each topic and ``batch_ts`` in arrival order, numbered as ``preview_no``."""
-    return top_per_group(messages, ["topic", "batch_ts"], ["arrival_ts", "partition_id", "msg_offset"], rows, "preview_no")
+    arrival_order = ["arrival_ts", "partition_id", "msg_offset"]
+    return top_per_group(messages, ["topic", "batch_ts"], arrival_order, rows, "preview_no")
 
 
 def reports_table(spark: SparkSession, output: str) -> AppendTable:

@@ -66,8 +66,8 @@ def start_sensor_split(
 
     def route(batch: MicroBatch) -> None:
         readings = quarantine.sift(batch).withColumnRenamed("topic", "source_topic")
-        messages = _messages(readings, "speed", speed_topic).unionByName(_messages(readings, "position", position_topic))
-        outbox.publish(messages, batch.label)
+        speeds, positions = _messages(readings, "speed", speed_topic), _messages(readings, "position", position_topic)
+        outbox.publish(speeds.unionByName(positions), batch.label)
 
     return run.start(decode_readings(run.read_topics(spark, source, re.compile(topic_pattern))), route, batch_seconds)
 

@@ -103,7 +103,8 @@ def random_walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85
     # The loop shuffles numbers instead of names. Storing them is what keeps them the same from step to step.
     numbered = iterations.keep(nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node")))
     moves = iterations.keep(_numbered_moves(numbered, edges, damping))
-    start = moves.where(F.col("jumping").isNotNull()).select(F.col("src").alias("node"), F.lit(1.0).alias("mass"), "jumping")
+    loops = moves.where(F.col("jumping").isNotNull())
+    start = loops.select(F.col("src").alias("node"), F.lit(1.0).alias("mass"), "jumping")
 
     # The mass that jumps is spread evenly. Using a slightly old figure for it only changes the scale of the limit.
     sums = {"jump": F.avg(F.col("mass") * F.col("jumping")), "total": F.sum("mass")}

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import arrival_day, midnight
 
 
-def daily_increments(rows: DataFrame, after: str | None, days_per_increment: int = 1) -> Iterator[tuple[str, DataFrame]]:
+def daily_increments(
+    rows: DataFrame, after: str | None, days_per_increment: int = 1
+) -> Iterator[tuple[str, DataFrame]]:
     """Yield the rows by UTC days of arrival, oldest first, leaving out all days up to the label ``after``.
 
     An increment's label is its last day as an ISO date, so a table's last label says where to go on, however the

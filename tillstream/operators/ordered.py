@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.plans.barriers import with_columns_once
 from tillstream.plans.sizing import shuffle_partitions
 from tillstream.runtime import configure
 
@@ -189,7 +190,9 @@ def _with_parts(
         further = F.col("_passed") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.struct(*order)
         searched = searched.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
-    return searched.select(*rows.columns, (F.col("_first_part") + F.col("_passed")).alias(_PART))
+    # Each step uses the one before several times, so a filter pushed through them would grow exponentially.
+    part = {_PART: F.col("_first_part") + F.col("_passed")}
+    return with_columns_once(searched, part).select(*rows.columns, _PART)
 
 
 def _last_known(value: Column) -> Column:

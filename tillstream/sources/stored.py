@@ -130,6 +130,14 @@ class SnapshotTable(_ParquetTable):
             self._created.pop(number).remove()
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a snapshot table, for readers who don't know its schema."""
+    names = Location(spark, path).names()
+    if not names or _Version.parse(names[-1]).kind != _FULL:
+        raise ValueError(f"{path} is not a snapshot table")
+    return spark.read.parquet(f"{path}/{names[-1]}")
+
+
 class KeyedTable(SnapshotTable):
     """A table with one row per non-null key, where the last write wins.
 

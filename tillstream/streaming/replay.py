@@ -17,6 +17,7 @@ from tillstream.streaming.run import Mode, StreamRun, wait_for
 # Session setting: how many bytes of stored files make one micro-batch. By default it follows the cluster's size.
 MICRO_BATCH_BYTES = "spark.tillstream.microBatchBytes"
 _MICRO_BATCH_BYTES_PER_CORE = 64 * 2**20
+_LEAST_ROWS_PER_FILE = 10_000
 _DATASET = "dataset"
 
 
@@ -31,24 +32,27 @@ class Replay:
         self.output = f"{self._folder.path}/output"
         self.checkpoint = f"{self._folder.path}/checkpoint"
 
-    def prepare(self, name: str, rows: DataFrame, dataset: Column) -> "Replay":
+    def prepare(self, name: str, rows: DataFrame, dataset: Column, rows_per_file: int | None = None) -> "Replay":
         """Store the rows of the input ``name``, divided by the integer ``dataset``. Lower numbers are played first."""
         writer = rows.withColumn(_DATASET, dataset.cast("bigint")).write.partitionBy(_DATASET)
-        (self._folder / "waiting" / name).create_once(writer.parquet)
+        (self._folder / "waiting" / name).create_once(writer.option("maxRecordsPerFile", rows_per_file or 0).parquet)
         return self
 
     def prepare_in_arrival_order(self, inputs: Mapping[str, DataFrame], least_datasets: int = 2) -> "Replay":
         """Divide all inputs at the same arrival times, which cut the first one's range into equal spans.
 
-        There are enough datasets for each to make a moderate micro-batch. Rows without a time are in the first.
+        There are enough datasets for each to make a moderate micro-batch, with a file for every core. Rows without
+        a time are in the first.
         """
+        spark = self._folder.spark
         size = sum(estimated_bytes(rows) for rows in inputs.values())
-        datasets = max(least_datasets, math.ceil(size / _micro_batch_bytes(self._folder.spark)))
-        micros = F.unix_micros("arrival_ts")
-        first, last = next(iter(inputs.values())).agg(F.min(micros), F.max(micros)).fillna(0).first()
+        datasets = max(least_datasets, math.ceil(size / _micro_batch_bytes(spark)))
+        leading, micros = next(iter(inputs.values())), F.unix_micros("arrival_ts")
+        first, last, count = leading.agg(F.min(micros), F.max(micros), F.count("*")).fillna(0).first()
         span = F.floor((micros - first) / ((last - first) // datasets + 1))
+        rows_per_file = max(_LEAST_ROWS_PER_FILE, count // (datasets * spark.sparkContext.defaultParallelism))
         for name, rows in inputs.items():
-            self.prepare(name, rows, F.least(F.greatest(span, F.lit(0)), F.lit(datasets - 1)))
+            self.prepare(name, rows, F.least(F.greatest(span, F.lit(0)), F.lit(datasets - 1)), rows_per_file)
         return self
 
     def source(self, name: str) -> str:

@@ -136,7 +136,7 @@ class StreamRun:
         trigger_seconds: int = BATCH_SECONDS,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start calling ``handle`` with each micro-batch. Stopping the query leaves the session usable."""
+        """Start calling ``handle`` with each micro-batch that has rows, and with the last one of a drained run."""
         spark = stream.sparkSession
         self._mark_end_if_draining(spark)
         identity = self._identity(spark)
@@ -187,18 +187,19 @@ class StreamRun:
 
 
 def wait_for(query: StreamingQuery) -> None:
-    """Block until the query ends, warning of rows that came too late for their window. A failure is raised."""
-    checked = -1
+    """Block until the query ends, warning of rows that came too late for their window.
+
+    A failure of the query is raised. If the wait is interrupted, the query is stopped and the session stays usable.
+    """
+    has_ended, reported = False, -1
     try:
-        while True:
-            ended = query.awaitTermination(_PROGRESS_CHECK_SECONDS)
+        while not has_ended:
+            has_ended = query.awaitTermination(_PROGRESS_CHECK_SECONDS)
             for progress in query.recentProgress:
                 late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if late and progress.batchId > checked:
-                    log.warning("micro-batch %d: %d rows missed their window; allow more lateness", progress.batchId, late)
-                    checked = progress.batchId
-            if ended:
-                return
+                if late and progress.batchId > reported:
+                    reported = progress.batchId
+                    log.warning("micro-batch %d: %d rows missed their window; allow more lateness", reported, late)
     finally:
         query.stop()
 
@@ -212,8 +213,10 @@ def _handle_micro_batch(handle: Callable[[MicroBatch], None], rows: DataFrame, n
     conf.set("spark.sql.adaptive.enabled", "true")
     try:
         # This reads every partition, as stateful operators require even if a retry finds nothing left to write.
-        batch.is_last = batch.cache(rows).where(F.col(_END)).count() > 0
-        handle(batch)
+        row_count, ends = batch.cache(rows).agg(F.count("*"), F.count(_END)).first()
+        if row_count:
+            batch.is_last = ends > 0
+            handle(batch)
     finally:
         conf.set("spark.sql.adaptive.enabled", was_adaptive)
         batch.release()
