@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tillstream.runtime import configure
+from tillstream.runtime import configure, session_builder
 from tillstream.streaming.run import Mode, StreamRun
 
 pytest.register_assert_rewrite("tests.support")
@@ -14,12 +14,15 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The tests run thousands of tiny jobs, for which sharing generated code and compiling it cheaply pays most.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # No result may depend on the session's time zone, so the tests use one with a half hour and daylight saving.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

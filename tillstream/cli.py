@@ -27,7 +27,7 @@ from tillstream.jobs.sessions import streams as session_streams
 from tillstream.jobs.text import phrases, words
 from tillstream.jobs.topics import consumers, health, landing, monitor, sensors
 from tillstream.jobs.users import activity
-from tillstream.runtime import configure
+from tillstream.runtime import configure, session_builder
 from tillstream.streaming.run import Mode, Sink, StartAt, StreamRun, wait_for
 from tillstream.streaming.sinks import console_sink, parquet_sink
 
@@ -150,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    with SparkSession.builder.appName(f"tillstream {options.command}").getOrCreate() as spark:
+    with session_builder(f"tillstream {options.command}").getOrCreate() as spark:
         for stop_signal in (signal.SIGINT, signal.SIGTERM):
             signal.signal(stop_signal, _exit_on_signal)
         run_command(spark, options)

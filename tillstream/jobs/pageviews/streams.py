@@ -121,8 +121,8 @@ def start_event_time_url_counts(
     counts_table, off_time_table = url_counts(spark, output), off_time_views(spark, output)
 
     def store(batch: MicroBatch) -> None:
+        batch.write_meanwhile(off_time_table.append, batch.rows.where(~is_on_time))
         windows = batch.rows.where(is_on_time).groupBy(F.col("window.start").alias("window_start"), "url")
         counts_table.append(windows.agg(F.count("*").alias("view_count")), batch.label)
-        off_time_table.append(batch.rows.where(~is_on_time), batch.label)
 
     return run.start(distinct_views.unionByName(views.where(~is_on_time), allowMissingColumns=True), store)

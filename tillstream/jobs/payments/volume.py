@@ -24,6 +24,8 @@ def start_payment_volume(spark: SparkSession, source: str, output: str, run: Str
 
     def record(batch: MicroBatch) -> None:
         nonlocal previous_label
+        if batch.is_last and batch.rows.isEmpty():
+            return
         rows = batch.rows.withColumns({"batch_no": F.lit(0), "rows_so_far": F.lit(1)})
         if previous_label is not None:
             previous = volume.read(previous_label).select("batch_no", "rows_so_far")

@@ -16,7 +16,7 @@ from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.operators.ranking import last_per_key
 from tillstream.schemas import ARRIVAL_ORDER
 
-NUMBERED_EVENTS = "id bigint, session_no bigint, event_no bigint, data string, is_last boolean"
+NUMBERED_EVENTS = "id bigint, session_no bigint, event_no bigint, data string, is_last boolean, closes boolean"
 HEADERS = (
     "id bigint, session_no bigint, closed boolean, "
     "oldest struct<event_no: bigint, data: string, is_last: boolean>, newest_event_no bigint"
@@ -82,7 +82,8 @@ def session_headers(numbered: DataFrame, continued: DataFrame | None = None) ->
 def session_elements(headers: DataFrame, numbered: DataFrame, store: DataFrame) -> DataFrame:
     """One row per element of the given sessions. ``element_no`` counts from the newest, so the stored one is last."""
     session, newest = ["id", "session_no"], F.col("newest_event_no")
-    events = numbered.join(headers.drop("oldest"), session).select(
+    covered = numbered.join(headers.drop("oldest"), session).where(F.col("event_no") <= newest)
+    events = covered.select(
         *session, (newest - F.col("event_no") + 1).alias("element_no"), "data", "is_last", F.lit(False), "closed"
     )
     stored = headers.join(with_known_flags(store), "id").select(

@@ -65,14 +65,14 @@ def start_user_sessions(
 
     def gather(batch: MicroBatch) -> None:
         events = whole_batches.release(batch, quarantine.sift(batch)).rows
-        latest = batch.cache(tables.latest.lookup(events, before=batch.label))
-        numbered = batch.cache(building.number_events(events, initial_store, latest).rows)
-        headers = batch.cache(building.session_headers(numbered, latest.where("NOT closed")))
-        tables.events.append(numbered, batch.label)
+        latest = tables.latest.lookup(events, before=batch.label)
+        tables.events.append(building.number_events(events, initial_store, latest).rows, batch.label)
+        headers = batch.cache(building.session_headers(tables.events.read(batch.label), latest.where("NOT closed")))
+        # In this order, a reader never finds a session without its events, or as both open and closed.
         tables.latest.upsert(last_per_key(headers, ["id"], ["session_no"]), batch.label)
         closed = headers.where("closed")
         if not closed.isEmpty():
-            tables.closed.append(closed, batch.label)
+            batch.write_meanwhile(tables.closed.append, closed)
             tables.store.upsert(building.store_changes(closed, initial_store), batch.label)
 
     return run.start(decode(run.read_topics(spark, source, topic), {topic: USER_EVENT}), gather, batch_seconds)
@@ -123,7 +123,7 @@ def start_session_timeouts(
         )
         ended = sessions.where(F.col("outcome") != "open")
         tables.open.replace(sessions.where(F.col("outcome") == "open"), batch.label)
-        tables.ended.append(ended, batch.label)
+        batch.write_meanwhile(tables.ended.append, ended)
         ended_counts.upsert(ended.groupBy("id").agg(F.max("session_no").alias("ended_count")), batch.label)
 
     events = building.with_known_flags(run.read_records(spark, source, schemas.USER_EVENTS)).drop("data")

@@ -115,7 +115,7 @@ def start_silence_alerts(
     def watch(batch: MicroBatch) -> None:
         released, clock = whole_batches.release(batch, batch.rows)
         heard = released.drop("batch_ts").unionByName(last_heard.read(before=batch.label))
-        alerts.upsert(silences(heard, silence_seconds, clock), batch.label)
+        batch.write_meanwhile(alerts.upsert, silences(heard, silence_seconds, clock))
         last_heard.replace(heard.groupBy(*PARTITION).agg(F.max("arrival_ts").alias("arrival_ts")), batch.label)
 
     return run.start(run.read_topics(spark, source, topics).select(*PARTITION, "arrival_ts"), watch, batch_seconds)

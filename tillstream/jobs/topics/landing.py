@@ -56,7 +56,7 @@ def start_topic_landing(
     def land(batch: MicroBatch) -> None:
         records = quarantine.sift(batch).select("*", arrival_day())
         for topic, table in tables.items():
-            table.append(records.where(F.col("topic") == topic), batch.label)
+            batch.write_meanwhile(table.append, records.where(F.col("topic") == topic))
 
     return run.start(decode(run.read_topics(spark, source, ",".join(RECORDS)), RECORDS), land, batch_seconds)
 

@@ -109,15 +109,18 @@ def start_topic_monitor(
     positions = SnapshotTable(spark, run.state_path("positions"), _POSITIONS)
     whole_batches, select_all = WholeBatches(run, batch_seconds), sql_transform()
 
+    def preview(rows: DataFrame, label: str) -> None:
+        previews.append(rows, label)
+        log_rows("preview", previews.read(label), "batch_ts", "topic", "preview_no")
+
     def report(batch: MicroBatch) -> None:
         messages, before = whole_batches.release(batch, batch.rows).rows, positions.read(before=batch.label)
+        batch.write_meanwhile(preview, batch_previews(select_all(messages)))
         reports.append(batch_reports(messages, batch_seconds, before), batch.label)
-        previews.append(batch_previews(select_all(messages)), batch.label)
         reported = reports.read(batch.label)
+        log_rows("report", reported, "batch_ts", *PARTITION)
         ends = [F.max(name).alias(name) for name in ("batch_ts", "until_offset")]
         positions.replace(before.union(reported.select(*before.columns)).groupBy(*PARTITION).agg(*ends), batch.label)
-        log_rows("report", reported, "batch_ts", *PARTITION)
-        log_rows("preview", previews.read(batch.label), "batch_ts", "topic", "preview_no")
 
     return run.start(run.read_topics(spark, source, topics), report, batch_seconds)
 

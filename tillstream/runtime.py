@@ -3,6 +3,7 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -21,19 +22,34 @@ SESSION_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streaming state lives off the heap, and each batch uploads only its changes.
+    # Streaming state lives off the heap, so it can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Uploading only a batch's changes makes small batches quick, at the price of slower restarts after large ones.
+LIVE_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
-def configure(spark: SparkSession) -> SparkSession:
+# These take effect only when a session is created.
+STARTUP_SETTINGS = {
+    # One micro-batch can generate more than the 100 classes that Spark keeps, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column was built costs several calls into the JVM, at every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder for a session that suits the streaming jobs. Any other session works too."""
+    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
+
+
+def configure(spark: SparkSession, more_defaults: Mapping[str, str] | None = None) -> SparkSession:
     """Make the required settings, and the default ones where the session has none. Readers and tables call this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    defaults = dict(SESSION_DEFAULTS)
+    defaults = {**SESSION_DEFAULTS, **(more_defaults or {})}
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():

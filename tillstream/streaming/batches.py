@@ -65,7 +65,7 @@ class WholeBatches:
         if batch.is_last:
             return Released(waiting, _instant(newest))
         horizon = _instant(self._horizon(newest))
-        self._held.replace(waiting.where(F.col("batch_ts") >= horizon), batch.label)
+        batch.write_meanwhile(self._held.replace, waiting.where(F.col("batch_ts") >= horizon))
         return Released(waiting.where(F.col("batch_ts") < horizon), horizon)
 
     def _horizon(self, newest: int | None) -> int | None:

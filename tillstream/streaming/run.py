@@ -4,15 +4,19 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from enum import StrEnum
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.plans.barriers import with_columns_once
+from tillstream.runtime import LIVE_DEFAULTS, configure
 from tillstream.sources.files import Location
 from tillstream.sources.stored import SnapshotTable
 from tillstream.sources.tables import stream_files
@@ -25,6 +29,7 @@ BATCH_SECONDS = 2
 # Takes a batch's rows and its label; see the module ``sinks``.
 Sink = Callable[[DataFrame, str], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _END = "_end_of_input"
 # An epoch second beyond any four-digit year. A watermark that has reached it closes every window.
 _END_OF_TIME = 10**12
@@ -64,17 +69,18 @@ class MicroBatch:
     number: int
     label: str
     is_last: bool
-    _cached: list[DataFrame] = field(default_factory=list)
+    _at_end: ExitStack
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the micro-batch is over."""
-        self._cached.append(rows.persist())
-        return rows
+        self._at_end.callback(rows.unpersist)
+        return rows.persist()
 
-    def release(self) -> None:
-        """Free all that ``cache`` has kept."""
-        while self._cached:
-            self._cached.pop().unpersist()
+    def write_meanwhile(self, sink: Sink, rows: DataFrame) -> None:
+        """Write rows while the handler goes on. The micro-batch waits for the write, and fails if that does."""
+        writer = self._at_end.enter_context(ThreadPoolExecutor(max_workers=1))
+        write = writer.submit(inheritable_thread_target(rows.sparkSession)(sink), rows, self.label)
+        self._at_end.callback(write.result)
 
 
 @dataclass(frozen=True)
@@ -137,7 +143,7 @@ class StreamRun:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch that has rows, and with the last one of a drained run."""
-        spark = stream.sparkSession
+        spark = configure(stream.sparkSession, LIVE_DEFAULTS if self.mode == Mode.LIVE else None)
         self._mark_end_if_draining(spark)
         identity = self._identity(spark)
         end = self._end_of_input(spark).select(F.lit(True).alias(_END))
@@ -205,18 +211,15 @@ def wait_for(query: StreamingQuery) -> None:
 
 
 def _handle_micro_batch(handle: Callable[[MicroBatch], None], rows: DataFrame, number: int, identity: str) -> None:
-    batch = MicroBatch(rows.where(F.col(_END).isNull()).drop(_END), number, f"{identity}-{number:010d}", False)
-    # Spark turns adaptive execution off for stateful streams. The handler's queries are plain batch queries,
-    # which need it to size their shuffles and split skewed joins.
-    conf = rows.sparkSession.conf
-    was_adaptive = conf.get("spark.sql.adaptive.enabled")
-    conf.set("spark.sql.adaptive.enabled", "true")
-    try:
+    with ExitStack() as at_end:
+        # Spark turns adaptive execution off for stateful streams. The handler's queries are plain batch queries,
+        # which need it to size their shuffles and split skewed joins.
+        conf = rows.sparkSession.conf
+        at_end.callback(conf.set, _ADAPTIVE, conf.get(_ADAPTIVE))
+        conf.set(_ADAPTIVE, "true")
+        at_end.callback(rows.unpersist)
         # This reads every partition, as stateful operators require even if a retry finds nothing left to write.
-        row_count, ends = batch.cache(rows).agg(F.count("*"), F.count(_END)).first()
+        row_count, ends = rows.persist().agg(F.count("*"), F.count(_END)).first()
         if row_count:
-            batch.is_last = ends > 0
-            handle(batch)
-    finally:
-        conf.set("spark.sql.adaptive.enabled", was_adaptive)
-        batch.release()
+            label = f"{identity}-{number:010d}"
+            handle(MicroBatch(rows.where(F.col(_END).isNull()).drop(_END), number, label, ends > 0, at_end))
