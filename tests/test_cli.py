@@ -1,10 +1,16 @@
 """The command line."""
 
+import os
+import signal
+import threading
+import time
+
 import pytest
 
 from tests.support import at, deliver, message, tuples
 from tillstream import schemas
 from tillstream.cli import JOBS, build_parser, run_command
+from tillstream.jobs.text.words import word_totals_table
 
 
 def run_line(spark, line):
@@ -33,6 +39,19 @@ def test_a_sink_can_be_the_console(spark, source, tmp_path, capsys):
     assert "shown" in capsys.readouterr().out
 
 
+def test_a_live_job_stops_cleanly_on_a_signal(spark, source, output, tmp_path):
+    def terminate_after_first_batch():
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "c/query/commits/0").exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    deliver(source, schemas.TEXT_LINES, [(0, at(0), "a")])
+    threading.Thread(target=terminate_after_first_batch, daemon=True).start()
+    run_line(spark, f"track-word-totals --source {source} --output {output} --checkpoint {tmp_path}/c")
+    assert spark.streams.active == [] and tuples(word_totals_table(spark, output).read(), "word") == [("a",)]
+
+
 def test_a_report_reads_tables_and_writes_its_result(spark, source, output):
     deliver(source, schemas.PAGE_VIEWS, [(n, at(0), n, "a", url, at(0)) for n, url in enumerate(["/x", "/y", "/y"])])
     run_line(spark, f"top-urls --views {source} --top 1 --result {output}")

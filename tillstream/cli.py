@@ -7,9 +7,11 @@ import argparse
 import inspect
 import logging
 import signal
+import threading
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,7 +140,8 @@ def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(job).parameters
     outcome = job(**{name: _argument(configure(spark), parameter, options) for name, parameter in parameters.items()})
     if isinstance(outcome, StreamingQuery):
-        wait_for(outcome)
+        with _stopping_on_signals(outcome):
+            wait_for(outcome)
     elif outcome is not None and options.result:
         outcome.write.parquet(options.result)
     elif outcome is not None:
@@ -151,13 +154,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     with session_builder(f"tillstream {options.command}").getOrCreate() as spark:
-        for stop_signal in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(stop_signal, _exit_on_signal)
         run_command(spark, options)
 
 
-def _exit_on_signal(number: int, frame: object) -> None:
-    raise SystemExit(128 + number)
+@contextmanager
+def _stopping_on_signals(query: StreamingQuery) -> Iterator[None]:
+    def stop(number: int, frame: object) -> None:
+        # The interrupted thread is in the middle of a call into the JVM, so another one has to ask.
+        threading.Thread(target=query.stop).start()
+
+    previous = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 def _kind(parameter: inspect.Parameter) -> object:

@@ -50,18 +50,18 @@ def high_rate_visitors(views: DataFrame, min_views: int = 20, within_seconds: in
     """
     up = F.struct(F.col("event_time"), F.lit(1).alias("step"))
     down = F.struct(plus_seconds("event_time", within_seconds).alias("event_time"), F.lit(-1).alias("step"))
-    steps = (
-        clean_views(views)
-        .select("user_id", F.inline(F.array(up, down)))
-        .groupBy("user_id", "event_time")
-        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("views"))
-    )
-    by_user = OrderedRows.of(steps, ["user_id"], ["event_time"], guide=views)
-    rates = by_user.with_columns(rate=running_sum(F.col("step"))).rows.where(F.col("views") > 0)
+
+    def steps_of(rows: DataFrame) -> DataFrame:
+        return rows.select("user_id", "page_view_id", F.inline(F.array(up, down)))
+
+    # At one instant the downs come first, so the sum after the last up counts all ties and nothing expired.
+    order = ["event_time", "step", "page_view_id"]
+    by_user = OrderedRows.of(steps_of(clean_views(views)), ["user_id"], order, guide=steps_of(views))
+    rates = by_user.with_columns(rate=running_sum(F.col("step"))).rows.where(F.col("step") > 0)
     peaks = rates.groupBy("user_id").agg(
         F.max("rate").alias("peak_views"),
         F.min_by("event_time", F.struct(-F.col("rate"), "event_time")).alias("peak_time"),
-        F.sum("views").alias("view_count"),
+        F.count("*").alias("view_count"),
     )
     return peaks.where(F.col("peak_views") >= min_views)
 

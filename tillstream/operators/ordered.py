@@ -1,16 +1,16 @@
 """Window functions over each key's ordered rows that never put a hot key into one task.
 
 A plain window sends all rows of a key to one task. ``OrderedRows`` first looks at a sample for keys with more
-than a task's share of the rows, and cuts each of them into consecutive *parts* of its order. Windows then run
+than half a task's share of the rows, and cuts each into consecutive *parts* of its order. Windows then run
 per part. What the earlier parts contribute (their count, sum, maximum or last value) is aggregated on the map
 side, and joined back as one row per part. All other keys are one part each and pay for no more than a plain
 window. The sample only balances the work: any cuts give the same, exact result.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tillstream.runtime import configure
 # Session setting: parts are not made smaller than this, as splitting would cost more than it saves.
 MIN_PART_ROWS = "spark.tillstream.minPartRows"
 _DEFAULT_MIN_PART_ROWS = 50_000
+_HOT_SHARE_OF_PARTITION = 0.5
 _PARTS_PER_PARTITION = 8
 _SAMPLES_PER_PART = 32
 _PART = "_part"
@@ -110,7 +111,7 @@ class OrderedRows:
         order values, such as the table that the rows come from. It is then sampled in their place.
         """
         cuts = _hot_key_cuts((rows if guide is None else guide).select(*keys, *order), keys, order)
-        return cls(rows if cuts is None else _with_parts(rows, keys, order, *cuts), keys, order)
+        return cls(rows if cuts is None else _with_parts(rows, keys, order, cuts), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -131,7 +132,7 @@ class OrderedRows:
         group = [*self.keys, _PART] if self.is_split else self.keys
         rows = self._rows
         if self.is_split:
-            # One row per part of a hot key: a few times the number of shuffle partitions, whatever the data's size.
+            # One row per part of a hot key: up to about 16 per shuffle partition, whatever the size of the data.
             rows = rows.join(F.broadcast(self._carried_into_parts(columns)), _PART, "left")
         values = {}
         for name, running in columns.items():
@@ -152,40 +153,41 @@ class OrderedRows:
         return totals.select(_PART, F.struct(*carried).alias("_carried"))
 
 
-def _hot_key_cuts(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """The hot keys with the order values at which their parts begin, and the most cuts that any key can have."""
+def _hot_key_cuts(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """One row per hot key, with the sorted order values at which its further parts begin. Reads ``guide`` once."""
     spark = configure(guide.sparkSession)
-    row_count = guide.count()
-    part_rows = max(
-        int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS))),
-        math.ceil(row_count / (_PARTS_PER_PARTITION * shuffle_partitions(spark))),
-    )
-    if row_count <= part_rows:
-        return None
-    samples_per_part = min(_SAMPLES_PER_PART, part_rows)
-    # The sample's size, and so the number of cuts, depends on the number of partitions and not on the data.
-    cuts = (
-        guide.sample(samples_per_part / part_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % samples_per_part == 0)
-        .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .toArrow()
-    )
-    if cuts.num_rows == 0:
-        return None
-    most_cuts = max(len(key_cuts) for key_cuts in cuts["_cuts"])
-    first_parts = [index * (most_cuts + 1) for index in range(cuts.num_rows)]
-    # As literal data the cuts stay the same when Spark computes a lost partition again.
-    return spark.createDataFrame(cuts.append_column("_first_part", [first_parts])), most_cuts
+    min_part_rows = int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
+    samples_per_part = min(_SAMPLES_PER_PART, min_part_rows)
+    sample = guide.sample(samples_per_part / min_part_rows, seed=0).persist()
+    try:
+        sample_size = sample.count()
+        if sample_size <= samples_per_part:
+            return None
+        # The number of parts, and so of cuts, is bounded by the number of partitions, whatever the size of the data.
+        partitions = shuffle_partitions(spark)
+        parts = min(sample_size / samples_per_part, _PARTS_PER_PARTITION * partitions)
+        cuts = (
+            sample.sample(min(1.0, parts * samples_per_part / sample_size), seed=1)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("_rank") % samples_per_part == 0)
+            .groupBy(*[F.col(key).alias(f"_hot_{key}") for key in keys])
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+            .where(F.size("_cuts") >= int(_HOT_SHARE_OF_PARTITION * parts / partitions))
+            .toArrow()
+        )
+        return cuts if cuts.num_rows else None
+    finally:
+        sample.unpersist()
 
 
-def _with_parts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
+def _with_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
     """Add the number of each row's part, found by binary search in its key's cuts. It is null for other keys."""
+    most_cuts = max(len(key_cuts) for key_cuts in cuts["_cuts"])
+    first_parts = [index * (most_cuts + 1) for index in range(cuts.num_rows)]
+    # As literal data the cuts stay the same when Spark computes a lost partition again.
+    hot_keys = rows.sparkSession.createDataFrame(cuts.append_column("_first_part", [first_parts]))
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    searched = rows.join(F.broadcast(cuts), same_key, "left").withColumn("_passed", F.lit(0))
+    searched = rows.join(F.broadcast(hot_keys), same_key, "left").withColumn("_passed", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col("_passed") + 2**bit
         reached = F.get("_cuts", further - 1) <= F.struct(*order)

@@ -20,8 +20,6 @@ SESSION_DEFAULTS = {
     # Split a join's hot partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state lives off the heap, so it can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,8 +29,10 @@ SESSION_DEFAULTS = {
 # Uploading only a batch's changes makes small batches quick, at the price of slower restarts after large ones.
 LIVE_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
-# These take effect only when a session is created.
+# These are made only in sessions that the library creates.
 STARTUP_SETTINGS = {
+    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch can generate more than the 100 classes that Spark keeps, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording where each column was built costs several calls into the JVM, at every micro-batch.

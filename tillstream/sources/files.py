@@ -71,9 +71,13 @@ class Location:
         """
         if self.exists():
             return None
-        staged = self.parent / f"_staged-{uuid.uuid4().hex}"
-        write(staged.path)
-        staged.move_to(self)
+        staged = CreatedLocation(self.spark, f"{self.parent.path}/_staged-{uuid.uuid4().hex}")
+        try:
+            write(staged.path)
+            staged.move_to(self)
+        except Exception:
+            staged.remove()
+            raise
         return CreatedLocation(self.spark, self.path)
 
 
