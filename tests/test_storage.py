@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, settings, tuples
 from tillstream.jobs.pageviews.archive import COUNTED_VIEW_AVRO, VIEW_AVRO, compact_runs
 from tillstream.plans.lineage import materialize
+from tillstream.runtime import work_folder
 from tillstream.sources.avro import read_avro, write_avro
 from tillstream.sources.stored import AppendTable, KeyedTable, SnapshotTable
 
@@ -80,6 +82,12 @@ def test_intermediate_rows_go_to_the_sessions_checkpoint_folder(spark, tmp_path)
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_avro_records_come_back_as_written(spark, output):
     rows = [(2**40, "1", " é" + "x" * 5000, 12345.0, 12)]
     write_avro(frame(spark, AVRO_COLUMNS, rows), output, COUNTED_VIEW_AVRO)

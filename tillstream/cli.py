@@ -203,6 +203,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--mode", type=Mode, choices=list(Mode), default=StreamRun.mode, help=default)
     command.add_argument("--start-at", type=StartAt, choices=list(StartAt), default=StreamRun.start_at, help=default)
     command.add_argument("--lateness-seconds", type=int, default=StreamRun.lateness_seconds, help=default)
+    command.add_argument("--trigger-seconds", type=int, help="default: the batch interval")
     command.add_argument("--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
 
 
@@ -211,8 +212,14 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is SparkSession:
         return spark
     if kind is StreamRun:
-        source_options = dict(options.source_option)
-        return StreamRun(options.checkpoint, options.mode, options.start_at, options.lateness_seconds, source_options)
+        return StreamRun(
+            options.checkpoint,
+            mode=options.mode,
+            start_at=options.start_at,
+            lateness_seconds=options.lateness_seconds,
+            source_options=dict(options.source_option),
+            trigger_seconds=options.trigger_seconds,
+        )
     value = getattr(options, parameter.name)
     if value is not None and kind is DataFrame:
         return spark.read.parquet(value)

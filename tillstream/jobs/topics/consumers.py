@@ -78,7 +78,9 @@ def consume_from_offsets(
     run, ranges = catch_up_run(spark, f"{folder}/checkpoint"), AppendTable(spark, f"{folder}/ranges", _RANGES)
     messages = run.read_topics(spark, source, topics, start=stored.read())
     if stop is not None:
-        messages = messages.join(stop, PARTITION).where(F.col("msg_offset") < F.col("next_offset")).drop("next_offset")
+        # Offsets are one row per broker partition, however many messages there are.
+        bounded = messages.join(F.broadcast(stop), PARTITION)
+        messages = bounded.where(F.col("msg_offset") < F.col("next_offset")).drop("next_offset")
 
     def account(batch: MicroBatch) -> None:
         if sink is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.ranking import top_per_group
 from tillstream.plans.lineage import materialize
 
-BUCKETS = 2**17
+BUCKETS = 2**16
 _FIRST_BUCKETS_PER_RANK = 10
 
 

@@ -16,10 +16,10 @@ def write_avro(rows: DataFrame, path: str, schema: dict, partition_by: Sequence[
     writer.partitionBy(*partition_by).save(path)
 
 
-def read_avro(spark: SparkSession, paths: Sequence[str], schema: dict, partitioned: bool = False) -> DataFrame:
+def read_avro(spark: SparkSession, paths: Sequence[str], schema: dict) -> DataFrame:
     """Read all Avro files under the paths as records of ``schema``, by Avro's rules of schema resolution.
 
-    A missing path is an error. With ``partitioned``, folders named ``column=value`` add that column.
+    A missing path is an error.
     """
     reader = spark.read.format(AVRO).option("avroSchema", json.dumps(schema))
-    return reader.option("recursiveFileLookup", not partitioned).load(list(paths))
+    return reader.option("recursiveFileLookup", True).load(list(paths))

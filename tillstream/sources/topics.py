@@ -51,7 +51,8 @@ def stream_topics(
     if start is None:
         return messages
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
-    return messages.join(start, PARTITION, "left").where(unread).select(*messages.columns)
+    # Offsets are one row per broker partition, however many messages there are.
+    return messages.join(F.broadcast(start), PARTITION, "left").where(unread).select(*messages.columns)
 
 
 def kafka_options(source: str, topics: Topics, start: DataFrame | None = None) -> dict[str, str]:

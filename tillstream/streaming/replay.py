@@ -20,6 +20,8 @@ _MICRO_BATCH_BYTES_PER_CORE = 64 * 2**20
 _LEAST_ROWS_PER_FILE = 10_000
 _DATASET = "dataset"
 
+StartJob = Callable[[StreamRun], StreamingQuery]
+
 
 class Replay:
     """Numbered datasets that wait in a folder and are delivered, one per micro-batch, to a job's source folders.
@@ -59,27 +61,47 @@ class Replay:
         """The folder from which the job streams the input ``name``."""
         return (self._folder / "delivered" / name).make_folder().path
 
-    def play(self, start: Callable[[StreamRun], StreamingQuery], stop_after: int | None = None) -> None:
+    def play(self, start: StartJob, stop_after: int | None = None) -> None:
         """Play the waiting datasets, or only the next ``stop_after``, and drain the job with the very last one.
 
-        The job is resumed from its checkpoint for each dataset and runs until it has read it. As the job never
-        runs while files are moving, a dataset is neither split nor merged with another.
+        A dataset is delivered only when the job has read the one before, so none is split or merged with another.
         """
         delivered = self._datasets("delivered")
         waiting = [number for number in self._datasets("waiting") if number not in delivered]
         # A stop may have come before the latest delivery was complete or had been read, so that one goes first.
-        for number in (delivered[-1:] + waiting[:stop_after]) if delivered or waiting else [0]:
-            self._deliver(number)
-            mode = Mode.CATCH_UP if waiting and number != waiting[-1] else Mode.DRAIN
-            wait_for(start(StreamRun(self.checkpoint, mode)))
+        *earlier, final = delivered[-1:] + waiting[:stop_after] or [None]
+        if len(earlier) > 1 and len(self._inputs()) == 1:
+            self._play_to_running_job(start, earlier)
+        else:
+            for number in earlier:
+                self._play_to_resumed_job(start, number, Mode.CATCH_UP)
+        self._play_to_resumed_job(start, final, Mode.CATCH_UP if waiting and final != waiting[-1] else Mode.DRAIN)
+
+    def _play_to_running_job(self, start: StartJob, numbers: list[int]) -> None:
+        """One input's dataset appears in one rename, so the job can run on and keep its state loaded."""
+        query = start(StreamRun(self.checkpoint, Mode.LIVE, trigger_seconds=0))
+        try:
+            for number in numbers:
+                self._deliver(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _play_to_resumed_job(self, start: StartJob, number: int | None, mode: Mode) -> None:
+        """Deliver while the job is stopped, so that it finds the parts of all inputs at once."""
+        self._deliver(number)
+        wait_for(start(StreamRun(self.checkpoint, mode)))
+
+    def _inputs(self) -> list[str]:
+        return (self._folder / "waiting").names()
 
     def _datasets(self, place: str) -> list[int]:
         folder = self._folder / place
         names = {name for source in folder.names() for name in (folder / source).names()}
         return sorted(int(name.removeprefix(f"{_DATASET}=")) for name in names)
 
-    def _deliver(self, number: int) -> None:
-        for name in (self._folder / "waiting").names():
+    def _deliver(self, number: int | None) -> None:
+        for name in self._inputs():
             dataset = self._folder / f"waiting/{name}/{_DATASET}={number}"
             if dataset.exists():
                 dataset.move_to(Location(dataset.spark, f"{self.source(name)}/{_DATASET}={number}"))

@@ -88,7 +88,8 @@ class StreamRun:
     """One run of a streaming job. Starting the job again with the same ``checkpoint`` resumes the run.
 
     ``lateness_seconds`` is how far one partition or input may lag behind another; batches and windows stay open
-    that long. ``source_options`` go to Spark's reader, for rate limits and broker credentials.
+    that long. ``source_options`` go to Spark's reader, for rate limits and broker credentials. ``trigger_seconds``
+    makes a live job look for input more or less often than once per batch interval; its batches stay the same.
     """
 
     checkpoint: str
@@ -96,6 +97,7 @@ class StreamRun:
     start_at: StartAt = StartAt.EARLIEST
     lateness_seconds: int = 10
     source_options: Mapping[str, str] = field(default_factory=dict)
+    trigger_seconds: int | None = None
 
     def read_records(self, spark: SparkSession, source: str, schema: str) -> DataFrame:
         """Stream typed records from Parquet files."""
@@ -139,15 +141,16 @@ class StreamRun:
         self,
         stream: DataFrame,
         handle: Callable[[MicroBatch], None],
-        trigger_seconds: int = BATCH_SECONDS,
+        batch_seconds: int = BATCH_SECONDS,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch that has rows, and with the last one of a drained run."""
-        spark = configure(stream.sparkSession, LIVE_DEFAULTS if self.mode == Mode.LIVE else None)
+        interval = batch_seconds if self.trigger_seconds is None else self.trigger_seconds
+        spark = configure(stream.sparkSession, LIVE_DEFAULTS if self.mode == Mode.LIVE and interval > 0 else None)
         self._mark_end_if_draining(spark)
         identity = self._identity(spark)
         end = self._end_of_input(spark).select(F.lit(True).alias(_END))
-        trigger = {"processingTime": f"{trigger_seconds} seconds"} if self.mode == Mode.LIVE else {"availableNow": True}
+        trigger = {"processingTime": f"{interval} seconds"} if self.mode == Mode.LIVE else {"availableNow": True}
         return (
             stream.unionByName(end, allowMissingColumns=True)
             .writeStream.foreachBatch(lambda rows, number: _handle_micro_batch(handle, rows, number, identity))
@@ -158,10 +161,10 @@ class StreamRun:
         )
 
     def deliver(
-        self, stream: DataFrame, sink: Sink, trigger_seconds: int = BATCH_SECONDS, output_mode: str = "append"
+        self, stream: DataFrame, sink: Sink, batch_seconds: int = BATCH_SECONDS, output_mode: str = "append"
     ) -> StreamingQuery:
         """Start handing each micro-batch of a finished result to a sink."""
-        return self.start(stream, lambda batch: sink(batch.rows, batch.label), trigger_seconds, output_mode)
+        return self.start(stream, lambda batch: sink(batch.rows, batch.label), batch_seconds, output_mode)
 
     def _reader_options(self) -> dict[str, str]:
         # On a drain, the end of the input must not overtake rows that a rate limit has kept waiting.
