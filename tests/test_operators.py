@@ -57,8 +57,9 @@ def test_running_aggregates_of_split_keys_equal_a_sequential_walk(spark, pairs):
     assert tuples(result.rows) == in_order(walk(*row) for row in rows)
 
 
-def test_a_key_with_most_rows_is_numbered_by_all_tasks(spark):
-    rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1))
+def test_a_key_with_most_rows_is_numbered_by_all_tasks_even_after_a_shuffle_by_key(spark):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1)
+    rows = spark.range(200_000).withColumn("key", key).repartition("key")
     with settings(spark, {MIN_PART_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = OrderedRows.of(rows, ["key"], ["id"]).with_columns(number=ordered.running_count()).rows
         tasks = tuples(numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")))

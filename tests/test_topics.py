@@ -58,6 +58,17 @@ def test_a_silence_is_raised_while_it_lasts_and_completed_afterwards(spark, sour
     assert alerts == [[("a", 0, at(0), None)], [("a", 0, at(0), at(80))]]
 
 
+def test_rate_anomalies_are_strict_and_cope_with_decades_of_silence(spark):
+    def anomalies(last_count, last_second):
+        seconds = [*range(0, 300, 10), *[last_second] * last_count]
+        log = frame(spark, schemas.TOPIC_MESSAGES, [message("a", n, second, "") for n, second in enumerate(seconds)])
+        return tuples(health.rate_anomalies(log), "batch_ts", "direction")
+
+    assert anomalies(3, 300) == []
+    assert anomalies(4, 300) == [(at(300), "spike")]
+    assert anomalies(1, 10**9) == [*[(at(second), "drop") for second in range(300, 600, 10)], (at(10**9), "spike")]
+
+
 def test_each_kind_of_reading_goes_to_its_own_topic(spark, source, output, run):
     lines = ["1500,t1,speed,-3.5", "0,t2,position,1,2", "0,t1,speed,1e3"]
     log = send(source, *messages("yard-raw-sensors", lines), message("a", 0, 0, ""))

@@ -8,6 +8,7 @@ from tillstream.functions.time import MINUTE, interval_start, plus_seconds
 from tillstream.jobs.topics.monitor import MONITOR_SECONDS
 from tillstream.operators.intervals import with_batches, with_each_batch
 from tillstream.operators.ordered import OrderedRows, previous_row
+from tillstream.plans.lineage import materialize
 from tillstream.sources.stored import KeyedTable, SnapshotTable
 from tillstream.sources.topics import ALL_TOPICS, PARTITION, Topics
 from tillstream.streaming.batches import WholeBatches
@@ -66,15 +67,31 @@ def batch_counts(messages: DataFrame, batch_seconds: int = MONITOR_SECONDS) -> D
 def rate_anomalies(
     messages: DataFrame, batch_seconds: int = MONITOR_SECONDS, baseline_batches: int = 30, factor: int = 3
 ) -> DataFrame:
-    """Batches whose count is more than ``factor`` times above or below the mean of the batches just before."""
-    before = Window.partitionBy("topic").orderBy("batch_ts").rowsBetween(-baseline_batches, -1)
-    counts = batch_counts(messages, batch_seconds).withColumns(
-        {"batches_before": F.count("*").over(before), "messages_before": F.sum("msg_count").over(before)}
+    """Batches whose count is more than ``factor`` times above or below the mean of the batches just before.
+
+    Each busy batch adds its count to the baselines of the batches that follow it. An empty batch with only empty
+    ones before it is no anomaly, so a long silence is never unfolded.
+    """
+    busy = materialize(with_batches(messages, batch_seconds).groupBy("topic", "batch_ts").count())
+    baseline_seconds = baseline_batches * batch_seconds
+    judged = busy.groupBy("topic").agg(
+        plus_seconds(F.min("batch_ts"), baseline_seconds).alias("first"), F.max("batch_ts").alias("last")
+    )
+    own, counted = F.col("busy_ts"), busy.withColumnRenamed("batch_ts", "busy_ts")
+    counts = (
+        with_each_batch(counted, own, plus_seconds(own, baseline_seconds), batch_seconds, "batch_ts")
+        .groupBy("topic", "batch_ts")
+        .agg(
+            F.sum(F.when(F.col("batch_ts") == own, F.col("count")).otherwise(0)).alias("msg_count"),
+            F.sum(F.when(F.col("batch_ts") > own, F.col("count")).otherwise(0)).alias("messages_before"),
+        )
+        .join(judged, "topic")
+        .where(F.col("batch_ts").between(F.col("first"), F.col("last")))
     )
     # Scaled to whole numbers, so that a count exactly at the limit is judged exactly.
     scaled, usual = F.col("msg_count") * baseline_batches, F.col("messages_before")
     direction = F.when(scaled > factor * usual, "spike").when(factor * scaled < usual, "drop")
-    return counts.where((F.col("batches_before") == baseline_batches) & direction.isNotNull()).select(
+    return counts.where(direction.isNotNull()).select(
         "topic", "batch_ts", "msg_count", (usual / baseline_batches).alias("baseline"), direction.alias("direction")
     )
 

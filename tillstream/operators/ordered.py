@@ -100,6 +100,7 @@ class OrderedRows:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    _is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -132,13 +133,16 @@ class OrderedRows:
         group = [*self.keys, _PART] if self.is_split else self.keys
         rows = self._rows
         if self.is_split:
+            if not self._is_shuffled:
+                # Left to itself, Spark would be content with an earlier partitioning by the key alone.
+                rows = rows.repartition(*group)
             # One row per part of a hot key: up to about 16 per shuffle partition, whatever the size of the data.
             rows = rows.join(F.broadcast(self._carried_into_parts(columns)), _PART, "left")
         values = {}
         for name, running in columns.items():
             own = running.over(running.value, group, self.order, running.include_current)
             values[name] = running.combine(own, F.col("_carried")[name] if self.is_split else F.lit(None))
-        return replace(self, _rows=rows.withColumns(values).drop("_carried"))
+        return replace(self, _rows=rows.withColumns(values).drop("_carried"), _is_shuffled=True)
 
     def _carried_into_parts(self, columns: dict[str, Running]) -> DataFrame:
         totals = (

@@ -25,7 +25,8 @@ def keep_spaced(rows: DataFrame, key: str, seconds: int, iterations: Iterations)
         )
     )
     firsts = spans.select(key, "first.*")
-    returning = spans.where(F.col("last_ts") >= plus_seconds("first.arrival_ts", seconds))
+    # Stored, so that Spark knows how few they are and needn't shuffle all rows to find theirs.
+    returning = iterations.keep(spans.where(F.col("last_ts") >= plus_seconds("first.arrival_ts", seconds)))
     if returning.isEmpty():
         return firsts.select(*rows.columns)
 

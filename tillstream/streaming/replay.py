@@ -41,7 +41,7 @@ class Replay:
         return self
 
     def prepare_in_arrival_order(self, inputs: Mapping[str, DataFrame], least_datasets: int = 2) -> "Replay":
-        """Divide all inputs at the same arrival times, which cut the first one's range into equal spans.
+        """Divide all inputs at the same arrival times, which cut the first input into about equal shares.
 
         There are enough datasets for each to make a moderate micro-batch, with a file for every core. Rows without
         a time are in the first.
@@ -50,11 +50,11 @@ class Replay:
         size = sum(estimated_bytes(rows) for rows in inputs.values())
         datasets = max(least_datasets, math.ceil(size / _micro_batch_bytes(spark)))
         leading, micros = next(iter(inputs.values())), F.unix_micros("arrival_ts")
-        first, last, count = leading.agg(F.min(micros), F.max(micros), F.count("*")).fillna(0).first()
-        span = F.floor((micros - first) / ((last - first) // datasets + 1))
+        shares = [number / datasets for number in range(1, datasets)]
+        cuts, count = leading.agg(F.percentile_approx(micros, shares, accuracy=100 * datasets), F.count("*")).first()
         rows_per_file = max(_LEAST_ROWS_PER_FILE, count // (datasets * spark.sparkContext.defaultParallelism))
         for name, rows in inputs.items():
-            self.prepare(name, rows, F.least(F.greatest(span, F.lit(0)), F.lit(datasets - 1)), rows_per_file)
+            self.prepare(name, rows, _cuts_below(micros, cuts or []), rows_per_file)
         return self
 
     def source(self, name: str) -> str:
@@ -134,6 +134,15 @@ def catch_up_run(spark: SparkSession, checkpoint: str) -> StreamRun:
     return StreamRun(checkpoint, Mode.CATCH_UP, source_options={"maxBytesPerTrigger": str(_micro_batch_bytes(spark))})
 
 
+def _cuts_below(value: Column, cuts: list[int], passed: int = 0) -> Column:
+    """How many of the sorted cuts are below the value, found by binary search. None is below a null."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    above = _cuts_below(value, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(value > cuts[middle], above).otherwise(_cuts_below(value, cuts[:middle], passed))
+
+
 def _micro_batch_bytes(spark: SparkSession) -> int:
     default = _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return int(spark.conf.get(MICRO_BATCH_BYTES, str(default)))
