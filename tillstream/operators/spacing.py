@@ -49,15 +49,21 @@ def _follow_chains(
     pointers = join_as_of(expiries, targets, key, "arrival_ts", "seq", forward=True).select(
         key, "at", "kept", F.col("match.arrival_ts").alias("next")
     )
-    leads_on = F.col("kept") & F.col("next").isNotNull()
     while True:
-        pointers, measures = iterations.save(pointers, unfinished=F.count_if(leads_on))
+        pointers, measures = iterations.save(pointers, unfinished=F.count_if(F.col("kept") & F.col("next").isNotNull()))
         if not measures["unfinished"]:
             return pointers.where("kept").select(key, F.col("at").alias("arrival_ts"))
-        reached = pointers.where(leads_on).select(key, F.col("next").alias("at"), F.lit(True).alias("reached"))
-        onward = pointers.select(key, F.col("at").alias("next"), F.col("next").alias("after_next"))
-        pointers = (
-            pointers.join(reached, [key, "at"], "left")
-            .join(onward, [key, "next"], "left")
-            .select(key, "at", F.coalesce("reached", "kept").alias("kept"), F.col("after_next").alias("next"))
-        )
+        pointers = _doubled(pointers, key)
+
+
+def _doubled(pointers: DataFrame, key: str) -> DataFrame:
+    """Keep what kept rows point to, drop the other rows that nothing points to, and point twice as far."""
+    pointed_to = pointers.groupBy(key, F.col("next").alias("at")).agg(F.bool_or("kept").alias("reached"))
+    kept = F.col("kept") | F.col("reached")
+    onward = pointers.select(key, F.col("at").alias("next"), F.col("next").alias("after_next"))
+    return (
+        pointers.join(pointed_to, [key, "at"], "left")
+        .where(F.col("kept") | F.col("reached").isNotNull())
+        .join(onward, [key, "next"], "left")
+        .select(key, "at", kept.alias("kept"), F.col("after_next").alias("next"))
+    )
