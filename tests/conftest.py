@@ -20,9 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of tiny jobs, for which sharing generated code and compiling it cheaply pays most.
+        # Lets the many short streaming queries of the tests share their generated code.
         .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # No result may depend on the session's time zone, so the tests use one with a half hour and daylight saving.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -119,6 +119,18 @@ JOBS: dict[str, Callable] = {
     "segment-users": segments.segment_users,
 }
 
+# What the parameters mean that many jobs share.
+_MEANINGS = {
+    "source": "Parquet files to stream or, for topics, kafka://HOST:PORT",
+    "output": "the folder for the job's tables",
+    "sink": "where each batch's result goes",
+    "brokers": "also send the messages to Kafka at HOST:PORT",
+    "topics": "topic names, separated by commas",
+    "batch_seconds": "the length of a batch in arrival time",
+    "model": "the folder for the trained model",
+    "cutoff": "the first day that isn't used for training",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
@@ -180,9 +192,10 @@ def _kind(parameter: inspect.Parameter) -> object:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind, flag = _kind(parameter), "--" + parameter.name.replace("_", "-")
-    presence = {"default": parameter.default, "help": "default: %(default)s"}
-    if parameter.default is parameter.empty:
-        presence = {"required": True}
+    meaning = _MEANINGS.get(parameter.name, "")
+    presence = {"required": True, "help": meaning}
+    if parameter.default is not parameter.empty:
+        presence = {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
     if kind is StreamRun:
         _add_run_options(command)
     elif kind is bool:
@@ -198,13 +211,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _add_run_options(command: argparse.ArgumentParser) -> None:
-    default = "default: %(default)s"
-    command.add_argument("--checkpoint", required=True, metavar="FOLDER", help="the same folder resumes the run")
-    command.add_argument("--mode", type=Mode, choices=list(Mode), default=StreamRun.mode, help=default)
-    command.add_argument("--start-at", type=StartAt, choices=list(StartAt), default=StreamRun.start_at, help=default)
-    command.add_argument("--lateness-seconds", type=int, default=StreamRun.lateness_seconds, help=default)
-    command.add_argument("--trigger-seconds", type=int, help="default: the batch interval")
-    command.add_argument("--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    group = command.add_argument_group("run")
+    group.add_argument("--checkpoint", required=True, metavar="FOLDER", help="the same folder resumes the run")
+    group.add_argument("--mode", type=Mode, choices=list(Mode), help="when to stop (default: %(default)s)")
+    group.add_argument("--start-at", type=StartAt, choices=list(StartAt), help="for topics (default: %(default)s)")
+    group.add_argument("--lateness-seconds", type=int, help="how long to wait for lagging rows (default: %(default)s)")
+    group.add_argument("--trigger-seconds", type=int, help="how often to look for input (default: once per batch)")
+    group.add_argument("--source-option", nargs=2, action="append", metavar=("KEY", "VALUE"), help="for Spark's reader")
+    command.set_defaults(
+        mode=StreamRun.mode, start_at=StreamRun.start_at, lateness_seconds=StreamRun.lateness_seconds, source_option=[]
+    )
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> object:

@@ -226,3 +226,4 @@ def _handle_micro_batch(handle: Callable[[MicroBatch], None], rows: DataFrame, n
         if row_count:
             label = f"{identity}-{number:010d}"
             handle(MicroBatch(rows.where(F.col(_END).isNull()).drop(_END), number, label, ends > 0, at_end))
+    log.info("micro-batch %d is done: %d rows", number, row_count - ends)
