@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("tests")
-        .master("local[*]")
+        # Like a cluster, this gives each task four attempts.
+        .master("local[*,4]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -17,6 +17,7 @@ from tillstream.operators import bloom, graph, ordered
 from tillstream.operators.asof import join_as_of
 from tillstream.operators.frequent import most_frequent
 from tillstream.operators.intervals import with_each_batch
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import MIN_PART_ROWS, OrderedRows
 from tillstream.operators.pairs import frequent_pairs
 from tillstream.operators.spacing import keep_spaced
@@ -75,6 +76,21 @@ def test_a_key_can_be_cut_into_the_thousands_of_parts_of_a_large_cluster(spark):
     assert numbered.rows.where(F.col("before.number") == F.col("id")).count() == 199_999
 
 
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1)
+    rows = spark.range(200_000, numPartitions=16).withColumn("key", key)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(spark, as_if_large):
+        joined = join_splittable(rows, rows.groupBy("key").count(), ["key"])
+        tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.col("id") + F.col("count"))))
+    assert sum(count for _, count, _ in tasks) == 200_000
+    assert max(count for _, count, _ in tasks) < 50_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_finds_the_nearest_fact(spark, forward):
     rng, schema = random.Random(1), "key string, time int, tie int"
@@ -140,15 +156,17 @@ def test_three_cycles_are_found_once_in_each_direction(spark):
     assert expected and tuples(cycles, "day", "legs.src") == expected
 
 
-def test_random_walk_scores_solve_the_walks_equations(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_random_walk_scores_solve_the_walks_equations(spark, broadcast_limit):
     # Node 2 is a dead end, 3 and 4 trap the walk between them, 5 only reloads, and 6 has no edges.
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 1, 2), (1, 3, 1), (3, 4, 1), (4, 3, 1), (5, 5, 9)]
     moves = np.zeros((7, 7))
     for src, dst, weight in edges:
         moves[dst, src] = weight / sum(other for start, _, other in edges if start == src)
     exact = np.linalg.solve(np.eye(7) - 0.6 * moves, np.ones(7))
-    nodes = spark.range(7).toDF("node")
-    scores = graph.random_walk_scores(nodes, frame(spark, "src long, dst long, weight int", edges), damping=0.6)
+    nodes, weighted = spark.range(7).toDF("node"), frame(spark, "src long, dst long, weight int", edges)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        scores = graph.random_walk_scores(nodes, weighted, damping=0.6)
     assert [score for _, score in tuples(scores)] == pytest.approx(exact / exact.sum(), rel=2e-7)
 
 

@@ -8,6 +8,7 @@ from tillstream.functions.time import DAY, plus_seconds
 from tillstream.jobs.sales.reports import purchases
 from tillstream.operators.asof import join_as_of
 from tillstream.operators.intervals import with_batches
+from tillstream.operators.lookup import join_splittable
 from tillstream.schemas import ARRIVAL_ORDER
 from tillstream.sources.messages import CART_EVENT, CART_KINDS, CART_TOPIC, OUTPUT_TOPIC, decode, encode
 from tillstream.streaming.batches import WholeBatches
@@ -34,7 +35,8 @@ def notifications(events: DataFrame) -> DataFrame:
     """
     changes = events.where(is_cart_change())
     cancelled = changes.where(~is_add()).select("user_id", "batch_ts").distinct()
-    return changes.where(is_add()).join(cancelled, cancelled.columns, "left_anti").withColumnRenamed("user_id", "id")
+    adds = join_splittable(changes.where(is_add()), cancelled, cancelled.columns, "left_anti")
+    return adds.withColumnRenamed("user_id", "id")
 
 
 def notification_outbox(spark: SparkSession, output: str, brokers: str | None = None) -> Outbox:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.jobs.sales.reports import purchases
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import OrderedRows, running_count
 from tillstream.operators.ranking import top_per_group
 from tillstream.plans.lineage import materialize
@@ -28,7 +29,7 @@ def recommend_items(sales: DataFrame, top: int = 10, context: int = 5, neighbour
     bought = materialize(by_buyer.with_columns(position=running_count()).rows.drop("arrival_ts"))
     buyers = materialize(bought.groupBy("item_id").agg(F.count("*").alias("buyers")))
 
-    related = bought.join(_item_neighbours(bought, buyers, context, neighbours), "item_id").select(
+    related = join_splittable(bought, _item_neighbours(bought, buyers, context, neighbours), ["item_id"]).select(
         "user_id", F.col("neighbour").alias("item_id"), "affinity"
     )
     score = F.coalesce(F.sum("affinity").cast("double"), -F.min("popularity_rank").cast("double"))

@@ -7,6 +7,7 @@ from tillstream.functions.time import MINUTE, plus_seconds
 from tillstream.jobs.pageviews.cleaning import VIEW_FIELDS, clean_views
 from tillstream.operators.asof import join_as_of
 from tillstream.operators.graph import random_walk_scores
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.plans.lineage import materialize
 
@@ -40,7 +41,7 @@ def page_transitions(views: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
     # A join rather than a window, as the home page may lead to nearly every other page.
     leaving = moves.groupBy("from_url").agg(F.sum("move_count").alias("leaving"))
     probability = (F.col("move_count") / F.col("leaving")).alias("probability")
-    return moves.join(leaving, "from_url").select(*moves.columns, probability)
+    return join_splittable(moves, leaving, ["from_url"]).select(*moves.columns, probability)
 
 
 def page_importance(views: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, damping: float = 0.85) -> DataFrame:

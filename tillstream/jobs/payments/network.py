@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import arrival_day
 from tillstream.jobs.payments.screening import accepted_payments, block_list, flag_blocked, is_positive
 from tillstream.operators import graph
+from tillstream.operators.lookup import join_splittable
 from tillstream.schemas import MONEY_TOTAL
 
 
@@ -46,7 +47,7 @@ def payment_groups(payments: DataFrame, blocked_users: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.count_if("blocked").alias("blocked_members"))
     )
-    return members.join(groups, "group_id").select("user_id", "group_id", "group_size", "blocked_members")
+    return join_splittable(members, groups, ["group_id"]).select("user_id", "group_id", "group_size", "blocked_members")
 
 
 def distance_from_blocked(payments: DataFrame, blocked_users: DataFrame) -> DataFrame:

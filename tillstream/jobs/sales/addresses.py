@@ -8,6 +8,7 @@ from tillstream import schemas
 from tillstream.operators.asof import join_as_of
 from tillstream.operators.increments import daily_increments
 from tillstream.operators.intervals import arrival_window
+from tillstream.operators.lookup import SALT, with_every_salt, with_salt
 from tillstream.operators.ordered import OrderedRows, next_row, previous_row, running_sum
 from tillstream.sources.stored import KeyedTable
 from tillstream.streaming.run import Sink, StreamRun
@@ -19,15 +20,18 @@ _HISTORY = (
 )
 
 
-def join_within_batches(addresses: DataFrame, sales: DataFrame, batch_seconds: int = JOIN_BATCH_SECONDS) -> DataFrame:
+def join_within_batches(
+    addresses: DataFrame, sales: DataFrame, batch_seconds: int = JOIN_BATCH_SECONDS, salts: int = 1
+) -> DataFrame:
     """Pair each address update with the same user's sales of the same batch, on tables or watermarked streams.
 
     The batch is part of the join key. That spreads a busy user over tasks, and lets a stream forget closed batches.
+    A burst within one batch is split by adaptive execution on tables; on streams, ``salts`` tasks share it.
     """
     batch = arrival_window(batch_seconds)
-    updates = addresses.select(batch, "user_id", F.col("seq").alias("address_seq"), "street")
-    sold = sales.select(batch, "user_id", F.col("seq").alias("txn_seq"), "amount")
-    return updates.join(sold, ["window", "user_id"]).select(
+    updates = with_every_salt(addresses.select(batch, "user_id", F.col("seq").alias("address_seq"), "street"), salts)
+    sold = with_salt(sales.select(batch, "user_id", F.col("seq").alias("txn_seq"), "amount"), "txn_seq", salts)
+    return updates.join(sold, ["window", "user_id", SALT]).select(
         "address_seq", "txn_seq", F.col("window.start").alias("batch_ts"), "user_id", "street", "amount"
     )
 
@@ -40,11 +44,12 @@ def start_address_join(
     run: StreamRun,
     *,
     batch_seconds: int = JOIN_BATCH_SECONDS,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Join a stream of address updates with a stream of sales by user, within each batch."""
     addresses = run.watermarked(run.read_records(spark, address_source, schemas.ADDRESS_UPDATES))
     sales = run.watermarked(run.read_records(spark, sale_source, schemas.ITEM_TRANSACTIONS))
-    return run.deliver(join_within_batches(addresses, sales, batch_seconds), sink, batch_seconds)
+    return run.deliver(join_within_batches(addresses, sales, batch_seconds, salts), sink, batch_seconds)
 
 
 def addresses_at_sale(sales: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import HOUR, arrival_day, interval_start
 from tillstream.jobs.payments.screening import drop_blocked
 from tillstream.jobs.sales.top_sellers import countable_sales, item_totals, with_item_details
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.pairs import frequent_pairs
 from tillstream.operators.ranking import top_per_group
 from tillstream.plans.lineage import materialize
@@ -57,9 +58,7 @@ def items_bought_together(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     baskets_per_item = members.groupBy("item").count()
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     lift = F.col("pair_count") / F.col("count_a") * all_baskets / F.col("count_b")
-    return (
-        frequent_pairs(members, min_baskets)
-        .join(baskets_per_item.toDF("item_a", "count_a"), "item_a")
-        .join(baskets_per_item.toDF("item_b", "count_b"), "item_b")
-        .select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
-    )
+    pairs = frequent_pairs(members, min_baskets)
+    pairs = join_splittable(pairs, baskets_per_item.toDF("item_a", "count_a"), ["item_a"])
+    pairs = join_splittable(pairs, baskets_per_item.toDF("item_b", "count_b"), ["item_b"])
+    return pairs.select("item_a", "item_b", "pair_count", "count_a", "count_b", lift.alias("lift"))

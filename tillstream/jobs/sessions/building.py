@@ -11,7 +11,7 @@ end marker has a session of unbounded length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.lookup import join_lookup
+from tillstream.operators.lookup import join_lookup, join_splittable
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.operators.ranking import last_per_key
 from tillstream.schemas import ARRIVAL_ORDER
@@ -82,7 +82,7 @@ def session_headers(numbered: DataFrame, continued: DataFrame | None = None) ->
 def session_elements(headers: DataFrame, numbered: DataFrame, store: DataFrame) -> DataFrame:
     """One row per element of the given sessions. ``element_no`` counts from the newest, so the stored one is last."""
     session, newest = ["id", "session_no"], F.col("newest_event_no")
-    covered = numbered.join(headers.drop("oldest"), session).where(F.col("event_no") <= newest)
+    covered = join_splittable(numbered, headers.drop("oldest"), session).where(F.col("event_no") <= newest)
     events = covered.select(
         *session, (newest - F.col("event_no") + 1).alias("element_no"), "data", "is_last", F.lit(False), "closed"
     )

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.functions.time import MINUTE, plus_seconds
 from tillstream.jobs.sessions import building
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.operators.ranking import last_per_key
 from tillstream.sources.messages import USER_EVENT, USER_EVENT_TOPIC, decode
@@ -116,11 +117,10 @@ def start_session_timeouts(
             F.col("arrival_ts").alias("end_ts"),
             F.lit(1).alias("event_count"),
         ).unionByName(tables.open.read(before=batch.label).drop("session_no", "outcome"), allowMissingColumns=True)
-        sessions = batch.cache(
-            _join_pieces(pieces, timeout_seconds, clock)
-            .join(ended_counts.lookup(pieces, before=batch.label), "id", "left")
-            .withColumn("session_no", F.col("session_no") + F.coalesce("ended_count", F.lit(0)))
-        )
+        ended_before = ended_counts.lookup(pieces, before=batch.label)
+        sessions = join_splittable(_join_pieces(pieces, timeout_seconds, clock), ended_before, ["id"], "left")
+        session_no = F.col("session_no") + F.coalesce("ended_count", F.lit(0))
+        sessions = batch.cache(sessions.withColumn("session_no", session_no))
         ended = sessions.where(F.col("outcome") != "open")
         tables.open.replace(sessions.where(F.col("outcome") == "open"), batch.label)
         batch.write_meanwhile(tables.ended.append, ended)

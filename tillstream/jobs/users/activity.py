@@ -11,6 +11,7 @@ from tillstream.jobs.carts.abandoned import is_add
 from tillstream.jobs.pageviews.cleaning import drop_bots, is_bot
 from tillstream.jobs.payments.screening import flag_blocked, is_positive
 from tillstream.jobs.sales.reports import purchases
+from tillstream.operators.lookup import join_splittable
 from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.stored import KeyedTable
 
@@ -53,9 +54,7 @@ def conversion_funnel(views: DataFrame, carts: DataFrame, sales: DataFrame) -> D
     viewers = drop_bots(views).where(F.col("user_id").isNotNull())
     viewed = viewers.groupBy("user_id", arrival_day()).agg(F.min("arrival_ts").alias("first_view"))
     added = (
-        carts.where(is_add())
-        .select("user_id", "arrival_ts", arrival_day())
-        .join(viewed, case)
+        join_splittable(carts.where(is_add()).select("user_id", "arrival_ts", arrival_day()), viewed, case)
         .where(F.col("arrival_ts") >= F.col("first_view"))
         .groupBy(*case)
         .agg(F.min("arrival_ts").alias("first_add"))

@@ -9,8 +9,10 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans.lineage import Iterations, materialize
+from tillstream.plans.sizing import fits_broadcast
 
 _WALK_STEPS_PER_SAVE = 4
 _PASSES_BEFORE_SHORTCUTS = 8
@@ -41,16 +43,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of the node and its neighbours."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    relinked = links.join(least, F.col("low") == F.col("node"), "left")
-    return relinked.select("high", F.coalesce("least", "low").alias("low"))
+    least = links.groupBy("high").agg(F.min("low")).toDF("low", "least")
+    return join_splittable(links, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return join_splittable(links, least, ["high"]).select(moved, "least").toDF("high", "low").distinct()
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -86,10 +87,11 @@ def _halve_chains(edges: DataFrame, reached: DataFrame) -> DataFrame:
         .where((F.col("ways") == 1) & (F.col("extra") < _LONGEST_SHORTCUT))
         .join(reached, "node", "left_anti")
     )
-    length = F.col("length") + F.coalesce("extra", F.lit(0))
-    bypassing = (F.col("src") == F.col("node")) & (F.col("length") < _LONGEST_SHORTCUT)
-    return edges.join(only_ways_in, bypassing, "left").select(
-        F.coalesce("before", "src").alias("src"), "dst", length.alias("length")
+    bypasses = F.col("before").isNotNull() & (F.col("length") < _LONGEST_SHORTCUT)
+    return join_splittable(edges, only_ways_in.withColumnRenamed("node", "src"), ["src"], "left").select(
+        F.when(bypasses, F.col("before")).otherwise(F.col("src")).alias("src"),
+        "dst",
+        (F.col("length") + F.when(bypasses, F.col("extra")).otherwise(0)).alias("length"),
     )
 
 
@@ -110,8 +112,10 @@ def random_walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85
     sums = {"jump": F.avg(F.col("mass") * F.col("jumping")), "total": F.sum("mass")}
     state, measures = iterations.save(start, **sums, change=F.max("mass"))
     while (measures["change"] or 0) > tolerance:
+        # Every state has one row per node, so the sizes of what is stored hold for the steps in between.
+        is_small = fits_broadcast(numbered) and fits_broadcast(state)
         for _ in range(_WALK_STEPS_PER_SAVE):
-            state = _walk_step(state, moves, measures["jump"])
+            state = _walk_step(state, moves, measures["jump"], is_small)
         change = F.max(F.abs(F.col("mass_before") / F.col("mass") - 1))
         state, measures = iterations.save(state, **sums, change=change)
     score = (F.col("mass") / F.lit(measures["total"])).alias("score")
@@ -127,7 +131,7 @@ def _numbered_moves(numbered: DataFrame, edges: DataFrame, damping: float) -> Da
     leaving = edges.groupBy(F.col("src").alias("name")).agg(F.sum("weight").alias("leaving"))
     sources = numbered.join(leaving, "name", "left")
     moves = (
-        edges.join(sources.toDF("src", "from", "leaving"), "src")
+        join_splittable(edges, sources.toDF("src", "from", "leaving"), ["src"])
         .join(numbered.toDF("dst", "to"), "dst")
         .select("from", "to", damping * F.col("weight") / F.col("leaving"), F.lit(None))
     )
@@ -135,15 +139,13 @@ def _numbered_moves(numbered: DataFrame, edges: DataFrame, damping: float) -> Da
     return moves.union(loops).toDF("src", "dst", "share", "jumping")
 
 
-def _walk_step(state: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    return (
-        moves.join(state.select(F.col("node").alias("src"), "mass"), "src")
-        .groupBy(F.col("dst").alias("node"))
-        .agg(
-            (F.sum(F.col("mass") * F.col("share")) + jump).alias("mass"),
-            F.max(F.when(F.col("jumping").isNotNull(), F.col("mass"))).alias("mass_before"),
-            F.max("jumping").alias("jumping"),
-        )
+def _walk_step(state: DataFrame, moves: DataFrame, jump: float, is_small: bool) -> DataFrame:
+    masses = state.select(F.col("node").alias("src"), "mass")
+    loaded = moves.join(F.broadcast(masses), "src") if is_small else join_splittable(moves, masses, ["src"])
+    return loaded.groupBy(F.col("dst").alias("node")).agg(
+        (F.sum(F.col("mass") * F.col("share")) + jump).alias("mass"),
+        F.max(F.when(F.col("jumping").isNotNull(), F.col("mass"))).alias("mass_before"),
+        F.max("jumping").alias("jumping"),
     )
 
 
@@ -159,7 +161,7 @@ def three_cycles(edges: DataFrame, within: str) -> DataFrame:
     ranked = links.select(within, "src", "dst", F.struct("src", *links.drop(within, "src").columns).alias("leg"))
     for end in ("src", "dst"):
         ranks = degrees.select(within, F.col("node").alias(end), F.struct("count", "node").alias(f"{end}_rank"))
-        ranked = ranked.join(ranks, [within, end])
+        ranked = join_splittable(ranked, ranks, [within, end])
     ranked = materialize(ranked.select(within, "leg", (F.col("src_rank") < F.col("dst_rank")).alias("rises")))
 
     def legs(rows: DataFrame, source: str, target: str, name: str) -> DataFrame:

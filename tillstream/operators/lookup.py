@@ -1,24 +1,47 @@
-"""Joining rows to a lookup table of unknown size."""
+"""Joining rows, of which one key may hold most, to a table that has few rows per key."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.plans.barriers import with_columns_once
 from tillstream.plans.sizing import fits_broadcast
+from tillstream.runtime import configure
 
-_SALTS = 32
+SALT = "_salt"
+_LOOKUP_SALTS = 32
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a table or a stream on ``key`` to a static lookup table, with ``how`` 'left' or 'left_anti'.
 
     A lookup table within Spark's broadcast threshold is broadcast. Beyond it the join shuffles, and on tables
-    adaptive execution splits hot keys. Stateful streams lack that, so there each key is spread over several
-    tasks by ``arrival_ts``, and the lookup rows are repeated to match.
+    adaptive execution splits hot keys. Stateful streams lack that, so there each key is salted by ``arrival_ts``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if not rows.isStreaming:
-        return rows.join(lookup, key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("arrival_ts"), F.lit(_SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+        return join_splittable(rows, lookup, [key], how)
+    salted, repeated = with_salt(rows, "arrival_ts", _LOOKUP_SALTS), with_every_salt(lookup, _LOOKUP_SALTS)
+    return salted.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def join_splittable(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a result that was computed per key, such as an aggregate, so that hot keys can be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A result that is still
+    partitioned by the keys would get none, so its partitioning is hidden from the planner.
+    """
+    configure(rows.sparkSession)
+    return rows.join(with_columns_once(per_key, {key: F.col(key) for key in keys}), list(keys), how)
+
+
+def with_salt(rows: DataFrame, varying: str, salts: int) -> DataFrame:
+    """Add the further join key ``SALT``, which spreads each key's rows by the column ``varying``."""
+    return rows.withColumn(SALT, F.pmod(F.hash(varying), F.lit(salts)))
+
+
+def with_every_salt(rows: DataFrame, salts: int) -> DataFrame:
+    """Repeat the rows of a salted join's other side once for each value of ``SALT``."""
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

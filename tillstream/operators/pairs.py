@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ranking import top_per_group
 from tillstream.plans.lineage import materialize
 
@@ -19,9 +20,9 @@ def frequent_pairs(members: DataFrame, min_count: int, block_items: int = BLOCK_
     aside are only probed for the pairs found that way.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_count)
-    members = members.join(frequent, "item", "left_semi")
+    members = join_splittable(members, frequent, ["item"], "left_semi")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(members.join(sizes, "basket"))
+    members = materialize(join_splittable(members, sizes, ["basket"]))
 
     large = members.where(F.col("size") > block_items)
     if large.isEmpty():

@@ -1,4 +1,4 @@
-"""Keeping the optimizer from moving a filter to where it does harm."""
+"""Keeping the optimizer from looking through a step where that would do harm."""
 
 from collections.abc import Mapping
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ranking import last_per_key
 from tillstream.runtime import configure
 from tillstream.sources.files import CreatedLocation, Location
@@ -181,7 +182,7 @@ class KeyedTable(SnapshotTable):
         numbered = [self._read_version(version).withColumn("_version", F.lit(version.number)) for version in versions]
         rows = reduce(DataFrame.unionByName, numbered)
         if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
+            rows = join_splittable(rows, wanted, wanted.columns, "left_semi")
         if len(versions) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.select(*self.schema.names)
