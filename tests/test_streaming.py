@@ -1,6 +1,7 @@
 """Runs, whole batches, sinks and replays."""
 
 import logging
+import os
 from dataclasses import replace
 
 import pytest
@@ -85,6 +86,20 @@ def test_a_failed_send_is_reported_and_then_sent_once(spark, output, monkeypatch
     assert attempts == [("one:9092", [sent])] * 2 and tuples(outbox.records()) == [("1",)]
 
 
+def test_a_temporary_replay_plays_equal_shares_in_order_and_removes_its_copy(spark):
+    lines, received = frame(spark, schemas.TEXT_LINES, lines_at(10**6, 4, 3, 2, 1, 0)), []
+    replay = Replay.temporary(spark).prepare_in_arrival_order({"lines": lines}, least_datasets=3)
+    source = replay.source("lines")
+
+    def start(run):
+        stream = run.read_records(spark, source, schemas.TEXT_LINES)
+        return run.deliver(stream, lambda rows, label: received.append(tuples(rows)))
+
+    replay.play(start)
+    assert received == [lines_at(0, 1), lines_at(2, 3), lines_at(4, 10**6)]
+    assert not os.path.exists(source)
+
+
 def test_a_replay_plays_each_dataset_as_one_micro_batch_across_stops(spark, output):
     received = []
 

@@ -58,7 +58,7 @@ def online_payment_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "payments": read_table(spark, data_dir, "payments"),
         "listings": read_table(spark, data_dir, "blocked_users").withColumnRenamed("listed_at", "arrival_ts"),
     }
-    replay = Replay(spark, work_folder(spark, "replay")).prepare_in_arrival_order(inputs, _LEAST_MODEL_UPDATES)
+    replay = Replay.temporary(spark).prepare_in_arrival_order(inputs, _LEAST_MODEL_UPDATES)
     sources = [replay.source(name) for name in inputs]
     replay.play(lambda run: payment_risk.start_payment_risk(spark, *sources, replay.output, run))
     return payment_risk.risk_table(spark, replay.output).read()

@@ -77,7 +77,7 @@ def payment_velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def daily_replay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play stored payments one day per micro-batch, and report each micro-batch as its receiver saw it."""
-    replay = Replay(spark, work_folder(spark, "replay"))
+    replay = Replay.temporary(spark)
     replay.prepare("payments", _payments(spark, data_dir), F.unix_date(utc_day("arrival_ts")))
     replay.play(lambda run: volume.start_payment_volume(spark, replay.source("payments"), replay.output, run))
     return volume.volume_table(spark, replay.output).read()

@@ -31,7 +31,7 @@ def _batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_without_contents(spark: SparkSession, data_dir: str) -> Replay:
     """The whole log for a job that never looks at keys or values, which therefore aren't copied."""
     envelopes = _messages(spark, data_dir).drop("msg_key", "msg_value")
-    return Replay(spark, work_folder(spark, "replay")).prepare_in_arrival_order({_LOG: envelopes})
+    return Replay.temporary(spark).prepare_in_arrival_order({_LOG: envelopes})
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.plans.sizing import estimated_bytes
 from tillstream.runtime import work_folder
-from tillstream.sources.files import Location
+from tillstream.sources.files import CreatedLocation, Location
 from tillstream.sources.tables import read_table, table_path
 from tillstream.sources.topics import Topics, in_topics
 from tillstream.streaming.run import Mode, StreamRun, wait_for
@@ -33,6 +33,14 @@ class Replay:
         self._folder = Location(spark, folder)
         self.output = f"{self._folder.path}/output"
         self.checkpoint = f"{self._folder.path}/checkpoint"
+        self._disposable: CreatedLocation | None = None
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Replay":
+        """A replay in a new work folder. It removes its copy of the input once the job has been drained."""
+        replay = cls(spark, work_folder(spark, "replay"))
+        replay._disposable = (replay._folder / "delivered").create_once(lambda new: Location(spark, new).make_folder())
+        return replay
 
     def prepare(self, name: str, rows: DataFrame, dataset: Column, rows_per_file: int | None = None) -> "Replay":
         """Store the rows of the input ``name``, divided by the integer ``dataset``. Lower numbers are played first."""
@@ -75,7 +83,10 @@ class Replay:
         else:
             for number in earlier:
                 self._play_to_resumed_job(start, number, Mode.CATCH_UP)
-        self._play_to_resumed_job(start, final, Mode.CATCH_UP if waiting and final != waiting[-1] else Mode.DRAIN)
+        is_last = not waiting or final == waiting[-1]
+        self._play_to_resumed_job(start, final, Mode.DRAIN if is_last else Mode.CATCH_UP)
+        if is_last and self._disposable is not None:
+            self._disposable.remove()
 
     def _play_to_running_job(self, start: StartJob, numbers: list[int]) -> None:
         """One input's dataset appears in one rename, so the job can run on and keep its state loaded."""
@@ -110,13 +121,13 @@ class Replay:
 def replay_tables(spark: SparkSession, data_dir: str, *names: str) -> Replay:
     """Prepare input tables for a job that depends on arrival order."""
     inputs = {name: read_table(spark, data_dir, name) for name in names}
-    return Replay(spark, work_folder(spark, "replay")).prepare_in_arrival_order(inputs)
+    return Replay.temporary(spark).prepare_in_arrival_order(inputs)
 
 
 def replay_topics(spark: SparkSession, data_dir: str, topics: Topics) -> Replay:
     """Prepare topics of the captured log, as the input ``topic_messages``, for a job that depends on arrival order."""
     messages = read_table(spark, data_dir, "topic_messages").where(in_topics(topics))
-    return Replay(spark, work_folder(spark, "replay")).prepare_in_arrival_order({"topic_messages": messages})
+    return Replay.temporary(spark).prepare_in_arrival_order({"topic_messages": messages})
 
 
 def stream_in_place(
