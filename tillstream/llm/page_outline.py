@@ -94,9 +94,10 @@ def outline(page: str) -> list[Block]:
         elif tag in _BLOCKS:
             while stack[-1].tag == "p" or stack[-1].tag in _CLOSES.get(tag, ()):
                 depths[stack.pop().tag] -= 1
+            role = _role(tag, attributes)
             # Later names, and numbers, tend to differ from page to page.
-            step = " ".join([f"<{tag}", *_names(attributes)[:2]])
-            stack.append(Place(_token(stack[-1].token, step), stack[-1].token, tag, _role(tag, attributes)))
+            step = " ".join([f"<{tag}", role, *_names(attributes)[:2]])
+            stack.append(Place(_token(stack[-1].token, step), stack[-1].token, tag, role))
             depths[tag] += 1
             blocks.append(Block(stack[-1]))
     return blocks

@@ -26,8 +26,8 @@ _OCCURRENCES = pa.schema(
     {name: pa.int64() for name in ("host", "page", "token", "parent", "chars", "link_chars")}
     | {"positions": pa.list_(pa.int32())}
 )
-# The share of its pages on which a class must keep one order. A few broken pages don't undo a template.
-_ORDERED_SHARE = 0.9
+# The share of pages on which a rule of a template must hold. A few broken pages don't undo it.
+_NEARLY_ALL = 0.9
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.02) -> DataFrame:
@@ -94,6 +94,7 @@ def _with_classes(occurrences: DataFrame) -> DataFrame:
         vector[0].alias("pages"),
         vector[1].alias("occurrences"),
         F.max("link_chars").alias("link_chars"),
+        F.min(F.col("positions")[0]).alias("earliest"),
     )
 
 
@@ -110,20 +111,22 @@ def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     orders = per_page.select("host", "class", let(F.sort_array("tokens"), order).alias("order"))
     votes = orders.groupBy("host", "class", "order").count().groupBy("host", "class")
     agreement = F.max(F.when(F.col("order").isNotNull(), F.col("count"))) / F.sum("count")
-    return votes.agg(agreement.alias("agreement")).where(F.col("agreement") >= _ORDERED_SHARE)
+    return votes.agg(agreement.alias("agreement")).where(F.col("agreement") >= _NEARLY_ALL)
 
 
 def _nested(frequent: DataFrame) -> DataFrame:
-    """The tokens of the classes that lie within a single other class, their ``parent_class``, or hold the root.
+    """The tokens that nest properly, each with the ``parent_class`` of the element in which its class begins.
 
-    A text must also be on nearly all pages that have its element, or else it is one of that slot's values.
+    An element must lie in that class or in its own; one that lies elsewhere shares the vector by chance. A text must
+    be on nearly all pages that have its element, or else it is one of that slot's values.
     """
     above = frequent.select("host", "token", "class", "pages").toDF("host", "parent", "outer_class", "outer_pages")
     members = frequent.join(above, ["host", "parent"], "left")
-    members = members.where((F.col("chars") == 0) | (F.col("pages") >= _ORDERED_SHARE * F.col("outer_pages")))
-    outer = F.nullif("outer_class", "class")
-    nesting = members.groupBy("host", "class").agg(F.min(outer).alias("parent_class"), F.max(outer).alias("other"))
-    return members.join(nesting.where("parent_class <=> other").drop("other"), ["host", "class"])
+    parent_class = F.min_by("outer_class", F.struct("earliest", "token")).over(Window.partitionBy("host", "class"))
+    is_constant = F.col("pages") >= _NEARLY_ALL * F.col("outer_pages")
+    is_nested = (F.col("outer_class") == F.col("class")) | F.col("outer_class").eqNullSafe(F.col("parent_class"))
+    belongs = F.when(F.col("chars") > 0, is_constant).otherwise(is_nested)
+    return members.withColumn("parent_class", parent_class).where(belongs)
 
 
 def _slot_contents(tokens: DataFrame) -> DataFrame:
