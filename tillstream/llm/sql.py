@@ -25,7 +25,7 @@ WITH texts AS (
             WHEN row_number() OVER (PARTITION BY doc_id, line ORDER BY place) > 1 THEN 'repeat'
             WHEN bars >= 2 AND chars <= 30 * (bars + 1) OR regexp_matches(line, '(?i)^\W*({LINK_LABELS})\W*$')
                 THEN 'navigation'
-            WHEN len(regexp_extract_all(line, '[#*$%&|<>!]')) > greatest(0.15::DOUBLE * chars, 1)
+            WHEN len(regexp_extract_all(line, '[#*$%&|<>!]')) > greatest(0.15::DOUBLE * chars, 2)
                 OR 2 * length(regexp_extract(line, '^.*[.!?…:;。！？؟।]')) < length(rtrim(line, ' '))
                 THEN 'punctuation'
             WHEN chars <= 200 AND regexp_matches(lower(line), '{"|".join(BOILERPLATE_PHRASES)}') THEN 'notice'
