@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, settings, tuples
 from tillstream.jobs.pageviews.archive import COUNTED_VIEW_AVRO, VIEW_AVRO, compact_runs
-from tillstream.plans.lineage import materialize
+from tillstream.plans.lineage import materialize, removing_intermediates
 from tillstream.runtime import work_folder
 from tillstream.sources.avro import read_avro, write_avro
 from tillstream.sources.stored import AppendTable, KeyedTable, SnapshotTable
@@ -57,6 +57,36 @@ def test_compaction_forgets_the_rows_that_are_not_to_be_kept(spark, output):
     assert tuples(table.read(), "key") == [(1,), (2,)]
 
 
+def scanned_rows(result):
+    """Run a query and return how many rows its file scans gave."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size()) if "parquet" in leaves.apply(i).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_few_keys_are_read_and_written_without_touching_a_million_others(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["key"], compact_every=3)
+    table.create(spark.range(1_000_000).selectExpr("id AS key", "string(id) AS value"))
+    for key in range(7):
+        table.upsert(frame(spark, PAIRS, [(key, "changed"), (99, str(key))]))
+    assert sum("full" in name for name in os.listdir(output)) == 1 and len(os.listdir(output)) <= 5
+
+    keys = [0, 6, 99, *range(1000, 999_000, 150_000)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(frame(spark, "key bigint", zip([-1, *keys])))
+        assert 0 < scanned_rows(found) < 5_000
+    assert tuples(found) == list(zip(keys, ["changed", "changed", "6", *map(str, keys[3:])]))
+    assert table.lookup(spark.range(4000).toDF("key")).count() == 4000 and table.read().count() == 1_000_000
+
+
+def test_a_block_removes_its_own_intermediate_rows_only(spark):
+    earlier = materialize(spark.range(3))
+    with removing_intermediates():
+        files = materialize(spark.range(3)).inputFiles()
+    assert earlier.count() == 3 and not any(os.path.exists(file.removeprefix("file:")) for file in files)
+
+
 def test_a_failed_write_leaves_the_previous_state(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"])
     table.create(frame(spark, PAIRS, [(1, "kept")]))

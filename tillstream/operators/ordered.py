@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.plans.barriers import with_columns_once
-from tillstream.plans.sizing import shuffle_partitions
+from tillstream.plans.sizing import estimated_bytes, shuffle_partitions
 from tillstream.runtime import configure
 
 # Session setting: parts are not made smaller than this, as splitting would cost more than it saves.
@@ -161,6 +161,9 @@ def _hot_key_cuts(guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """One row per hot key, with the sorted order values at which its further parts begin. Reads ``guide`` once."""
     spark = configure(guide.sparkSession)
     min_part_rows = int(spark.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
+    # Rows that differ in their order take up bytes, so an input this small has no key worth splitting.
+    if estimated_bytes(guide) < min_part_rows:
+        return None
     samples_per_part = min(_SAMPLES_PER_PART, min_part_rows)
     sample = guide.sample(samples_per_part / min_part_rows, seed=0).persist()
     try:

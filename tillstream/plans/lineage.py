@@ -1,10 +1,28 @@
 """Cutting lineage by writing to the shared work folder, so that losing an executor loses no progress."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, Observation
 
 from tillstream.runtime import configure, work_folder
 from tillstream.sources.files import CreatedLocation, Location
 
+_to_remove: ContextVar[list[CreatedLocation]] = ContextVar("intermediate folders")
+
+
+@contextmanager
+def removing_intermediates() -> Iterator[None]:
+    """Remove, at the end of a block, the rows that this thread has stored in it. Results must be used up by then."""
+    token = _to_remove.set([])
+    try:
+        yield
+    finally:
+        for folder in _to_remove.get():
+            folder.remove()
+        _to_remove.reset(token)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several readers. Spark then plans with their real size, not an estimate."""
@@ -47,4 +65,5 @@ class Iterations:
 def _save(rows: DataFrame) -> tuple[DataFrame, CreatedLocation]:
     spark = configure(rows.sparkSession)
     folder = Location(spark, work_folder(spark, "rows")).create_once(rows.write.parquet)
+    _to_remove.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path), folder

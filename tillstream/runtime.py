@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     # Split a join's hot partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Lets a lookup in a keyed table name its keys to Parquet one by one.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # Streaming state lives off the heap, so it can outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

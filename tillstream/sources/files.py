@@ -58,6 +58,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder."""
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

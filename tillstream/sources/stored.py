@@ -5,21 +5,34 @@ A label that is already there is skipped. So a failed write leaves the previous
 changes nothing, and no folder is ever overwritten. A table takes one writer at a time.
 """
 
+import itertools
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ranking import last_per_key
+from tillstream.plans.sizing import estimated_bytes
 from tillstream.runtime import configure
 from tillstream.sources.files import CreatedLocation, Location
 from tillstream.sources.tables import no_rows
 
+# A version has all rows, the changes of one write, or all changes since the version of a given number.
+_FULL = "full"
+_CHANGES = "changes"
+_SINCE = "since"
+
+_KEY_HASH = "_key_hash"
+_ROWS_PER_PAGE = 200
+# A smaller table is scanned sooner than it is searched, and so is any for more keys.
+_LEAST_BYTES_TO_SEARCH = 2**21
+_MOST_KEYS_TO_SEARCH = 5000
+
 
 class _ParquetTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
@@ -31,7 +44,10 @@ class _ParquetTable:
     def _write(self, rows: DataFrame, name: str) -> CreatedLocation | None:
         if missing := set(self.schema.names) - set(rows.columns):
             raise ValueError(f"the rows for {self.folder.path} lack the columns {sorted(missing)}")
-        return (self.folder / name).create_once(rows.to(self.schema).write.partitionBy(self.partition_by).parquet)
+        return (self.folder / name).create_once(self._writer(rows.to(self.schema), name).parquet)
+
+    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
@@ -72,9 +88,12 @@ class _Version(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.label}"
 
-
-_FULL = "full"
-_CHANGES = "changes"
+    @property
+    def replaces_from(self) -> int:
+        """The number of the first version that this one makes needless."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return 0 if self.kind == _FULL else self.number
 
 
 class SnapshotTable(_ParquetTable):
@@ -112,7 +131,7 @@ class SnapshotTable(_ParquetTable):
         for version in self._versions():
             if version.label == before:
                 break
-            live = [version] if version.kind == _FULL else [*live, version]
+            live = [*[earlier for earlier in live if earlier.number < version.replaces_from], version]
         return live
 
     def _read_version(self, version: _Version) -> DataFrame:
@@ -126,8 +145,8 @@ class SnapshotTable(_ParquetTable):
         self._created[version.number] = self._write(rows, version.name)
         # The state before this write stays, for a retry and for running readers. Of older folders, only
         # those that this object wrote are removed.
-        oldest_needed = max((earlier.number for earlier in versions if earlier.kind == _FULL), default=0)
-        for number in [number for number in self._created if number < oldest_needed]:
+        needed = {earlier.number for earlier in [*self._live_versions(label), version]}
+        for number in set(self._created) - needed:
             self._created.pop(number).remove()
 
 
@@ -142,7 +161,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 class KeyedTable(SnapshotTable):
     """A table with one row per non-null key, where the last write wins.
 
-    An upsert writes only the changed rows. Every ``compact_every``-th one folds the changes into a full copy.
+    An upsert writes only the changed rows. Once there are ``compact_every`` folders, it folds the latest into one,
+    and takes in the full copy only if the changes have reached a quarter of its size. Files are sorted by a hash of
+    the first key, so that a lookup of a few keys reads only the Parquet pages that hold them.
     """
 
     def __init__(
@@ -155,12 +176,19 @@ class KeyedTable(SnapshotTable):
     def upsert(self, rows: DataFrame, label: str | None = None, keep: Column | None = None) -> None:
         """Insert or replace rows, at most one per key. Rows that fail ``keep`` go at the next compaction."""
         label = label or uuid.uuid4().hex
-        if 0 < len(self._live_versions(label)) < self.compact_every:
+        versions = self._live_versions(label)
+        if 0 < len(versions) < self.compact_every:
             self._commit(rows, _CHANGES, label)
             return
-        unchanged = self.read(before=label).join(rows, self.keys, "left_anti")
-        content = rows.select(*self.schema.names).unionByName(unchanged)
-        self.replace(content if keep is None else content.where(keep), label)
+        sizes = [estimated_bytes(self._read_version(version)) for version in versions]
+        too_large = [i for i in range(len(sizes) - 2) if sizes[i] > 4 * sum(sizes[i + 1 :])]
+        folded = versions[too_large[-1] + 1 :] if too_large else versions
+        earlier = self._newest(folded) if too_large else self.read(before=label)
+        content = rows.select(*self.schema.names).unionByName(earlier.join(rows, self.keys, "left_anti"))
+        if too_large:
+            self._commit(content, f"{_SINCE}{folded[0].replaces_from}", label)
+        else:
+            self.replace(content if keep is None else content.where(keep), label)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current row of every key. With ``before``, as the write with that label found or will find it."""
@@ -172,17 +200,49 @@ class KeyedTable(SnapshotTable):
         return changed.unionByName(self._read_version(versions[0]).join(changed, self.keys, "left_anti"))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """Like ``read``, but only the rows that match ``wanted`` in the key columns that it has."""
-        keys = [key for key in self.keys if key in wanted.columns]
-        return self._newest(self._live_versions(before), wanted.select(*keys).distinct())
+        """Like ``read``, but only the rows that match ``wanted`` in the first key column and any other that it has."""
+        keys = wanted.select(*[key for key in self.keys if key in wanted.columns]).distinct()
+        return self._newest(self._live_versions(before), keys)
+
+    def keys_where(self, condition: Column, before: str | None = None) -> DataFrame:
+        """The keys whose row meets a condition, and maybe some whose earlier row did. Files are skipped by it."""
+        return self._rows(self._live_versions(before)).where(condition).select(*self.keys)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
+
+    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
+        hashed = rows.withColumn(_KEY_HASH, self._key_hash())
+        if _Version.parse(name).kind != _CHANGES and estimated_bytes(rows) >= _LEAST_BYTES_TO_SEARCH:
+            hashed = hashed.repartitionByRange(_KEY_HASH)
+        return hashed.sortWithinPartitions(_KEY_HASH).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+
+    def _rows(self, versions: list[_Version]) -> DataFrame:
+        """All rows of the versions, each with its hash and its version's number."""
+        stored = StructType([*self.schema]).add(_KEY_HASH, "long")
+        reader = self.spark.read.schema(stored)
+        numbered = [
+            reader.parquet(f"{self.folder.path}/{version.name}").withColumn("_version", F.lit(version.number))
+            for version in versions
+        ]
+        return reduce(DataFrame.union, numbered or [no_rows(self.spark, stored)])
+
+    def _pages_with(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows under a filter on the wanted keys' hashes, which Parquet applies to its page index."""
+        if estimated_bytes(rows) < _LEAST_BYTES_TO_SEARCH:
+            return rows
+        hashes = sorted(value for (value,) in wanted.select(self._key_hash()).take(_MOST_KEYS_TO_SEARCH + 1))
+        if len(hashes) > _MOST_KEYS_TO_SEARCH:
+            return rows
+        # Spark hands a longer list to Parquet only as its range.
+        longest = max(1, int(self.spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")))
+        lists = [", ".join(f"{value}L" for value in some) for some in itertools.batched(hashes, longest)]
+        return rows.where(" OR ".join(f"{_KEY_HASH} IN ({values})" for values in lists) or "false")
 
     def _newest(self, versions: list[_Version], wanted: DataFrame | None = None) -> DataFrame:
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        numbered = [self._read_version(version).withColumn("_version", F.lit(version.number)) for version in versions]
-        rows = reduce(DataFrame.unionByName, numbered)
+        rows = self._rows(versions)
         if wanted is not None:
-            rows = join_splittable(rows, wanted, wanted.columns, "left_semi")
+            rows = join_splittable(self._pages_with(rows, wanted), wanted, wanted.columns, "left_semi")
         if len(versions) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
         return rows.select(*self.schema.names)

@@ -31,7 +31,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, options: Mapping[s
     return reader.option("recursiveFileLookup", True).parquet(path)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable()]
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*columns).limit(0)
