@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import arrival_day, midnight
 
 
-def forecast_demand(sales: DataFrame, first_day: date, days: int = 4, history_days: int = 28) -> DataFrame:
+def forecast_demand(sales: DataFrame, first_day: date, days: int = 4, history_days: int | None = None) -> DataFrame:
     """Forecast daily sales from ``first_day`` on for every item sold before it, beside the ``actual`` sales if any.
 
-    The forecast is the item's median day of the last ``history_days``, days without a sale included. Demand is
-    sparse, with flash offers in between; the median has the least absolute error and isn't moved by those.
+    The forecast is the item's median day of all recorded days or of the last ``history_days``, days without a sale
+    included. Demand is sparse, with flash offers in between; the median has the least absolute error and isn't moved
+    by those.
     """
     day, last_day = F.col("arrival_day"), first_day + timedelta(days=days - 1)
     sold = sales.where((F.col("amount") > 0) & F.col("item_id").isNotNull())
     until_last_day = sold.where(F.col("arrival_ts") < midnight(last_day + timedelta(days=1)))
     daily = until_last_day.groupBy("item_id", arrival_day()).count()
-    is_recent = (day < first_day) & (day >= first_day - timedelta(days=history_days))
+    is_recent = day < first_day
+    if history_days is not None:
+        is_recent &= day >= first_day - timedelta(days=history_days)
     # Both lists have at most one entry per day of their range.
     items = daily.groupBy("item_id").agg(
         F.min(day).alias("first_sold"),

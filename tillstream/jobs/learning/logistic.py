@@ -15,7 +15,7 @@ from tillstream.sources.stored import SnapshotTable
 
 _INTERCEPT = "(intercept)"
 _REGULARIZATION = 0.01
-_MAX_NEWTON_STEPS = 8
+_MAX_STEPS = 1000
 _NEWTON_TOLERANCE = 0.05
 
 
@@ -57,7 +57,9 @@ class LogisticModel:
             return cls.constant(features, (positives + 1) / (total + 2))
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
         labelled = vectors.select("features", F.col("label").cast("double"))
-        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(labelled)
+        fitted = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_STEPS).fit(labelled)
+        if fitted.summary.totalIterations >= _MAX_STEPS:
+            raise RuntimeError(f"training hasn't converged after {_MAX_STEPS} steps")
         weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
         return cls(list(features), weights, [1.0] * len(weights))
 
@@ -92,32 +94,24 @@ class LogisticModel:
         """
         prior_weights, prior = np.array(self.weights), 1 + (np.array(self.certainties) - 1) * (1 - forgetting)
         model = self
-        for _ in range(_MAX_NEWTON_STEPS):
+        for _ in range(_MAX_STEPS):
             gradient, curvature = model._derivatives(examples)
             step = np.linalg.solve(curvature + np.diag(prior), gradient + prior * (model.weights - prior_weights))
             longest = np.abs(step).max()
             weights = model.weights - step / max(1.0, longest)
             model = LogisticModel(self.features, weights.tolist(), (prior + curvature.diagonal()).tolist())
             if longest < _NEWTON_TOLERANCE:
-                break
-        return model
+                return model
+        raise RuntimeError(f"the update hasn't converged after {_MAX_STEPS} steps")
 
     def _terms(self) -> list[Column]:
         return [F.lit(1.0), *[F.col(name) for name in self.features]]
 
     def _derivatives(self, examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """The gradient and the Hessian of the examples' log loss."""
-        size, p = len(self.weights), F.col("p")
-        rows = examples.select(self.probability().alias("p"), "label", F.array(*self._terms()).alias("terms"))
-        sums = (
-            rows.select("*", F.posexplode("terms").alias("position", "term"))
-            .groupBy("position")
-            .agg(
-                F.sum((p - F.col("label").cast("double")) * F.col("term")),
-                *[F.sum(p * (1 - p) * F.col("term") * F.col("terms")[other]) for other in range(size)],
-            )
-        )
-        gradient, curvature = np.zeros(size), np.zeros((size, size))
-        for position, slope, *curvatures in sums.collect():
-            gradient[position], curvature[position] = slope, curvatures
-        return gradient, curvature
+        terms = [f"x{position}" for position in range(len(self.weights))]
+        rows = examples.select(self.probability(), F.col("label").cast("double"), *self._terms()).toDF("p", "y", *terms)
+        slopes = [f"sum((p - y) * {term})" for term in terms]
+        curvatures = [f"sum(p * (1 - p) * {term} * {other})" for term in terms for other in terms]
+        sums = np.array([value or 0.0 for value in rows.selectExpr(*slopes, *curvatures).first()])
+        return sums[: len(terms)], sums[len(terms) :].reshape(len(terms), len(terms))

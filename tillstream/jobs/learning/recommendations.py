@@ -1,69 +1,56 @@
-"""Which items to offer each buyer, by what other buyers bought around the same items."""
+"""Which items to offer each buyer, by matrix factorization of who has bought what."""
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.jobs.sales.reports import purchases
-from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import OrderedRows, running_count
 from tillstream.operators.ranking import top_per_group
-from tillstream.plans.lineage import materialize
+from tillstream.plans.lineage import Iterations, materialize
+from tillstream.plans.sizing import shuffle_partitions
+from tillstream.sources.tables import no_rows
 
-# Imagined extra buyers of every item, so that a rare item's few co-purchases aren't taken for certain.
-_SHRINKAGE = 5
-# Affinities are summed as decimals, so that scores and ties don't depend on the order of summation.
-_AFFINITY = "decimal(18,12)"
+_OFFERS = "user_id string, rec_rank int, item_id string, score double"
+_PAIRS_PER_BLOCK = 250_000
 
 
-def recommend_items(sales: DataFrame, top: int = 10, context: int = 5, neighbours: int = 20) -> DataFrame:
+def recommend_items(
+    sales: DataFrame, top: int = 10, rank: int = 64, confidence: float = 40.0, regularization: float = 7.0
+) -> DataFrame:
     """For each buyer, the ``top`` items that they haven't bought, or all of those if there are fewer.
 
-    The model is item-based nearest neighbours (Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms",
-    2004). Two items are related when a buyer got them at most ``context`` purchases apart, each item has its
-    ``neighbours`` closest ones, and a candidate scores the sum of its affinities to the buyer's items. Any other
-    item ranks below those, by popularity, with a negative score. The work is linear in the number of purchases.
+    The model is fitted to all pairs of buyer and item (Hu et al., "Collaborative Filtering for Implicit Feedback
+    Datasets", 2008). It gives both ``rank`` factors, and a purchase counts ``confidence`` times as much as its absence.
     """
-    usable = purchases(sales).where(F.col("item_id").isNotNull())
-    firsts = usable.groupBy("user_id", "item_id").agg(F.min("arrival_ts").alias("arrival_ts"))
-    by_buyer = OrderedRows.of(firsts, ["user_id"], ["arrival_ts", "item_id"], guide=usable)
-    bought = materialize(by_buyer.with_columns(position=running_count()).rows.drop("arrival_ts"))
-    buyers = materialize(bought.groupBy("item_id").agg(F.count("*").alias("buyers")))
-
-    related = join_splittable(bought, _item_neighbours(bought, buyers, context, neighbours), ["item_id"]).select(
-        "user_id", F.col("neighbour").alias("item_id"), "affinity"
-    )
-    score = F.coalesce(F.sum("affinity").cast("double"), -F.min("popularity_rank").cast("double"))
-    candidates = (
-        related.unionByName(_popular_candidates(bought, buyers, top), allowMissingColumns=True)
-        .groupBy("user_id", "item_id")
-        .agg(score.alias("score"))
-        .join(bought, ["user_id", "item_id"], "left_anti")
-    )
-    ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "item_id"], top, "rec_rank")
-    return ranked.select("user_id", "rec_rank", "item_id", "score")
-
-
-def _item_neighbours(bought: DataFrame, buyers: DataFrame, context: int, neighbours: int) -> DataFrame:
-    """Each item's closest ``neighbour`` items. ``affinity`` is about the share of its buyers who got that one too."""
-    reach = F.explode(F.sequence(F.col("position") + 1, F.col("position") + context))
-    close = bought.select("user_id", F.col("item_id").alias("neighbour"), reach.alias("position")).join(
-        bought, ["user_id", "position"]
-    )
-    swapped = F.struct(F.col("neighbour").alias("item_id"), F.col("item_id").alias("neighbour"))
-    counts = close.select(F.inline(F.array(F.struct("item_id", "neighbour"), swapped))).groupBy("item_id", "neighbour")
-    counts = counts.count().join(buyers.toDF("neighbour", "neighbour_buyers"), "neighbour")
-    closeness = [F.desc("count"), F.desc("neighbour_buyers"), "neighbour"]
-    affinity = (F.col("count") / (F.col("buyers") + _SHRINKAGE)).cast(_AFFINITY)
-    closest = top_per_group(counts, ["item_id"], closeness, neighbours, "rank")
-    return closest.join(buyers, "item_id").select("item_id", "neighbour", affinity.alias("affinity"))
-
-
-def _popular_candidates(bought: DataFrame, buyers: DataFrame, top: int) -> DataFrame:
-    """For a buyer of n items the n + ``top`` most popular ones, which are sure to hold ``top`` that are new to them."""
-    items = buyers.select("item_id", (-F.col("buyers")).alias("unpopularity"), F.lit("all").alias("catalog"))
-    by_popularity = OrderedRows.of(items, ["catalog"], ["unpopularity", "item_id"])
-    ranked = by_popularity.with_columns(popularity_rank=running_count())
-    last_rank = F.col("position") + top
-    ranks = F.sequence(F.when(F.col("position") == 1, 1).otherwise(last_rank), last_rank)
-    wanted = bought.select("user_id", F.explode(ranks).alias("popularity_rank"))
-    return wanted.join(ranked.rows.select("item_id", "popularity_rank"), "popularity_rank")
+    spark = sales.sparkSession
+    with Iterations() as stored:
+        pairs = purchases(sales).where(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+        pairs, size = stored.save(pairs, pairs=F.count("*"))
+        if not size["pairs"]:
+            return no_rows(spark, _OFFERS)
+        users, items = (stored.keep(_numbered(pairs, name)) for name in ("user", "item"))
+        bought = stored.keep(pairs.join(users, "user_id").join(items, "item_id").select("user", "item"))
+        als = ALS(implicitPrefs=True, rank=rank, alpha=confidence, regParam=regularization, seed=0)
+        als.setNumBlocks(min(shuffle_partitions(spark), 1 + size["pairs"] // _PAIRS_PER_BLOCK))
+        model = als.fit(bought.withColumn("rating", F.lit(1.0)))
+
+        # A buyer of n items needs the best n + top. That is rounded up to a power of 4, and each power ranked at once.
+        depths = users.withColumn("depth", F.pow(4, F.floor(F.log2(F.col("count") + top) / 2) + 1).cast("int"))
+        best = [
+            model.recommendForUserSubset(depths.where(F.col("depth") == depth), depth)
+            for (depth,) in depths.select("depth").distinct().collect()
+        ]
+        candidates = reduce(DataFrame.union, best).select("user", F.inline("recommendations"))
+        new = candidates.join(bought, ["user", "item"], "left_anti")
+        offers = top_per_group(new, ["user"], [F.desc("rating"), "item"], top, "rec_rank")
+        named = offers.join(users, "user").join(items, "item")
+        return materialize(named.select("user_id", "rec_rank", "item_id", F.col("rating").cast("double").alias("score")))
+
+
+def _numbered(pairs: DataFrame, name: str) -> DataFrame:
+    """Each ``<name>_id`` with the ``count`` of its pairs, and as ``name`` the whole number by which MLlib knows it."""
+    ids = pairs.groupBy(f"{name}_id").count().withColumn("all", F.lit(True))
+    return OrderedRows.of(ids, ["all"], [f"{name}_id"]).with_columns(**{name: running_count()}).rows.drop("all")

@@ -11,7 +11,7 @@ from tillstream.plans.lineage import materialize
 _COUNTS = ("view_rows", "cart_rows", "txn_rows", "payment_rows")
 # Clustering ends once no centre moves by more than about one percent of a count.
 _TOLERANCE = 0.01
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 10_000
 
 
 def segment_users(
@@ -29,7 +29,10 @@ def segment_users(
     if len(points.take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, weightCol="count", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS, seed=0)
-    centres = sorted((centre.tolist() for centre in k_means.fit(points).clusterCenters()), key=sum)
+    model = k_means.fit(points)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the segments haven't settled after {_MAX_ITERATIONS} iterations")
+    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     distances = [
         F.struct(sum((axis - value) ** 2 for axis, value in zip(coordinates, centre)), F.lit(number).alias("segment"))
         for number, centre in enumerate(centres)
