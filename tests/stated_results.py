@@ -95,6 +95,8 @@ STATED_RESULTS = {
     topics.rejected_message_quarantine: topics_sql.REJECTED_MESSAGES,
     topics.message_field_census: topics_sql.FIELD_CENSUS,
     topics.sensor_reading_split_stream: topics_sql.SENSOR_READINGS,
+    topics.speeding_alert_job: topics_sql.SPEEDING_ALERTS,
+    topics.fleet_mileage_report: topics_sql.FLEET_MILEAGE,
     topics.topic_monitor_job: topics_sql.GATEWAY_BATCH_REPORTS,
     topics.offset_ranges: topics_sql.BATCH_REPORTS,
     topics.batch_count: topics_sql.BATCH_COUNTS,

@@ -33,6 +33,16 @@ def test_a_streaming_job_takes_source_topic_output_checkpoint_and_interval(spark
     assert tuples(spark.read.parquet(f"{output}/messages"), "msg_key") == [("b",)]
 
 
+def test_files_written_out_of_time_order_are_drained_in_order_and_in_parts(spark, source, output, tmp_path):
+    for second in (300, 0, 200, 100):
+        deliver(source, schemas.TEXT_LINES, [(second, at(second), "a"), (second + 1, at(300 - second), "a")])
+    limit = "--source-option maxFilesPerTrigger 1"
+    run_line(spark, f"count-words --source {source} --sink {output} --checkpoint {tmp_path}/c --mode drain {limit}")
+    counts = spark.read.parquet(output)
+    assert tuples(counts, "batch_ts", "word_count") == [(at(second), 2) for second in (0, 100, 200, 300)]
+    assert counts.select("batch").distinct().count() > 1
+
+
 def test_a_sink_can_be_the_console(spark, source, tmp_path, capsys):
     deliver(source, schemas.TOPIC_MESSAGES, [message("a", 0, 0, "shown")])
     run_line(spark, f"run-batch-sql --source {source} --topics a --sink console --checkpoint {tmp_path}/c --mode drain")

@@ -9,13 +9,16 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import write_odd_tables
-from tests.support import at, data_folder, frame, run_sql, tuples, write_tables
+from tests.support import at, data_folder, frame, run_sql, settings, tuples, write_tables
 from tillstream import schemas
 from tillstream.jobs.learning import classifiers, queries, recommendations
 from tillstream.jobs.learning.logistic import LogisticModel, with_scores
+from tillstream.sources.files import Location
 from tillstream.sources.tables import read_table
+from tillstream.streaming.replay import MICRO_BATCH_BYTES, Replay
 
 CUTOFF = f"'{queries.TRAINING_CUTOFF}'"
 LEARNED = [
@@ -151,9 +154,35 @@ def test_segments_are_tight_and_settled(spark, scale):
 def test_the_online_model_learns_to_rank_fraudsters_from_the_block_list_alone(spark, supplied):
     scores = queries.online_payment_risk_stream(spark, supplied).toArrow().to_pandas()
     assert sorted(scores.seq) == [seq for (seq,) in tuples(run_sql(supplied, "SELECT seq FROM payments"))]
-    assert scores.risk_score.between(0, 1).all() and scores[scores.model_version == 0].risk_score.nunique() == 1
+    days_learned = (scores.learned_until - scores.learned_until.min()).dt.days
+    assert scores.risk_score.between(0, 1).all() and scores[days_learned == 0].risk_score.nunique() == 1
     truth = run_sql(supplied, "SELECT user_id, is_fraud AS label FROM user_labels WHERE is_fraud IS NOT NULL")
-    assert area_under_roc(scores[scores.model_version > 1].merge(truth.to_pandas()), "risk_score") > 0.8
+    assert area_under_roc(scores[days_learned >= 7].merge(truth.to_pandas()), "risk_score") > 0.8
+
+
+def test_risk_scores_depend_neither_on_micro_batches_nor_on_a_failed_write(spark, tmp_path, monkeypatch):
+    payments = [(n, at(7000 * n), "abcde"[n * n % 5] if n % 9 else None, "z", Decimal(n % 7)) for n in range(45)]
+    data_dir = write_tables(tmp_path, payments=payments, blocked_users=[("a", None), ("e", at(100_000))])
+    expected = tuples(queries.online_payment_risk_stream(spark, data_dir), "seq", "risk_score")
+    move_to, play, failures = Location.move_to, Replay.play, []
+
+    def fail_to_store_one_model(staged, target):
+        if "/model/0000000003" in target.path and not failures:
+            failures.append(target.path)
+            raise OSError("the disk was full for a moment")
+        move_to(staged, target)
+
+    def play_and_resume(replay, start):
+        with pytest.raises(StreamingQueryException, match="disk was full"):
+            play(replay, start)
+        play(replay, start)
+
+    monkeypatch.setattr(Location, "move_to", fail_to_store_one_model)
+    monkeypatch.setattr(Replay, "play", play_and_resume)
+    with settings(spark, {MICRO_BATCH_BYTES: 700}):
+        found = tuples(queries.online_payment_risk_stream(spark, data_dir), "seq", "risk_score")
+    assert len({score for _, score in expected}) > 20
+    assert found == [(seq, pytest.approx(score, rel=1e-9)) for seq, score in expected]
 
 
 @pytest.mark.parametrize("query", LEARNED, ids=lambda query: query.__name__)

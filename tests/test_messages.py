@@ -99,11 +99,12 @@ def test_census_counts_a_repeated_name_once_and_empty_objects_too(spark):
 
 def test_kafka_reader_is_given_brokers_topics_and_stored_offsets(spark):
     stored = frame(spark, topics.OFFSETS, [("a", 0, 7), ("a", 1, 9), ("other", 0, 1)])
-    assert topics.kafka_options("kafka://one:9092,two:9092", "a,b", stored) == {
+    assert topics.kafka_options("kafka://one:9092,two:9092", "a,b", stored, {"a": 3, "b": 1}) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "a,b",
-        "startingOffsets": '{"a": {"0": 7, "1": 9}}',
+        "startingOffsets": '{"a": {"0": 7, "1": 9, "2": -2}, "b": {"0": -2}}',
     }
+    assert topics.kafka_options("kafka://one:9092", "a,b", stored)["startingOffsets"] == "earliest"
     by_pattern = topics.kafka_options("kafka://one:9092", re.compile(".*-raw"))
     assert (by_pattern["subscribePattern"], by_pattern["startingOffsets"]) == (".*-raw", "earliest")
 

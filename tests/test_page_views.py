@@ -9,12 +9,12 @@ from datetime import datetime
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import at, deliver, frame, message, run_sql, tuples
+from tests.support import at, deliver, frame, message, run_sql, settings, tuples
 from tillstream import schemas
 from tillstream.jobs.pageviews import cleaning, journeys, ledger, queries, sql, streams
 from tillstream.jobs.pageviews.cleaning_stream import read_cleaned_views, start_page_view_cleaning
 from tillstream.sources.stored import KeyedTable, read_snapshot
-from tillstream.streaming.run import wait_for
+from tillstream.streaming.run import Mode, wait_for
 from tillstream.streaming.sinks import Quarantine
 
 
@@ -101,6 +101,12 @@ def test_a_rerun_of_the_backfill_replaces_views_and_quarantine(spark, output):
     assert tuples(read_snapshot(spark, f"{output}/quarantine")) == [(2, *view(None))]
 
 
+def test_the_backfill_writes_one_file_for_a_small_day(spark, output):
+    views = table(spark, *[view(number, f"/{number}", arrived=number % 2 * 86_400) for number in range(100)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(cleaning.backfill_page_views(views, output).inputFiles()) == 2
+
+
 def test_an_id_is_forgotten_exactly_ten_minutes_after_it_was_kept(spark, source, output, run, drain):
     views = numbered([view(1, arrived=second) for second in (0, 300, 599.999, 600, 1199, 1200)])
     for rows, how in [(views[:2], run), (views[2:], drain)]:
@@ -116,6 +122,17 @@ def test_a_wrong_clock_is_set_aside_and_does_not_close_others_windows(spark, sou
     assert tuples(streams.off_time_views(spark, output).read(), "page_view_id", "timing") == [(2, "early"), (4, "late")]
 
 
+def test_each_view_is_counted_or_set_aside_however_late_its_delivery_and_even_before_1970(spark, source, output, run):
+    old = -2 * 10**9
+    seconds = [old, old + 10_000, old + 1, old + 10_001]
+    for row in numbered([view(number, happened=second, arrived=second) for number, second in enumerate(seconds)]):
+        deliver(source, schemas.PAGE_VIEWS, [row])
+        how = replace(run, mode=Mode.DRAIN) if row[0] == 3 else run
+        wait_for(streams.start_event_time_url_counts(spark, str(source), output, how))
+    assert [count for *_, count in tuples(streams.url_counts(spark, output).read())] == [1, 2]
+    assert tuples(streams.off_time_views(spark, output).read(), "page_view_id", "timing") == [(2, "delayed")]
+
+
 def test_counters_survive_a_stop_between_the_two_writes_and_another_grouping(spark, output, monkeypatch):
     days = [view(1, "/bot"), view(2), view(1, arrived=86_400), view(3, arrived=86_400), view(4, arrived=200_000)]
 

@@ -41,6 +41,7 @@ STREAMED = [
     sessions.session_timeout_stream,
     sessions.latest_event_merge_stream,
     topics.sensor_reading_split_stream,
+    topics.speeding_alert_job,
     topics.topic_monitor_job,
     topics.per_batch_sql_stream,
     topics.topic_silence_alerts_stream,

@@ -9,7 +9,7 @@ from tests.support import at, deliver, frame, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.sales import addresses, top_sellers
 from tillstream.streaming.run import wait_for
-from tillstream.streaming.sinks import Quarantine
+from tillstream.streaming.sinks import Quarantine, read_parquet_sink
 
 
 def sales(spark, *rows):
@@ -45,6 +45,23 @@ def test_top_sellers_are_published_with_their_details(spark, source, output, dra
     assert tuples(Quarantine(spark, output).table.read(), "msg_offset", "reason") == [(2, "missing_field")]
 
 
+def test_sums_stay_exact_beyond_the_amounts_type(spark, source, output, drain):
+    least = "-99999999999999999999.999999999999999999"
+    amounts = {"huge": ["9e19"] * 2, "fits": ["9e19", "9e19", "-9e19", "1e-18"], "debt": ["-9e19"] * 2}
+    amounts |= {"least": [least, "0", "0"], "refund": ["-0.25", "0.1", "-0.1"]}
+    values = [f'{{"itemId": "{item}", "amount": {amount}}}' for item in amounts for amount in amounts[item]]
+    log, catalog = deliver(source, schemas.TOPIC_MESSAGES, messages("s", values)), frame(spark, schemas.ITEM_CATALOG, [])
+    wait_for(top_sellers.start_top_sellers(spark, log, catalog, output, drain, topic="s", window_seconds=1))
+    assert dict(tuples(top_sellers.top_seller_outbox(spark, output).records(), "id", "total_amount")) == {
+        "huge": None,
+        "fits": Decimal("90000000000000000000.000000000000000001"),
+        "least": Decimal(least),
+        "refund": Decimal("-0.25"),
+    }
+    ((item, total),) = tuples(read_parquet_sink(spark, f"{output}/oversized_totals"), "item_id", "oversized_total")
+    assert (item, Decimal(total)) == ("huge", Decimal("1.8e20"))
+
+
 def test_addresses_pair_with_sales_of_the_same_second_only(spark):
     stated = [(0, at(1), "ann", "1 Elm Way"), (1, at(1.999), "ann", None), (2, at(1), "bob", "2 Elm Way")]
     sold = sales(spark, (0.999, "a", "1"), (1.5, "a", "2"), (2, "a", "3"))
@@ -62,3 +79,12 @@ def test_address_history_goes_on_with_the_first_day_not_merged(spark, output):
         ("ann", 2, None, at(2 * 86_400), at(4 * 86_400), False),
         ("ann", 3, "1 Elm Way", at(4 * 86_400), None, True),
     ]
+
+
+def test_the_rest_of_a_merged_day_is_refused_unless_the_day_was_left_for_later(spark, output):
+    updates = frame(spark, schemas.ADDRESS_UPDATES, [(n, at(43_200 * n), "ann", str(n)) for n in range(4)])
+    addresses.merge_address_history(updates.where("seq < 3"), f"{output}/hasty")
+    with pytest.raises(ValueError, match="2025-03-04 was merged with other rows"):
+        addresses.merge_address_history(updates, f"{output}/hasty")
+    addresses.merge_address_history(updates.where("seq < 3"), output, complete_before=at(86_400).date())
+    assert tuples(addresses.merge_address_history(updates, output), "street") == [("0",), ("1",), ("2",), ("3",)]

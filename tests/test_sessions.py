@@ -2,6 +2,9 @@
 
 from itertools import groupby
 
+import pytest
+from pyspark.errors import PySparkException
+
 from tests.support import at, deliver, frame, messages, tuples
 from tillstream import schemas
 from tillstream.jobs.sessions import history, streams
@@ -40,23 +43,33 @@ def test_sessions_build_on_the_stored_event_and_idle_ones_stay_readable(spark, s
     assert tuples(tables.store.read()) == [(1, "kept", False), (2, "flagged", True), (3, "c", False), (4, "old", False)]
 
 
-def test_the_backfill_nests_events_newest_first_and_splits_only_long_sessions(spark, output):
+def test_the_backfill_nests_events_newest_first(spark, output):
     events = [(seq, at(0), 1, data, data == "b") for seq, data in enumerate("abcdefg")]
     store = frame(spark, schemas.USER_EVENT_STORE, [(1, "kept", False)])
     history.backfill_sessions(frame(spark, schemas.USER_EVENTS, [(0, at(0), 9, "replaced", True)]), store, output)
-    figures = history.backfill_sessions(frame(spark, schemas.USER_EVENTS, events), store, output, events_per_record=3)
+    figures = history.backfill_sessions(frame(spark, schemas.USER_EVENTS, events), store, output)
     assert tuples(figures.drop("start_ts", "end_ts")) == [
         (1, 1, True, 2, "a", "b", True, "kept"),
         (1, 2, False, 5, "c", "g", True, "kept"),
     ]
-    records = tuples(read_snapshot(spark, f"{output}/sessions"), "session_no", "part_no", "events.data")
-    assert records == [(1, 1, ["b", "a", "kept"]), (2, 1, ["e", "d", "c", "kept"]), (2, 2, ["g", "f"])]
+    records = tuples(read_snapshot(spark, f"{output}/sessions"), "session_no", "events.data")
+    assert records == [(1, ["b", "a", "kept"]), (2, ["g", "f", "e", "d", "c", "kept"])]
+
+
+def test_a_long_session_is_one_record_unless_it_cannot_be(spark, output):
+    events = frame(spark, schemas.USER_EVENTS, [(seq, at(0), 1, str(seq), seq == 20_000) for seq in range(20_001)])
+    store = frame(spark, schemas.USER_EVENT_STORE, [])
+    history.backfill_sessions(events, store, output)
+    with pytest.raises(PySparkException, match="session 1 of id 1 is too large"):
+        history.backfill_sessions(events, store, output, max_record_bytes=1_000_000)
+    records = tuples(read_snapshot(spark, f"{output}/sessions"), "closed", "events.data")
+    assert records == [(True, [str(seq) for seq in reversed(range(20_001))])]
 
 
 def test_an_idle_session_times_out_and_its_id_counts_on(spark, source, output, run, drain):
     events = [(second, at(second), key, "x", None) for second, key in [(0, 1), (1800, 1), (3610, 2), (3620, 1)]]
     tables, columns = streams.TimedSessionTables(spark, output), ("id", "session_no", "event_count", "outcome")
     wait_for(streams.start_session_timeouts(spark, deliver(source, schemas.USER_EVENTS, events[:3]), output, run))
-    assert tuples(tables.ended.read(), *columns) == [(1, 1, 2, "timeout")] and tables.open.read().isEmpty()
+    assert tuples(tables.ended.read(), *columns) == [(1, 1, 2, "timeout")] and tables.open_sessions().isEmpty()
     wait_for(streams.start_session_timeouts(spark, deliver(source, schemas.USER_EVENTS, events[3:]), output, drain))
-    assert tuples(tables.open.read(), *columns) == [(1, 2, 1, "open"), (2, 1, 1, "open")]
+    assert tuples(tables.open_sessions(), *columns) == [(1, 2, 1, "open"), (2, 1, 1, "open")]

@@ -1,7 +1,7 @@
 """Runs, whole batches, sinks and replays."""
 
-import logging
 import os
+import time
 from dataclasses import replace
 
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, deliver, frame, tuples
 from tillstream import schemas
-from tillstream.jobs.text.words import start_word_count
+from tillstream.jobs.text.words import start_windowed_word_count, start_word_count, window_word_counts
 from tillstream.sources.messages import encode
 from tillstream.streaming import sinks
 from tillstream.streaming.per_batch import sql_transform, start_per_batch
@@ -27,30 +27,43 @@ def test_batches_are_whole_however_the_stream_is_cut_and_late_rows_are_kept(spar
     for seconds, how in [((0, 1.999, 2), run), ((3,), run), ((0.5, 4), run), ((), drain)]:
         stream = how.read_records(spark, deliver(source, schemas.TEXT_LINES, lines_at(*seconds)), schemas.TEXT_LINES)
         wait_for(start_per_batch(stream, count, lambda rows, label: received.append(tuples(rows)), how))
-    assert received == [[(at(0), 2)], [], [(at(2), 3)], [(at(4), 1)]]
+    assert received == [[(at(0), 2)], [], [(at(2), 2)], [(at(4), 1)]]
+    assert tuples(sinks.read_parquet_sink(spark, run.late_rows), "arrival_ts", "batch_ts") == [(at(0.5), at(0))]
 
 
-def test_a_drain_closes_windows_despite_a_rate_limit_and_ends_the_run(spark, source, output, run, drain):
+@pytest.mark.parametrize(("window", "slide"), [(6, 4), (3, 3)])
+def test_windows_of_any_length_and_slide_come_once_even_before_1970(spark, source, output, run, drain, window, slide):
+    epoch, options = -at(0).timestamp(), {"window_seconds": window, "slide_seconds": slide}
+    for seconds, how in [(range(-9, -2), run), (range(-2, 3), run), (range(3, 9), drain)]:
+        lines = deliver(source, schemas.TEXT_LINES, lines_at(*[epoch + second for second in seconds]))
+        wait_for(start_windowed_word_count(spark, lines, sinks.parquet_sink(output), how, **options))
+    expected = window_word_counts(spark.read.parquet(lines), **options)
+    assert tuples(sinks.read_parquet_sink(spark, output)) == tuples(expected)
+
+
+def test_a_drain_keeps_its_rate_limit_closes_all_batches_and_ends_the_run(spark, source, output, run, drain):
     for second in range(3):
         deliver(source, schemas.TEXT_LINES, lines_at(second))
+        time.sleep(0.01)
     limited = replace(drain, source_options={"maxFilesPerTrigger": "1"})
     wait_for(start_word_count(spark, str(source), sinks.parquet_sink(output), limited))
     assert tuples(sinks.read_parquet_sink(spark, output)) == [(at(second), "a", 1) for second in range(3)]
+    assert len(os.listdir(output)) == 4
     with pytest.raises(ValueError, match="drained"):
         start_word_count(spark, str(source), sinks.console_sink, run)
 
 
-def test_rows_that_miss_their_window_are_reported(spark, source, run, caplog):
+def test_rows_that_miss_their_window_are_reported_and_kept(spark, source, run, caplog):
     for seconds in [(0, 100), (1,)]:
         deliver(source, schemas.TEXT_LINES, lines_at(*seconds))
-        with caplog.at_level(logging.WARNING, "tillstream"):
-            wait_for(start_word_count(spark, str(source), lambda rows, label: None, run))
-    assert "1 rows missed their window" in caplog.text
+        wait_for(start_word_count(spark, str(source), lambda rows, label: None, run))
+    assert "rows missed their batch" in caplog.text
+    assert tuples(sinks.read_parquet_sink(spark, run.late_rows), "arrival_ts", "line") == [(at(1), "a")]
 
 
 def test_a_live_job_stops_on_request_and_leaves_the_session_usable(spark, source, run, capsys):
     deliver(source, schemas.TEXT_LINES, [(0, at(0), "hello"), (1, at(5), "later")])
-    query = start_word_count(spark, str(source), sinks.console_sink, replace(run, mode=Mode.LIVE))
+    query = start_word_count(spark, str(source), sinks.console_sink, replace(run, mode=Mode.LIVE, wall_clock=False))
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -113,3 +126,15 @@ def test_a_replay_plays_each_dataset_as_one_micro_batch_across_stops(spark, outp
     Replay(spark, output).play(start)
     Replay(spark, output).play(start)
     assert received == [[0, 4, 8], [1, 5, 9], [2, 6, 10], [3, 7, 11]]
+
+
+def test_a_job_with_two_inputs_runs_on_through_a_replay(spark, output):
+    replay, received, starts = Replay(spark, output), [], []
+
+    def start(run):
+        starts.append(run.mode)
+        one, other = (run.read_records(spark, replay.source(name), "id bigint") for name in "ab")
+        return run.deliver(one.union(other), lambda rows, label: received.append(tuples(rows)))
+
+    replay.prepare("a", spark.range(5), F.col("id")).prepare("b", spark.range(5), F.col("id")).play(start)
+    assert received == [[(number,)] * 2 for number in range(5)] and starts == [Mode.LIVE, Mode.DRAIN]

@@ -5,16 +5,18 @@ A table is given as the path of its Parquet files, and a sink as a folder or the
 
 import argparse
 import inspect
+import json
 import logging
 import signal
 import threading
 import types
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.jobs.carts import abandoned
@@ -23,13 +25,16 @@ from tillstream.jobs.learning import classifiers, forecast, payment_risk, recomm
 from tillstream.jobs.pageviews import archive, audits, cleaning, cleaning_stream, journeys, ledger, traffic
 from tillstream.jobs.pageviews import streams as view_streams
 from tillstream.jobs.payments import accounts, alerts, network, screening, volume
-from tillstream.jobs.sales import addresses, heavy_items, reports, top_sellers
+from tillstream.jobs.sales import addresses, catalog, heavy_items, reports, top_sellers
 from tillstream.jobs.sessions import history, latest
 from tillstream.jobs.sessions import streams as session_streams
 from tillstream.jobs.text import phrases, words
-from tillstream.jobs.topics import consumers, health, landing, monitor, sensors
+from tillstream.jobs.topics import consumers, fleet, health, landing, monitor, sensors
 from tillstream.jobs.users import activity
+from tillstream.plans.lineage import removing_intermediates
 from tillstream.runtime import configure, session_builder
+from tillstream.sources.topics import is_kafka
+from tillstream.streaming.replay import Replay
 from tillstream.streaming.run import Mode, Sink, StartAt, StreamRun, wait_for
 from tillstream.streaming.sinks import console_sink, parquet_sink
 
@@ -73,6 +78,7 @@ JOBS: dict[str, Callable] = {
     "payment-groups": network.payment_groups,
     "distance-from-blocked": network.distance_from_blocked,
     "publish-top-sellers": top_sellers.start_top_sellers,
+    "publish-catalog": catalog.publish_edition,
     "track-heavy-items": heavy_items.start_heavy_items,
     "join-addresses": addresses.start_address_join,
     "top-seller-spells": top_sellers.top_seller_spells,
@@ -93,6 +99,8 @@ JOBS: dict[str, Callable] = {
     "session-endings": history.common_endings,
     "land-topics": landing.start_topic_landing,
     "split-sensor-readings": sensors.start_sensor_split,
+    "alert-on-speeding": fleet.start_speeding_alerts,
+    "fleet-mileage": fleet.fleet_mileage,
     "monitor-topics": monitor.start_topic_monitor,
     "run-batch-sql": monitor.start_batch_sql,
     "tail-topics": consumers.start_topic_tail,
@@ -129,7 +137,10 @@ _MEANINGS = {
     "batch_seconds": "the length of a batch in arrival time",
     "model": "the folder for the trained model",
     "cutoff": "the first day that isn't used for training",
+    "complete_before": "the first day that may still get rows",
+    "partitions": 'the number of partitions of each Kafka topic, as in {"payment": 4}',
 }
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Mapping[str, int]: json.loads}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -147,17 +158,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a parsed command to its end."""
+    """Run a parsed command to its end, and remove the intermediate tables that it made."""
     job = JOBS[options.command]
     parameters = inspect.signature(job).parameters
-    outcome = job(**{name: _argument(configure(spark), parameter, options) for name, parameter in parameters.items()})
-    if isinstance(outcome, StreamingQuery):
-        with _stopping_on_signals(outcome):
-            wait_for(outcome)
-    elif outcome is not None and options.result:
-        outcome.write.parquet(options.result)
-    elif outcome is not None:
-        outcome.show(truncate=False)
+    arguments = {name: _argument(configure(spark), parameter, options) for name, parameter in parameters.items()}
+    sources = {name: path for name, path in arguments.items() if name.endswith("source")}
+    with removing_intermediates():
+        if "run" in arguments and _is_stored_history(spark, arguments["run"], sources):
+            _replay(spark, job, arguments, sources)
+        elif isinstance(outcome := job(**arguments), StreamingQuery):
+            with _stopping_on_signals(outcome):
+                wait_for(outcome)
+        elif outcome is not None and options.result:
+            outcome.write.parquet(options.result)
+        elif outcome is not None:
+            outcome.show(truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -169,6 +184,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run_command(spark, options)
 
 
+def _is_stored_history(spark: SparkSession, run: StreamRun, sources: Mapping[str, str]) -> bool:
+    """Whether a run is to go through files from their beginning to their end, rather than finish an earlier run."""
+    is_whole = run.mode == Mode.DRAIN and run.start_at == StartAt.EARLIEST and not run.has_started(spark)
+    return is_whole and not any(map(is_kafka, sources.values()))
+
+
+def _replay(spark: SparkSession, job: Callable, arguments: dict, sources: Mapping[str, str]) -> None:
+    """Play files to a job in arrival order and in moderate micro-batches, in whatever order they were written."""
+    inputs = {name: spark.read.option("recursiveFileLookup", True).parquet(path) for name, path in sources.items()}
+    for name, rows in inputs.items():
+        if "listed_at" in rows.columns:
+            inputs[name] = rows.withColumn("arrival_ts", F.col("listed_at"))
+    replay = Replay(spark, f"{arguments['run'].checkpoint}/replay").prepare_in_arrival_order(inputs)
+    replay.play(lambda run: job(**arguments | {name: replay.source(name) for name in sources} | {"run": run}))
+
+
 @contextmanager
 def _stopping_on_signals(query: StreamingQuery) -> Iterator[None]:
     def stop(number: int, frame: object) -> None:
@@ -207,7 +238,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == list[str]:
         command.add_argument(flag, nargs="+", **presence)
     elif kind is not SparkSession:
-        command.add_argument(flag, type=date.fromisoformat if kind is date else kind, **presence)
+        command.add_argument(flag, type=_PARSERS.get(kind, kind), **presence)
 
 
 def _add_run_options(command: argparse.ArgumentParser) -> None:
@@ -217,6 +248,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     group.add_argument("--start-at", type=StartAt, choices=list(StartAt), help="for topics (default: %(default)s)")
     group.add_argument("--lateness-seconds", type=int, help="how long to wait for lagging rows (default: %(default)s)")
     group.add_argument("--trigger-seconds", type=int, help="how often to look for input (default: once per batch)")
+    group.add_argument("--no-wall-clock", action="store_true", help="close batches only when later rows arrive")
     group.add_argument("--source-option", nargs=2, action="append", metavar=("KEY", "VALUE"), help="for Spark's reader")
     command.set_defaults(
         mode=StreamRun.mode, start_at=StreamRun.start_at, lateness_seconds=StreamRun.lateness_seconds, source_option=[]
@@ -235,6 +267,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
             lateness_seconds=options.lateness_seconds,
             source_options=dict(options.source_option),
             trigger_seconds=options.trigger_seconds,
+            wall_clock=not options.no_wall_clock,
         )
     value = getattr(options, parameter.name)
     if value is not None and kind is DataFrame:

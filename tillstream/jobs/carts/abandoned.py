@@ -12,7 +12,7 @@ from tillstream.operators.lookup import join_splittable
 from tillstream.schemas import ARRIVAL_ORDER
 from tillstream.sources.messages import CART_EVENT, CART_KINDS, CART_TOPIC, OUTPUT_TOPIC, decode, encode
 from tillstream.streaming.batches import WholeBatches
-from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
+from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, Sink, StreamRun
 from tillstream.streaming.sinks import Outbox, Quarantine
 
 _NOTIFICATION = "partition_id bigint, msg_offset bigint, batch_ts timestamp, id string"
@@ -54,16 +54,20 @@ def start_abandoned_carts(
     batch_seconds: int = BATCH_SECONDS,
     output_topic: str = OUTPUT_TOPIC,
     brokers: str | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Publish a notification, keyed by user, for each add in a batch in which that user removed nothing."""
-    quarantine, outbox = Quarantine(spark, output), notification_outbox(spark, output, brokers)
+    """Publish a notification, keyed by user, for each add in a batch in which that user removed nothing.
+
+    With a ``sink``, the notifications go there instead.
+    """
+    quarantine, deliver = Quarantine(spark, output), sink or notification_outbox(spark, output, brokers).publish
     whole_batches = WholeBatches(run, batch_seconds)
 
     def notify(batch: MicroBatch) -> None:
         events = whole_batches.release(batch, quarantine.sift(batch)).rows
-        outbox.publish(encode(notifications(events), output_topic, "id", {"id": "id"}), batch.label)
+        deliver(encode(notifications(events), output_topic, "id", {"id": "id"}), batch.label)
 
-    return run.start(decode(run.read_topics(spark, source, topic), {topic: CART_EVENT}), notify, batch_seconds)
+    return whole_batches.start(decode(run.read_topics(spark, source, topic), {topic: CART_EVENT}), notify)
 
 
 def notification_outcomes(

@@ -10,12 +10,12 @@ from tillstream.jobs.carts.abandoned import is_add, is_cart_change
 from tillstream.operators.ordered import OrderedRows, next_row, running_min, running_sum
 from tillstream.schemas import ARRIVAL_ORDER
 from tillstream.sources.messages import encode
-from tillstream.sources.stored import KeyedTable, SnapshotTable
+from tillstream.sources.stored import KeyedTable
 from tillstream.streaming.batches import WholeBatches
 from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
 from tillstream.streaming.sinks import Outbox
 
-_ACTIVITY = "seq bigint, arrival_ts timestamp, user_id string, is_sale boolean, is_add boolean"
+_ACTIVITY = "seq bigint, arrival_ts timestamp, user_id string, is_sale boolean, due_ts timestamp"
 _CART_SIZES = "user_id string, cart_size bigint, peak_size bigint, ignored_removes bigint, last_event_ts timestamp"
 
 
@@ -38,45 +38,40 @@ def start_cart_reminders(
 ) -> StreamingQuery:
     """Remind users whose addition to the cart is followed by ``timeout_seconds`` without cart activity or a purchase.
 
-    Additions that aren't due yet wait in a table. Time advances with every row of either stream, so they come due
-    even if their user is never heard of again.
+    Each user's latest activity waits in a table, of which a trigger touches only the users who are active or due.
+    Time advances with every row of either stream and, live, with the clock, so a user need not be heard of again.
     """
-    waiting = SnapshotTable(spark, run.state_path("waiting_adds"), _ACTIVITY)
+    latest = KeyedTable(spark, run.state_path("latest_activity"), _ACTIVITY, ["user_id"])
     whole_batches, outbox = WholeBatches(run, batch_seconds), reminder_outbox(spark, output, brokers)
 
     def remind(batch: MicroBatch) -> None:
-        released, clock = whole_batches.release(batch, batch.rows)
-        activity = released.where(F.col("user_id").isNotNull()).drop("batch_ts")
-        adds = batch.cache(_unanswered_adds(activity.unionByName(waiting.read(before=batch.label)), timeout_seconds))
-        is_due = F.col("due_ts") < clock
-        reminders = encode(adds.where(is_due), output_topic, "user_id", {"userId": "user_id", "dueAt": "due_ts"})
-        outbox.publish(reminders, batch.label)
-        waiting.replace(adds.where(~is_due), batch.label)
+        released, due_ts = whole_batches.release(batch, batch.rows), F.col("due_ts")
+        is_due = (due_ts >= released.since) & (due_ts < released.clock)
+        new = released.rows.where(F.col("user_id").isNotNull()).drop("batch_ts")
+        users = new.select("user_id").union(latest.keys_where(is_due, before=batch.label))
+        known = new.unionByName(latest.lookup(users, before=batch.label))
+        # A sale at the same instant follows an add.
+        by_user = OrderedRows.of(known, ["user_id"], ["arrival_ts", "is_sale", "seq"], guide=new)
+        activity = batch.cache(by_user.with_columns(following=next_row("arrival_ts")).rows)
+        is_latest = F.col("following").isNull()
+        reminders = activity.where(is_due & (is_latest | (F.col("following.arrival_ts") > due_ts)))
+        fields = {"userId": "user_id", "dueAt": "due_ts"}
+        batch.write_meanwhile(outbox.publish, encode(reminders, output_topic, "user_id", fields))
+        latest.upsert(activity.where(is_latest), batch.label, keep=due_ts >= released.clock)
 
     # Rows that don't count lose their user instead of being dropped, because they still advance the time.
     changes = run.read_records(spark, cart_source, schemas.CART_EVENTS).select(
         *ARRIVAL_ORDER,
         F.when(is_cart_change(), F.col("user_id")).alias("user_id"),
         F.lit(False).alias("is_sale"),
-        is_add().alias("is_add"),
+        F.when(is_add(), plus_seconds("arrival_ts", timeout_seconds)).alias("due_ts"),
     )
     sales = run.read_records(spark, sale_source, schemas.ITEM_TRANSACTIONS).select(
         *ARRIVAL_ORDER,
         F.when(F.col("amount") > 0, F.col("user_id")).alias("user_id"),
         F.lit(True).alias("is_sale"),
-        F.lit(False).alias("is_add"),
-    )
-    return run.start(changes.unionByName(sales), remind, batch_seconds)
-
-
-def _unanswered_adds(activity: DataFrame, timeout_seconds: int) -> DataFrame:
-    """The adds that nothing has followed, so far, by their ``due_ts``. A sale at the same instant follows an add."""
-    by_user = OrderedRows.of(activity, ["user_id"], ["arrival_ts", "is_sale", "seq"])
-    return (
-        by_user.with_columns(following=next_row("arrival_ts"))
-        .rows.withColumn("due_ts", plus_seconds("arrival_ts", timeout_seconds))
-        .where(F.col("is_add") & (F.col("following").isNull() | (F.col("following.arrival_ts") > F.col("due_ts"))))
     )
+    return whole_batches.start(changes.unionByName(sales, allowMissingColumns=True), remind, timed=True)
 
 
 def cart_sizes_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -88,13 +83,13 @@ def start_cart_sizes(
     spark: SparkSession, source: str, output: str, run: StreamRun, *, batch_seconds: int = BATCH_SECONDS
 ) -> StreamingQuery:
     """Keep the table ``cart_sizes`` current. A remove from an empty cart is counted and otherwise ignored."""
-    sizes, whole_batches = cart_sizes_table(spark, output), WholeBatches(run, batch_seconds)
+    sizes, whole_batches = cart_sizes_table(spark, output), WholeBatches(run, batch_seconds, keep_late=True)
 
     def track(batch: MicroBatch) -> None:
         changes = whole_batches.release(batch, batch.rows).rows
         sizes.upsert(_advance_carts(sizes.lookup(changes, before=batch.label), changes), batch.label)
 
-    return run.start(run.read_records(spark, source, schemas.CART_EVENTS).where(is_cart_change()), track, batch_seconds)
+    return whole_batches.start(run.read_records(spark, source, schemas.CART_EVENTS).where(is_cart_change()), track)
 
 
 def _advance_carts(carts: DataFrame, changes: DataFrame) -> DataFrame:

@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions.time import MINUTE, plus_seconds
+from tillstream.functions.time import DAY, MINUTE, interval_start, plus_seconds
 from tillstream.jobs.learning.logistic import LogisticModel, model_table
 from tillstream.operators.ordered import OrderedRows, running_max, running_sum
 from tillstream.sources.stored import AppendTable, KeyedTable
+from tillstream.streaming.batches import WholeBatches
 from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
 
 _INITIAL_RISK = 0.05
 _TALLIES = ("payments", "log_amounts", "whole_amounts", "quick_payments")
 _FEATURES = ("log_payments", "mean_log_amount", "whole_amount_share", "quick_share")
-_SENDERS = "user_id string, is_listed boolean, last_ts timestamp, " + ", ".join(f"{name} double" for name in _TALLIES)
+_SENDERS = "user_id string, is_listed boolean, last_ts timestamp, period timestamp, " + ", ".join(
+    f"{name} double" for name in _TALLIES
+)
 
 
 def risk_table(spark: SparkSession, output: str) -> AppendTable:
-    """Every payment with its ``risk_score``, and the number of micro-batches that the model had seen by then."""
-    return AppendTable(spark, f"{output}/scored", f"{schemas.PAYMENTS}, risk_score double, model_version bigint")
+    """Every payment with its ``risk_score``, from a model that had learned all that came before ``learned_until``."""
+    return AppendTable(spark, f"{output}/scored", f"{schemas.PAYMENTS}, risk_score double, learned_until timestamp")
 
 
 def start_payment_risk(
@@ -29,41 +32,63 @@ def start_payment_risk(
     output: str,
     run: StreamRun,
     *,
+    learn_seconds: int = DAY,
     forgetting: float = 0.001,
     batch_seconds: int = BATCH_SECONDS,
 ) -> StreamingQuery:
     """Score each payment by how much its sender, up to that payment, has behaved like users on the block list.
 
-    A micro-batch is scored by the model as it stood before. The model then learns from the senders who paid or
-    were listed in it. Model and senders are stored with each micro-batch, so a restart loses nothing.
+    At the end of each period of ``learn_seconds`` of arrival time, the model learns from the senders who paid or were
+    listed in it, and then scores the next period. So no score depends on how triggers and restarts cut the stream.
+    An entry without a time counts from when it is read.
     """
     models, scored = model_table(spark, f"{output}/model"), risk_table(spark, output)
     senders = KeyedTable(spark, run.state_path("senders"), _SENDERS, ["user_id"])
     models.create(LogisticModel.constant(_FEATURES, _INITIAL_RISK).as_rows(spark))
+    whole_batches = WholeBatches(run, batch_seconds, keep_late=True)
 
     def score_and_learn(batch: MicroBatch) -> None:
-        model = LogisticModel.load(models, before=batch.label)
-        tallied = batch.cache(_with_tallies(batch.rows, senders.lookup(batch.rows, before=batch.label)))
-        scores = {"risk_score": model.probability(), "model_version": F.lit(batch.number)}
-        scored.append(_with_features(tallied.where(F.col("seq").isNotNull())).withColumns(scores), batch.label)
+        is_dated = F.col("arrival_ts").isNotNull()
+        released, since, clock, _ = whole_batches.release(batch, batch.rows.where(is_dated))
+        rows = released.drop("batch_ts").union(batch.rows.where(~is_dated))
+        # The period that was open before this micro-batch, which also takes late rows, and the one that is open now.
+        first, last = interval_start(since, learn_seconds), interval_start(clock, learn_seconds)
+        rows = rows.withColumn("period", F.when(is_dated, F.greatest(interval_start("arrival_ts", learn_seconds), first)))
+        unlearned = senders.keys_where((F.col("period") == first) & (first < last), before=batch.label)
+        known = senders.lookup(rows.select("user_id").union(unlearned), before=batch.label)
+        tallied = batch.cache(_with_tallies(rows, known))
+        batch.write_meanwhile(senders.upsert, _latest(tallied, "user_id"))
 
-        # Tallies never fall, so a sender's greatest are the latest.
-        latest = [F.max(name).alias(name) for name in ("is_listed", "last_ts", *_TALLIES)]
-        changed = batch.cache(tallied.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*latest))
-        senders.upsert(changed, batch.label)
-        examples = changed.where(F.col("payments") > 0).withColumn("label", F.col("is_listed").isNotNull())
-        models.replace(model.updated(_with_features(examples), forgetting).as_rows(spark), batch.label)
+        closed = tallied.where((F.col("period") >= first) & (F.col("period") < last) & (F.col("payments") > 0))
+        examples = batch.cache(_with_features(_latest(closed, "user_id", "period")))
+        model = LogisticModel.load(models, before=batch.label)
+        score, period = model.probability(), F.unix_seconds("period")
+        for (start,) in sorted(examples.select(period).distinct().collect()):
+            labelled = examples.where(period == start).withColumn("label", F.col("is_listed").isNotNull())
+            model = model.updated(labelled, forgetting)
+            score = F.when(period > start, model.probability()).otherwise(score)
+        payments = _with_features(tallied.where(F.col("seq").isNotNull()))
+        scored.append(payments.withColumns({"risk_score": score, "learned_until": F.col("period")}), batch.label)
+        models.replace(model.as_rows(spark), batch.label)
 
     payments = run.read_records(spark, payment_source, schemas.PAYMENTS)
-    listings = run.read_records(spark, listing_source, "user_id string").withColumn("is_listed", F.lit(True))
-    return run.start(payments.unionByName(listings, allowMissingColumns=True), score_and_learn, batch_seconds)
+    listings = run.read_records(spark, listing_source, schemas.BLOCKED_USERS).select(
+        "user_id", F.col("listed_at").alias("arrival_ts"), F.lit(True).alias("is_listed")
+    )
+    return whole_batches.start(payments.unionByName(listings, allowMissingColumns=True), score_and_learn)
+
+
+def _latest(tallied: DataFrame, *groups: str) -> DataFrame:
+    """The known senders as they were at the end of each group. Tallies never fall, so the greatest are the latest."""
+    latest = [F.max(name).alias(name) for name in ("is_listed", "last_ts", "period", *_TALLIES) if name not in groups]
+    return tallied.where(F.col("user_id").isNotNull()).groupBy(*groups).agg(*latest)
 
 
 def _with_tallies(rows: DataFrame, senders: DataFrame) -> DataFrame:
     """Payments, listings and stored senders, each with its user's tallies so far. Unknown senders have no past."""
     amount = F.greatest("amount", F.lit(0))
     own = {
-        "last_ts": F.col("arrival_ts"),
+        "last_ts": F.when(F.col("seq").isNotNull(), F.col("arrival_ts")),
         "payments": F.col("seq").isNotNull().cast("double"),
         "log_amounts": F.log1p(amount),
         "whole_amounts": ((amount > 0) & (amount % 1 == 0)).cast("double"),
@@ -75,7 +100,9 @@ def _with_tallies(rows: DataFrame, senders: DataFrame) -> DataFrame:
     added["quick_payments"] = F.coalesce("quick_payments", is_quick.cast("double"))
     return (
         OrderedRows.of(steps, ["user_id", "anonymous_seq"], schemas.ARRIVAL_ORDER, guide=rows.withColumns(own))
-        .with_columns(paid_before=running_max(F.col("last_ts"), include_current=False))
+        .with_columns(
+            paid_before=running_max(F.col("last_ts"), include_current=False), is_listed=running_max(F.col("is_listed"))
+        )
         .with_columns(**{name: running_sum(value) for name, value in added.items()})
         .rows
     )

@@ -15,8 +15,6 @@ from tillstream.streaming.replay import Replay
 # Models of the future learn from the days before this one, and are judged on the rest.
 TRAINING_CUTOFF = date(2025, 3, 13)
 
-_LEAST_MODEL_UPDATES = 4
-
 
 def bot_user_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each browsing user's probability of being a bot."""
@@ -56,9 +54,9 @@ def online_payment_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay payments, and block-list entries at the times they were made, through the job that scores and learns."""
     inputs = {
         "payments": read_table(spark, data_dir, "payments"),
-        "listings": read_table(spark, data_dir, "blocked_users").withColumnRenamed("listed_at", "arrival_ts"),
+        "listings": read_table(spark, data_dir, "blocked_users").withColumn("arrival_ts", F.col("listed_at")),
     }
-    replay = Replay.temporary(spark).prepare_in_arrival_order(inputs, _LEAST_MODEL_UPDATES)
+    replay = Replay.temporary(spark).prepare_in_arrival_order(inputs)
     sources = [replay.source(name) for name in inputs]
     replay.play(lambda run: payment_risk.start_payment_risk(spark, *sources, replay.output, run))
     return payment_risk.risk_table(spark, replay.output).read()

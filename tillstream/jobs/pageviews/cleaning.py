@@ -125,5 +125,5 @@ def backfill_page_views(views: DataFrame, output: str, batch_seconds: int = BATC
     spark = views.sparkSession
     SnapshotTable(spark, f"{output}/quarantine", schemas.PAGE_VIEWS).replace(views.where(~is_complete()))
     table = SnapshotTable(spark, f"{output}/views", _BACKFILLED, partition_by=["arrival_day"])
-    table.replace(clean_and_count(views, batch_seconds).select("*", arrival_day()))
+    table.replace(clean_and_count(views, batch_seconds).select("*", arrival_day()).hint("rebalance", "arrival_day"))
     return table.read()

@@ -5,9 +5,6 @@ lookup per id however many are stored. The URL counters live in a keyed table, s
 numbered by many tasks at once.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,24 +45,23 @@ def start_page_view_cleaning(
     earlier_ids = _load_history(spark, run, history, counters, batch_seconds)
     decoded = decode(run.read_topics(spark, source, topic), {topic: PAGE_VIEW})
     quarantine = Quarantine(spark, output)
-    whole_batches = WholeBatches(run, batch_seconds)
+    whole_batches = WholeBatches(run, batch_seconds, keep_late=True)
     write_avro = avro_sink(f"{output}/views/{run.started_at(spark)}", COUNTED_VIEW_AVRO)
 
     def clean(batch: MicroBatch) -> None:
         rows = quarantine.sift(batch).select("arrival_ts", "seq", *cleaning.VIEW_FIELDS, "is_new")
         views = cleaning.drop_bots(whole_batches.release(batch, rows, merge=_first_views_of_new_ids).rows)
-        counted = batch.cache(
-            cleaning.number_views(cleaning.with_cleaning_order(views), counters.lookup(views, before=batch.label))
-            .select(*cleaning.VIEW_FIELDS, "views_counter")
-        )
+        views = cleaning.with_cleaning_order(views)
+        numbered = cleaning.number_views(views, counters.lookup(views, before=batch.label), guide=views)
+        counted = batch.cache(numbered.select(*cleaning.VIEW_FIELDS, "views_counter"))
+        batch.write_meanwhile(counters.upsert, counted.groupBy("url").agg(F.max("views_counter").alias("views_counter")))
         if sink is None:
             write_avro(as_avro_records(counted), batch.label)
         else:
             sink(counted, batch.label)
-        counters.upsert(counted.groupBy("url").agg(F.max("views_counter").alias("views_counter")), batch.label)
 
-    stream = decoded.unionByName(_id_verdicts(valid_records(decoded), earlier_ids), allowMissingColumns=True)
-    return run.start(stream, clean, batch_seconds)
+    stream = decoded.unionByName(_new_ids(valid_records(decoded), earlier_ids), allowMissingColumns=True)
+    return whole_batches.start(stream, clean, output_mode="update")
 
 
 def read_cleaned_views(spark: SparkSession, output: str) -> DataFrame:
@@ -90,23 +86,17 @@ def _load_history(
     return stream_files(spark, folder.path, "page_view_id bigint")
 
 
-def _id_verdicts(views: DataFrame, earlier_ids: DataFrame | None) -> DataFrame:
-    """A row with ``is_new`` true in the micro-batch where an id first appears, and one with false for history's ids.
+def _new_ids(views: DataFrame, earlier_ids: DataFrame | None) -> DataFrame:
+    """A row with ``is_new`` in the micro-batch where an id first appears, unless history has it.
 
-    Spark's deduplication keeps an arbitrary one of a micro-batch's copies. So it is asked only whether an id is
-    new, and the choice of the view is left to the cleaning order.
+    An aggregation merges a hot id's copies before the shuffle, which ``dropDuplicates`` doesn't on streams. It keeps
+    the times of the first and the latest micro-batch with the id, which a retry sees unchanged.
     """
-
-    def distinct_in_task(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield pa.RecordBatch.from_arrays([chunk.column(0).unique()], schema=chunk.schema)
-
-    # Streaming deduplication has no map-side step of its own, and would send a hot id's copies to one task.
-    ids = views.select("page_view_id").mapInArrow(distinct_in_task, "page_view_id bigint")
-    if earlier_ids is None:
-        return ids.dropDuplicates().withColumn("is_new", F.lit(True))
-    first_seen = ids.union(earlier_ids).dropDuplicates().withColumn("is_new", F.lit(True))
-    return first_seen.union(earlier_ids.withColumn("is_new", F.lit(False)))
+    sightings = views.select("page_view_id", F.unix_micros(F.current_timestamp()).alias("seen"))
+    if earlier_ids is not None:
+        sightings = sightings.union(earlier_ids.withColumn("seen", F.lit(0)))
+    is_new = ((F.min("seen") == F.max("seen")) & (F.min("seen") > 0)).alias("is_new")
+    return sightings.groupBy("page_view_id").agg(is_new).where("is_new")
 
 
 def _first_views_of_new_ids(rows: DataFrame) -> DataFrame:

@@ -1,31 +1,47 @@
 """Stored memory of processed page views: exact ids with per-URL counters, or a compact filter of the ids."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.time import midnight
 from tillstream.jobs.pageviews.cleaning import drop_bots, first_views, usable_views
 from tillstream.operators import bloom
 from tillstream.operators.increments import daily_increments
+from tillstream.plans.lineage import Iterations
 from tillstream.sources.stored import AppendTable, KeyedTable, SnapshotTable
 
 _PROCESSED = "page_view_id bigint, url string, arrival_ts timestamp"
 _COUNTERS = "url string, view_count bigint, first_arrival timestamp, last_arrival timestamp"
 
 
-def merge_url_counters(views: DataFrame, output: str, days_per_increment: int = 1) -> DataFrame:
+def merge_url_counters(
+    views: DataFrame, output: str, days_per_increment: int = 1, complete_before: date | None = None
+) -> DataFrame:
     """Merge the days not merged yet into the tables ``processed_ids`` and ``url_counters``, and return the latter.
 
     An increment's new ids are stored first, each with the view that won. The counters are then brought up to date
-    from that table alone, so a rerun after a stop between the two writes completes the second.
+    from that table alone, so a rerun after a stop between the two writes completes the second. The processed
+    ids are read once, however many increments there are.
+
+    Days from ``complete_before`` on are left for later, and new rows of a day that was merged are refused.
     """
     spark = views.sparkSession
     processed = AppendTable(spark, f"{output}/processed_ids", _PROCESSED)
     counters = KeyedTable(spark, f"{output}/url_counters", _COUNTERS, ["url"])
     _count_processed(processed, counters)
-    for label, increment in daily_increments(views, max(processed.labels(), default=None), days_per_increment):
-        firsts = first_views(usable_views(increment))
-        processed.append(firsts.join(processed.read(), "page_view_id", "left_anti"), label)
-        _count_processed(processed, counters)
+    after = max(processed.labels(), default=None)
+    increments = daily_increments(views, f"{output}/days", after, days_per_increment, complete_before)
+    if after is not None:
+        views = views.where(F.col("arrival_ts") >= midnight(date.fromisoformat(after) + timedelta(days=1)))
+    new = first_views(usable_views(views)).join(processed.read(), "page_view_id", "left_anti")
+    with Iterations() as stored:
+        # Sorted by time, so that each increment reads only its own pages.
+        new = stored.keep(new.select(*processed.schema.names).sortWithinPartitions("arrival_ts"))
+        for label, is_in_increment in increments.items():
+            processed.append(new.where(is_in_increment), label)
+            _count_processed(processed, counters)
     return counters.read()
 
 

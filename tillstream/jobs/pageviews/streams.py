@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions.time import MINUTE, plus_seconds
+from tillstream.functions.time import MINUTE, interval_start, plus_seconds
 from tillstream.jobs.pageviews import cleaning
 from tillstream.operators.spacing import keep_spaced
 from tillstream.plans.lineage import Iterations
@@ -16,6 +16,8 @@ from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, Sink, StreamRun
 
 _LAST_KEPT = "user_id string, event_time timestamp"
 _KEPT_IDS = "page_view_id bigint, arrival_ts timestamp"
+# More seconds than lie between the year 1 and 1970, where a watermark starts.
+_BEFORE_THE_EPOCH = 10**11
 
 
 def kept_views(spark: SparkSession, output: str) -> AppendTable:
@@ -29,7 +31,7 @@ def url_counts(spark: SparkSession, output: str) -> AppendTable:
 
 
 def off_time_views(spark: SparkSession, output: str) -> AppendTable:
-    """The table of views that were not counted, with 'late' or 'early' as their ``timing``."""
+    """The table of views that were not counted, with 'late', 'early' or 'delayed' as their ``timing``."""
     return AppendTable(spark, f"{output}/off_time_views", f"{schemas.PAGE_VIEWS}, timing string")
 
 
@@ -49,16 +51,16 @@ def start_order_check(
     The memory is one time per user and never expires. A watermark couldn't do this, as it is one time for all users.
     """
     last_kept = KeyedTable(spark, run.state_path("last_kept"), _LAST_KEPT, ["user_id"])
-    whole_batches = WholeBatches(run, batch_seconds)
+    whole_batches = WholeBatches(run, batch_seconds, keep_late=True)
     kept_table = kept_views(spark, output)
 
     def check(batch: MicroBatch) -> None:
         views = whole_batches.release(batch, batch.rows).rows
         kept = batch.cache(cleaning.drop_out_of_order(views, last_kept=last_kept.lookup(views, before=batch.label)))
-        kept_table.append(kept, batch.label)
+        batch.write_meanwhile(kept_table.append, kept)
         last_kept.upsert(kept.groupBy("user_id").agg(F.max("event_time").alias("event_time")), batch.label)
 
-    return run.start(run.read_records(spark, source, schemas.PAGE_VIEWS), check, batch_seconds)
+    return whole_batches.start(run.read_records(spark, source, schemas.PAGE_VIEWS), check)
 
 
 def start_expiring_dedup(
@@ -80,7 +82,7 @@ def start_expiring_dedup(
     kept_table = kept_views(spark, output)
 
     def deduplicate(batch: MicroBatch) -> None:
-        views, clock = whole_batches.release(batch, batch.rows)
+        views, _, clock, _ = whole_batches.release(batch, batch.rows)
         # A remembered id enters as a row without a seq. As its id's first row it is kept, and is removed again.
         with_memory = views.unionByName(memory.lookup(views, before=batch.label), allowMissingColumns=True)
         with Iterations() as iterations:
@@ -91,7 +93,7 @@ def start_expiring_dedup(
             memory.upsert(latest, batch.label, keep=is_remembered)
 
     views = run.read_records(spark, source, schemas.PAGE_VIEWS).where(F.col("page_view_id").isNotNull())
-    return run.start(views, deduplicate, batch_seconds)
+    return whole_batches.start(views, deduplicate)
 
 
 def start_event_time_url_counts(
@@ -107,7 +109,8 @@ def start_event_time_url_counts(
     """Count distinct views per URL by when they happened, and set aside those that arrive too late or too early.
 
     Each view is judged by its own two times before it reaches the watermark. So a client with a wrong clock can't
-    move the watermark, and no view that is on time is behind it.
+    move the watermark, and no view that is on time is behind it, unless its delivery lags by more than the run's
+    allowed lateness. If its window is closed by then, it is set aside as 'delayed'.
     """
     timing = F.when(F.col("arrival_ts") > plus_seconds("event_time", max_late_seconds), "late").when(
         F.col("arrival_ts") < plus_seconds("event_time", -max_early_seconds), "early"
@@ -115,14 +118,22 @@ def start_event_time_url_counts(
     views = run.read_records(spark, source, schemas.PAGE_VIEWS).where(cleaning.is_complete())
     views = cleaning.drop_bots(views).withColumn("timing", timing)
     is_on_time = F.col("timing").isNull()
-    on_time = run.watermarked(views.where(is_on_time), "event_time", max_late_seconds + max_early_seconds)
+    shift = -(-_BEFORE_THE_EPOCH // window_seconds) * window_seconds
+    # The run's signals move the watermark like views without a URL.
+    signals = run.signals(spark).stream().select(F.timestamp_micros("micros").alias("event_time"))
+    timed = views.where(is_on_time).unionByName(signals, allowMissingColumns=True)
+    delay = run.lateness_seconds + max_late_seconds + max_early_seconds
+    timed = timed.withColumn("shifted", plus_seconds("event_time", shift)).withWatermark("shifted", f"{delay} seconds")
     # Unlike dropDuplicates, an aggregation merges a view's copies before the shuffle, and gives out whole windows.
-    distinct_views = on_time.groupBy(F.window("event_time", f"{window_seconds} seconds"), "url", "page_view_id").count()
+    distinct_views = timed.groupBy(F.window("shifted", f"{window_seconds} seconds"), "url", "page_view_id").count()
     counts_table, off_time_table = url_counts(spark, output), off_time_views(spark, output)
 
     def store(batch: MicroBatch) -> None:
-        batch.write_meanwhile(off_time_table.append, batch.rows.where(~is_on_time))
-        windows = batch.rows.where(is_on_time).groupBy(F.col("window.start").alias("window_start"), "url")
+        closes_at = F.unix_millis(plus_seconds(interval_start("event_time", window_seconds), window_seconds + shift))
+        verdict = F.coalesce("timing", F.when(closes_at <= run.watermark_before(batch), "delayed"))
+        batch.write_meanwhile(off_time_table.append, batch.rows.withColumn("timing", verdict).where(~is_on_time))
+        closed = batch.rows.where(F.col("window").isNotNull() & F.col("url").isNotNull())
+        windows = closed.groupBy(plus_seconds("window.start", -shift).alias("window_start"), "url")
         counts_table.append(windows.agg(F.count("*").alias("view_count")), batch.label)
 
-    return run.start(distinct_views.unionByName(views.where(~is_on_time), allowMissingColumns=True), store)
+    return run.start(distinct_views.unionByName(views, allowMissingColumns=True), store, when_idle=lambda: False)

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.functions.time import MICROS_PER_SECOND, MINUTE, micros_between
 from tillstream.jobs.payments.screening import PARTIES, accepted_payments, is_positive
-from tillstream.operators.intervals import arrival_window, with_window_bounds
+from tillstream.operators.intervals import sliding_sums
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.schemas import ARRIVAL_ORDER, MONEY_TOTAL
 from tillstream.sources.messages import encode
-from tillstream.streaming.run import MicroBatch, StreamRun
+from tillstream.streaming.per_batch import start_per_window
+from tillstream.streaming.run import Sink, StreamRun
 from tillstream.streaming.sinks import Outbox
 
 _ALERT = (
@@ -46,27 +47,24 @@ def start_velocity_alerts(
     min_amount: int = 1000,
     output_topic: str = "payment_velocity_alerts",
     brokers: str | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
     """Publish an alert for each sliding window in which a sender's accepted payments reach a count or an amount."""
-    payments = run.watermarked(run.read_records(spark, source, schemas.PAYMENTS))
-    accepted = accepted_payments(payments, blocked_users).where(F.col("user_id").isNotNull())
-    # The state has one row per recipient, so no state row holds a set that could grow.
-    per_recipient = accepted.groupBy(arrival_window(window_seconds, slide_seconds), *PARTIES).agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("amount")
-    )
-    outbox = velocity_outbox(spark, output, brokers)
 
-    def alert(batch: MicroBatch) -> None:
-        # All rows of a window leave the state in the same micro-batch.
-        totals = batch.rows.groupBy("window", "user_id").agg(
+    def alerts(payments: DataFrame) -> DataFrame:
+        accepted = accepted_payments(payments, blocked_users).where(F.col("user_id").isNotNull())
+        sums = {"payments": F.lit(1), "amount": F.col("amount")}
+        per_recipient = sliding_sums(accepted, PARTIES, window_seconds, slide_seconds, **sums)
+        totals = per_recipient.groupBy("window_start", "window_end", "user_id").agg(
             F.sum("payments").alias("payment_count"),
             F.sum("amount").alias("total_amount"),
             F.count("to_user_id").alias("recipient_count"),
         )
-        alerts = totals.where((F.col("payment_count") >= min_count) | (F.col("total_amount") >= min_amount))
-        outbox.publish(encode(with_window_bounds(alerts), output_topic, "user_id", _ALERT_FIELDS), batch.label)
+        reached = totals.where((F.col("payment_count") >= min_count) | (F.col("total_amount") >= min_amount))
+        return encode(reached, output_topic, "user_id", _ALERT_FIELDS)
 
-    return run.start(per_recipient, alert, slide_seconds)
+    stream, deliver = run.read_records(spark, source, schemas.PAYMENTS), velocity_outbox(spark, output, brokers).publish
+    return start_per_window(stream, alerts, sink or deliver, run, window_seconds, slide_seconds)
 
 
 def repeated_payments(payments: DataFrame, within_seconds: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.lookup import join_lookup
 from tillstream.sources.messages import OUTPUT_TOPIC, PAYMENT, PAYMENT_TOPIC, decode, encode
 from tillstream.sources.stored import SnapshotTable
-from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
+from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, Sink, StreamRun
 from tillstream.streaming.sinks import Outbox, Quarantine
 
 # Users who are barred from payments whatever the block list says.
@@ -80,13 +80,14 @@ def start_payment_validation(
     batch_seconds: int = BATCH_SECONDS,
     output_topic: str = OUTPUT_TOPIC,
     brokers: str | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Screen the payment topic and publish each accepted payment as JSON keyed by its sender."""
-    quarantine, outbox = Quarantine(spark, output), validation_outbox(spark, output, brokers)
+    """Screen the payment topic and publish each accepted payment as JSON keyed by its sender, or hand it to ``sink``."""
+    quarantine, deliver = Quarantine(spark, output), sink or validation_outbox(spark, output, brokers).publish
 
     def validate(batch: MicroBatch) -> None:
         validated = validated_payments(quarantine.sift(batch), blocked_users)
-        outbox.publish(encode(validated, output_topic, "id", _VALIDATED_FIELDS), batch.label)
+        deliver(encode(validated, output_topic, "id", _VALIDATED_FIELDS), batch.label)
 
     return run.start(decode(run.read_topics(spark, source, topic), {topic: PAYMENT}), validate, batch_seconds)
 

@@ -1,5 +1,7 @@
 """Delivery addresses: matching them to sales, and keeping their history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.operators.asof import join_as_of
 from tillstream.operators.increments import daily_increments
-from tillstream.operators.intervals import arrival_window
-from tillstream.operators.lookup import SALT, with_every_salt, with_salt
+from tillstream.operators.intervals import with_batches
 from tillstream.operators.ordered import OrderedRows, next_row, previous_row, running_sum
 from tillstream.sources.stored import KeyedTable
+from tillstream.streaming.per_batch import start_per_batch
 from tillstream.streaming.run import Sink, StreamRun
 
 JOIN_BATCH_SECONDS = 1
@@ -20,20 +22,16 @@ _HISTORY = (
 )
 
 
-def join_within_batches(
-    addresses: DataFrame, sales: DataFrame, batch_seconds: int = JOIN_BATCH_SECONDS, salts: int = 1
-) -> DataFrame:
-    """Pair each address update with the same user's sales of the same batch, on tables or watermarked streams.
+def join_within_batches(addresses: DataFrame, sales: DataFrame, batch_seconds: int = JOIN_BATCH_SECONDS) -> DataFrame:
+    """Pair each address update with the same user's sales of the same batch.
 
-    The batch is part of the join key. That spreads a busy user over tasks, and lets a stream forget closed batches.
-    A burst within one batch is split by adaptive execution on tables; on streams, ``salts`` tasks share it.
+    The batch is part of the join key, which spreads a busy user over tasks. Adaptive execution splits a burst within
+    one batch over as many tasks as it needs.
     """
-    batch = arrival_window(batch_seconds)
-    updates = with_every_salt(addresses.select(batch, "user_id", F.col("seq").alias("address_seq"), "street"), salts)
-    sold = with_salt(sales.select(batch, "user_id", F.col("seq").alias("txn_seq"), "amount"), "txn_seq", salts)
-    return updates.join(sold, ["window", "user_id", SALT]).select(
-        "address_seq", "txn_seq", F.col("window.start").alias("batch_ts"), "user_id", "street", "amount"
-    )
+    updates = with_batches(addresses, batch_seconds).selectExpr("batch_ts", "user_id", "seq AS address_seq", "street")
+    sold = with_batches(sales, batch_seconds).selectExpr("batch_ts", "user_id", "seq AS txn_seq", "amount")
+    pairs = updates.join(sold, ["batch_ts", "user_id"])
+    return pairs.select("address_seq", "txn_seq", "batch_ts", "user_id", "street", "amount")
 
 
 def start_address_join(
@@ -44,12 +42,15 @@ def start_address_join(
     run: StreamRun,
     *,
     batch_seconds: int = JOIN_BATCH_SECONDS,
-    salts: int = 4,
 ) -> StreamingQuery:
     """Join a stream of address updates with a stream of sales by user, within each batch."""
-    addresses = run.watermarked(run.read_records(spark, address_source, schemas.ADDRESS_UPDATES))
-    sales = run.watermarked(run.read_records(spark, sale_source, schemas.ITEM_TRANSACTIONS))
-    return run.deliver(join_within_batches(addresses, sales, batch_seconds, salts), sink, batch_seconds)
+
+    def join(rows: DataFrame) -> DataFrame:
+        return join_within_batches(rows.where("NOT is_sale"), rows.where("is_sale"), batch_seconds)
+
+    addresses = run.read_records(spark, address_source, schemas.ADDRESS_UPDATES).withColumn("is_sale", F.lit(False))
+    sales = run.read_records(spark, sale_source, schemas.ITEM_TRANSACTIONS).withColumn("is_sale", F.lit(True))
+    return start_per_batch(addresses.unionByName(sales, allowMissingColumns=True), join, sink, run, batch_seconds)
 
 
 def addresses_at_sale(sales: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -64,14 +65,19 @@ def addresses_at_sale(sales: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def merge_address_history(addresses: DataFrame, output: str, days_per_increment: int = 1) -> DataFrame:
+def merge_address_history(
+    addresses: DataFrame, output: str, days_per_increment: int = 1, complete_before: date | None = None
+) -> DataFrame:
     """Merge the days not merged yet into the table ``address_history``, and return it.
 
-    Each change of street starts a version and ends the one before. An increment is one atomic upsert.
+    Each change of street starts a version and ends the one before. An increment is one atomic upsert. Days from
+    ``complete_before`` on are left for later, and new rows of a day that was merged are refused.
     """
     history = KeyedTable(addresses.sparkSession, f"{output}/address_history", _HISTORY, ["user_id", "version_no"])
     known = addresses.where(F.col("user_id").isNotNull())
-    for label, updates in daily_increments(known, history.last_label(), days_per_increment):
+    increments = daily_increments(known, f"{output}/days", history.last_label(), days_per_increment, complete_before)
+    for label, is_in_increment in increments.items():
+        updates = known.where(is_in_increment)
         history.upsert(_changed_versions(history.lookup(updates).where("is_current"), updates), label)
     return history.read()
 

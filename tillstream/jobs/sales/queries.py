@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs.sales import addresses, heavy_items, reports, top_sellers
+from tillstream.jobs.sales.catalog import with_item_details
 from tillstream.runtime import work_folder
-from tillstream.schemas import MONEY_TOTAL
 from tillstream.sources.messages import SALE_TOPIC
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, table_path
 from tillstream.streaming.replay import replay_tables, replay_topics, stream_in_place
 from tillstream.streaming.sinks import parquet_sink, read_parquet_sink
 
@@ -24,13 +24,9 @@ def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "address_updates")
 
 
-def _with_wide_total(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("total_amount", F.col("total_amount").cast(MONEY_TOTAL))
-
-
 def top_seller_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the sales topic through the top-seller job and read back what it published."""
-    replay, catalog = replay_topics(spark, data_dir, SALE_TOPIC), _catalog(spark, data_dir)
+    replay, catalog = replay_topics(spark, data_dir, SALE_TOPIC), table_path(data_dir, "item_catalog")
     source = replay.source("topic_messages")
     replay.play(lambda run: top_sellers.start_top_sellers(spark, source, catalog, replay.output, run))
     return top_sellers.top_seller_outbox(spark, replay.output).records()
@@ -38,22 +34,23 @@ def top_seller_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's number of sales and revenue over all stored history."""
-    return _with_wide_total(top_sellers.item_totals(_sales(spark, data_dir)))
+    return top_sellers.item_totals(_sales(spark, data_dir))
 
 
 def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's totals in every five-second window of stored history."""
-    return _with_wide_total(top_sellers.window_totals(_sales(spark, data_dir)))
+    return top_sellers.window_totals(_sales(spark, data_dir)).drop("oversized_total")
 
 
 def threshold_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows of stored history in which an item was a top seller."""
-    return sliding_window(spark, data_dir).where(top_sellers.is_top_seller())
+    totals = top_sellers.window_totals(_sales(spark, data_dir))
+    return totals.where(top_sellers.is_top_seller()).drop("oversized_total")
 
 
 def item_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored sale with its item's description and discount."""
-    return top_sellers.with_item_details(_sales(spark, data_dir), _catalog(spark, data_dir))
+    return with_item_details(_sales(spark, data_dir), _catalog(spark, data_dir))
 
 
 def top_seller_spells(spark: SparkSession, data_dir: str) -> DataFrame:

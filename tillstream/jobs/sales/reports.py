@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.time import HOUR, arrival_day, interval_start
 from tillstream.jobs.payments.screening import drop_blocked
-from tillstream.jobs.sales.top_sellers import countable_sales, item_totals, with_item_details
+from tillstream.jobs.sales.catalog import with_item_details
+from tillstream.jobs.sales.top_sellers import countable_sales, item_totals
 from tillstream.operators.lookup import join_splittable
 from tillstream.operators.pairs import frequent_pairs
 from tillstream.operators.ranking import top_per_group

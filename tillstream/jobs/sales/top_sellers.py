@@ -1,18 +1,25 @@
 """Top sellers: items that reach a number of sales or a revenue within a sliding window of arrival time."""
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.intervals import arrival_window, with_window_bounds
-from tillstream.operators.lookup import join_lookup
+from tillstream import schemas
+from tillstream.functions.money import split_amount, total_text
+from tillstream.jobs.sales.catalog import with_details_at, with_item_details
+from tillstream.operators.intervals import sliding_sums
 from tillstream.operators.ordered import OrderedRows, running_count
+from tillstream.plans.barriers import with_columns_once
 from tillstream.schemas import MONEY_TOTAL
-from tillstream.sources.messages import OUTPUT_TOPIC, SALE, SALE_TOPIC, decode, encode, rejects, valid_records
-from tillstream.streaming.run import MicroBatch, StreamRun
-from tillstream.streaming.sinks import Outbox, Quarantine
+from tillstream.sources.messages import OUTPUT_TOPIC, SALE, SALE_TOPIC, decode, encode
+from tillstream.streaming.batches import WholeBatches
+from tillstream.streaming.run import MicroBatch, Sink, StreamRun
+from tillstream.streaming.sinks import Outbox, Quarantine, parquet_sink
+
+log = logging.getLogger(__name__)
 
 # An item is a top seller with this many sales, or this much revenue, in a window of this length and slide.
 MIN_COUNT = 3
@@ -20,10 +27,6 @@ MIN_AMOUNT = Decimal(100)
 WINDOW_SECONDS = 5
 SLIDE_SECONDS = 1
 
-# Details of an item that the catalog lacks.
-DEFAULT_DESCRIPTION = "some_description"
-DEFAULT_DISCOUNT = Decimal("10.00")
-
 # The buyer plays no role here, so an unreadable one doesn't make a sale invalid.
 _ITEM_AND_AMOUNT = [field for field in SALE if field.required]
 _TOP_SELLER = (
@@ -39,33 +42,31 @@ def countable_sales(sales: DataFrame) -> DataFrame:
 
 
 def item_totals(sales: DataFrame, *groups: Column) -> DataFrame:
-    """``txn_count`` and the exact ``total_amount`` per item and further ``groups``, on a table or a stream.
-
-    A sum too large for its decimal type is null, so that absurd amounts can't halt a stream.
-    """
-    totals = [F.count("*").alias("txn_count"), F.try_sum("amount").alias("total_amount")]
+    """``txn_count`` and the exact ``total_amount`` per item and further ``groups``."""
+    totals = [F.count("*").alias("txn_count"), F.sum(F.col("amount").cast(_widest(sales))).alias("total_amount")]
     return countable_sales(sales).groupBy(*groups, "item_id").agg(*totals)
 
 
 def window_totals(
     sales: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
 ) -> DataFrame:
-    """Each item's totals in every sliding window in which it was sold."""
-    return with_window_bounds(item_totals(sales, arrival_window(window_seconds, slide_seconds)))
+    """Each item's totals in every sliding window in which it was sold.
 
-
-def is_top_seller(min_count: int = MIN_COUNT, min_amount: Decimal = MIN_AMOUNT) -> Column:
-    """Whether an item's totals reach either threshold."""
-    return (F.col("txn_count") >= min_count) | (F.col("total_amount") >= min_amount)
+    Absurd amounts neither halt a job nor spoil a sum. If the sum itself is too large for ``total_amount``, that is
+    null and ``oversized_total`` has the sum as text.
+    """
+    parts = split_amount(F.col("amount"))
+    sums = sliding_sums(countable_sales(sales), ["item_id"], window_seconds, slide_seconds, txn_count=F.lit(1), **parts)
+    totals = with_columns_once(sums, {"text": total_text(*map(F.col, parts))})
+    fitting = F.col("text").try_cast(_widest(sales))
+    columns = {"total_amount": fitting, "oversized_total": F.when(fitting.isNull(), F.col("text"))}
+    return totals.withColumns(columns).drop("text", *parts)
 
 
-def with_item_details(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the ``description`` and ``discount`` of each row's ``item_id``, with defaults for whatever is missing."""
-    return join_lookup(rows, catalog, "item_id").select(
-        *rows.columns,
-        F.coalesce("description", F.lit(DEFAULT_DESCRIPTION)).alias("description"),
-        F.coalesce("discount", F.lit(DEFAULT_DISCOUNT)).alias("discount"),
-    )
+def is_top_seller(min_count: int = MIN_COUNT, min_amount: Decimal = MIN_AMOUNT) -> Column:
+    """Whether an item's totals in a window reach either threshold."""
+    has_revenue = F.coalesce(F.col("total_amount") >= min_amount, ~F.col("oversized_total").startswith("-"))
+    return (F.col("txn_count") >= min_count) | has_revenue
 
 
 def top_seller_outbox(spark: SparkSession, output: str, brokers: str | None = None) -> Outbox:
@@ -76,31 +77,46 @@ def top_seller_outbox(spark: SparkSession, output: str, brokers: str | None = No
 def start_top_sellers(
     spark: SparkSession,
     source: str,
-    catalog: DataFrame,
+    catalog: str | DataFrame,
     output: str,
     run: StreamRun,
     *,
     topic: str = SALE_TOPIC,
+    typed: bool = False,
     window_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
     min_count: int = MIN_COUNT,
     min_amount: Decimal = MIN_AMOUNT,
     output_topic: str = OUTPUT_TOPIC,
     brokers: str | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Publish each top seller of the sales topic with its catalog details, once for every window that it tops."""
-    decoded = decode(run.read_topics(spark, source, topic), {topic: _ITEM_AND_AMOUNT})
-    sales = run.watermarked(valid_records(decoded).select("arrival_ts", "item_id", "amount"))
-    totals = window_totals(sales, window_seconds, slide_seconds)
-    quarantine, outbox = Quarantine(spark, output), top_seller_outbox(spark, output, brokers)
+    """Publish each top seller of the sales topic with its catalog details, once for every window that it tops.
+
+    A ``typed`` source has rows of ``item_transactions`` instead of messages. A ``catalog`` that is given by its path
+    is looked at anew for each publication; see ``with_details_at``. With a ``sink``, top sellers go there instead.
+    Those with an oversized total are also reported in the table ``oversized_totals``.
+    """
+    quarantine, deliver = Quarantine(spark, output), sink or top_seller_outbox(spark, output, brokers).publish
+    whole_windows = WholeBatches(run, slide_seconds, window_seconds=window_seconds)
+
+    def report_oversized(tops: DataFrame, label: str) -> None:
+        if not tops.isEmpty():
+            log.warning("batch %s has totals too large for their column; see %s/oversized_totals", label, output)
+            parquet_sink(f"{output}/oversized_totals")(tops, label)
 
     def publish(batch: MicroBatch) -> None:
-        enriched = with_item_details(quarantine.sift(batch), catalog).withColumnRenamed("item_id", "id")
-        outbox.publish(encode(enriched, output_topic, "id", _TOP_SELLER_FIELDS), batch.label)
+        released = whole_windows.release(batch, batch.rows if typed else quarantine.sift(batch))
+        totals = released.closed_windows(window_totals(released.rows, window_seconds, slide_seconds))
+        tops = batch.cache(totals.where(is_top_seller(min_count, min_amount)))
+        is_path = isinstance(catalog, str)
+        enriched = with_details_at(tops, catalog, "window_end") if is_path else with_item_details(tops, catalog)
+        deliver(encode(enriched.withColumnRenamed("item_id", "id"), output_topic, "id", _TOP_SELLER_FIELDS), batch.label)
+        report_oversized(tops.where(F.col("oversized_total").isNotNull()), batch.label)
 
-    # Invalid messages bypass the windows within the same query, so both outputs share one checkpoint.
-    stream = totals.where(is_top_seller(min_count, min_amount)).unionByName(rejects(decoded), allowMissingColumns=True)
-    return run.start(stream, publish, slide_seconds)
+    if typed:
+        return whole_windows.start(run.read_records(spark, source, schemas.ITEM_TRANSACTIONS), publish)
+    return whole_windows.start(decode(run.read_topics(spark, source, topic), {topic: _ITEM_AND_AMOUNT}), publish)
 
 
 def top_seller_spells(
@@ -125,3 +141,7 @@ def top_seller_spells(
         F.max("total_amount").cast(MONEY_TOTAL).alias("peak_amount"),
     )
     return with_item_details(spells.drop("spell"), catalog)
+
+
+def _widest(sales: DataFrame) -> str:
+    return f"decimal(38,{sales.schema['amount'].dataType.scale})"

@@ -10,54 +10,56 @@ from tillstream.operators.ordered import OrderedRows, Running, last_known, previ
 from tillstream.operators.ranking import last_per_key, top_overall
 from tillstream.sources.stored import SnapshotTable
 
-EVENTS_PER_RECORD = 10_000
+_EVENTS_PER_CHUNK = 10_000
+# Spark holds no row of more than 2 GB. An element takes about this much beside its data.
+MAX_RECORD_BYTES = 2**31 - 2**20
+_ELEMENT_BYTES = 48
 
 
 def backfill_sessions(
-    events: DataFrame, store: DataFrame, output: str, events_per_record: int = EVENTS_PER_RECORD
+    events: DataFrame, store: DataFrame, output: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """Rebuild all sessions into the snapshot table ``sessions``, and return one row of figures for each.
 
-    A session is one record, whose list ``events`` runs from the newest event to the stored one. So that no row is
-    unbounded, a session with more than ``events_per_record`` events goes on in further records. Their ``part_no``
-    counts from 1 at the oldest events.
+    A session is one record, whose list ``events`` runs from the newest event to the stored one. A session beyond
+    ``max_record_bytes`` fails the job with an error that names it, and the earlier output stays.
     """
-    records = _session_records(events, store, events_per_record)
+    records = _session_records(events, store, max_record_bytes)
     table = SnapshotTable(events.sparkSession, f"{output}/sessions", records.schema)
     table.replace(records)
-    sessions = table.read().groupBy("id", "session_no")
-    return sessions.agg(
-        F.bool_or("closed").alias("closed"),
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("event_count").alias("event_count"),
-        F.min_by("first_data", "part_no").alias("first_data"),
-        F.max_by("last_data", "part_no").alias("last_data"),
-        F.bool_or("has_stored").alias("has_stored"),
-        F.max("stored_data").alias("stored_data"),
-    )
+    return table.read().drop("events")
 
 
-def _session_records(events: DataFrame, store: DataFrame, events_per_record: int) -> DataFrame:
-    part_no = (F.floor((_event_count() - 1) / events_per_record) + 1).alias("part_no")
+def _session_records(events: DataFrame, store: DataFrame, max_record_bytes: int) -> DataFrame:
+    # A long session's events are sorted in chunks by many tasks, and one task only joins the chunks.
+    chunk_no = F.floor(_event_count() / _EVENTS_PER_CHUNK).alias("chunk_no")
     numbered_element = F.struct("event_no", F.struct("id", "data", "is_last").alias("element"))
     numbered = _with_opening(number_events(events, store)).rows
-    parts = numbered.groupBy("id", "session_no", part_no).agg(
+    chunks = numbered.groupBy("id", "session_no", chunk_no).agg(
         F.bool_or("closes").alias("closed"),
         F.min("arrival_ts").alias("start_ts"),
         F.max("arrival_ts").alias("end_ts"),
+        F.sum(F.coalesce(F.octet_length("data"), F.lit(0)) + _ELEMENT_BYTES).alias("bytes"),
         F.sort_array(F.collect_list(numbered_element), asc=False)["element"].alias("events"),
     )
-    stored_element = F.struct("id", "stored.data", "stored.is_last")
-    holds_stored = (F.col("part_no") == 1) & F.col("stored").isNotNull()
-    return with_stored_event(parts, store).select(
-        *parts.drop("events").columns,
-        F.size("events").alias("event_count"),
+    fits = F.sum("bytes").over(Window.partitionBy("id", "session_no")) <= max_record_bytes
+    complaint = F.format_string("session %d of id %d is too large for one record", "session_no", "id")
+    checked = chunks.withColumn("chunk_no", F.when(fits, F.col("chunk_no")).otherwise(F.raise_error(complaint)))
+    sessions = checked.groupBy("id", "session_no").agg(
+        F.bool_or("closed").alias("closed"),
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("chunk_no", "events")), asc=False)["events"]).alias("events"),
+    )
+    has_stored, stored_element = F.col("stored").isNotNull(), F.struct("id", "stored.data", "stored.is_last")
+    return with_stored_event(sessions, store).select(
+        *sessions.drop("events").columns,
+        F.size("events").cast("bigint").alias("event_count"),
         F.element_at("events", -1)["data"].alias("first_data"),
         F.element_at("events", 1)["data"].alias("last_data"),
-        holds_stored.alias("has_stored"),
-        F.when(holds_stored, F.col("stored.data")).alias("stored_data"),
-        F.when(holds_stored, F.array_append("events", stored_element)).otherwise(F.col("events")).alias("events"),
+        has_stored.alias("has_stored"),
+        F.col("stored.data").alias("stored_data"),
+        F.when(has_stored, F.array_append("events", stored_element)).otherwise(F.col("events")).alias("events"),
     )
 
 

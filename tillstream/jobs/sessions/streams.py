@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.functions.time import MINUTE, plus_seconds
 from tillstream.jobs.sessions import building
-from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.operators.ranking import last_per_key
 from tillstream.sources.messages import USER_EVENT, USER_EVENT_TOPIC, decode
-from tillstream.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from tillstream.sources.stored import AppendTable, KeyedTable
 from tillstream.streaming.batches import WholeBatches
 from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
 from tillstream.streaming.sinks import Quarantine
@@ -26,7 +25,7 @@ class SessionTables:
 
     def __init__(self, spark: SparkSession, output: str):
         # Sessions start from the store as it was before the run, so that is kept apart from the copy being updated.
-        self.initial_store = SnapshotTable(spark, f"{output}/initial_store", schemas.USER_EVENT_STORE)
+        self.initial_store = KeyedTable(spark, f"{output}/initial_store", schemas.USER_EVENT_STORE, ["id"])
         self.store = KeyedTable(spark, f"{output}/store", schemas.USER_EVENT_STORE, ["id"])
         self.events = AppendTable(spark, f"{output}/events", building.NUMBERED_EVENTS)
         self.closed = AppendTable(spark, f"{output}/closed_sessions", building.HEADERS)
@@ -59,24 +58,23 @@ def start_user_sessions(
 ) -> StreamingQuery:
     """Gather the user-event topic into sessions, and upsert each closed one into a copy of the event store."""
     tables, quarantine = SessionTables(spark, output), Quarantine(spark, output)
-    whole_batches = WholeBatches(run, batch_seconds)
+    whole_batches = WholeBatches(run, batch_seconds, keep_late=True)
     tables.initial_store.create(building.with_known_flags(store))
-    initial_store = tables.initial_store.read()
-    tables.store.create(initial_store)
+    tables.store.create(tables.initial_store.read())
 
     def gather(batch: MicroBatch) -> None:
         events = whole_batches.release(batch, quarantine.sift(batch)).rows
-        latest = tables.latest.lookup(events, before=batch.label)
-        tables.events.append(building.number_events(events, initial_store, latest).rows, batch.label)
+        latest, stored = tables.latest.lookup(events, before=batch.label), tables.initial_store.lookup(events)
+        tables.events.append(building.number_events(events, stored, latest).rows, batch.label)
         headers = batch.cache(building.session_headers(tables.events.read(batch.label), latest.where("NOT closed")))
         # In this order, a reader never finds a session without its events, or as both open and closed.
         tables.latest.upsert(last_per_key(headers, ["id"], ["session_no"]), batch.label)
         closed = headers.where("closed")
         if not closed.isEmpty():
             batch.write_meanwhile(tables.closed.append, closed)
-            tables.store.upsert(building.store_changes(closed, initial_store), batch.label)
+            tables.store.upsert(building.store_changes(closed, stored), batch.label)
 
-    return run.start(decode(run.read_topics(spark, source, topic), {topic: USER_EVENT}), gather, batch_seconds)
+    return whole_batches.start(decode(run.read_topics(spark, source, topic), {topic: USER_EVENT}), gather)
 
 
 class TimedSessionTables:
@@ -84,11 +82,15 @@ class TimedSessionTables:
 
     def __init__(self, spark: SparkSession, output: str):
         self.ended = AppendTable(spark, f"{output}/ended_sessions", _TIMED_SESSIONS)
-        self.open = SnapshotTable(spark, f"{output}/open_sessions", _TIMED_SESSIONS)
+        self.latest = KeyedTable(spark, f"{output}/latest_sessions", _TIMED_SESSIONS, ["id"])
+
+    def open_sessions(self) -> DataFrame:
+        """The sessions that have neither met their marker nor timed out."""
+        return self.latest.read().where(F.col("outcome") == "open")
 
     def all_sessions(self) -> DataFrame:
         """One row per session, whose ``outcome`` is 'marker', 'timeout' or 'open'."""
-        return self.ended.read().unionByName(self.open.read())
+        return self.ended.read().unionByName(self.open_sessions())
 
 
 def start_session_timeouts(
@@ -102,41 +104,43 @@ def start_session_timeouts(
 ) -> StreamingQuery:
     """End sessions at their marker or after more than ``timeout_seconds`` of silence, even if the id never returns.
 
-    Of an ended session the job remembers only its number.
+    The job remembers each id's latest session, and a trigger touches only those that have events or time out.
     """
     tables, whole_batches = TimedSessionTables(spark, output), WholeBatches(run, batch_seconds)
-    ended_counts = KeyedTable(spark, run.state_path("ended_counts"), "id bigint, ended_count bigint", ["id"])
 
     def advance(batch: MicroBatch) -> None:
-        events, clock = whole_batches.release(batch, batch.rows)
-        pieces = events.select(
-            "id",
-            "seq",
-            "is_last",
-            F.col("arrival_ts").alias("start_ts"),
-            F.col("arrival_ts").alias("end_ts"),
-            F.lit(1).alias("event_count"),
-        ).unionByName(tables.open.read(before=batch.label).drop("session_no", "outcome"), allowMissingColumns=True)
-        ended_before = ended_counts.lookup(pieces, before=batch.label)
-        sessions = join_splittable(_join_pieces(pieces, timeout_seconds, clock), ended_before, ["id"], "left")
-        session_no = F.col("session_no") + F.coalesce("ended_count", F.lit(0))
-        sessions = batch.cache(sessions.withColumn("session_no", session_no))
-        ended = sessions.where(F.col("outcome") != "open")
-        tables.open.replace(sessions.where(F.col("outcome") == "open"), batch.label)
-        batch.write_meanwhile(tables.ended.append, ended)
-        ended_counts.upsert(ended.groupBy("id").agg(F.max("session_no").alias("ended_count")), batch.label)
+        events, since, clock, _ = whole_batches.release(batch, batch.rows)
+        is_open, end_ts = F.col("outcome") == "open", F.col("end_ts")
+        is_due = (end_ts >= plus_seconds(since, -timeout_seconds)) & (end_ts < plus_seconds(clock, -timeout_seconds))
+        ids = events.select("id").union(tables.latest.keys_where(is_open & is_due, before=batch.label))
+        sessions = batch.cache(_continued(tables.latest.lookup(ids, before=batch.label), events, timeout_seconds, clock))
+        batch.write_meanwhile(tables.ended.append, sessions.where(~is_open))
+        tables.latest.upsert(last_per_key(sessions, ["id"], ["session_no"]), batch.label)
 
     events = building.with_known_flags(run.read_records(spark, source, schemas.USER_EVENTS)).drop("data")
-    return run.start(events, advance, batch_seconds)
-
-
-def _join_pieces(pieces: DataFrame, timeout_seconds: int, clock: Column) -> DataFrame:
-    """Join single events and open sessions into sessions, numbered from 1 per id, with their outcome at ``clock``."""
+    return whole_batches.start(events, advance, timed=True)
+
+
+def _continued(latest: DataFrame, events: DataFrame, timeout_seconds: int, clock: Column) -> DataFrame:
+    """The ids' open sessions and those that the events start, each with its outcome at ``clock``."""
+    single = events.select(
+        "id",
+        "seq",
+        "arrival_ts",
+        "is_last",
+        F.col("arrival_ts").alias("start_ts"),
+        F.col("arrival_ts").alias("end_ts"),
+        F.lit(1).alias("event_count"),
+    )
+    # An id's latest session has no arrival time, so it goes first, and advances the count by its own number.
+    carried = latest.withColumns(dict.fromkeys(["is_last", "had_ended"], F.col("outcome") != "open"))
+    pieces = single.unionByName(carried, allowMissingColumns=True)
     follows_on = ~F.col("previous.is_last") & (F.col("start_ts") <= plus_seconds("previous.end_ts", timeout_seconds))
     numbered = (
-        OrderedRows.of(pieces.fillna({"is_last": False}), ["id"], ["start_ts", "seq"])
+        OrderedRows.of(pieces, ["id"], schemas.ARRIVAL_ORDER, guide=single)
         .with_columns(previous=previous_row("end_ts", "is_last"))
-        .with_columns(session_no=running_sum(F.when(follows_on, 0).otherwise(1)))
+        .with_columns(session_no=running_sum(F.coalesce("session_no", F.when(follows_on, 0).otherwise(1))))
+        .where(~F.col("had_ended").eqNullSafe(True))
     )
     has_timed_out = plus_seconds(F.max("end_ts"), timeout_seconds) < clock
     return numbered.rows.groupBy("id", "session_no").agg(

@@ -1,13 +1,16 @@
 """Word counts over lines of text. A word is whatever stands between two spaces; see ``space_tokens``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
 from tillstream.functions.text import space_tokens
-from tillstream.operators.intervals import arrival_window, with_window_bounds
+from tillstream.operators.intervals import sliding_sums
 from tillstream.sources.stored import KeyedTable
+from tillstream.streaming.per_batch import start_per_batch, start_per_window
 from tillstream.streaming.run import Sink, StreamRun
 
 WORD_BATCH_SECONDS = 1
@@ -23,9 +26,8 @@ def split_words(lines: DataFrame) -> DataFrame:
 def window_word_counts(
     lines: DataFrame, window_seconds: int = WORD_BATCH_SECONDS, slide_seconds: int = WORD_BATCH_SECONDS
 ) -> DataFrame:
-    """How often each word occurs in each window of arrival time, on a table or a watermarked stream."""
-    windows = split_words(lines).groupBy(arrival_window(window_seconds, slide_seconds), "word")
-    return with_window_bounds(windows.agg(F.count("*").alias("word_count")))
+    """How often each word occurs in each window of arrival time."""
+    return sliding_sums(split_words(lines), ["word"], window_seconds, slide_seconds, word_count=F.lit(1))
 
 
 def batch_word_counts(lines: DataFrame, batch_seconds: int = WORD_BATCH_SECONDS) -> DataFrame:
@@ -38,8 +40,8 @@ def start_word_count(
     spark: SparkSession, source: str, sink: Sink, run: StreamRun, *, batch_seconds: int = WORD_BATCH_SECONDS
 ) -> StreamingQuery:
     """Count the words of each batch of a stream of lines, and deliver the counts once the batch is complete."""
-    lines = run.watermarked(_lines(spark, source, run))
-    return run.deliver(batch_word_counts(lines, batch_seconds), sink, batch_seconds)
+    count = partial(batch_word_counts, batch_seconds=batch_seconds)
+    return start_per_batch(_lines(spark, source, run), count, sink, run, batch_seconds)
 
 
 def start_windowed_word_count(
@@ -52,8 +54,8 @@ def start_windowed_word_count(
     slide_seconds: int = WORD_BATCH_SECONDS,
 ) -> StreamingQuery:
     """Count the words of a stream of lines in sliding windows, and deliver each window once it is complete."""
-    lines = run.watermarked(_lines(spark, source, run))
-    return run.deliver(window_word_counts(lines, window_seconds, slide_seconds), sink, slide_seconds)
+    count = partial(window_word_counts, window_seconds=window_seconds, slide_seconds=slide_seconds)
+    return start_per_window(_lines(spark, source, run), count, sink, run, window_seconds, slide_seconds)
 
 
 def word_totals_table(spark: SparkSession, output: str) -> KeyedTable:

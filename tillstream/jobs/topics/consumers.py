@@ -1,6 +1,8 @@
 """Plain consumers that account for what they read: a live tail, and runs that hand over through stored offsets."""
 
+from collections.abc import Mapping
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.jobs.topics.monitor import MONITOR_SECONDS, log_rows
 from tillstream.runtime import work_folder
 from tillstream.sources.stored import AppendTable, KeyedTable
-from tillstream.sources.topics import ALL_TOPICS, OFFSETS, PARTITION, Topics
+from tillstream.sources.topics import ALL_TOPICS, OFFSETS, PARTITION, Topics, is_kafka
 from tillstream.streaming.replay import catch_up_run
 from tillstream.streaming.run import MicroBatch, Sink, StartAt, StreamRun, wait_for
 
@@ -38,20 +40,33 @@ def start_topic_tail(
     *,
     topics: Topics = ALL_TOPICS,
     batch_seconds: int = MONITOR_SECONDS,
+    attach_at: datetime | None = None,
 ) -> StreamingQuery:
     """Attach to topics at their latest offsets, and report what has come in at each tick of the wall clock.
 
-    Unlike the monitor, the tail never waits for a batch to be complete, so its batches depend on when it runs.
+    With ``attach_at``, the offsets are those that were the latest at that time. A tick without messages gives one
+    row with a count of 0 and no partition. Unlike the monitor, the tail never waits for a batch to be complete, so
+    its batches depend on when it runs.
     """
     table = tail_table(spark, output)
 
     def report(batch: MicroBatch) -> None:
+        ranges = offset_ranges(batch.rows)
+        if batch.newest is None and not batch.is_last:
+            ranges = ranges.unionByName(batch.rows.agg(F.count("*").alias("msg_count")), allowMissingColumns=True)
         stamp = {"micro_batch": F.lit(batch.number), "reported_at": F.current_timestamp()}
-        table.append(offset_ranges(batch.rows).withColumns(stamp), batch.label)
+        table.append(ranges.withColumns(stamp), batch.label)
         log_rows("tail", table.read(batch.label), *PARTITION)
 
-    messages = replace(run, start_at=StartAt.LATEST).read_topics(spark, source, topics)
-    return run.start(messages.select(*PARTITION, "msg_offset"), report, batch_seconds)
+    if attach_at is None:
+        messages = replace(run, start_at=StartAt.LATEST).read_topics(spark, source, topics)
+    else:
+        seek = {"startingTimestamp": str(int(1000 * attach_at.timestamp())), "startingOffsetsByTimestampStrategy": "latest"}
+        options = {**run.source_options, **(seek if is_kafka(source) else {})}
+        messages = replace(run, start_at=StartAt.EARLIEST, source_options=options).read_topics(spark, source, topics)
+        messages = messages.where(F.col("arrival_ts") >= attach_at)
+    places = messages.select(*PARTITION, "msg_offset", "arrival_ts")
+    return run.start(places, report, batch_seconds, when_idle=lambda: True)
 
 
 def offsets_table(spark: SparkSession, offsets: str) -> KeyedTable:
@@ -67,16 +82,18 @@ def consume_from_offsets(
     topics: Topics = ALL_TOPICS,
     stop: DataFrame | None = None,
     sink: Sink | None = None,
+    partitions: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Read topics on from the table ``offsets``, store the new offsets there, and return the ranges that were read.
 
     Runs share nothing but that table. A partition that isn't in it is read from its beginning. With ``stop``, a
     table of the same shape, only the offsets below those are read. Offsets are stored once all messages have gone
-    to ``sink``, so the run after a failed one reads the same messages again.
+    to ``sink``, so the run after a failed one reads the same messages again. Kafka can skip to the offsets only if
+    it is told each topic's number of ``partitions``.
     """
     stored, folder = offsets_table(spark, offsets), work_folder(spark, "consumer")
     run, ranges = catch_up_run(spark, f"{folder}/checkpoint"), AppendTable(spark, f"{folder}/ranges", _RANGES)
-    messages = run.read_topics(spark, source, topics, start=stored.read())
+    messages = replace(run, partitions=partitions or {}).read_topics(spark, source, topics, start=stored.read())
     if stop is not None:
         # Offsets are one row per broker partition, however many messages there are.
         bounded = messages.join(F.broadcast(stop), PARTITION)

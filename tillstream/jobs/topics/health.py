@@ -124,15 +124,16 @@ def start_silence_alerts(
 ) -> StreamingQuery:
     """Raise an alert once a partition has been silent for ``silence_seconds``, and complete it when it resumes.
 
-    Time is taken from the messages of all partitions, so a stop of the whole broker shows only once it is over.
+    Time is taken from the messages of all partitions and, live, from the clock, so a stop of all of them shows too.
     """
     alerts, whole_batches = silences_table(spark, output), WholeBatches(run, batch_seconds)
     last_heard = SnapshotTable(spark, run.state_path("last_heard"), _LAST_HEARD)
 
     def watch(batch: MicroBatch) -> None:
-        released, clock = whole_batches.release(batch, batch.rows)
+        released, _, clock, _ = whole_batches.release(batch, batch.rows)
         heard = released.drop("batch_ts").unionByName(last_heard.read(before=batch.label))
         batch.write_meanwhile(alerts.upsert, silences(heard, silence_seconds, clock))
         last_heard.replace(heard.groupBy(*PARTITION).agg(F.max("arrival_ts").alias("arrival_ts")), batch.label)
 
-    return run.start(run.read_topics(spark, source, topics).select(*PARTITION, "arrival_ts"), watch, batch_seconds)
+    messages = run.read_topics(spark, source, topics).select(*PARTITION, "arrival_ts")
+    return whole_batches.start(messages, watch, timed=True)

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.functions.time import plus_seconds
+from tillstream.functions.time import interval_start, plus_seconds
 from tillstream.operators.intervals import with_each_batch
 from tillstream.operators.ranking import top_per_group
 from tillstream.sources.messages import SENSOR_TOPIC
@@ -104,7 +104,9 @@ def start_topic_monitor(
     """Report each batch of raw topics: its message count, its offset range per partition, and its first rows.
 
     Reports and previews are stored, and are logged at level INFO. The preview is drawn from the SQL view ``stream``.
+    While no messages come, a live monitor goes on reporting empty batches for the partitions that it knows.
     """
+    started = interval_start(F.timestamp_seconds(F.lit(run.started_at(spark))), batch_seconds)
     reports, previews = reports_table(spark, output), previews_table(spark, output)
     positions = SnapshotTable(spark, run.state_path("positions"), _POSITIONS)
     whole_batches, select_all = WholeBatches(run, batch_seconds), sql_transform()
@@ -114,15 +116,18 @@ def start_topic_monitor(
         log_rows("preview", previews.read(label), "batch_ts", "topic", "preview_no")
 
     def report(batch: MicroBatch) -> None:
-        messages, before = whole_batches.release(batch, batch.rows).rows, positions.read(before=batch.label)
+        messages, _, clock, _ = whole_batches.release(batch, batch.rows)
         batch.write_meanwhile(preview, batch_previews(select_all(messages)))
-        reports.append(batch_reports(messages, batch_seconds, before), batch.label)
+        before = positions.read(before=batch.label)
+        new = batch_reports(messages, batch_seconds, before)
+        if batch.wall_time is not None:
+            new = new.union(_idle_reports(_positions(before, new), started, clock, batch_seconds))
+        reports.append(new, batch.label)
         reported = reports.read(batch.label)
         log_rows("report", reported, "batch_ts", *PARTITION)
-        ends = [F.max(name).alias(name) for name in ("batch_ts", "until_offset")]
-        positions.replace(before.union(reported.select(*before.columns)).groupBy(*PARTITION).agg(*ends), batch.label)
+        positions.replace(_positions(before, reported), batch.label)
 
-    return run.start(run.read_topics(spark, source, topics), report, batch_seconds)
+    return whole_batches.start(run.read_topics(spark, source, topics), report, timed=True)
 
 
 def start_batch_sql(
@@ -144,3 +149,16 @@ def log_rows(title: str, rows: DataFrame, *order: str) -> None:
     if log.isEnabledFor(logging.INFO):
         for (line,) in rows.orderBy(*order).select(F.to_json(F.struct("*"))).toLocalIterator():
             log.info("%s %s", title, line)
+
+
+def _positions(before: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each partition's last ``batch_ts`` and ``until_offset`` after further reports."""
+    ends = [F.max(name).alias(name) for name in ("batch_ts", "until_offset")]
+    return before.union(reports.select(*before.columns)).groupBy(*PARTITION).agg(*ends)
+
+
+def _idle_reports(positions: DataFrame, started: Column, clock: Column, batch_seconds: int) -> DataFrame:
+    """An empty report per partition for each later batch that is complete, from the time that the run ``started``."""
+    first, last = F.greatest(plus_seconds("batch_ts", batch_seconds), started), plus_seconds(clock, -batch_seconds)
+    idle = with_each_batch(positions, first, last, batch_seconds, "batch_ts")
+    return idle.select("topic", "batch_ts", "partition_id", "until_offset", "until_offset", F.lit(0), F.lit(0))

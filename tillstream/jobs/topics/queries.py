@@ -1,11 +1,13 @@
 """The topic jobs and their single steps, run over the captured log in a folder of input tables."""
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.jobs.topics import consumers, health, landing, monitor, sensors
+from tillstream.functions.time import MINUTE
+from tillstream.jobs.topics import consumers, fleet, health, landing, monitor, sensors
 from tillstream.operators.intervals import with_batches
 from tillstream.plans.lineage import materialize
 from tillstream.runtime import work_folder
@@ -15,6 +17,7 @@ from tillstream.sources.topics import next_offsets
 from tillstream.streaming.replay import Replay, replay_topics, stream_in_place
 from tillstream.streaming.sinks import parquet_sink, read_parquet_sink
 
+ATTACH_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 HANDOVER_TIME = datetime(2025, 3, 17, 0, 30, tzinfo=UTC)
 
 _LOG = "topic_messages"
@@ -28,10 +31,9 @@ def _batched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_batches(_messages(spark, data_dir), monitor.MONITOR_SECONDS)
 
 
-def _replay_without_contents(spark: SparkSession, data_dir: str) -> Replay:
+def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log for a job that never looks at keys or values, which therefore aren't copied."""
-    envelopes = _messages(spark, data_dir).drop("msg_key", "msg_value")
-    return Replay.temporary(spark).prepare_in_arrival_order({_LOG: envelopes})
+    return _messages(spark, data_dir).drop("msg_key", "msg_value")
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,18 @@ def sensor_reading_split_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return sensors.reading_outbox(spark, output).records().withColumnRenamed("source_topic", "topic")
 
 
+def speeding_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the sensor topics through the speeding job, and list its alerts by the readings that set them off."""
+    replay = replay_topics(spark, data_dir, re.compile(sensors.RAW_SENSOR_TOPICS))
+    replay.play(lambda run: fleet.start_speeding_alerts(spark, replay.source(_LOG), replay.output, run))
+    return fleet.speeding_outbox(spark, replay.output).records().withColumnRenamed("source_topic", "topic")
+
+
+def fleet_mileage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each truck's distance and last position per quarter of an hour."""
+    return fleet.fleet_mileage(_messages(spark, data_dir))
+
+
 def topic_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the gateway's sensor topic through the monitor and read back its reports."""
     replay = replay_topics(spark, data_dir, SENSOR_TOPIC)
@@ -90,10 +104,14 @@ def per_batch_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_sink(spark, replay.output)
 
 
-def live_topic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the tail to a replay of the log that is already under way, and report what comes after that."""
-    replay = _replay_without_contents(spark, data_dir)
-    replay.play(lambda run: consumers.start_topic_tail(spark, replay.source(_LOG), replay.output, run))
+def live_topic_tail(
+    spark: SparkSession, data_dir: str, attach_at: datetime = ATTACH_TIME, tick_seconds: int = 10 * MINUTE
+) -> DataFrame:
+    """Replay the log, a tick at a time, to a tail that attaches at a given time, and read back its reports."""
+    tick = F.floor(F.unix_seconds("arrival_ts") / tick_seconds)
+    replay = Replay.temporary(spark).prepare(_LOG, _envelopes(spark, data_dir), tick)
+    source = replay.source(_LOG)
+    replay.play(lambda run: consumers.start_topic_tail(spark, source, replay.output, run, attach_at=attach_at))
     return consumers.tail_table(spark, replay.output).read().drop("reported_at")
 
 
@@ -123,6 +141,6 @@ def topic_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log through the silence job and read back its alerts."""
-    replay = _replay_without_contents(spark, data_dir)
+    replay = Replay.temporary(spark).prepare_in_arrival_order({_LOG: _envelopes(spark, data_dir)})
     replay.play(lambda run: health.start_silence_alerts(spark, replay.source(_LOG), replay.output, run))
     return health.silences_table(spark, replay.output).read()

@@ -32,8 +32,8 @@ SELECT topic, field_name, json_type, count(*) AS msg_count, count(*) / max(objec
 FROM fields GROUP BY ALL
 """
 
-SENSOR_READINGS = r"""
-SELECT topic, partition_id, msg_offset, make_timestamptz(fields[1]::BIGINT * 1000) AS reading_time,
+_READINGS = r"""
+SELECT arrival_ts, topic, partition_id, msg_offset, make_timestamptz(fields[1]::BIGINT * 1000) AS reading_time,
     fields[2] AS truck_id, fields[3] AS kind, CASE WHEN kind = 'speed' THEN fields[4]::DOUBLE END AS speed,
     CASE WHEN kind = 'position' THEN fields[4]::DOUBLE END AS latitude, fields[5]::DOUBLE AS longitude
 FROM (SELECT *, string_split(msg_value, ',') AS fields FROM topic_messages WHERE ends_with(topic, '-raw-sensors'))
@@ -42,6 +42,41 @@ WHERE regexp_full_match(fields[1], '[0-9]{1,13}') AND fields[2] <> ''
     AND list_bool_and([regexp_full_match(number, '-?[0-9]+(\.[0-9]+)?') FOR number IN fields[4:]])
 """
 
+SENSOR_READINGS = f"SELECT * EXCLUDE (arrival_ts) FROM ({_READINGS})"
+
+SPEEDING_ALERTS = f"""
+WITH placed AS (
+    SELECT *, last_value(latitude IGNORE NULLS) OVER so_far AS last_latitude,
+        last_value(longitude IGNORE NULLS) OVER so_far AS last_longitude
+    FROM ({_READINGS}) WINDOW so_far AS (PARTITION BY truck_id ORDER BY arrival_ts, topic, partition_id, msg_offset)
+)
+SELECT topic, partition_id, msg_offset, truck_id, reading_time,
+    greatest(speed, lag(speed) OVER speeds, lag(speed, 2) OVER speeds) AS peak_speed,
+    last_latitude AS latitude, last_longitude AS longitude
+FROM placed WHERE kind = 'speed'
+WINDOW speeds AS (PARTITION BY truck_id ORDER BY arrival_ts, topic, partition_id, msg_offset)
+QUALIFY speed > 80 AND lag(speed) OVER speeds > 80 AND lag(speed, 2) OVER speeds > 80
+    AND coalesce(lag(speed, 3) OVER speeds, 0) <= 80
+"""
+
+FLEET_MILEAGE = f"""
+WITH positions AS (
+    SELECT DISTINCT ON (truck_id, reading_time) * FROM ({_READINGS})
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    ORDER BY arrival_ts, topic, partition_id, msg_offset
+),
+legs AS (
+    SELECT *, sin(radians(latitude - lag(latitude) OVER trip) / 2) ^ 2
+        + cos(radians(latitude)) * cos(radians(lag(latitude) OVER trip))
+        * sin(radians(longitude - lag(longitude) OVER trip) / 2) ^ 2 AS haversine
+    FROM positions WINDOW trip AS (PARTITION BY truck_id ORDER BY reading_time)
+)
+SELECT truck_id, time_bucket(INTERVAL 15 MINUTE, reading_time) AS period_start, count(*) AS position_count,
+    sum(2 * 6371 * asin(least(sqrt(coalesce(haversine, 0)), 1))) AS distance_km,
+    arg_max(latitude, reading_time) AS last_latitude, arg_max(longitude, reading_time) AS last_longitude
+FROM legs GROUP BY ALL
+"""
+
 BATCH_REPORTS = f"""
 WITH busy AS (
     SELECT topic, partition_id, batch_ts, count(*) AS messages, min(msg_offset) AS low, max(msg_offset) + 1 AS high,

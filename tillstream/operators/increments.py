@@ -1,27 +1,44 @@
 """Cutting history into increments of whole days, for jobs that merge them into a stored table one by one."""
 
 import itertools
-from collections.abc import Iterator
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import arrival_day, midnight
+from tillstream.sources.stored import SnapshotTable
+
+_DAYS = "arrival_day date, rows bigint, digest bigint"
 
 
 def daily_increments(
-    rows: DataFrame, after: str | None, days_per_increment: int = 1
-) -> Iterator[tuple[str, DataFrame]]:
-    """Yield the rows by UTC days of arrival, oldest first, leaving out all days up to the label ``after``.
+    rows: DataFrame, ledger: str, after: str | None, days_per_increment: int = 1, complete_before: date | None = None
+) -> dict[str, Column]:
+    """The increments after the label ``after``, oldest first, each as its label and the condition on its rows.
+
+    Increments are whole UTC days of arrival, up to ``complete_before`` if that is given. A label is the increment's
+    last day as an ISO date, so a table's last label says where to go on, however the days were grouped before.
 
-    An increment's label is its last day as an ISO date, so a table's last label says where to go on, however the
-    days were grouped before. Pass only days that are complete.
+    The table ``ledger`` keeps a digest of each day. A day that was merged may be left out of ``rows`` or be there as
+    it was. Any other rows of it would be lost, so they raise ``ValueError``.
     """
     arrival = F.col("arrival_ts")
-    if after is not None:
-        rows = rows.where(arrival >= midnight(date.fromisoformat(after) + timedelta(days=1)))
-    days = sorted(row.arrival_day for row in rows.select(arrival_day()).distinct().collect())
-    for group in itertools.batched(days, days_per_increment):
-        start, end = midnight(group[0]), midnight(group[-1] + timedelta(days=1))
-        yield group[-1].isoformat(), rows.where((arrival >= start) & (arrival < end))
+    complete = rows if complete_before is None else rows.where(arrival < midnight(complete_before))
+    digests = complete.groupBy(arrival_day()).agg(F.count("*"), F.bit_xor(F.xxhash64("arrival_ts", "seq")))
+    offered = {row[0]: tuple(row) for row in digests.collect()}
+    table, last_merged = SnapshotTable(rows.sparkSession, ledger, _DAYS), date.fromisoformat(after or "0001-01-01")
+    merged = {row[0]: tuple(row) for row in table.read().collect() if row[0] <= last_merged}
+    if changed := sorted(day for day in offered if day <= last_merged and offered[day] != merged.get(day)):
+        raise ValueError(
+            f"{changed[0]} was merged with other rows than it has now: merge into a new table, and pass "
+            "complete_before to leave out days that are still filling"
+        )
+
+    days = sorted(day for day in offered if day > last_merged)
+    if days:
+        table.replace(rows.sparkSession.createDataFrame(list((merged | offered).values()), _DAYS).coalesce(1))
+    return {
+        group[-1].isoformat(): (arrival >= midnight(group[0])) & (arrival < midnight(group[-1] + timedelta(days=1)))
+        for group in itertools.batched(days, days_per_increment)
+    }

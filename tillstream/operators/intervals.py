@@ -1,9 +1,12 @@
 """Fixed batches, sliding windows and gap-free ranges of arrival time."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import interval_start
+from tillstream.functions.time import interval_start, plus_seconds
 
 _STEPS_PER_CHUNK = 10_000
 
@@ -13,15 +16,21 @@ def with_batches(rows: DataFrame, seconds: int) -> DataFrame:
     return rows.withColumn("batch_ts", interval_start("arrival_ts", seconds))
 
 
-def arrival_window(seconds: int, slide_seconds: int | None = None) -> Column:
-    """The grouping column ``window``: every epoch-aligned window that holds the row's ``arrival_ts``."""
-    return F.window("arrival_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-
+def sliding_sums(
+    rows: DataFrame, keys: Sequence[str], window_seconds: int, slide_seconds: int, **values: Column
+) -> DataFrame:
+    """Sums per ``window_start``, ``window_end`` and keys, for all epoch-aligned sliding windows of ``arrival_ts``.
 
-def with_window_bounds(rows: DataFrame) -> DataFrame:
-    """Replace the struct ``window`` by the leading columns ``window_start`` and ``window_end``."""
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return rows.select(*bounds, *rows.drop("window").columns)
+    Rows are first summed in the panes that the windows are made of, so only those sums go into several windows.
+    """
+    pane_seconds = math.gcd(window_seconds, slide_seconds)
+    panes = rows.groupBy(interval_start("arrival_ts", pane_seconds).alias("window_start"), *keys)
+    sums = panes.agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    if not window_seconds == slide_seconds == pane_seconds:
+        window = F.window("window_start", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+        windows = sums.withColumn("window", window).groupBy(F.col("window.start").alias("window_start"), *keys)
+        sums = windows.agg(*[F.sum(name).alias(name) for name in values])
+    return sums.select("window_start", plus_seconds("window_start", window_seconds).alias("window_end"), *keys, *values)
 
 
 def with_each_batch(rows: DataFrame, first: Column, last: Column, seconds: int, name: str) -> DataFrame:

@@ -20,6 +20,9 @@ PARTITION = ["topic", "partition_id"]
 OFFSETS = "topic string, partition_id bigint, next_offset bigint"
 ALL_TOPICS = re.compile(".*")
 
+# What Kafka takes for a partition's earliest offset.
+_EARLIEST = -2
+
 # One or more names separated by commas, or a pattern that whole names must match.
 Topics = str | re.Pattern
 
@@ -42,12 +45,17 @@ def stream_topics(
     topics: Topics,
     start: DataFrame | None = None,
     options: Mapping[str, str] | None = None,
+    partitions: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Stream the topics' messages with keys and values as text, from the beginning or from ``start`` offsets."""
+    """Stream the topics' messages with keys and values as text, from the beginning or from ``start`` offsets.
+
+    A partition without a start offset is read whole. For ``partitions`` see ``kafka_options``.
+    """
     if is_kafka(source):
-        reader = configure(spark).readStream.format("kafka")
-        return from_kafka_records(reader.options(**{**kafka_options(source, topics, start), **(options or {})}).load())
-    messages = stream_files(spark, source, schemas.TOPIC_MESSAGES, options).where(in_topics(topics))
+        settings = {**kafka_options(source, topics, start, partitions), **(options or {})}
+        messages = from_kafka_records(configure(spark).readStream.format("kafka").options(**settings).load())
+    else:
+        messages = stream_files(spark, source, schemas.TOPIC_MESSAGES, options).where(in_topics(topics))
     if start is None:
         return messages
     unread = F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
@@ -55,11 +63,17 @@ def stream_topics(
     return messages.join(F.broadcast(start), PARTITION, "left").where(unread).select(*messages.columns)
 
 
-def kafka_options(source: str, topics: Topics, start: DataFrame | None = None) -> dict[str, str]:
-    """Settings for Spark's Kafka reader. Kafka wants ``start`` to list either every partition or none."""
-    offsets: dict[str, dict[str, int]] = {}
+def kafka_options(
+    source: str, topics: Topics, start: DataFrame | None = None, partitions: Mapping[str, int] | None = None
+) -> dict[str, str]:
+    """Settings for Spark's Kafka reader, which takes start offsets only for every partition or for none.
+
+    ``partitions`` has the number of partitions of each of the topics. Those missing from ``start`` then begin at
+    their earliest offset. Without it all do, and the messages before ``start`` are read only to be skipped.
+    """
+    offsets = {topic: dict.fromkeys(map(str, range(count)), _EARLIEST) for topic, count in (partitions or {}).items()}
     # One row per broker partition, however many messages there are.
-    for row in [] if start is None else start.where(in_topics(topics)).collect():
+    for row in start.where(in_topics(topics)).collect() if offsets and start is not None else []:
         offsets.setdefault(row.topic, {})[str(row.partition_id)] = row.next_offset
     subscription = {"subscribePattern": topics.pattern} if isinstance(topics, re.Pattern) else {"subscribe": topics}
     return {

@@ -27,7 +27,23 @@ def start_per_batch(
     def apply(batch: MicroBatch) -> None:
         sink(transform(whole_batches.release(batch, batch.rows).rows), batch.label)
 
-    return run.start(stream, apply, batch_seconds)
+    return whole_batches.start(stream, apply)
+
+
+def start_per_window(
+    stream: DataFrame, transform: Transform, sink: Sink, run: StreamRun, window_seconds: int, slide_seconds: int
+) -> StreamingQuery:
+    """Hand ``sink`` the results of each sliding window of arrival time once, when the window is complete.
+
+    ``transform`` is the computation for a table. Its result must have the column ``window_end``.
+    """
+    whole_windows = WholeBatches(run, slide_seconds, window_seconds=window_seconds)
+
+    def apply(batch: MicroBatch) -> None:
+        released = whole_windows.release(batch, batch.rows)
+        sink(released.closed_windows(transform(released.rows)), batch.label)
+
+    return whole_windows.start(stream, apply)
 
 
 def sql_transform(statement: str = SELECT_ALL) -> Transform:

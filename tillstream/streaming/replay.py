@@ -55,6 +55,8 @@ class Replay:
         a time are in the first.
         """
         spark = self._folder.spark
+        if set(inputs) <= set(self._inputs()):
+            return self
         size = sum(estimated_bytes(rows) for rows in inputs.values())
         datasets = max(least_datasets, math.ceil(size / _micro_batch_bytes(spark)))
         leading, micros = next(iter(inputs.values())), F.unix_micros("arrival_ts")
@@ -78,28 +80,30 @@ class Replay:
         waiting = [number for number in self._datasets("waiting") if number not in delivered]
         # A stop may have come before the latest delivery was complete or had been read, so that one goes first.
         *earlier, final = delivered[-1:] + waiting[:stop_after] or [None]
-        if len(earlier) > 1 and len(self._inputs()) == 1:
+        if delivered and earlier:
+            self._play_to_resumed_job(start, earlier.pop(0), Mode.CATCH_UP)
+        if earlier:
             self._play_to_running_job(start, earlier)
-        else:
-            for number in earlier:
-                self._play_to_resumed_job(start, number, Mode.CATCH_UP)
         is_last = not waiting or final == waiting[-1]
         self._play_to_resumed_job(start, final, Mode.DRAIN if is_last else Mode.CATCH_UP)
         if is_last and self._disposable is not None:
             self._disposable.remove()
 
     def _play_to_running_job(self, start: StartJob, numbers: list[int]) -> None:
-        """One input's dataset appears in one rename, so the job can run on and keep its state loaded."""
-        query = start(StreamRun(self.checkpoint, Mode.LIVE, trigger_seconds=0))
+        """The job runs on and keeps its state loaded. Delivered at the end of a micro-batch, all inputs appear at once."""
+        upcoming = iter(numbers)
+
+        def deliver_next() -> None:
+            self._deliver(next(upcoming, None))
+
+        deliver_next()
+        query = start(StreamRun(self.checkpoint, trigger_seconds=0, wall_clock=False, after_batch=deliver_next))
         try:
-            for number in numbers:
-                self._deliver(number)
-                query.processAllAvailable()
+            query.processAllAvailable()
         finally:
             query.stop()
 
     def _play_to_resumed_job(self, start: StartJob, number: int | None, mode: Mode) -> None:
-        """Deliver while the job is stopped, so that it finds the parts of all inputs at once."""
         self._deliver(number)
         wait_for(start(StreamRun(self.checkpoint, mode)))
 

@@ -1,5 +1,6 @@
 """How a streaming job is run: its checkpoint, where it starts, and when it stops."""
 
+import json
 import logging
 import time
 import uuid
@@ -7,6 +8,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass, field
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark import inheritable_thread_target
@@ -15,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream import schemas
-from tillstream.plans.barriers import with_columns_once
 from tillstream.runtime import LIVE_DEFAULTS, configure
 from tillstream.sources.files import Location
 from tillstream.sources.stored import SnapshotTable
 from tillstream.sources.tables import stream_files
 from tillstream.sources.topics import OFFSETS, Topics, is_kafka, next_offsets, stream_topics
+from tillstream.streaming.signals import END_OF_TIME, Signals
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +32,17 @@ BATCH_SECONDS = 2
 Sink = Callable[[DataFrame, str], None]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_END = "_end_of_input"
-# An epoch second beyond any four-digit year. A watermark that has reached it closes every window.
-_END_OF_TIME = 10**12
+_SIGNAL = "_signal"
+_SIGNALS_FOLDER = "run-signals"
 _RATE_LIMITS = ("maxfilespertrigger", "maxbytespertrigger", "maxoffsetspertrigger")
-_PROGRESS_CHECK_SECONDS = 30
 
 
 class Mode(StrEnum):
     """When a job stops.
 
     ``LIVE`` runs at the job's batch interval until it is stopped. ``CATCH_UP`` stops once it has read what the
-    source held at its start, and can be resumed. ``DRAIN`` declares the input complete: it reads the rest at
-    once, closes all open batches and windows, and ends the run for good.
+    source held at its start, and can be resumed. ``DRAIN`` declares the input complete: it reads the rest,
+    closes all open batches and windows, and ends the run for good.
     """
 
     LIVE = "live"
@@ -63,12 +63,18 @@ class MicroBatch:
 
     ``label`` is unique among all runs and stays the same when the micro-batch is retried, so writes under it
     happen once. ``is_last`` marks the micro-batch that completes a drained run.
+
+    Times are epoch microseconds, or None. ``oldest`` and ``newest`` are those of the rows' ``arrival_ts``. With this
+    micro-batch, a live job has read all that its sources held at ``wall_time``.
     """
 
     rows: DataFrame
     number: int
     label: str
     is_last: bool
+    oldest: int | None
+    newest: int | None
+    wall_time: int | None
     _at_end: ExitStack
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -90,6 +96,10 @@ class StreamRun:
     ``lateness_seconds`` is how far one partition or input may lag behind another; batches and windows stay open
     that long. ``source_options`` go to Spark's reader, for rate limits and broker credentials. ``trigger_seconds``
     makes a live job look for input more or less often than once per batch interval; its batches stay the same.
+
+    While a live job has no input, its time follows the ``wall_clock``. Turn that off to feed it old rows bit by bit.
+    ``partitions`` is the number of each Kafka topic's partitions; see ``kafka_options``. ``after_batch`` is called at
+    the end of each micro-batch, before Spark looks for more.
     """
 
     checkpoint: str
@@ -98,22 +108,30 @@ class StreamRun:
     lateness_seconds: int = 10
     source_options: Mapping[str, str] = field(default_factory=dict)
     trigger_seconds: int | None = None
+    wall_clock: bool = True
+    partitions: Mapping[str, int] = field(default_factory=dict)
+    after_batch: Callable[[], None] | None = None
+
+    @property
+    def late_rows(self) -> str:
+        """The Parquet table of rows that came after their batch was closed. It exists once there has been one."""
+        return f"{self.checkpoint}/late_rows"
 
     def read_records(self, spark: SparkSession, source: str, schema: str) -> DataFrame:
         """Stream typed records from Parquet files."""
-        return stream_files(spark, source, schema, self._reader_options())
+        return stream_files(spark, source, schema, self.source_options)
 
     def read_topics(
         self, spark: SparkSession, source: str, topics: Topics, start: DataFrame | None = None
     ) -> DataFrame:
         """Stream raw messages from Kafka or from captured files. ``start`` offsets overrule ``start_at``."""
-        options = self._reader_options()
+        options = dict(self.source_options)
         if start is None and self.start_at == StartAt.LATEST:
             if is_kafka(source):
                 options["startingOffsets"] = "latest"
             else:
                 start = self._offsets_at_first_start(spark, source)
-        return stream_topics(spark, source, topics, start, options)
+        return stream_topics(spark, source, topics, start, options, self.partitions)
 
     def state_path(self, name: str) -> str:
         """Where the job keeps a table that belongs to this run alone."""
@@ -127,15 +145,16 @@ class StreamRun:
         """The epoch second at which the run was first started."""
         return int(self._identity(spark).partition("-")[0])
 
-    def watermarked(self, stream: DataFrame, column: str = "arrival_ts", extra_seconds: int = 0) -> DataFrame:
-        """Put a watermark on ``column`` that trails by the allowed lateness, and jumps to the end on a drain."""
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-        end = self._end_of_input(stream.sparkSession).select(end_of_time.alias(column))
-        delay = f"{self.lateness_seconds + extra_seconds} seconds"
-        timed = stream.unionByName(end, allowMissingColumns=True).withWatermark(column, delay)
-        # A later filter on another column must not remove the end before the watermark has seen it.
-        others = {name: F.col(name) for name in stream.columns if name != column}
-        return with_columns_once(timed.where(F.col(column) < end_of_time), others)
+    def signals(self, spark: SparkSession) -> Signals:
+        """The run's ticks and its end."""
+        return Signals(spark, f"{self.checkpoint}/{_SIGNALS_FOLDER}")
+
+    def watermark_before(self, batch: MicroBatch) -> int:
+        """The epoch millisecond up to which Spark had closed windows before a micro-batch, and so drops its rows."""
+        if batch.number == 0:
+            return 0
+        planned = Location(batch.rows.sparkSession, f"{self.checkpoint}/query/offsets/{batch.number - 1}")
+        return json.loads(planned.read_text().splitlines()[1])["batchWatermarkMs"]
 
     def start(
         self,
@@ -143,22 +162,45 @@ class StreamRun:
         handle: Callable[[MicroBatch], None],
         batch_seconds: int = BATCH_SECONDS,
         output_mode: str = "append",
+        when_idle: Callable[[], bool] | None = None,
     ) -> StreamingQuery:
-        """Start calling ``handle`` with each micro-batch that has rows, and with the last one of a drained run."""
+        """Start calling ``handle`` with each micro-batch that has rows, and with the last one of a drained run.
+
+        A job that goes by the clock passes ``when_idle``. Run live, it is then called at each interval for which
+        that returns true, with or without rows. A drain under a rate limit returns only once it has caught up.
+        """
         interval = batch_seconds if self.trigger_seconds is None else self.trigger_seconds
         spark = configure(stream.sparkSession, LIVE_DEFAULTS if self.mode == Mode.LIVE and interval > 0 else None)
-        self._mark_end_if_draining(spark)
-        identity = self._identity(spark)
-        end = self._end_of_input(spark).select(F.lit(True).alias(_END))
+        signals, identity, started = self.signals(spark), self._identity(spark), []
+        if signals.has_ended() and self.mode != Mode.DRAIN:
+            raise ValueError(f"the run in {self.checkpoint} was drained; further input needs a new checkpoint")
+
+        def tick() -> None:
+            if self.mode == Mode.LIVE and self.wall_clock and when_idle is not None:
+                signals.tick(_last_idle_time(started) if self._is_rate_limited() else time.time())
+
+        def each(rows: DataFrame, number: int) -> None:
+            _handle_micro_batch(handle, when_idle, rows, number, identity)
+            if self.after_batch is not None:
+                self.after_batch()
+            tick()
+
         trigger = {"processingTime": f"{interval} seconds"} if self.mode == Mode.LIVE else {"availableNow": True}
-        return (
-            stream.unionByName(end, allowMissingColumns=True)
-            .writeStream.foreachBatch(lambda rows, number: _handle_micro_batch(handle, rows, number, identity))
+        writer = (
+            stream.unionByName(signals.stream().select(F.struct("micros").alias(_SIGNAL)), allowMissingColumns=True)
+            .writeStream.foreachBatch(each)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self.checkpoint}/query")
             .trigger(**trigger)
-            .start()
         )
+        if self.mode == Mode.DRAIN and not signals.has_ended():
+            if self._is_rate_limited():
+                # The end of the input must not overtake rows that the limit keeps waiting.
+                wait_for(writer.start())
+            signals.end()
+        tick()
+        started.append(writer.start())
+        return started[0]
 
     def deliver(
         self, stream: DataFrame, sink: Sink, batch_seconds: int = BATCH_SECONDS, output_mode: str = "append"
@@ -166,10 +208,8 @@ class StreamRun:
         """Start handing each micro-batch of a finished result to a sink."""
         return self.start(stream, lambda batch: sink(batch.rows, batch.label), batch_seconds, output_mode)
 
-    def _reader_options(self) -> dict[str, str]:
-        # On a drain, the end of the input must not overtake rows that a rate limit has kept waiting.
-        dropped = _RATE_LIMITS if self.mode == Mode.DRAIN else ()
-        return {key: value for key, value in self.source_options.items() if key.lower() not in dropped}
+    def _is_rate_limited(self) -> bool:
+        return any(key.lower() in _RATE_LIMITS for key in self.source_options)
 
     def _offsets_at_first_start(self, spark: SparkSession, source: str) -> DataFrame:
         offsets = SnapshotTable(spark, self.state_path("start_offsets"), OFFSETS)
@@ -183,37 +223,28 @@ class StreamRun:
         folder.create_once(lambda path: Location(spark, f"{path}/{name}").make_folder())
         return folder.names()[0]
 
-    def _end_of_input(self, spark: SparkSession) -> DataFrame:
-        """A stream that stays empty until the run is drained, and then has one row."""
-        return spark.readStream.text(Location(spark, f"{self.checkpoint}/end").make_folder().path)
-
-    def _mark_end_if_draining(self, spark: SparkSession) -> None:
-        marker = Location(spark, f"{self.checkpoint}/end/drained")
-        if self.mode == Mode.DRAIN:
-            marker.create_once(lambda path: Location(spark, path).write_text("drained\n"))
-        elif marker.exists():
-            raise ValueError(f"the run in {self.checkpoint} was drained; further input needs a new checkpoint")
-
 
 def wait_for(query: StreamingQuery) -> None:
-    """Block until the query ends, warning of rows that came too late for their window.
-
-    A failure of the query is raised. If the wait is interrupted, the query is stopped and the session stays usable.
-    """
-    has_ended, reported = False, -1
+    """Block until the query ends, and raise its failure. An interruption stops it, and the session stays usable."""
     try:
-        while not has_ended:
-            has_ended = query.awaitTermination(_PROGRESS_CHECK_SECONDS)
-            for progress in query.recentProgress:
-                late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if late and progress.batchId > reported:
-                    reported = progress.batchId
-                    log.warning("micro-batch %d: %d rows missed their window; allow more lateness", reported, late)
+        query.awaitTermination()
     finally:
         query.stop()
 
 
-def _handle_micro_batch(handle: Callable[[MicroBatch], None], rows: DataFrame, number: int, identity: str) -> None:
+def _last_idle_time(started: list[StreamingQuery]) -> float | None:
+    """When the latest finished micro-batch began, if no source had anything for it and so none had a backlog."""
+    progress = started[0].lastProgress if started else None
+    if progress is None:
+        return None
+    inputs = [source for source in progress.sources if not source.description.endswith(f"/{_SIGNALS_FOLDER}]")]
+    is_idle = all(source.startOffset == source.endOffset for source in inputs)
+    return datetime.fromisoformat(progress.timestamp).timestamp() if is_idle else None
+
+
+def _handle_micro_batch(
+    handle: Callable[[MicroBatch], None], when_idle: Callable[[], bool] | None, rows: DataFrame, number: int, run: str
+) -> None:
     with ExitStack() as at_end:
         # Spark turns adaptive execution off for stateful streams. The handler's queries are plain batch queries,
         # which need it to size their shuffles and split skewed joins.
@@ -221,9 +252,12 @@ def _handle_micro_batch(handle: Callable[[MicroBatch], None], rows: DataFrame, n
         at_end.callback(conf.set, _ADAPTIVE, conf.get(_ADAPTIVE))
         conf.set(_ADAPTIVE, "true")
         at_end.callback(rows.unpersist)
+        arrival = F.unix_micros("arrival_ts") if "arrival_ts" in rows.columns else F.lit(None).cast("long")
         # This reads every partition, as stateful operators require even if a retry finds nothing left to write.
-        row_count, ends = rows.persist().agg(F.count("*"), F.count(_END)).first()
-        if row_count:
-            label = f"{identity}-{number:010d}"
-            handle(MicroBatch(rows.where(F.col(_END).isNull()).drop(_END), number, label, ends > 0, at_end))
-    log.info("micro-batch %d is done: %d rows", number, row_count - ends)
+        figures = [F.count_if(F.isnull(_SIGNAL)), F.max(f"{_SIGNAL}.micros"), F.min(arrival), F.max(arrival)]
+        row_count, signalled, oldest, newest = rows.persist().agg(*figures).first()
+        is_last = signalled == END_OF_TIME
+        if row_count or is_last or (signalled is not None and when_idle is not None and when_idle()):
+            data, wall_time = rows.where(F.isnull(_SIGNAL)).drop(_SIGNAL), None if is_last else signalled
+            handle(MicroBatch(data, number, f"{run}-{number:010d}", is_last, oldest, newest, wall_time, at_end))
+            log.info("micro-batch %d is done: %d rows", number, row_count)
