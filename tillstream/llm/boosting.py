@@ -96,4 +96,5 @@ def _grow(features: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, dept
     if best is None:
         return float(-rate * slope / (curvature + _RIDGE))
     low = features[:, best[0]] <= best[1]
-    return Split(*best, *[_grow(features[side], slopes[side], curvatures[side], depth - 1, rate) for side in (low, ~low)])
+    branches = [_grow(features[side], slopes[side], curvatures[side], depth - 1, rate) for side in (low, ~low)]
+    return Split(*best, *branches)

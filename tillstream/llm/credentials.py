@@ -31,7 +31,6 @@ class Detector:
 
 
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _NAME_START = "(?i)(?<![a-z])"
 
 DETECTORS = (
@@ -45,17 +44,23 @@ DETECTORS = (
     ),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", strong=True, hints=("AKIA",)),
     Detector("hex", SECRET, "(?<![0-9a-f])[0-9a-f]{24,}", strong=True),
-    Detector("account", IDENTIFIER, r"\b(?:(?:ASIA|AIDA|AROA)[A-Z0-9]{16}|AC[0-9a-f]{32})\b", hints=("AS", "AI", "AR", "AC")),
+    Detector(
+        "account",
+        IDENTIFIER,
+        r"\b(?:(?:ASIA|AIDA|AROA)[A-Z0-9]{16}|AC[0-9a-f]{32})\b",
+        hints=("ASIA", "AIDA", "AROA", "AC"),
+    ),
     Detector(
         "user",
         IDENTIFIER,
-        rf"{_NAME_START}(?:user(?:_?name)?|login|uid|(?:client|app|account|tenant|key)[_-]?id){_ASSIGNED}[\w.@+-]{{3,}}",
+        rf"{_NAME_START}(?:user(?:_?name)?|login|uid|(?:client|app|account|tenant|key)[_-]?id)"
+        rf"{_ASSIGNED}[\w.@+-]{{3,}}",
         hints=(":", "="),
     ),
     Detector(
         "key",
         SECRET,
-        rf"(?<![\w+/.-]){_KEY_CHARACTER}{{20,}}+={{0,2}}",
+        r"(?<![\w+/.-])[\w+/-]{20,}+={0,2}",
         check="^(?=[^0-9]*+[0-9])(?=[^a-z]*+[a-z])(?=[^A-Z]*+[A-Z])(?!/)",
         hints=tuple("0123456789"),
     ),

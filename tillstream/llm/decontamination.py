@@ -120,7 +120,8 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, matching: Matching) -> Data
         for batch in batches:
             yield from _ngrams(*batch.columns, matching)
 
-    found = rated.toDF("item", "words").mapInArrow(ngrams, "item long, size long, position long, seed long, bits double")
+    schema = "item long, size long, position long, seed long, bits double"
+    found = rated.toDF("item", "words").mapInArrow(ngrams, schema)
     sharing = found.groupBy("seed").agg(F.count_distinct("item").alias("items"))
     rarest = F.row_number().over(Window.partitionBy("item").orderBy("items", F.desc("bits"), "position"))
     rare = (F.col("bits") >= matching.seed_bits) & (F.col("items") <= matching.max_items_per_seed)
@@ -135,7 +136,8 @@ def _ngrams(items: pa.Array, rated: pa.ListArray, matching: Matching) -> Iterato
     owners, sizes = np.repeat(items.to_numpy(), lengths), np.repeat(lengths, lengths)
     for n, hashes in list(enumerate(ngram_hashes(words, matching.longest_seed), 1))[matching.shortest_seed - 1 :]:
         at = np.flatnonzero(positions + n <= sizes)
-        columns = [owners[at], sizes[at], positions[at].astype(np.int64), hashes[at], sum(bits[at + i] for i in range(n))]
+        rarity = sum(bits[at + i] for i in range(n))
+        columns = [owners[at], sizes[at], positions[at].astype(np.int64), hashes[at], rarity]
         yield pa.record_batch(columns, names=["item", "size", "position", "seed", "bits"])
 
 
@@ -180,7 +182,8 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     low = F.greatest("low", "first")
     window = F.slice("passage", (low - F.col("first") + 1).cast("int"), (F.col("high") - low).cast("int"))
-    return places.join(passages.drop("hits"), ["document", "section"]).select("document", "item", window.alias("window"))
+    located = places.join(passages.drop("hits"), ["document", "section"])
+    return located.select("document", "item", window.alias("window"))
 
 
 def _words(texts: pa.Array) -> pa.Array:

@@ -51,9 +51,9 @@ def sentence_ids(text: Column) -> Column:
         def or_other_terms(known: Column) -> Column:
             return F.when(F.size(known) > 0, known).otherwise(F.lit([_OTHER_TERMS]))
 
-        known = F.array_compact(F.array(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()]))
+        known = F.array(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()])
         speaks_of_terms = sentence.rlike(any_known) & ~sentence.rlike(DENIAL)
-        return F.when(speaks_of_terms, let(known, or_other_terms)).otherwise(F.lit([_OTHER_SENTENCE]))
+        return F.when(speaks_of_terms, let(F.array_compact(known), or_other_terms)).otherwise(F.lit([_OTHER_SENTENCE]))
 
     relevant = let(F.lower(text), lambda lowered: F.exists(F.lit(list(KEYWORDS)), lambda word: lowered.contains(word)))
     sentences = F.transform(F.split(F.when(relevant, text).otherwise(""), _SENTENCE_BREAK), _normalise)

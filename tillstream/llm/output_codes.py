@@ -32,7 +32,7 @@ class OutputCodeModel:
         return _margins(self.weights, vectors)
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """The classes' probabilities. They fall with a codeword's exponential loss, weighted by its bits' reliability."""
+        """Probabilities that fall with each codeword's exponential loss, weighted by its bits' reliability."""
         wants_plus, wants_minus = self.reliability * (self.codewords > 0), self.reliability * (self.codewords < 0)
         losses = np.exp(-margins) @ wants_plus.T + np.exp(margins) @ wants_minus.T
         odds = (losses.min(axis=1, keepdims=True) / losses) ** self.sharpness

@@ -51,8 +51,8 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
 
     def is_prose(place: Place) -> bool:
         links = 2 * slots[place.token].link_chars > slots[place.token].chars and place.tag not in {"p", *HEADINGS}
-        rotating = areas[place.token] != body and place.tag not in HEADINGS and 2 * variety({place.token}) < usual_variety
-        return not links and not rotating
+        is_box = areas[place.token] != body and place.tag not in HEADINGS
+        return not links and not (is_box and 2 * variety({place.token}) < usual_variety)
 
     first = next(i for i, block in enumerate(texts) if block.place.token in region)
     article = [block for block in texts if block.place.token in region and is_prose(block.place)]
@@ -72,7 +72,7 @@ def _own_slots(blocks: list[Block]) -> dict[int, Slot]:
         elements[place.token] += not text
         chars[place.token] += len(text)
         links[place.token] += link_chars
-    return {token: Slot(count, chars[token], links[token], chars[token] - links[token]) for token, count in elements.items()}
+    return {token: Slot(n, chars[token], links[token], chars[token] - links[token]) for token, n in elements.items()}
 
 
 def _inherited_roles(places: Mapping[int, Place], slots: Mapping[int, Slot]) -> dict[int, frozenset[str]]:

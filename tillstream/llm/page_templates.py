@@ -18,7 +18,7 @@ from tillstream.llm.batches import small_batches
 from tillstream.llm.columns import let, text_or_empty
 from tillstream.llm.page_outline import ROOT, outline
 from tillstream.llm.page_slots import Slot, Template, main_text
-from tillstream.operators.lookup import join_lookup, join_splittable
+from tillstream.operators.lookup import join_lookup
 from tillstream.plans.lineage import Iterations, materialize
 
 # A row for each distinct token of a page.
@@ -38,7 +38,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     ones too, and other columns are ignored.
     """
     templates = deduce_templates(pages, min_pages, min_share)
-    rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"), _host().alias("host"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"), _host())
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +60,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     host's pages, so a template has at most 1 / ``min_share`` times as many tokens as the average page.
     """
     with Iterations() as stored:
-        hosted = pages.select(_host().alias("host"), F.xxhash64("html").alias("page"), "html").dropna()
+        hosted = pages.select(_host(), F.xxhash64("html").alias("page"), "html").dropna()
         occurrences = stored.keep(hosted.mapInArrow(_occurrences, from_arrow_schema(_OCCURRENCES)))
         tokens = stored.keep(_with_classes(occurrences))
 
@@ -81,7 +81,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
 
 def _host() -> Column:
     name = F.regexp_extract(F.lower("url"), r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    return F.when(name != "", F.xxhash64(name))
+    return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
 def _with_classes(occurrences: DataFrame) -> DataFrame:
@@ -101,11 +101,13 @@ def _with_classes(occurrences: DataFrame) -> DataFrame:
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The classes whose tokens come in one and the same order, in each repetition on nearly every page."""
     members = occurrences.join(frequent.select("host", "token", "class"), ["host", "token"])
-    per_page = members.groupBy("host", "class", "page").agg(F.collect_set(F.struct("positions", "token")).alias("tokens"))
+    placed = F.collect_set(F.struct("positions", "token")).alias("tokens")
+    per_page = members.groupBy("host", "class", "page").agg(placed)
 
     def order(tokens: Column) -> Column:
         # Taking each token's first position, then each one's second and so on must go down the page.
-        rounds = F.transform(tokens[0]["positions"], lambda _, i: F.transform(tokens, lambda t: F.get(t["positions"], i)))
+        positions = tokens["positions"]
+        rounds = F.transform(positions[0], lambda _, i: F.transform(positions, lambda own: F.get(own, i)))
         return F.when(let(F.flatten(rounds), lambda walk: walk == F.sort_array(walk)), F.xxhash64(tokens["token"]))
 
     orders = per_page.select("host", "class", let(F.sort_array("tokens"), order).alias("order"))

@@ -78,7 +78,11 @@ GENERATORS = (
         ("at]", "at)", "at}", "AT]", "AT)", "AT}", " @ ", "dot", "DOT", " at ", " AT "),
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", (":",)),
-    Generator("card", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{6}\1[0-9]{4,5})(?![0-9])", _DIGITS),
+    Generator(
+        "card",
+        r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{6}\1[0-9]{4,5})(?![0-9])",
+        _DIGITS,
+    ),
     Generator(
         "phone",
         r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,5}[ ./-]?)?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])"

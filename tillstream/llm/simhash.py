@@ -77,7 +77,8 @@ def link_fingerprints(
     Fingerprints are split into ``radius + key_parts`` parts, and each choice of ``key_parts`` of them is the key of
     one table. The defaults give 10 tables with keys of 25 bits, which suits some 10**10 fingerprints. A bucket of
     more than ``bucket_rows`` is divided in the same way by the bits that its key leaves open, until none is too
-    large. A bucket gives one link per member at most, never all of its pairs.
+    large. Each division repeats its members ``radius + 1`` times, so a small ``bucket_rows`` is costly; the default
+    needs four at worst. A bucket gives one link per member at most, never all of its pairs.
     """
     if not (radius >= 0 and key_parts >= 1 and radius + key_parts <= 64 and bucket_rows >= 2**radius):
         raise ValueError("radius + key_parts must be between 1 and 64, and bucket_rows at least 2**radius")

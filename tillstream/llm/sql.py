@@ -19,7 +19,8 @@ WITH texts AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM texts)
 ), judged AS (
-    SELECT doc_id, length(line) AS chars, len(regexp_extract_all(line, '[|•·»›]|[\x20\x09-\x0D][>/][\x20\x09-\x0D]')) AS bars,
+    SELECT doc_id, length(line) AS chars,
+        len(regexp_extract_all(line, '[|•·»›]|[\x20\x09-\x0D][>/][\x20\x09-\x0D]')) AS bars,
         CASE
             WHEN NOT regexp_matches(line, '[^\x20\x09-\x0D]') THEN NULL
             WHEN row_number() OVER (PARTITION BY doc_id, line ORDER BY place) > 1 THEN 'repeat'
