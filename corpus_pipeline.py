@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies. Repeated rows are a group, as are empty texts."""
+    """Keep the least id of each group of near copies. Repeated rows are a group, as are empty texts."""
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
