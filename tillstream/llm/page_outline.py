@@ -14,7 +14,7 @@ _MARKUP = re.compile(
     r"""|[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)(?![^"=]*")|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -67,7 +67,7 @@ def outline(page: str) -> list[Block]:
 
     Character references are decoded and white space is collapsed. As in a browser, end tags may be missing or stray.
     """
-    blocks, stack, depths = [Block(ROOT)], [ROOT], Counter()
+    blocks, elements = [Block(ROOT)], _OpenElements()
     texts, link_chars, in_link, muted = [], 0, False, []
     parts = _MARKUP.split(page) + [None, "", "br", ""]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
@@ -85,35 +85,63 @@ def outline(page: str) -> list[Block]:
                 muted = [tag]
             continue
         if texts and (joined := " ".join("".join(texts).split())):
-            blocks.append(Block(stack[-1], joined, min(link_chars, len(joined))))
+            blocks.append(Block(elements.innermost, joined, min(link_chars, len(joined))))
         texts, link_chars, muted, in_link = [], 0, [], in_link and not closing
         if closing:
-            remaining = depths[tag] - 1
-            while depths[tag] > remaining >= 0:
-                depths[stack.pop().tag] -= 1
+            elements.close(tag)
         elif tag in _BLOCKS:
-            while stack[-1].tag == "p" or stack[-1].tag in _CLOSES.get(tag, ()):
-                depths[stack.pop().tag] -= 1
-            role = _role(tag, attributes)
-            # Later names, and numbers, tend to differ from page to page.
-            step = " ".join([f"<{tag}", role, *_names(attributes)[:2]])
-            stack.append(Place(_token(stack[-1].token, step), stack[-1].token, tag, role))
-            depths[tag] += 1
-            blocks.append(Block(stack[-1]))
+            blocks.append(Block(elements.open(tag, attributes)))
     return blocks
 
 
-def _names(attributes: str) -> list[str]:
+class _OpenElements:
+    """The block elements around the present point of a page, each with a count of its children's steps so far."""
+
+    def __init__(self) -> None:
+        self._stack: list[tuple[Place, dict[str, int]]] = [(ROOT, {})]
+        self._depths: Counter[str] = Counter()
+
+    @property
+    def innermost(self) -> Place:
+        return self._stack[-1][0]
+
+    def open(self, tag: str, attributes: str) -> Place:
+        while self.innermost.tag == "p" or self.innermost.tag in _CLOSES.get(tag, ()):
+            self.close(self.innermost.tag)
+        (parent, children), name, role = self._stack[-1], _name(attributes), _role(tag, attributes)
+        children[tag] = children.get(tag, 0) + 1
+        # Only their order tells apart the columns of a table and the nameless areas at the top of a page.
+        if not name and (tag == "td" or (tag == "div" and len(self._stack) <= 2 and HEADINGS.isdisjoint(children))):
+            name = "" if parent.role else str(children[tag])
+        self._stack.append((Place(_token(parent.token, f"<{tag} {role} {name}"), parent.token, tag, role), {}))
+        self._depths[tag] += 1
+        return self.innermost
+
+    def close(self, tag: str) -> None:
+        remaining = self._depths[tag] - 1
+        while self._depths[tag] > remaining >= 0:
+            self._depths[self._stack.pop()[0].tag] -= 1
+
+
+def _name(attributes: str) -> str:
+    """An element's first two classes, or else its id. Further ones and serial numbers differ from page to page."""
     if not attributes:
-        return []
-    return [word.lower() for value in _NAMES.findall(attributes) for word in re.findall("[A-Z]*[a-z]+|[A-Z]+", value)]
+        return ""
+    names = {key.lower(): value.lstrip("\"'") for key, value in _NAMES.findall(attributes)}
+    classes = " ".join(names.get("class", "").split()[:2])
+    return re.sub("[-_][0-9]{3,}", "", classes) or re.sub("[-_][0-9]+", "", names.get("id", ""))
 
 
 def _role(tag: str, attributes: str) -> str:
-    names = {tag, *_names(attributes)}
-    if not _FURNITURE.isdisjoint(names) or (attributes and _HIDDEN.search(attributes)):
+    words = {tag}
+    if attributes:
+        if _HIDDEN.search(attributes):
+            return "furniture"
+        names = " ".join(value for _, value in _NAMES.findall(attributes))
+        words.update(word.lower() for word in re.findall("[A-Z]*[a-z0-9]+|[A-Z]+", names))
+    if not _FURNITURE.isdisjoint(word.rstrip("0123456789") for word in words):
         return "furniture"
-    return "header" if "header" in names else tag if tag in ("article", "main") else ""
+    return "header" if "header" in words else tag if tag in ("article", "main") else ""
 
 
 def _token(parent: int, step: str) -> int:

@@ -1,7 +1,9 @@
 """Choosing, among the slots that a host's template leaves open, those that hold a page's article."""
 
+import math
 from collections import Counter
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 from tillstream.llm.page_outline import HEADINGS, PROSE, ROOT, Block, Place
@@ -9,6 +11,8 @@ from tillstream.llm.page_outline import HEADINGS, PROSE, ROOT, Block, Place
 # How much more an area's text counts where the markup says that it is the content, and right below the headline.
 _ROLE_WEIGHTS = {"article": 100, "main": 10}
 _HEADLINE_WEIGHT = 4
+# Between headline and body, a shorter text is a byline or a date.
+_LEAD_CHARS = 80
 
 
 class Slot(NamedTuple):
@@ -41,7 +45,7 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
     if not texts:
         return ""
     areas = _areas(places, slots)
-    body = _richest_area(texts, areas, slots, roles)
+    body = _richest_area(texts, template.fixed, areas, slots, roles)
     region = _region(body, places)
 
     def variety(tokens: set[int]) -> float:
@@ -57,8 +61,7 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
     first = next(i for i, block in enumerate(texts) if block.place.token in region)
     article = [block for block in texts if block.place.token in region and is_prose(block.place)]
     if not any(block.place.tag == "h1" for block in article):
-        headline = max((i for i in range(first) if texts[i].place.tag == "h1"), default=first)
-        article = [block for block in texts[headline:first] if block.place.tag == "h1"] + article
+        article = _opening([block for block in texts[:first] if block.token not in template.fixed]) + article
     fixed_chars = sum(len(block.text) for block in article if block.token in template.fixed)
     # Where most of the article is the same on all pages, they are copies of it, and it is no part of a template.
     if 2 * fixed_chars <= sum(slots[token].chars for token in region):
@@ -107,13 +110,20 @@ def _areas(places: Mapping[int, Place], slots: Mapping[int, Slot]) -> dict[int,
 
 
 def _richest_area(
-    texts: list[Block], areas: Mapping[int, int], slots: Mapping[int, Slot], roles: Mapping[int, frozenset[str]]
+    texts: list[Block],
+    fixed: frozenset[int],
+    areas: Mapping[int, int],
+    slots: Mapping[int, Slot],
+    roles: Mapping[int, frozenset[str]],
 ) -> int:
-    """The area with the most new text per element, so that a list of comments counts as one of them."""
-    weights = Counter()
-    for place in dict.fromkeys(block.place for block in texts if block.place.tag != "h1"):
-        weights[areas[place.token]] += slots[place.token].new_chars
-    below_headline = {areas[block.place.token] for above, block in zip(texts, texts[1:]) if above.place.tag == "h1"}
+    """The area with the most new text, here and across the host, per element: a list of comments counts as one."""
+    varying = [block for block in texts if block.token not in fixed]
+    below_headline = {areas[block.place.token] for above, block in pairwise(varying) if above.place.tag == "h1"}
+    here, weights = Counter(), Counter()
+    for place, text, link_chars in varying:
+        here[place.token] += 0 if place.tag == "h1" else len(text) - link_chars
+    for token, chars in here.items():
+        weights[areas[token]] += math.sqrt(chars * slots[token].new_chars)
 
     def weight(area: int) -> float:
         marked = max(_ROLE_WEIGHTS.get(role, 1) for role in roles[area])
@@ -122,6 +132,15 @@ def _richest_area(
     return max(dict.fromkeys(areas[block.place.token] for block in texts), key=weight)
 
 
+def _opening(above: list[Block]) -> list[Block]:
+    """Of the blocks above an article's body, its headline and the lead paragraphs."""
+    titles = [i for i, block in enumerate(above) if block.place.tag == "h1"]
+    if not titles:
+        return [block for block in above[-1:] if block.place.tag in HEADINGS]
+    headline, *between = above[titles[-1] :]
+    return [headline, *[block for block in between if len(block.text) - block.link_chars >= _LEAD_CHARS]]
+
+
 def _region(body: int, places: Mapping[int, Place]) -> set[int]:
     """The places of the article element around an area, or of the area itself. Nested articles are others' texts."""
     top = body
