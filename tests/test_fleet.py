@@ -23,7 +23,8 @@ def test_streaks_and_positions_carry_over_micro_batches_and_parts(spark, tmp_pat
 
 
 def test_mileage_follows_the_trucks_clock_and_crosses_the_date_line(spark):
-    lines = ["900000,a,position,0,-179.5", "0,a,position,0,179.5", "0,a,position,5,5", "1,a,position,91,0", "2,a,speed,9"]
+    lines = ["900000,a,position,0,-179.5", "0,a,position,0,179.5", "0,a,position,5,5"]
+    lines += ["1,a,position,91,0", "2,a,speed,9"]
     report = fleet.fleet_mileage(frame(spark, schemas.TOPIC_MESSAGES, messages("yard-raw-sensors", lines)))
     one_degree = pytest.approx(111.19493)
     assert tuples(report, "distance_km", "position_count", "last_longitude") == [(0, 1, 179.5), (one_degree, 1, -179.5)]

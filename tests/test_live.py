@@ -48,14 +48,16 @@ def collecting(received: list, *columns: str):
 
 
 def test_a_lone_add_is_notified(spark, source, output, live):
-    log, received = deliver(source, schemas.TOPIC_MESSAGES, [message("c", 0, now(), {"userId": "a", "kind": "add"})]), []
+    log = deliver(source, schemas.TOPIC_MESSAGES, [message("c", 0, now(), {"userId": "a", "kind": "add"})])
+    received = []
     with running(start_abandoned_carts(spark, log, output, live, topic="c", sink=collecting(received, "id"))) as wait:
         wait(lambda: received)
     assert received == [("a",)]
 
 
 def test_the_monitor_reports_empty_batches_without_holes(spark, source, output, live):
-    log, reports = deliver(source, schemas.TOPIC_MESSAGES, [message("a", 7, 0, "")]), monitor.reports_table(spark, output)
+    log = deliver(source, schemas.TOPIC_MESSAGES, [message("a", 7, 0, "")])
+    reports = monitor.reports_table(spark, output)
     with running(monitor.start_topic_monitor(spark, log, output, live, topics="a", batch_seconds=1)) as wait:
         wait(lambda: len(reports.labels()) >= 3)
     busy, *idle = tuples(reports.read(), "batch_ts", "from_offset", "until_offset", "batch_count")
@@ -72,7 +74,8 @@ def test_the_tail_reports_ticks_without_messages(spark, source, output, live):
 
 def test_a_silence_of_the_whole_broker_is_raised_while_it_lasts(spark, source, output, live):
     last = now()
-    log, alerts = deliver(source, schemas.TOPIC_MESSAGES, [message("a", 0, last, "")]), health.silences_table(spark, output)
+    log = deliver(source, schemas.TOPIC_MESSAGES, [message("a", 0, last, "")])
+    alerts = health.silences_table(spark, output)
     with running(health.start_silence_alerts(spark, log, output, live, silence_seconds=3, batch_seconds=1)) as wait:
         wait(lambda: tuples(alerts.read()) == [("a", 0, at(last), None)])
 
@@ -107,4 +110,5 @@ def test_top_sellers_follow_a_catalog_that_changes_while_the_job_runs(spark, sou
         publish(now(), ("a", "changed", None), ("c", "new", None))
         sell(now() + 2)
         wait(lambda: len(received) == 6)
-    assert [text for _, text in received] == ["old", "removed", "some_description", "changed", "some_description", "new"]
+    missing = "some_description"
+    assert [text for _, text in received] == ["old", "removed", missing, "changed", missing, "new"]

@@ -50,7 +50,8 @@ def test_sums_stay_exact_beyond_the_amounts_type(spark, source, output, drain):
     amounts = {"huge": ["9e19"] * 2, "fits": ["9e19", "9e19", "-9e19", "1e-18"], "debt": ["-9e19"] * 2}
     amounts |= {"least": [least, "0", "0"], "refund": ["-0.25", "0.1", "-0.1"]}
     values = [f'{{"itemId": "{item}", "amount": {amount}}}' for item in amounts for amount in amounts[item]]
-    log, catalog = deliver(source, schemas.TOPIC_MESSAGES, messages("s", values)), frame(spark, schemas.ITEM_CATALOG, [])
+    log = deliver(source, schemas.TOPIC_MESSAGES, messages("s", values))
+    catalog = frame(spark, schemas.ITEM_CATALOG, [])
     wait_for(top_sellers.start_top_sellers(spark, log, catalog, output, drain, topic="s", window_seconds=1))
     assert dict(tuples(top_sellers.top_seller_outbox(spark, output).records(), "id", "total_amount")) == {
         "huge": None,

@@ -53,7 +53,8 @@ def start_payment_risk(
         rows = released.drop("batch_ts").union(batch.rows.where(~is_dated))
         # The period that was open before this micro-batch, which also takes late rows, and the one that is open now.
         first, last = interval_start(since, learn_seconds), interval_start(clock, learn_seconds)
-        rows = rows.withColumn("period", F.when(is_dated, F.greatest(interval_start("arrival_ts", learn_seconds), first)))
+        own_period = F.greatest(interval_start("arrival_ts", learn_seconds), first)
+        rows = rows.withColumn("period", F.when(is_dated, own_period))
         unlearned = senders.keys_where((F.col("period") == first) & (first < last), before=batch.label)
         known = senders.lookup(rows.select("user_id").union(unlearned), before=batch.label)
         tallied = batch.cache(_with_tallies(rows, known))

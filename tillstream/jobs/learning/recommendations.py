@@ -46,8 +46,8 @@ def recommend_items(
         candidates = reduce(DataFrame.union, best).select("user", F.inline("recommendations"))
         new = candidates.join(bought, ["user", "item"], "left_anti")
         offers = top_per_group(new, ["user"], [F.desc("rating"), "item"], top, "rec_rank")
-        named = offers.join(users, "user").join(items, "item")
-        return materialize(named.select("user_id", "rec_rank", "item_id", F.col("rating").cast("double").alias("score")))
+        named = offers.join(users, "user").join(items, "item").withColumn("score", F.col("rating").cast("double"))
+        return materialize(named.select("user_id", "rec_rank", "item_id", "score"))
 
 
 def _numbered(pairs: DataFrame, name: str) -> DataFrame:

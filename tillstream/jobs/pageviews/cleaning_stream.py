@@ -54,7 +54,8 @@ def start_page_view_cleaning(
         views = cleaning.with_cleaning_order(views)
         numbered = cleaning.number_views(views, counters.lookup(views, before=batch.label), guide=views)
         counted = batch.cache(numbered.select(*cleaning.VIEW_FIELDS, "views_counter"))
-        batch.write_meanwhile(counters.upsert, counted.groupBy("url").agg(F.max("views_counter").alias("views_counter")))
+        reached = counted.groupBy("url").agg(F.max("views_counter").alias("views_counter"))
+        batch.write_meanwhile(counters.upsert, reached)
         if sink is None:
             write_avro(as_avro_records(counted), batch.label)
         else:

@@ -82,7 +82,7 @@ def start_payment_validation(
     brokers: str | None = None,
     sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Screen the payment topic and publish each accepted payment as JSON keyed by its sender, or hand it to ``sink``."""
+    """Screen the payment topic and publish each accepted payment as JSON keyed by its sender, or to ``sink``."""
     quarantine, deliver = Quarantine(spark, output), sink or validation_outbox(spark, output, brokers).publish
 
     def validate(batch: MicroBatch) -> None:

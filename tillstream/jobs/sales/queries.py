@@ -1,7 +1,6 @@
 """The sales jobs and their single steps, run over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.jobs.sales import addresses, heavy_items, reports, top_sellers
 from tillstream.jobs.sales.catalog import with_item_details

@@ -111,7 +111,8 @@ def start_top_sellers(
         tops = batch.cache(totals.where(is_top_seller(min_count, min_amount)))
         is_path = isinstance(catalog, str)
         enriched = with_details_at(tops, catalog, "window_end") if is_path else with_item_details(tops, catalog)
-        deliver(encode(enriched.withColumnRenamed("item_id", "id"), output_topic, "id", _TOP_SELLER_FIELDS), batch.label)
+        messages = encode(enriched.withColumnRenamed("item_id", "id"), output_topic, "id", _TOP_SELLER_FIELDS)
+        deliver(messages, batch.label)
         report_oversized(tops.where(F.col("oversized_total").isNotNull()), batch.label)
 
     if typed:

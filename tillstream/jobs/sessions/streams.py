@@ -113,7 +113,8 @@ def start_session_timeouts(
         is_open, end_ts = F.col("outcome") == "open", F.col("end_ts")
         is_due = (end_ts >= plus_seconds(since, -timeout_seconds)) & (end_ts < plus_seconds(clock, -timeout_seconds))
         ids = events.select("id").union(tables.latest.keys_where(is_open & is_due, before=batch.label))
-        sessions = batch.cache(_continued(tables.latest.lookup(ids, before=batch.label), events, timeout_seconds, clock))
+        latest = tables.latest.lookup(ids, before=batch.label)
+        sessions = batch.cache(_continued(latest, events, timeout_seconds, clock))
         batch.write_meanwhile(tables.ended.append, sessions.where(~is_open))
         tables.latest.upsert(last_per_key(sessions, ["id"], ["session_no"]), batch.label)
 

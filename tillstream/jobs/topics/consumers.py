@@ -61,7 +61,8 @@ def start_topic_tail(
     if attach_at is None:
         messages = replace(run, start_at=StartAt.LATEST).read_topics(spark, source, topics)
     else:
-        seek = {"startingTimestamp": str(int(1000 * attach_at.timestamp())), "startingOffsetsByTimestampStrategy": "latest"}
+        millis = round(1000 * attach_at.timestamp())
+        seek = {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
         options = {**run.source_options, **(seek if is_kafka(source) else {})}
         messages = replace(run, start_at=StartAt.EARLIEST, source_options=options).read_topics(spark, source, topics)
         messages = messages.where(F.col("arrival_ts") >= attach_at)

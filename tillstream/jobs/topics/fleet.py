@@ -66,9 +66,9 @@ def start_speeding_alerts(
         new = whole_batches.release(batch, quarantine.sift(batch)).rows
         followed = batch.cache(_with_streaks(new, trucks.lookup(new, before=batch.label), speed_limit))
         batch.write_meanwhile(trucks.upsert, last_per_key(followed, ["truck_id"], _STREAM_ORDER))
-        alerts = followed.where((F.col("kind") == "speed") & (F.col("streak") == readings)).select(
-            F.col("topic").alias("source_topic"), *_STREAM_ORDER[2:], "truck_id", "reading_time", "peak_speed", "position.*"
-        )
+        completing = followed.where((F.col("kind") == "speed") & (F.col("streak") == readings))
+        place = [F.col("topic").alias("source_topic"), "partition_id", "msg_offset"]
+        alerts = completing.select(*place, "truck_id", "reading_time", "peak_speed", "position.*")
         deliver(encode(alerts, output_topic, "truck_id", _ALERT_FIELDS), batch.label)
 
     return whole_batches.start(decode_readings(run.read_topics(spark, source, re.compile(topic_pattern))), watch)

@@ -55,7 +55,7 @@ class WholeBatches:
     """
 
     def __init__(self, run: StreamRun, seconds: int, *, window_seconds: int | None = None, keep_late: bool = False):
-        """With ``window_seconds``, each release has all rows of the windows that it closes, which slide by ``seconds``."""
+        """With ``window_seconds``, a release has all rows of the windows that it closes. They slide by ``seconds``."""
         window_seconds = seconds if window_seconds is None else window_seconds
         if not 1 <= seconds <= window_seconds:
             raise ValueError("a batch or slide must last at least one second, and a window at least as long")
@@ -66,7 +66,7 @@ class WholeBatches:
         self._progress: _Progress | None = None
 
     def start(
-        self, stream: DataFrame, handle: Callable[[MicroBatch], None], *, timed: bool = False, output_mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[MicroBatch], None], timed: bool = False, output_mode: str = "append"
     ) -> StreamingQuery:
         """Start the run. Without input, ``handle`` is called while rows are held, or always if the job is ``timed``."""
         return self._run.start(stream, handle, self._interval, output_mode, lambda: timed or self._may_hold_rows())

@@ -90,7 +90,7 @@ class Replay:
             self._disposable.remove()
 
     def _play_to_running_job(self, start: StartJob, numbers: list[int]) -> None:
-        """The job runs on and keeps its state loaded. Delivered at the end of a micro-batch, all inputs appear at once."""
+        """The job runs on with its state loaded. Delivered at the end of a micro-batch, all inputs appear at once."""
         upcoming = iter(numbers)
 
         def deliver_next() -> None:

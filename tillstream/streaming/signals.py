@@ -25,16 +25,16 @@ class Signals:
     """A folder of one-line files. Each holds a time before which all input is known to have been read, or none."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = Location(spark, folder).make_folder()
+        self._spark, self._folder = spark, Location(spark, folder).make_folder()
         self._ticks: deque[CreatedLocation] = deque()
 
     def stream(self) -> DataFrame:
         """One row per signal, with its time as ``micros``."""
-        return self.folder.spark.readStream.text(self.folder.path).select(F.col("value").try_cast("long").alias("micros"))
+        return self._spark.readStream.text(self._folder.path).select(F.col("value").try_cast("long").alias("micros"))
 
     def has_ended(self) -> bool:
         """Whether the input was declared complete."""
-        return (self.folder / _END).exists()
+        return (self._folder / _END).exists()
 
     def end(self) -> None:
         """Declare the input complete."""
@@ -48,4 +48,4 @@ class Signals:
             self._ticks.popleft().remove()
 
     def _write(self, name: str, micros: int | None) -> CreatedLocation | None:
-        return (self.folder / name).create_once(lambda path: Location(self.folder.spark, path).write_text(f"{micros}\n"))
+        return (self._folder / name).create_once(lambda path: Location(self._spark, path).write_text(f"{micros}\n"))
