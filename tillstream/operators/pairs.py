@@ -1,6 +1,6 @@
 """Counting, exactly, the pairs of items that share several baskets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.lookup import join_splittable
@@ -27,40 +27,33 @@ def frequent_pairs(members: DataFrame, min_count: int, block_items: int = BLOCK_
     large = members.where(F.col("size") > block_items)
     if large.isEmpty():
         return _count_pairs(members, block_items).where(F.col("pair_count") >= min_count)
-    set_aside = materialize(
-        top_per_group(large, ["item"], [F.desc("size"), "basket"], min_count - 1, "rank").select("item", "basket")
-    )
-    candidates = materialize(_count_pairs(members.join(set_aside, ["item", "basket"], "left_anti"), block_items))
+    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_count - 1, "rank")
+    set_aside = largest.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("aside"))
+    marked = join_splittable(members, set_aside, ["item"], "left").withColumn("aside", F.coalesce("aside", F.array()))
+    candidates = _count_pairs(marked.where(~F.array_contains("aside", F.col("basket"))), block_items, "aside")
+
+    # A basket that was set aside for one item is probed for the other, unless the pair falls short even with all.
+    baskets = F.array_union("aside_a", "aside_b")
+    partner = F.when(F.array_contains("aside_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     return (
-        candidates.unionByName(_shared_baskets_set_aside(candidates, set_aside, large))
+        candidates.where(F.col("pair_count") + F.size(baskets) >= min_count)
+        .withColumn("basket", F.explode_outer(baskets))
+        .withColumn("item", partner)
+        .join(large, ["basket", "item"], "left")
         .groupBy("item_a", "item_b")
-        .agg(F.sum("pair_count").alias("pair_count"))
+        .agg((F.max("pair_count") + F.count("size")).alias("pair_count"))
         .where(F.col("pair_count") >= min_count)
     )
 
 
-def _count_pairs(members: DataFrame, block_items: int) -> DataFrame:
-    """Count shared baskets. A large basket is joined block by block, so that many tasks share its work."""
-    blocks = F.ceil(F.col("size") / block_items)
-    left = members.select(
-        "basket", F.col("item").alias("item_a"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
-    right = members.select("basket", F.col("item").alias("item_b"), F.pmod(F.xxhash64("item"), blocks).alias("block"))
-    together = left.join(right, ["basket", "block"]).where(F.col("item_a") < F.col("item_b"))
-    return together.groupBy("item_a", "item_b").agg(F.count("*").alias("pair_count"))
+def _count_pairs(members: DataFrame, block_items: int, *traits: str) -> DataFrame:
+    """Count shared baskets, keeping both items' ``traits``. Many tasks share a large basket, block by block."""
 
+    def side(suffix: str, block: Column) -> DataFrame:
+        own = [F.col(name).alias(f"{name}_{suffix}") for name in ("item", *traits)]
+        return members.select("basket", block.alias("block"), *own)
 
-def _shared_baskets_set_aside(candidates: DataFrame, set_aside: DataFrame, members: DataFrame) -> DataFrame:
-    """One row for each basket that holds both items of a candidate pair and was set aside for either."""
-    ends = F.array(
-        F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("partner")),
-        F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("partner")),
-    )
-    return (
-        candidates.select("item_a", "item_b", F.inline(ends))
-        .join(set_aside, "item")
-        .join(members.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
-        .select("item_a", "item_b", "basket")
-        .distinct()
-        .select("item_a", "item_b", F.lit(1).alias("pair_count"))
-    )
+    blocks = F.ceil(F.col("size") / block_items)
+    left, right = side("a", F.explode(F.sequence(F.lit(0), blocks - 1))), side("b", F.pmod(F.xxhash64("item"), blocks))
+    together = left.join(right, ["basket", "block"]).where(F.col("item_a") < F.col("item_b")).drop("basket", "block")
+    return together.groupBy(*together.columns).agg(F.count("*").alias("pair_count"))
