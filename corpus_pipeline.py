@@ -4,6 +4,7 @@ Each stage takes the documents that the one before it kept. All but the last ret
 with ``n_chars`` brought up to date where they change a text. No documents give no rows at any stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.credentials import redact_secrets
 from tillstream.llm.decontamination import drop_contaminated
-from tillstream.llm.packing import pack_pieces
+from tillstream.llm.packing import assemble_sequences, pack_pieces
 from tillstream.llm.pieces import cut_into_pieces
 from tillstream.llm.quality import clean_documents
 from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.tables import BYTE_TOKENIZER, read_benchmark, read_documents, tokenizer_file
-from tillstream.plans.lineage import Iterations
+from tillstream.plans.lineage import Iterations, removing_intermediates
+from tillstream.runtime import session_builder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -67,5 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return packing(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Write a data folder's documents as training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    with session_builder("corpus pipeline").getOrCreate() as spark, removing_intermediates():
+        assemble_sequences(run(spark, options.data)).write.parquet(options.output)
+
+
 def _with_current_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
