@@ -58,11 +58,13 @@ def test_a_lone_add_is_notified(spark, source, output, live):
 def test_the_monitor_reports_empty_batches_without_holes(spark, source, output, live):
     log = deliver(source, schemas.TOPIC_MESSAGES, [message("a", 7, 0, "")])
     reports = monitor.reports_table(spark, output)
-    with running(monitor.start_topic_monitor(spark, log, output, live, topics="a", batch_seconds=1)) as wait:
+    with running(monitor.start_topic_monitor(spark, log, output, live, topics="a,b", batch_seconds=1)) as wait:
         wait(lambda: len(reports.labels()) >= 3)
-    busy, *idle = tuples(reports.read(), "batch_ts", "from_offset", "until_offset", "batch_count")
+    busy, *idle = tuples(reports.read().dropna(), "batch_ts", "from_offset", "until_offset", "batch_count")
     assert busy == (at(0), 7, 8, 1) and {row[1:] for row in idle} == {(8, 8, 0)}
     assert [(row[0] - idle[0][0]).total_seconds() for row in idle] == list(range(len(idle)))
+    unheard = tuples(reports.read().where("topic = 'b'"), "batch_ts", "partition_id", "batch_count")
+    assert unheard == [(row[0], None, 0) for row in idle]
 
 
 def test_the_tail_reports_ticks_without_messages(spark, source, output, live):

@@ -104,7 +104,8 @@ def start_topic_monitor(
     """Report each batch of raw topics: its message count, its offset range per partition, and its first rows.
 
     Reports and previews are stored, and are logged at level INFO. The preview is drawn from the SQL view ``stream``.
-    While no messages come, a live monitor goes on reporting empty batches for the partitions that it knows.
+    While no messages come, a live monitor goes on reporting empty batches. A named topic that has never had a
+    message is reported without a partition.
     """
     started = interval_start(F.timestamp_seconds(F.lit(run.started_at(spark))), batch_seconds)
     reports, previews = reports_table(spark, output), previews_table(spark, output)
@@ -116,12 +117,13 @@ def start_topic_monitor(
         log_rows("preview", previews.read(label), "batch_ts", "topic", "preview_no")
 
     def report(batch: MicroBatch) -> None:
-        messages, _, clock, _ = whole_batches.release(batch, batch.rows)
+        messages, since, clock, _ = whole_batches.release(batch, batch.rows)
         batch.write_meanwhile(preview, batch_previews(select_all(messages)))
         before = positions.read(before=batch.label)
         new = batch_reports(messages, batch_seconds, before)
         if batch.wall_time is not None:
-            new = new.union(_idle_reports(_positions(before, new), started, clock, batch_seconds))
+            watched = _with_unheard(_positions(before, new), topics, plus_seconds(since, -batch_seconds))
+            new = new.union(_idle_reports(watched, started, clock, batch_seconds))
         reports.append(new, batch.label)
         reported = reports.read(batch.label)
         log_rows("report", reported, "batch_ts", *PARTITION)
@@ -154,7 +156,15 @@ def log_rows(title: str, rows: DataFrame, *order: str) -> None:
 def _positions(before: DataFrame, reports: DataFrame) -> DataFrame:
     """Each partition's last ``batch_ts`` and ``until_offset`` after further reports."""
     ends = [F.max(name).alias(name) for name in ("batch_ts", "until_offset")]
-    return before.union(reports.select(*before.columns)).groupBy(*PARTITION).agg(*ends)
+    return before.union(reports.select(*before.columns)).dropna().groupBy(*PARTITION).agg(*ends)
+
+
+def _with_unheard(positions: DataFrame, topics: Topics, last_batch: Column) -> DataFrame:
+    """The positions, and one without a partition for each named topic that has none."""
+    names = F.lit(topics.split(",") if isinstance(topics, str) else []).cast("array<string>")
+    named = positions.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("topic"))
+    unheard = named.join(positions, "topic", "left_anti").withColumn("batch_ts", last_batch)
+    return positions.unionByName(unheard, allowMissingColumns=True)
 
 
 def _idle_reports(positions: DataFrame, started: Column, clock: Column, batch_seconds: int) -> DataFrame:
