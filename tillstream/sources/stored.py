@@ -237,7 +237,8 @@ class KeyedTable(SnapshotTable):
         # Spark hands a longer list to Parquet only as its range.
         longest = max(1, int(self.spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")))
         lists = [", ".join(f"{value}L" for value in some) for some in itertools.batched(hashes, longest)]
-        return rows.where(" OR ".join(f"{_KEY_HASH} IN ({values})" for values in lists) or "false")
+        # Files that were written without the hash are read whole.
+        return rows.where(" OR ".join([f"{_KEY_HASH} IS NULL", *[f"{_KEY_HASH} IN ({values})" for values in lists]]))
 
     def _newest(self, versions: list[_Version], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._rows(versions)
