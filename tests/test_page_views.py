@@ -146,6 +146,14 @@ def test_counters_survive_a_stop_between_the_two_writes_and_another_grouping(spa
         assert tuples(ledger.merge_url_counters(table(spark, *days), output)) == [("/", 3, at(0), at(200_000))]
 
 
+def test_half_a_day_is_never_taken_for_the_whole(spark, output):
+    views = [view(number, arrived=number) for number in range(10)]
+    assert ledger.merge_url_counters(table(spark, *views[:4]), output, complete_before=at(0).date()).isEmpty()
+    assert tuples(ledger.merge_url_counters(table(spark, *views[:9]), output), "view_count") == [(9,)]
+    with pytest.raises(ValueError, match="merged with other rows"):
+        ledger.merge_url_counters(table(spark, *views), output)
+
+
 def test_a_gap_of_exactly_half_an_hour_continues_a_visit(spark):
     views = table(spark, view(1, "/in"), view(2, "/out", 1800), view(3, "/next", 3600.000001))
     visits = tuples(journeys.page_visits(views), "visit_no", "entry_url", "exit_url")
