@@ -21,7 +21,7 @@ BAD_LINES = {
 
 
 def test_each_rule_removes_its_lines_and_nothing_else(spark):
-    good = [prose(60), "", "  ", "It costs $5!", f"{prose(150, 1)} We read the privacy policy. It was", "她说：“好。”"]
+    good = [prose(60), "", "  ", "It costs $5!", f"{prose(150, 1)} We read the privacy policy. It was", "她说：“home。”"]
     texts = ["\n".join([*good[:2], line, *good[2:]]) for line in BAD_LINES]
     for rule, row in zip(BAD_LINES.values(), by_id(assess_quality(documents(spark, texts))), strict=True):
         assert row["kept"] and row["clean_text"] == "\n".join(good) and row[f"n_{rule}_lines"] == 1

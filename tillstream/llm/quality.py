@@ -105,7 +105,7 @@ def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The name of the first rule that a line with words breaks, or null."""
     length, separators = F.length(line), F.regexp_count(line, F.lit(_SEPARATOR))
     menu = let(separators, lambda count: (count >= 2) & (length <= rules.menu_entry_chars * (count + 1)))
-    label = line.rlike(rf"(?i)^\W*+(?:{LINK_LABELS})\W*+$")
+    label = line.rlike(rf"(?i)^\P{{L}}*+(?:{LINK_LABELS})\P{{L}}*+$")
     noisy = F.regexp_count(line, F.lit(f"[{_SYMBOLS}!]")) > F.greatest(rules.max_symbol_share * length, F.lit(2))
     unfinished = 2 * F.length(F.regexp_extract(line, f"(?s)^.*{_SENTENCE_END}", 0)) < F.length(F.rtrim(line))
     phrases = F.array(*map(F.lit, rules.phrases)).cast("array<string>")

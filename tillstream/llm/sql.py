@@ -24,7 +24,7 @@ WITH texts AS (
         CASE
             WHEN NOT regexp_matches(line, '[^\x20\x09-\x0D]') THEN NULL
             WHEN row_number() OVER (PARTITION BY doc_id, line ORDER BY place) > 1 THEN 'repeat'
-            WHEN bars >= 2 AND chars <= 30 * (bars + 1) OR regexp_matches(line, '(?i)^\W*({LINK_LABELS})\W*$')
+            WHEN bars >= 2 AND chars <= 30 * (bars + 1) OR regexp_matches(line, '(?i)^\PL*({LINK_LABELS})\PL*$')
                 THEN 'navigation'
             WHEN len(regexp_extract_all(line, '[#*$%&|<>!]')) > greatest(0.15::DOUBLE * chars, 2)
                 OR 2 * length(regexp_extract(line, '^.*[.!?…:;。！？؟।]')) < length(rtrim(line, ' '))
