@@ -1,5 +1,7 @@
 """Every operator and stage on nulls, repeated rows, no rows, and columns named like its own."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,17 +54,29 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_nulls_repeats_and_clashing_columns(spark, name):
-    operator, expected_rows = OPERATORS[name]
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected operators' results on each input. They mostly wait for small jobs, so they run side by side."""
     docs = frame(spark, DOCUMENTS, ROWS)
-    plain = operator(docs).toArrow()
-    crowded = operator(docs.withColumns({column: F.lit("extra") for column in CLASHING})).toArrow()
-    assert plain.num_rows == expected_rows
+    crowded = docs.withColumns({column: F.lit("extra") for column in CLASHING})
+    inputs = {"plain": docs, "crowded": crowded, "empty": frame(spark, DOCUMENTS, [])}
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name, kind):
+        return OPERATORS[name][0](inputs[kind]).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(name, kind): pool.submit(run, name, kind) for name in selected for kind in inputs}
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_nulls_repeats_and_clashing_columns(results, name):
+    plain, crowded = results[name, "plain"].result(), results[name, "crowded"].result()
+    assert plain.num_rows == OPERATORS[name][1]
     assert sorted(map(str, crowded.select(plain.column_names).to_pylist())) == sorted(map(str, plain.to_pylist()))
     assert all(set(column.to_pylist()) == {"extra"} for column in crowded.drop_columns(plain.column_names).columns)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_no_rows_give_no_rows(spark, name):
-    assert OPERATORS[name][0](frame(spark, DOCUMENTS, [])).collect() == []
+def test_no_rows_give_no_rows(results, name):
+    assert results[name, "empty"].result().num_rows == 0
