@@ -36,8 +36,11 @@ def test_a_streaming_job_takes_source_topic_output_checkpoint_and_interval(spark
 def test_files_written_out_of_time_order_are_drained_in_order_and_in_parts(spark, source, output, tmp_path):
     for second in (300, 0, 200, 100):
         deliver(source, schemas.TEXT_LINES, [(second, at(second), "a"), (second + 1, at(300 - second), "a")])
-    limit = "--source-option maxFilesPerTrigger 1"
-    run_line(spark, f"count-words --source {source} --sink {output} --checkpoint {tmp_path}/c --mode drain {limit}")
+    line = f"count-words --source {source} --sink {output} --checkpoint {tmp_path}/c"
+    for _ in range(2):
+        run_line(spark, f"{line} --source-option maxFilesPerTrigger 1 --mode drain")
+    with pytest.raises(ValueError, match="new checkpoint"):
+        run_line(spark, f"{line} --mode catch-up")
     counts = spark.read.parquet(output)
     assert tuples(counts, "batch_ts", "word_count") == [(at(second), 2) for second in (0, 100, 200, 300)]
     assert counts.select("batch").distinct().count() > 1

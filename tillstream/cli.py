@@ -33,6 +33,7 @@ from tillstream.jobs.topics import consumers, fleet, health, landing, monitor, s
 from tillstream.jobs.users import activity
 from tillstream.plans.lineage import removing_intermediates
 from tillstream.runtime import configure, session_builder
+from tillstream.sources.files import Location
 from tillstream.sources.topics import is_kafka
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.run import Mode, Sink, StartAt, StreamRun, wait_for
@@ -186,6 +187,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _is_stored_history(spark: SparkSession, run: StreamRun, sources: Mapping[str, str]) -> bool:
     """Whether a run is to go through files from their beginning to their end, rather than finish an earlier run."""
+    if run.mode != Mode.DRAIN and Location(spark, run.state_path("replay")).exists():
+        raise ValueError(f"the run in {run.checkpoint} drains stored files; further input needs a new checkpoint")
     is_whole = run.mode == Mode.DRAIN and run.start_at == StartAt.EARLIEST and not run.has_started(spark)
     return is_whole and not any(map(is_kafka, sources.values()))
 
@@ -196,7 +199,7 @@ def _replay(spark: SparkSession, job: Callable, arguments: dict, sources: Mappin
     for name, rows in inputs.items():
         if "listed_at" in rows.columns:
             inputs[name] = rows.withColumn("arrival_ts", F.col("listed_at"))
-    replay = Replay(spark, f"{arguments['run'].checkpoint}/replay").prepare_in_arrival_order(inputs)
+    replay = Replay.temporary(spark, arguments["run"].state_path("replay")).prepare_in_arrival_order(inputs)
     replay.play(lambda run: job(**arguments | {name: replay.source(name) for name in sources} | {"run": run}))
 
 

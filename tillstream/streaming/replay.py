@@ -36,9 +36,9 @@ class Replay:
         self._disposable: CreatedLocation | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Replay":
-        """A replay in a new work folder. It removes its copy of the input once the job has been drained."""
-        replay = cls(spark, work_folder(spark, "replay"))
+    def temporary(cls, spark: SparkSession, folder: str | None = None) -> "Replay":
+        """A replay, by default in a new work folder. If it copies the input itself, it removes the copy at the end."""
+        replay = cls(spark, folder or work_folder(spark, "replay"))
         replay._disposable = (replay._folder / "delivered").create_once(lambda new: Location(spark, new).make_folder())
         return replay
 
