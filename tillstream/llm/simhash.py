@@ -62,11 +62,13 @@ def drop_near_duplicates(
     Rows with the same ``doc_id``, or with none, are told apart by their contents, and still only one stays.
     """
     groups = _with_leaders(docs, shingle_words, radius, key_parts, bucket_rows)
-    leaders = groups.where(F.col("identity") == F.col("leader")).select("identity")
+    # As plain columns, the keys let the window and the join share one shuffle of the texts.
+    keys = {"id_hash": F.xxhash64("identity.doc_id"), "text_hash": F.col("identity.text_hash")}
+    leaders = groups.where(F.col("identity") == F.col("leader")).withColumns(keys)
     rest = F.to_json(F.struct(F.isnull("text"), *map(named, docs.drop("text").columns)))
-    rows = docs.select(_identity().alias("identity"), rest.alias("rest"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("rest"))
-    return rows.withColumn("copy", copy).where("copy = 1").join(leaders, "identity", "left_semi").select("row.*")
+    rows = docs.select(_identity().alias("identity"), rest.alias("rest"), F.struct("*").alias("row")).withColumns(keys)
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("rest"))
+    return rows.withColumn("copy", copy).where("copy = 1").join(leaders, list(keys), "left_semi").select("row.*")
 
 
 def link_fingerprints(
