@@ -46,8 +46,7 @@ NAMED = {
     "CC-BY-NC-ND": (rf"{_CC_BY}{_NC}{_ND}\b", "restricted"),
 }
 
-# A sentence that has several identifiers gets them in this order.
-SENTENCES = {
+_CLAUSES = {
     "copyright": r"^copyright (?:c )?[0-9]{4}",
     "all-rights": r"\ball rights reserved\b",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -68,16 +67,22 @@ SENTENCES = {
     "gpl3-title": r"gnu general public license version 3 29 june 2007",
     "gpl-verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
     "as-is": r"software is provided (?:by .{0,80} )?as is\b",
-    **{f"grants-{name}": _GRANT + naming for name, (naming, _) in NAMED.items()},
 }
+# A sentence that has several identifiers gets them in this order.
+SENTENCES = _CLAUSES | {f"grants-{name}": _GRANT + naming for name, (naming, _) in NAMED.items()}
 
 # A sentence that says this grants nothing, whatever licence it names.
 DENIAL = r"\b(?:not|never|no longer|n t) (?:be |been )?(?:licensed|released|distributed|available|published|covered)\b"
 # A sentence that says this and isn't known speaks of terms that someone has to read.
 OTHER_TERMS = r"\blicensed under\b|\b(?:released|distributed|available) under .{0,60}\blicense\b|\bspdx license\b"
-# Any text that a rule applies to has one of these in it, in any case.
-KEYWORDS = ("licens", "licenc", "reserved", "permi", "domain", "gpl", "mpl", "epl", "gfdl", "bsd", "bsl", "apache")
-KEYWORDS += ("commons", "cc0", "cc by", "cc-by", "under mit", "under the mit", "under isc", "under zlib")
+# Matches just the sentences that one of the above does, in one search that starts only at words.
+_ANY_NAME = "|".join(naming for naming, _ in NAMED.values())
+ANY_TERMS = "(?<![^ ])(?:" + "|".join([*_CLAUSES.values(), f"{_GRANT}(?:{_ANY_NAME})", OTHER_TERMS]) + ")"
+# A raw text in which no word begins like this states no licence, and isn't split into sentences.
+KEYWORDS = (
+    r"(?i)(?<![a-z])(?:(?:un)?licen[sc]|reserved|permi|unencumbered|[al]?gpl|gfdl|[em]pl|bs[dl]|apache|commons|cc"
+    r"|(?:under|by|to|of|the)\W++(?:mit|expat|isc|zlib))"
+)
 
 
 class LicenseRule(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.columns import let, record, text_or_empty, with_fields
-from tillstream.llm.license_rules import CATEGORIES, DENIAL, KEYWORDS, OTHER_TERMS, RULES, SENTENCES, LicenseRule
+from tillstream.llm.license_rules import ANY_TERMS, CATEGORIES, DENIAL, KEYWORDS, RULES, SENTENCES, LicenseRule
 
 UNKNOWN, ALL_RIGHTS_RESERVED = "unknown", "all-rights-reserved"
 
@@ -45,18 +45,17 @@ def scan_licenses(docs: DataFrame, rules: tuple[LicenseRule, ...] = RULES) -> Da
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of a text's sentences in their order, with a dash for each that isn't known."""
-    any_known = "|".join([*SENTENCES.values(), OTHER_TERMS])
 
     def identify(sentence: Column) -> Column:
         def or_other_terms(known: Column) -> Column:
             return F.when(F.size(known) > 0, known).otherwise(F.lit([_OTHER_TERMS]))
 
         known = F.array(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()])
-        speaks_of_terms = sentence.rlike(any_known) & ~sentence.rlike(DENIAL)
+        speaks_of_terms = sentence.rlike(ANY_TERMS) & ~sentence.rlike(DENIAL)
         return F.when(speaks_of_terms, let(F.array_compact(known), or_other_terms)).otherwise(F.lit([_OTHER_SENTENCE]))
 
-    relevant = let(F.lower(text), lambda lowered: F.exists(F.lit(list(KEYWORDS)), lambda word: lowered.contains(word)))
-    sentences = F.transform(F.split(F.when(relevant, text).otherwise(""), _SENTENCE_BREAK), _normalise)
+    relevant = F.when(text.rlike(KEYWORDS), text).otherwise("")
+    sentences = F.transform(F.split(relevant, _SENTENCE_BREAK), _normalise)
     # What has no letter, such as the number of a clause, is no sentence.
     return F.flatten(F.transform(F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}")), identify))
 
