@@ -46,6 +46,8 @@ def unlabelled_page(number: int) -> tuple[str, str]:
         ("<article><h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></div></article>", "a\nb\nc\nd\ne"),
         ("<form><div class=has-sidebar><h1>T</h1><p>The text.</p></div></form>", "T\nThe text."),
         ("<div><p>A teaser that is longer than the article.</div><article><p>Short.</article>", "Short."),
+        ("<article class='post long tag-ads'><h2 id=search>T</h2><pre>a <i class=comment>b</i></pre>", "T\na b"),
+        ("<article><p>a<ul><li>b<li><a href=/>Another story</a></ul></article>", "a\nb"),
         (f"<h1>T</h1><p>By me<p>{prose(20)}<div class=c1><p>{prose(200)}</div>", f"T\n{prose(20)}\n{prose(200)}"),
         ("<h2>T</h2><div class=col-8><p>The text.</div><div class=col-4><p>Other</div>", "T\nThe text."),
         ("<div><p>Top</div><div><h1>T</h1><div>One.</div><div>Two.</div></div><div><p>End</div>", "T\nOne.\nTwo."),

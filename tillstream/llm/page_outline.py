@@ -81,8 +81,8 @@ def outline(page: str) -> list[Block]:
             in_link = not closing if tag == "a" else in_link
             if muted and tag == muted[0]:
                 muted = muted[:-1] if closing else [*muted, tag]
-            elif not (muted or closing or tag in _VOID) and _role(tag, attributes) == "furniture":
-                muted = [tag]
+            elif not (muted or closing or tag in _VOID or elements.innermost.tag == "pre"):
+                muted = [tag] if _role(tag, attributes) == "furniture" else []
             continue
         if texts and (joined := " ".join("".join(texts).split())):
             blocks.append(Block(elements.innermost, joined, min(link_chars, len(joined))))
@@ -137,7 +137,9 @@ def _role(tag: str, attributes: str) -> str:
     if attributes:
         if _HIDDEN.search(attributes):
             return "furniture"
-        names = " ".join(value for _, value in _NAMES.findall(attributes))
+        # A heading's id and an article's further classes come from what it is about.
+        values = [value for key, value in _NAMES.findall(attributes) if tag not in HEADINGS or key.lower() != "id"]
+        names = _name(attributes) if tag in ("article", "main") else " ".join(values)
         words.update(word.lower() for word in re.findall("[A-Z]*[a-z0-9]+|[A-Z]+", names))
     if not _FURNITURE.isdisjoint(word.rstrip("0123456789") for word in words):
         return "furniture"

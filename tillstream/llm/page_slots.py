@@ -53,13 +53,14 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
 
     usual_variety = variety({block.place.token for block in texts if areas[block.place.token] == body})
 
-    def is_prose(place: Place) -> bool:
-        links = 2 * slots[place.token].link_chars > slots[place.token].chars and place.tag not in {"p", *HEADINGS}
-        is_box = areas[place.token] != body and place.tag not in HEADINGS
-        return not links and not (is_box and 2 * variety({place.token}) < usual_variety)
+    def is_prose(block: Block) -> bool:
+        token, tag, slot = block.place.token, block.place.tag, slots[block.place.token]
+        is_link = tag != "p" and 2 * block.link_chars > len(block.text) and 2 * slot.link_chars > slot.chars
+        rotates = areas[token] != body and 2 * variety({token}) < usual_variety
+        return tag in HEADINGS or not (is_link or rotates)
 
     first = next(i for i, block in enumerate(texts) if block.place.token in region)
-    article = [block for block in texts if block.place.token in region and is_prose(block.place)]
+    article = [block for block in texts if block.place.token in region and is_prose(block)]
     if not any(block.place.tag == "h1" for block in article):
         article = _opening([block for block in texts[:first] if block.token not in template.fixed]) + article
     fixed_chars = sum(len(block.text) for block in article if block.token in template.fixed)
