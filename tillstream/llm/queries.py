@@ -19,6 +19,7 @@ from tillstream.llm.spans import listing
 from tillstream.llm.tables import (
     BYTE_TOKENIZER,
     PIECE_TOKENIZER,
+    across_cores,
     read_benchmark,
     read_documents,
     read_pages,
@@ -48,26 +49,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and their log-probability, under a unigram model."""
-    counted = count_tokens(read_documents(spark, data_dir), load_unigram_scores(tokenizer_file(PIECE_TOKENIZER)))
+    docs = across_cores(read_documents(spark, data_dir))
+    counted = count_tokens(docs, load_unigram_scores(tokenizer_file(PIECE_TOKENIZER)))
     return counted.select("doc_id", "n_pre_tokens", "n_tokens", "log_prob")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong secrets, counted and digested, and the spans of these and all linked parts."""
     kinds = [detector.kind for detector in DETECTORS if detector.strong]
-    return _span_report(scan_secrets(read_documents(spark, data_dir)), "secrets", "strong", kinds)
+    return _span_report(scan_secrets(across_cores(read_documents(spark, data_dir))), "secrets", "strong", kinds)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures and whether it is kept, followed by what the line rules removed."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     removed = ["n_navigation_lines", "n_punctuation_lines", "n_boilerplate_lines", "lost_share"]
-    return assess_quality(read_documents(spark, data_dir)).select("doc_id", *base, *removed)
+    return assess_quality(across_cores(read_documents(spark, data_dir))).select("doc_id", *base, *removed)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, their most restrictive category, and the sentences that state them."""
-    return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses", "category", "sentence_ids")
+    scanned = scan_licenses(across_cores(read_documents(spark, data_dir)))
+    return scanned.select("doc_id", "licenses", "category", "sentence_ids")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +80,14 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's certain personal data, counted and digested, and the spans of all that is to be redacted."""
-    scanned = scan_pii(read_documents(spark, data_dir), fit_pii_model(made_up_annotations(spark)))
+    scanned = scan_pii(across_cores(read_documents(spark, data_dir)), fit_pii_model(made_up_annotations(spark)))
     return _span_report(scanned, "pii", "certain", list(KINDS))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text and its length."""
-    return extract_main_text(read_pages(spark, data_dir)).withColumn("n_chars", F.length("text").cast("long"))
+    pages = across_cores(read_pages(spark, data_dir))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _span_report(scanned: DataFrame, spans: str, flag: str, kinds: list[str]) -> DataFrame:

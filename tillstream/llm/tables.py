@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.plans.sizing import estimated_bytes
 from tillstream.runtime import configure
 from tillstream.sources.tables import table_path
 
@@ -14,6 +15,10 @@ BENCHMARK = "item_id bigint, text string"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
+# Parquet's usual row group, which only one task can read, and the least text that is worth starting a task for.
+_ROW_GROUP_BYTES = 128 * 2**20
+_LEAST_TASK_BYTES = 2**20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training documents."""
@@ -33,3 +38,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """A table's rows for costly work on each. They are dealt out only if its few files would leave most cores idle."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    is_narrow = 2 * size < tasks * _ROW_GROUP_BYTES and 2 * len(rows.inputFiles()) < tasks
+    return rows.repartition(tasks) if is_narrow else rows
