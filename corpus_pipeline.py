@@ -16,7 +16,7 @@ from tillstream.llm.packing import assemble_sequences, pack_pieces
 from tillstream.llm.pieces import cut_into_pieces
 from tillstream.llm.quality import clean_documents
 from tillstream.llm.simhash import drop_near_duplicates
-from tillstream.llm.tables import BYTE_TOKENIZER, read_benchmark, read_documents, tokenizer_file
+from tillstream.llm.tables import BYTE_TOKENIZER, across_cores, read_benchmark, read_documents, tokenizer_file
 from tillstream.plans.lineage import Iterations, removing_intermediates
 from tillstream.runtime import session_builder
 
@@ -61,7 +61,7 @@ STAGES: list[tuple[str, Stage]] = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Between two stages they are Parquet in the shared work folder."""
     *cleaning, (_, packing) = STAGES
-    docs = read_documents(spark, sf_dir)
+    docs = across_cores(read_documents(spark, sf_dir))
     with Iterations() as stored:
         for _, stage in cleaning:
             docs = stored.keep(stage(spark, docs, sf_dir))
