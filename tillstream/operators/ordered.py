@@ -2,8 +2,8 @@
 
 A plain window sends all rows of a key to one task. ``OrderedRows`` first looks at a sample for keys with more
 than half a task's share of the rows, and cuts each into consecutive *parts* of its order. Windows then run
-per part. What the earlier parts contribute (their count, sum, maximum or last value) is aggregated on the map
-side, and joined back as one row per part. All other keys are one part each and pay for no more than a plain
+per part. What the earlier parts contribute (their count, sum, maximum or last value) is aggregated from the same
+shuffle, and joined back as one row per part. All other keys are one part each, and without hot keys this is a plain
 window. The sample only balances the work: any cuts give the same, exact result.
 """
 
@@ -25,6 +25,7 @@ _HOT_SHARE_OF_PARTITION = 0.5
 _PARTS_PER_PARTITION = 8
 _SAMPLES_PER_PART = 32
 _PART = "_part"
+_IS_HOT = "_is_hot"
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def next_row(*columns: Column | str) -> Running:
 class OrderedRows:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    Successive calls of ``with_columns`` share one shuffle of the rows.
+    Successive calls of ``with_columns`` share one shuffle of the rows, which are computed once.
     """
 
     _rows: DataFrame
@@ -117,7 +118,7 @@ class OrderedRows:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(_PART)
+        return self._rows.drop(_PART, _IS_HOT)
 
     @property
     def is_split(self) -> bool:
@@ -130,23 +131,33 @@ class OrderedRows:
 
     def with_columns(self, **columns: Running) -> "OrderedRows":
         """Add running aggregates as columns."""
-        group = [*self.keys, _PART] if self.is_split else self.keys
+        if self.is_split and not self._is_shuffled:
+            return self._shuffled().with_columns(**columns)
+        group = [*self.keys, _PART, _IS_HOT] if self.is_split else self.keys
         rows = self._rows
         if self.is_split:
-            if not self._is_shuffled:
-                # Left to itself, Spark would be content with an earlier partitioning by the key alone.
-                rows = rows.repartition(*group)
             # One row per part of a hot key: up to about 16 per shuffle partition, whatever the size of the data.
             rows = rows.join(F.broadcast(self._carried_into_parts(columns)), _PART, "left")
         values = {}
         for name, running in columns.items():
             own = running.over(running.value, group, self.order, running.include_current)
             values[name] = running.combine(own, F.col("_carried")[name] if self.is_split else F.lit(None))
-        return replace(self, _rows=rows.withColumns(values).drop("_carried"), _is_shuffled=True)
+        return replace(self, _rows=rows.withColumns(values).drop("_carried"))
+
+    def _shuffled(self) -> "OrderedRows":
+        """Deal out the parts. Left to itself, Spark would be content with an earlier partitioning by the key alone.
+
+        Windows and totals share the shuffle only while both ask it for the same rows and columns. So the columns
+        pass through a generator, which neither pruning nor the filter on hot keys gets through.
+        """
+        group = [*self.keys, _PART]
+        others = F.struct(*self._rows.drop(*group).columns, F.col(_PART).isNotNull().alias(_IS_HOT))
+        rows = self._rows.repartition(*group).select(*group, F.inline(F.array(others)))
+        return replace(self, _rows=rows.select(*self._rows.columns, _IS_HOT), _is_shuffled=True)
 
     def _carried_into_parts(self, columns: dict[str, Running]) -> DataFrame:
         totals = (
-            self._rows.where(F.col(_PART).isNotNull())
+            self._rows.where(_IS_HOT)
             .groupBy(*self.keys, _PART)
             .agg(*[running.total(self.order).alias(f"_total_{name}") for name, running in columns.items()])
         )
