@@ -1,19 +1,35 @@
 """Properties of the physical plans that matter on large inputs."""
 
+import itertools
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import data_folder, deliver, settings
+from tests.support import at, data_folder, deliver, frame, settings, tuples
 from tillstream import schemas
 from tillstream.jobs.pageviews import queries as pageviews
+from tillstream.jobs.pageviews.ledger import merge_url_counters
 from tillstream.jobs.payments import queries as payments
 from tillstream.jobs.payments.screening import drop_blocked
 from tillstream.jobs.sales import queries as sales
+from tillstream.jobs.sales.addresses import join_within_batches
 from tillstream.jobs.sessions import queries as sessions
 from tillstream.jobs.topics import queries as topics
 from tillstream.operators.ordered import MIN_PART_ROWS
+from tillstream.operators.pairs import frequent_pairs
+from tillstream.plans import lineage
+from tillstream.sources.stored import AppendTable
 from tillstream.sources.tables import read_table, stream_files
 
 
+def final_plan(result):
+    """Run a query, and give the plan that adaptive execution ended up with."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().executedPlan().toString()
+
+
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(query):
@@ -45,6 +61,55 @@ def test_reports_use_only_equi_joins_and_stay_in_the_jvm(spark, plan_of, query):
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if step in plan]
 
 
+@pytest.mark.parametrize(
+    ("query", "table"), [(pageviews.page_visits, "page_views"), (sessions.session_common_endings, "user_events")]
+)
+def test_splitting_hot_keys_scans_the_input_no_more_often(spark, query, table):
+    many_tasks = {MIN_PART_ROWS: 4, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 64}
+    with settings(spark, many_tasks | {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(query(spark, data_folder("sf0.001")))
+    assert "_is_hot" in plan and plan.count(f"{table}.parquet") == 1
+
+
+def test_a_burst_of_one_users_sales_is_joined_by_many_tasks_without_copying_addresses(spark):
+    def rows(count, hot):
+        user = F.when(hot, "hot").otherwise(F.col("id").cast("string")).alias("user_id")
+        columns = [F.col("id").alias("seq"), F.lit(at(0)).alias("arrival_ts"), user]
+        return spark.range(count, numPartitions=16).select(*columns)
+
+    addresses = rows(1000, F.col("id") == 0).withColumn("street", F.lit("Elm Street"))
+    sold = rows(200_000, F.col("id") >= 1000).withColumn("amount", F.lit(1))
+    small = {"advisoryPartitionSizeInBytes": "16k", "skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    limits = {f"spark.sql.adaptive.{name}": size for name, size in small.items()}
+    with settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = join_within_batches(addresses, sold)
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("txn_seq"))
+        per_task = [count for _, count, _ in tuples(tasks)]
+        assert "Generate" not in final_plan(pairs)
+    assert sum(per_task) == 199_999 and max(per_task) < 30_000
+
+
+def test_candidate_pairs_are_never_written(spark, tmp_path, monkeypatch):
+    folders = (f"{tmp_path}/{number}" for number in itertools.count())
+    monkeypatch.setattr(lineage, "work_folder", lambda *_: next(folders))
+    members = spark.range(4 * 200).selectExpr("id % 4 AS basket", "id DIV 4 AS item")
+    assert frequent_pairs(members, min_count=3).count() == 200 * 199 // 2
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 4 * 200
+
+
+def test_processed_ids_are_read_once_for_all_increments(spark, output, monkeypatch):
+    labels, read = [], AppendTable.read
+
+    def recorded(table, label=None):
+        labels.append(label)
+        return read(table, label)
+
+    monkeypatch.setattr(AppendTable, "read", recorded)
+    views = [(day, at(day * 86_400), day, "user", "/home", at(0)) for day in range(3)]
+    counters = merge_url_counters(frame(spark, schemas.PAGE_VIEWS, views), output)
+    assert tuples(counters, "url", "view_count") == [("/home", 3)] and labels.count(None) == 1
+
+
 def test_a_message_is_parsed_once(plan_of):
     assert plan_of(topics.json_decode).count("from_json(ArrayType") == 1
 
