@@ -62,7 +62,8 @@ class MicroBatch:
     """What a job's handler gets at each trigger.
 
     ``label`` is unique among all runs and stays the same when the micro-batch is retried, so writes under it
-    happen once. ``is_last`` marks the micro-batch that completes a drained run.
+    happen once. ``is_last`` marks the micro-batch that completes a drained run, and ``has_rejects`` one in which
+    some row has a ``reason``.
 
     Times are epoch microseconds, or None. ``oldest`` and ``newest`` are those of the rows' ``arrival_ts``. With this
     micro-batch, a live job has read all that its sources held at ``wall_time``.
@@ -72,6 +73,7 @@ class MicroBatch:
     number: int
     label: str
     is_last: bool
+    has_rejects: bool
     oldest: int | None
     newest: int | None
     wall_time: int | None
@@ -253,11 +255,13 @@ def _handle_micro_batch(
         conf.set(_ADAPTIVE, "true")
         at_end.callback(rows.unpersist)
         arrival = F.unix_micros("arrival_ts") if "arrival_ts" in rows.columns else F.lit(None).cast("long")
+        rejected = F.count("reason") > 0 if "reason" in rows.columns else F.lit(False)
         # This reads every partition, as stateful operators require even if a retry finds nothing left to write.
-        figures = [F.count_if(F.isnull(_SIGNAL)), F.max(f"{_SIGNAL}.micros"), F.min(arrival), F.max(arrival)]
-        row_count, signalled, oldest, newest = rows.persist().agg(*figures).first()
+        figures = [F.count_if(F.isnull(_SIGNAL)), F.max(f"{_SIGNAL}.micros"), F.min(arrival), F.max(arrival), rejected]
+        row_count, signalled, oldest, newest, has_rejects = rows.persist().agg(*figures).first()
         is_last = signalled == END_OF_TIME
         if row_count or is_last or (signalled is not None and when_idle is not None and when_idle()):
             data, wall_time = rows.where(F.isnull(_SIGNAL)).drop(_SIGNAL), None if is_last else signalled
-            handle(MicroBatch(data, number, f"{run}-{number:010d}", is_last, oldest, newest, wall_time, at_end))
+            label = f"{run}-{number:010d}"
+            handle(MicroBatch(data, number, label, is_last, has_rejects, oldest, newest, wall_time, at_end))
             log.info("micro-batch %d is done: %d rows", number, row_count)

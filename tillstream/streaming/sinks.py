@@ -57,13 +57,10 @@ class Quarantine:
 
     def sift(self, batch: MicroBatch) -> DataFrame:
         """Store the micro-batch's rows that have a ``reason``, and return the others."""
-        batch.write_meanwhile(self._store_if_any, rejects(batch.rows))
+        if batch.has_rejects:
+            batch.write_meanwhile(self.table.append, rejects(batch.rows))
         return valid_records(batch.rows)
 
-    def _store_if_any(self, invalid: DataFrame, label: str) -> None:
-        if not invalid.isEmpty():
-            self.table.append(invalid, label)
-
 
 class PublishError(RuntimeError):
     """A batch of messages could not be published. A resumed job sends it again."""
