@@ -1,6 +1,6 @@
 """The session rules on hand-made rows."""
 
-from itertools import groupby
+from itertools import batched, groupby
 
 import pytest
 from pyspark.errors import PySparkException
@@ -43,6 +43,20 @@ def test_sessions_build_on_the_stored_event_and_idle_ones_stay_readable(spark, s
     assert tuples(tables.store.read()) == [(1, "kept", False), (2, "flagged", True), (3, "c", False), (4, "old", False)]
 
 
+def test_open_sessions_are_listed_without_the_old_events(spark, source, output, run, monkeypatch):
+    monkeypatch.setattr(streams, "SET_ASIDE_EVERY", 2)
+    events = [(1, "a", False), (2, "a", False), (2, "b", True), (3, "a", False), (1, "b", False)]
+    events += [(3, "b", True), (2, "c", False), (1, "c", False), (4, "a", True), (5, "held back", False)]
+    log = messages("user_event", [dict(zip(("id", "data", "isLast"), event)) for event in events], seconds_apart=2)
+    store = frame(spark, schemas.USER_EVENT_STORE, [(1, "kept", False)])
+    for part in batched(log, 2):
+        wait_for(streams.start_user_sessions(spark, deliver(source, schemas.TOPIC_MESSAGES, part), store, output, run))
+
+    listed = streams.SessionTables(spark, output).open_sessions()
+    assert as_lists(listed) == {(1, 1, False): ["c", "b", "a", "kept"], (2, 2, False): ["c"]}
+    assert len({path.rpartition("/")[0] for path in listed.inputFiles() if "/events/" in path}) == 1
+
+
 def test_the_backfill_nests_events_newest_first(spark, output):
     events = [(seq, at(0), 1, data, data == "b") for seq, data in enumerate("abcdefg")]
     store = frame(spark, schemas.USER_EVENT_STORE, [(1, "kept", False)])

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream import schemas
 from tillstream.functions.time import MINUTE, plus_seconds
 from tillstream.jobs.sessions import building
+from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ordered import OrderedRows, previous_row, running_sum
 from tillstream.operators.ranking import last_per_key
+from tillstream.plans.sizing import estimated_bytes
 from tillstream.sources.messages import USER_EVENT, USER_EVENT_TOPIC, decode
-from tillstream.sources.stored import AppendTable, KeyedTable
+from tillstream.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from tillstream.streaming.batches import WholeBatches
 from tillstream.streaming.run import BATCH_SECONDS, MicroBatch, StreamRun
 from tillstream.streaming.sinks import Quarantine
@@ -18,6 +20,8 @@ from tillstream.streaming.sinks import Quarantine
 _TIMED_SESSIONS = (
     "id bigint, session_no bigint, start_ts timestamp, end_ts timestamp, event_count bigint, outcome string"
 )
+# Every so many micro-batches, the session job sees whether to set the open sessions' events aside.
+SET_ASIDE_EVERY = 16
 
 
 class SessionTables:
@@ -30,21 +34,38 @@ class SessionTables:
         self.events = AppendTable(spark, f"{output}/events", building.NUMBERED_EVENTS)
         self.closed = AppendTable(spark, f"{output}/closed_sessions", building.HEADERS)
         self.latest = KeyedTable(spark, f"{output}/latest_sessions", building.HEADERS, ["id"])
+        self._open_events = SnapshotTable(spark, f"{output}/open_events", building.NUMBERED_EVENTS)
 
     def open_sessions(self) -> DataFrame:
-        """The elements of all sessions that are open after the latest batch, those of idle ids included."""
-        return self._elements(self._open_headers())
+        """The elements of all sessions that are open after the latest batch, those of idle ids included.
+
+        This reads the events that were last set aside as open and those since, however long the job has run.
+        """
+        # Taken in this order, the events cover the headers even if the job writes in between.
+        label = self._open_events.last_label()
+        earlier, headers = self._open_events.written_as(label), self._open_headers()
+        events = earlier.unionByName(self.events.read_after(label))
+        return building.session_elements(headers, events, self.initial_store.read())
 
     def all_sessions(self) -> DataFrame:
         """The elements of all sessions, closed or open."""
-        return self._elements(self.closed.read().unionByName(self._open_headers()))
+        headers = self.closed.read().unionByName(self._open_headers())
+        return building.session_elements(headers, self.events.read(), self.initial_store.read())
+
+    def set_open_events_aside(self, label: str) -> None:
+        """After the writes of ``label``, copy the events of the open sessions, if enough have come since last time.
+
+        Waiting for a quarter as much as has to be read keeps the work per event constant.
+        """
+        previous = self._open_events.last_label()
+        earlier, since = self._open_events.written_as(previous), self.events.read_after(previous)
+        if 4 * estimated_bytes(since) >= estimated_bytes(earlier) + self.latest.stored_bytes():
+            events, session = earlier.unionByName(since), ["id", "session_no"]
+            self._open_events.replace(join_splittable(events, self._open_headers(), session, "left_semi"), label)
 
     def _open_headers(self) -> DataFrame:
         return self.latest.read().where("NOT closed")
 
-    def _elements(self, headers: DataFrame) -> DataFrame:
-        return building.session_elements(headers, self.events.read(), self.initial_store.read())
-
 
 def start_user_sessions(
     spark: SparkSession,
@@ -64,15 +85,19 @@ def start_user_sessions(
 
     def gather(batch: MicroBatch) -> None:
         events = whole_batches.release(batch, quarantine.sift(batch)).rows
-        latest, stored = tables.latest.lookup(events, before=batch.label), tables.initial_store.lookup(events)
+        latest = batch.cache(tables.latest.lookup(events, before=batch.label))
+        stored = batch.cache(tables.initial_store.lookup(events))
         tables.events.append(building.number_events(events, stored, latest).rows, batch.label)
         headers = batch.cache(building.session_headers(tables.events.read(batch.label), latest.where("NOT closed")))
+        closed = headers.where("closed")
+        if any_closed := not closed.isEmpty():
+            batch.write_meanwhile(tables.store.upsert, building.store_changes(closed, stored))
         # In this order, a reader never finds a session without its events, or as both open and closed.
         tables.latest.upsert(last_per_key(headers, ["id"], ["session_no"]), batch.label)
-        closed = headers.where("closed")
-        if not closed.isEmpty():
-            batch.write_meanwhile(tables.closed.append, closed)
-            tables.store.upsert(building.store_changes(closed, stored), batch.label)
+        if any_closed:
+            tables.closed.append(closed, batch.label)
+        if (batch.number + 1) % SET_ASIDE_EVERY == 0:
+            tables.set_open_events_aside(batch.label)
 
     return whole_batches.start(decode(run.read_topics(spark, source, topic), {topic: USER_EVENT}), gather)
 

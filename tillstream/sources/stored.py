@@ -49,8 +49,8 @@ class _ParquetTable:
     def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
         return rows.write.partitionBy(self.partition_by)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
 
 class AppendTable(_ParquetTable):
@@ -73,6 +73,11 @@ class AppendTable(_ParquetTable):
         folder = self.folder if label is None else self.folder / f"batch={label}"
         return self._read(folder.path) if folder.exists() else no_rows(self.spark, self.schema)
 
+    def read_after(self, label: str | None) -> DataFrame:
+        """The rows of the writes whose labels sort after this one. The files of the others aren't even listed."""
+        paths = [f"{self.folder.path}/batch={later}" for later in self.labels() if label is None or later > label]
+        return self._read(*paths) if paths else no_rows(self.spark, self.schema)
+
 
 class _Version(NamedTuple):
     number: int
@@ -122,6 +127,11 @@ class SnapshotTable(_ParquetTable):
         versions = self._versions()
         return versions[-1].label if versions else None
 
+    def written_as(self, label: str | None) -> DataFrame:
+        """The rows that the write with this label stored, or none if there is no such write."""
+        versions = [version for version in self._versions() if version.label == label]
+        return self._read_version(versions[0]) if versions else no_rows(self.spark, self.schema)
+
     def _versions(self) -> list[_Version]:
         return [_Version.parse(name) for name in self.folder.names()]
 
@@ -208,6 +218,10 @@ class KeyedTable(SnapshotTable):
         """The keys whose row meets a condition, and maybe some whose earlier row did. Files are skipped by it."""
         return self._rows(self._live_versions(before)).where(condition).select(*self.keys)
 
+    def stored_bytes(self) -> int:
+        """About how much a reader of all rows has to read."""
+        return estimated_bytes(self._rows(self._live_versions(None)))
+
     def _key_hash(self) -> Column:
         return F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
 
