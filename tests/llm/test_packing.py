@@ -73,6 +73,12 @@ def test_configurations_beat_best_fit_decreasing_where_that_is_at_its_worst():
     assert sequences(0.2) == 900
 
 
+def test_the_room_left_by_rounding_up_is_used():
+    lengths = np.random.default_rng(0).lognormal(6.5, 1.1, 20_000).astype(int) % 2048 + 1
+    runs = plan_runs(Counter(lengths.tolist()), 2048, groups=64)
+    assert sum(run.sequences for run in runs) <= 1.001 * lengths.sum() / 2048
+
+
 def test_the_configuration_program_reaches_its_known_optimum():
     sizes, demand = np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211])
     configurations, bins = best_configurations(sizes, demand, 100, tolerance=1e-6)

@@ -5,8 +5,8 @@ Time" (1981). Sequences that hold the same lengths are planned together as one r
 at most two runs, so a plan's size is bounded by the capacity, however many pieces there are.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -33,18 +33,17 @@ def plan_runs(histogram: Mapping[int, int], capacity: int, groups: int = 384, sm
     1. Lengths above ``small_share`` of the capacity are sorted into ``groups`` groups of equally many pieces, and
        rounded up to their group's longest.
     2. The configuration program is solved for these few sizes, and its solution rounded down.
-    3. Actual pieces take the places of the rounded ones.
+    3. Actual pieces take the places of the rounded ones. Each place gets the longest piece left that fits, so the
+       room that rounding up leaves unused in one place goes to the next.
     4. The small pieces, and the few large ones that rounding down left over, go longest first into the sequence
        that they fill best.
     """
-    left, runs = Counter(histogram), []
-    if members := _group({length: n for length, n in left.items() if length > small_share * capacity}, groups):
-        sizes = np.array(list(members))
-        demand = np.array([sum(count for _, count in queue) for queue in members.values()])
-        for configuration, sequences in zip(*best_configurations(sizes, demand, capacity), strict=True):
-            parts = [Run(capacity, int(sequences))] if sequences >= 1 else []
-            for size in np.repeat(sizes, configuration):
-                parts = [filled for part in parts for filled in _substitute(part, members[size], left)]
+    left, runs = +Counter(histogram), []
+    if large := sorted(length for length in left if length > small_share * capacity):
+        for places, sequences in _rounded_plan(_round_up(large, left, groups), capacity):
+            parts = [Run(capacity, sequences)]
+            for done in range(1, len(places) + 1):
+                parts = [filled for part in parts for filled in _substitute(part, sum(places[done:]), large, left)]
             runs += [part for part in parts if part.contents]
     runs.sort()
     for length in sorted(left, reverse=True):
@@ -52,31 +51,42 @@ def plan_runs(histogram: Mapping[int, int], capacity: int, groups: int = 384, sm
     return runs
 
 
-def _group(histogram: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
-    """For each rounded size, the (length, count) that it stands for. Groups that round to one size are merged."""
-    cardinality = -(-sum(histogram.values()) // groups)
-    members: dict[int, deque[tuple[int, int]]] = {}
-    size = room = 0
-    for length, count in sorted(histogram.items(), reverse=True):
+def _round_up(lengths: list[int], counts: Mapping[int, int], groups: int) -> Counter:
+    """How many pieces each rounded size stands for. Groups that round to one size are merged."""
+    cardinality = -(-sum(counts[length] for length in lengths) // groups)
+    demand, size, room = Counter(), 0, 0
+    for length in reversed(lengths):
+        count = counts[length]
         while count:
             if not room:
                 size, room = length, cardinality
             taken = min(count, room)
-            members.setdefault(size, deque()).append((length, taken))
+            demand[size] += taken
             count, room = count - taken, room - taken
-    return members
+    return demand
 
 
-def _substitute(run: Run, members: deque[tuple[int, int]], left: Counter) -> Iterator[Run]:
-    """Give each sequence of the run one of a group's pieces, as long as the group has any."""
+def _rounded_plan(demand: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """Each configuration's rounded sizes and its whole number of sequences, those with the longest sizes first."""
+    sizes = np.array(list(demand))
+    configurations, sequences = best_configurations(sizes, np.array(list(demand.values())), capacity)
+    plan = [(np.repeat(sizes, row).tolist(), int(n)) for row, n in zip(configurations, sequences, strict=True)]
+    return sorted([(places, n) for places, n in plan if n], reverse=True)
+
+
+def _substitute(run: Run, reserved: int, large: list[int], left: Counter) -> Iterator[Run]:
+    """Give each sequence of the run the longest of the sorted ``large`` lengths that leaves ``reserved`` tokens free.
+
+    A piece longer than its place's group frees a larger place elsewhere, so no piece loses its place by this.
+    """
     waiting = run.sequences
-    while waiting and members:
-        length, count = members.popleft()
-        taken = min(count, waiting)
-        if taken < count:
-            members.appendleft((length, count - taken))
+    while waiting and (fitting := bisect_right(large, run.free - reserved)):
+        length = large[fitting - 1]
+        taken = min(left[length], waiting)
         left[length] -= taken
         waiting -= taken
+        if not left[length]:
+            del large[fitting - 1]
         yield run.adding(taken, length, 1)
     if waiting:
         yield run._replace(sequences=waiting)
