@@ -35,15 +35,23 @@ _FURNITURE = frozenset(
     "newsletter subscribe signup ad ads advert adverts advertisement sponsor sponsored promo share sharing social "
     "related recommended comment comments reply replies discussion".split()
 )
+# Classes that tell an element's state or surroundings, such as has-comments, and not what it is.
+_STATE_CLASS = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|[\w-]+[-_](?:enabled|disabled)\b)")
+# The word that a name shares with those of its element's other parts, unless it is that of a grid's columns.
+_FAMILY = re.compile(r"(?!(?:col|column|span|grid|cell)[-_])[a-z]+(?=[-_])|")
 
 
 class Place(NamedTuple):
-    """All elements of a page that have one path. ``role`` is furniture, header, article, main or empty."""
+    """All elements of a page that have one path.
+
+    ``role`` is furniture, header, article, main or empty. ``family`` is the first word of a name such as story-intro.
+    """
 
     token: int
     parent: int
     tag: str
     role: str
+    family: str = ""
 
 
 class Block(NamedTuple):
@@ -113,7 +121,8 @@ class _OpenElements:
         # Only their order tells apart the columns of a table and the nameless areas at the top of a page.
         if not name and (tag == "td" or (tag == "div" and len(self._stack) <= 2 and HEADINGS.isdisjoint(children))):
             name = "" if parent.role else str(children[tag])
-        self._stack.append((Place(_token(parent.token, f"<{tag} {role} {name}"), parent.token, tag, role), {}))
+        token = _token(parent.token, f"<{tag} {role} {name}")
+        self._stack.append((Place(token, parent.token, tag, role, name and _FAMILY.match(name)[0]), {}))
         self._depths[tag] += 1
         return self.innermost
 
@@ -128,7 +137,7 @@ def _name(attributes: str) -> str:
     if not attributes:
         return ""
     names = {key.lower(): value.lstrip("\"'") for key, value in _NAMES.findall(attributes)}
-    classes = " ".join(names.get("class", "").split()[:2])
+    classes = " ".join(_STATE_CLASS.sub("", names.get("class", "")).split()[:2])
     return re.sub("[-_][0-9]{3,}", "", classes) or re.sub("[-_][0-9]+", "", names.get("id", ""))
 
 
@@ -139,7 +148,7 @@ def _role(tag: str, attributes: str) -> str:
             return "furniture"
         # A heading's id and an article's further classes come from what it is about.
         values = [value for key, value in _NAMES.findall(attributes) if tag not in HEADINGS or key.lower() != "id"]
-        names = _name(attributes) if tag in ("article", "main") else " ".join(values)
+        names = _name(attributes) if tag in ("article", "main") else _STATE_CLASS.sub("", " ".join(values))
         words.update(word.lower() for word in re.findall("[A-Z]*[a-z0-9]+|[A-Z]+", names))
     if not _FURNITURE.isdisjoint(word.rstrip("0123456789") for word in words):
         return "furniture"

@@ -1,8 +1,9 @@
 """Choosing, among the slots that a host's template leaves open, those that hold a page's article."""
 
 import math
+import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,8 +12,17 @@ from tillstream.llm.page_outline import HEADINGS, PROSE, ROOT, Block, Place
 # How much more an area's text counts where the markup says that it is the content, and right below the headline.
 _ROLE_WEIGHTS = {"article": 100, "main": 10}
 _HEADLINE_WEIGHT = 4
+_SUBHEADINGS = HEADINGS - {"h1"}
 # Between headline and body, a shorter text is a byline or a date.
 _LEAD_CHARS = 80
+# Headings above other people's texts, and the labels of adverts.
+_FOREIGN_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? |user )?(?:comments|kommentare|commentaires|comentarios)|1 comment"
+    r"|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored|anzeige|publicité|publicidad", re.IGNORECASE)
 
 
 class Slot(NamedTuple):
@@ -35,18 +45,19 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
     """The article's blocks, joined by line breaks.
 
     The article is the area whose slots bring the most new text, together with its headline. Within it, the
-    template's fixed texts go, and so do furniture, lists of links and boxes that rotate through a few texts.
-    Places that the template doesn't know are judged by what they hold on this page.
+    template's fixed texts go, and so do furniture, comments, lists of links and boxes that rotate through a few
+    texts. Places that the template doesn't know are judged by what they hold on this page.
     """
     places = {block.place.token: block.place for block in blocks}
     slots = _own_slots(blocks) | {token: template.slots[token] for token in places if token in template.slots}
     roles = _inherited_roles(places, slots)
     texts = [block for block in blocks if block.text and _may_be_content(block, roles[block.place.token])]
+    texts = list(_without_foreign_sections(texts, places))
     if not texts:
         return ""
     areas = _areas(places, slots)
     body = _richest_area(texts, template.fixed, areas, slots, roles)
-    region = _region(body, places)
+    region = _region(body, places, slots, areas) - _record_lists(texts, body, template.fixed, places, slots, areas)
 
     def variety(tokens: set[int]) -> float:
         return sum(slots[token].new_chars for token in tokens) / max(1, sum(slots[token].chars for token in tokens))
@@ -59,10 +70,15 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
         rotates = areas[token] != body and 2 * variety({token}) < usual_variety
         return tag in HEADINGS or not (is_link or rotates)
 
-    first = next(i for i, block in enumerate(texts) if block.place.token in region)
-    article = [block for block in texts if block.place.token in region and is_prose(block)]
+    inside = [block for block in texts if block.place.token in region]
+    article = [block for block in inside if is_prose(block)]
+    # Where nothing else stays of a box, its heading goes too.
+    emptied = {areas[block.place.token] for block in inside if not is_prose(block)} - {body}
+    emptied -= _with_ancestors([block.place.token for block in article if block.place.tag not in _SUBHEADINGS], places)
+    article = [block for block in article if areas[block.place.token] not in emptied]
     if not any(block.place.tag == "h1" for block in article):
-        article = _opening([block for block in texts[:first] if block.token not in template.fixed]) + article
+        above = [block for block in texts[: texts.index(inside[0])] if block.token not in template.fixed]
+        article = _opening(above, places[body].parent) + article
     fixed_chars = sum(len(block.text) for block in article if block.token in template.fixed)
     # Where most of the article is the same on all pages, they are copies of it, and it is no part of a template.
     if 2 * fixed_chars <= sum(slots[token].chars for token in region):
@@ -97,7 +113,26 @@ def _inherited_roles(places: Mapping[int, Place], slots: Mapping[int, Slot]) ->
 
 
 def _may_be_content(block: Block, roles: frozenset[str]) -> bool:
-    return "furniture" not in roles and ("header" not in roles or block.place.tag in HEADINGS)
+    if "furniture" in roles or _ADVERT_LABEL.fullmatch(block.text):
+        return False
+    return "header" not in roles or block.place.tag in HEADINGS
+
+
+def _without_foreign_sections(texts: list[Block], places: Mapping[int, Place]) -> Iterator[Block]:
+    """The texts but for those from a heading such as "3 comments" to the next of its rank, or to its area's end."""
+    heading, section = ROOT, set()
+    for block in texts:
+        place = block.place
+        if place.tag in _SUBHEADINGS and _FOREIGN_HEADING.fullmatch(block.text):
+            heading, section = place, {place.parent}
+        elif not section or place == heading or (place.tag in HEADINGS and place.tag < heading.tag):
+            section = set()
+        elif ROOT.token in (path := _with_ancestors([place.token], places, below=section)):
+            section = set()
+        else:
+            section |= path
+        if not section:
+            yield block
 
 
 def _areas(places: Mapping[int, Place], slots: Mapping[int, Slot]) -> dict[int, int]:
@@ -133,22 +168,63 @@ def _richest_area(
     return max(dict.fromkeys(areas[block.place.token] for block in texts), key=weight)
 
 
-def _opening(above: list[Block]) -> list[Block]:
-    """Of the blocks above an article's body, its headline and the lead paragraphs."""
-    titles = [i for i, block in enumerate(above) if block.place.tag == "h1"]
+def _opening(above: list[Block], wrapper: int) -> list[Block]:
+    """Of the blocks above an article's body, which lies in ``wrapper``, its headline and the lead paragraphs."""
+    headings = {i: block.place for i, block in enumerate(above) if block.place.tag in HEADINGS}
+    titles = [i for i, place in headings.items() if place.tag == "h1"]
+    titles = titles or [i for i, place in headings.items() if place.parent == wrapper or i == len(above) - 1]
     if not titles:
-        return [block for block in above[-1:] if block.place.tag in HEADINGS]
+        return []
     headline, *between = above[titles[-1] :]
     return [headline, *[block for block in between if len(block.text) - block.link_chars >= _LEAD_CHARS]]
 
 
-def _region(body: int, places: Mapping[int, Place]) -> set[int]:
-    """The places of the article element around an area, or of the area itself. Nested articles are others' texts."""
+def _region(body: int, places: Mapping[int, Place], slots: Mapping[int, Slot], areas: Mapping[int, int]) -> set[int]:
+    """The places of the article element around an area, or of the area and its like. Nested articles are others'."""
     top = body
     while top in places and places[top].tag != "article":
         top = places[top].parent
-    region = {top if top in places else body}
+    region = {top} if top in places else {body, *_further_parts(places[body], places, slots, areas)}
     for token, place in places.items():
         if place.parent in region and place.tag != "article":
             region.add(token)
     return region
+
+
+def _further_parts(
+    body: Place, places: Mapping[int, Place], slots: Mapping[int, Slot], areas: Mapping[int, int]
+) -> set[int]:
+    """The areas of the body's family that lie with it below one headline, and have paragraphs of running text."""
+    below_headline = any(place.tag == "h1" and areas[token] == body.parent for token, place in places.items())
+    if not (body.family and below_headline):
+        return set()
+    paragraphs = [token for token, place in places.items() if place.tag == "p"]
+    running = {areas[token] for token in paragraphs if slots[token].new_chars >= _LEAD_CHARS * slots[token].elements}
+    return {area for area in running if (places[area].parent, places[area].family) == (body.parent, body.family)}
+
+
+def _record_lists(
+    texts: list[Block],
+    body: int,
+    fixed: frozenset[int],
+    places: Mapping[int, Place],
+    slots: Mapping[int, Slot],
+    areas: Mapping[int, int],
+) -> set[int]:
+    """The places of boxes beside the body in which the template repeats a record, such as a comment, below a title."""
+    titled = {block.place.parent for block in texts if block.place.tag in _SUBHEADINGS and block.token in fixed}
+    repeating = _with_ancestors([places[area].parent for area in areas.values() if slots[area].elements > 1], places)
+    boxes = {box for box in titled & repeating if areas[box] == box} - _with_ancestors([body], places)
+    for token, place in places.items():
+        if place.parent in boxes:
+            boxes.add(token)
+    return boxes
+
+
+def _with_ancestors(tokens: Iterable[int], places: Mapping[int, Place], below: Container[int] = ()) -> set[int]:
+    found = set()
+    for token in tokens:
+        while token in places and token not in found and token not in below:
+            found.add(token)
+            token = places[token].parent
+    return found
