@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.alignment import MATCH, local_alignment_scores
 from tillstream.llm.batches import small_batches
 from tillstream.llm.columns import record, text_or_empty
-from tillstream.llm.hash_filter import broadcast_filter, passing
+from tillstream.llm.hash_filter import broadcast_filter, may_be_in, passing
 from tillstream.llm.word_hashes import WordHasher, ngram_hashes
 from tillstream.operators.lookup import join_splittable
 from tillstream.plans.lineage import Iterations, materialize
@@ -58,10 +58,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with all their columns."""
+    """The rows in which ``find_contamination`` finds nothing, with all their columns. Only suspects are shuffled."""
     found = _matches(docs, benchmark, matching).select("document")
-    rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
-    return rows.join(found, "document", "left_anti").select("row.*")
+    rows, suspect = docs.select(_document().alias("document"), F.struct("*").alias("row")), may_be_in(found)
+    return rows.where(~suspect).union(rows.where(suspect).join(found, "document", "left_anti")).select("row.*")
 
 
 def _document() -> Column:

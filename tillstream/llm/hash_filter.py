@@ -1,12 +1,34 @@
 """A bitmap of bounded size by which tasks skip hashes that can't find a partner in a join."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # At most 2**21 words of 64 bits, which is 16 MB.
 _MAX_INDEX_BITS = 21
+# With more hashes than this, the largest filter lets most others pass too.
+_MOST_HASHES_TO_SCREEN = 2**26
+
+
+def may_be_in(listed: DataFrame) -> Column:
+    """A condition on the columns of ``listed``, which is read twice. It holds for its rows and for few others.
+
+    Rows that fail it needn't be shuffled to a join with the list. If that is too long to tell, no row fails.
+    """
+    count, key = listed.count(), F.xxhash64(*listed.columns)
+    if not 0 < count <= _MOST_HASHES_TO_SCREEN:
+        return F.lit(count > 0)
+    words = broadcast_filter(listed.select(key), count)
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        found = np.zeros(len(hashes), bool)
+        found[passing(words.value, hashes.to_numpy())] = True
+        return pa.array(found)
+
+    return passes(key)
 
 
 def broadcast_filter(hashes: DataFrame, count: int) -> Broadcast:

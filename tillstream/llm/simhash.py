@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.bit_planes import bits_of, first_connected
 from tillstream.llm.columns import named, record, text_or_empty
+from tillstream.llm.hash_filter import may_be_in
 from tillstream.operators.graph import connected_components
 from tillstream.operators.lookup import join_splittable
 from tillstream.plans.lineage import Iterations, materialize
@@ -60,15 +61,23 @@ def drop_near_duplicates(
     """Of each group of ``near_duplicate_groups``, the one row with the least ``doc_id``, with all its columns.
 
     Rows with the same ``doc_id``, or with none, are told apart by their contents, and still only one stays.
+
+    Two filters of bounded size settle most rows where they lie: one of the rows that go, and one of the rows that
+    stay although they pass the first. Only the texts that pass both are shuffled to an exact join.
     """
     groups = _with_leaders(docs, shingle_words, radius, key_parts, bucket_rows)
     # As plain columns, the keys let the window and the join share one shuffle of the texts.
     keys = {"id_hash": F.xxhash64("identity.doc_id"), "text_hash": F.col("identity.text_hash")}
-    leaders = groups.where(F.col("identity") == F.col("leader")).withColumns(keys)
+    leads, repeated = F.bool_or(F.col("identity") == F.col("leader")), F.count("*") > 1
+    fates = materialize(groups.withColumns(keys).groupBy(*keys).agg(leads.alias("leads"), repeated.alias("repeated")))
+    may_go = may_be_in(fates.where("repeated OR NOT leads").select(*keys))
+    leaders = fates.where(F.col("leads") & may_go).select(*keys)
+
     rest = F.to_json(F.struct(F.isnull("text"), *map(named, docs.drop("text").columns)))
     rows = docs.select(_identity().alias("identity"), rest.alias("rest"), F.struct("*").alias("row")).withColumns(keys)
     copy = F.row_number().over(Window.partitionBy(*keys).orderBy("rest"))
-    return rows.withColumn("copy", copy).where("copy = 1").join(leaders, list(keys), "left_semi").select("row.*")
+    firsts = rows.where(may_go & may_be_in(leaders)).withColumn("copy", copy).where("copy = 1")
+    return rows.where(~may_go).select("row.*").union(firsts.join(leaders, list(keys), "left_semi").select("row.*"))
 
 
 def link_fingerprints(
