@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from functools import lru_cache
 from typing import NamedTuple
 
 import xxhash
@@ -39,6 +40,8 @@ _FURNITURE = frozenset(
 _STATE_CLASS = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|[\w-]+[-_](?:enabled|disabled)\b)")
 # The word that a name shares with those of its element's other parts, unless it is that of a grid's columns.
 _FAMILY = re.compile(r"(?!(?:col|column|span|grid|cell)[-_])[a-z]+(?=[-_])|")
+# Pages are made of the same few elements over and over.
+_REMEMBERED_ELEMENTS = 4096
 
 
 class Place(NamedTuple):
@@ -121,8 +124,7 @@ class _OpenElements:
         # Only their order tells apart the columns of a table and the nameless areas at the top of a page.
         if not name and (tag == "td" or (tag == "div" and len(self._stack) <= 2 and HEADINGS.isdisjoint(children))):
             name = "" if parent.role else str(children[tag])
-        token = _token(parent.token, f"<{tag} {role} {name}")
-        self._stack.append((Place(token, parent.token, tag, role, name and _FAMILY.match(name)[0]), {}))
+        self._stack.append((_place(parent.token, tag, role, name), {}))
         self._depths[tag] += 1
         return self.innermost
 
@@ -142,18 +144,27 @@ def _name(attributes: str) -> str:
 
 
 def _role(tag: str, attributes: str) -> str:
-    words = {tag}
-    if attributes:
-        if _HIDDEN.search(attributes):
-            return "furniture"
-        # A heading's id and an article's further classes come from what it is about.
-        values = [value for key, value in _NAMES.findall(attributes) if tag not in HEADINGS or key.lower() != "id"]
-        names = _name(attributes) if tag in ("article", "main") else _STATE_CLASS.sub("", " ".join(values))
-        words.update(word.lower() for word in re.findall("[A-Z]*[a-z0-9]+|[A-Z]+", names))
+    if not attributes:
+        return _role_by_names(tag, "")
+    if _HIDDEN.search(attributes):
+        return "furniture"
+    # A heading's id and an article's further classes come from what it is about.
+    values = [value for key, value in _NAMES.findall(attributes) if tag not in HEADINGS or key.lower() != "id"]
+    return _role_by_names(tag, _name(attributes) if tag in ("article", "main") else " ".join(values))
+
+
+@lru_cache(_REMEMBERED_ELEMENTS)
+def _role_by_names(tag: str, names: str) -> str:
+    words = {tag, *map(str.lower, re.findall("[A-Z]*[a-z0-9]+|[A-Z]+", _STATE_CLASS.sub("", names)))}
     if not _FURNITURE.isdisjoint(word.rstrip("0123456789") for word in words):
         return "furniture"
     return "header" if "header" in words else tag if tag in ("article", "main") else ""
 
 
+@lru_cache(_REMEMBERED_ELEMENTS)
+def _place(parent: int, tag: str, role: str, name: str) -> Place:
+    return Place(_token(parent, f"<{tag} {role} {name}"), parent, tag, role, _FAMILY.match(name)[0])
+
+
 def _token(parent: int, step: str) -> int:
     return xxhash.xxh64_intdigest(step.encode(errors="replace"), parent) >> 1

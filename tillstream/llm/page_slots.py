@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -87,7 +87,7 @@ def main_text(blocks: list[Block], template: Template = Template()) -> str:
 
 
 def _own_slots(blocks: list[Block]) -> dict[int, Slot]:
-    elements, chars, links = Counter(), Counter(), Counter()
+    elements, chars, links = defaultdict(int), defaultdict(int), defaultdict(int)
     for place, text, link_chars in blocks:
         elements[place.token] += not text
         chars[place.token] += len(text)
