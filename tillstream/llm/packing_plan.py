@@ -37,6 +37,9 @@ def plan_runs(histogram: Mapping[int, int], capacity: int, groups: int = 384, sm
        room that rounding up leaves unused in one place goes to the next.
     4. The small pieces, and the few large ones that rounding down left over, go longest first into the sequence
        that they fill best.
+
+    The program's cost rises steeply with the large pieces that fit into a sequence: a ``small_share`` of 1/4 takes
+    seconds, and one of 1/8 ten times as long or more.
     """
     left, runs = +Counter(histogram), []
     if large := sorted(length for length in left if length > small_share * capacity):
