@@ -1,11 +1,13 @@
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, words
 from tests.support import data_folder, frame, tuples
+from tests.support import settings as spark_settings
 from tillstream.llm import queries
 from tillstream.llm.alignment import local_alignment_scores
 from tillstream.llm.decontamination import drop_contaminated, find_contamination
@@ -75,6 +77,26 @@ def test_mass_copies_common_words_and_shared_formulas(spark):
     assert found == [(0, 40), *[(doc_id, item_id) for doc_id in range(2, 302) for item_id in (None, 0)]]
 
 
+@pytest.mark.parametrize("sharing, broadcast_bytes", [(21, 10_000_000), (100, -1)])
+def test_a_passage_leaks_every_item_that_shares_it(spark, sharing, broadcast_bytes):
+    # A reading text, its questions and its edited copy, all made up for the test.
+    passage = words(100, 1)
+    items = [[*passage, *words(10, 100 + i)] for i in range(sharing)]
+    edited = ["other" if i % 10 == 9 else word for i, word in enumerate(passage)]
+    leaks = [f"{prose(20, 2)} {' '.join(copy)}" for copy in (passage, edited)]
+    docs = documents(spark, [*leaks, *[prose(500, seed) for seed in range(300, 320)]])
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = tuples(find_contamination(docs, benchmark), "doc_id", "item_id", "score")
+        kept = tuples(drop_contaminated(docs, benchmark), "doc_id")
+    assert found == [
+        (doc_id, item_id, plain_alignment(item, plain_words(text)))
+        for doc_id, text in enumerate(leaks)
+        for item_id, item in enumerate(items)
+    ]
+    assert kept == [(doc_id,) for doc_id in range(2, 22)]
+
+
 def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark):
     item, clean = prose(30, 1), prose(30, 2)
     rows = [(1, item, "x"), (1, clean, "x"), (1, clean, "x"), (None, item, "y"), (None, None, "y")]

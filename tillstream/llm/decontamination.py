@@ -18,12 +18,14 @@ from tillstream.llm.batches import small_batches
 from tillstream.llm.columns import record, text_or_empty
 from tillstream.llm.hash_filter import broadcast_filter, may_be_in, passing
 from tillstream.llm.word_hashes import WordHasher, ngram_hashes
-from tillstream.operators.lookup import join_splittable
+from tillstream.operators.lookup import SALT, join_splittable
 from tillstream.plans.lineage import Iterations, materialize
 
 _HASHES = pa.list_(pa.int64())
 _HITS = pa.list_(pa.struct({"seed": pa.int64(), "at": pa.int32()}))
 _SEEDS_OF_LAST_RESORT = 2
+# A seed's items are dealt over as many join keys as it takes for each to have about this many.
+_ITEMS_PER_SALT = 32
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,8 @@ class Matching:
 
     shortest_seed: int = 3
     longest_seed: int = 6
-    # An n-gram is rare if its words' frequencies in the corpus give it a chance below 2**-seed_bits per position,
-    # and if it isn't a formula that more than max_items_per_seed different items use.
+    # An n-gram is rare if its words' frequencies in the corpus give it a chance below 2**-seed_bits per position.
     seed_bits: float = 28.0
-    max_items_per_seed: int = 20
     # A copy's alignment is worth this share of an exact copy's and at least min_words, or else sure_words.
     min_similarity: float = 0.45
     min_words: int = 8
@@ -108,8 +108,9 @@ def _word_counts(texts: DataFrame, items: DataFrame, item_words: int) -> DataFra
 def _rare_seeds(items: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
     """For each ``item`` and ``position``, the shortest rare n-gram that starts there as its ``seed``.
 
-    Rarity follows from single words, so an item that has leaked a million times keeps its seeds. An item's rarest
-    n-grams are seeds in any case, so that one made of common words alone is found too.
+    Rarity follows from single words, so an item keeps its seeds if it has leaked a million times, and however many
+    other items have them; that only sets a seed's number of ``salts``. An item's rarest and its least shared n-grams
+    are seeds in any case, so that one made of common words alone is found too.
     """
     (corpus_words,) = counts.where("word IS NULL").agg(F.sum("count")).first()
     bits = F.log2(F.lit((corpus_words or 0) + 1) / (F.coalesce("count", F.lit(0)) + 1))
@@ -123,11 +124,13 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, matching: Matching) -> Data
     schema = "item long, size long, position long, seed long, bits double"
     found = rated.toDF("item", "words").mapInArrow(ngrams, schema)
     sharing = found.groupBy("seed").agg(F.count_distinct("item").alias("items"))
-    rarest = F.row_number().over(Window.partitionBy("item").orderBy("items", F.desc("bits"), "position"))
-    rare = (F.col("bits") >= matching.seed_bits) & (F.col("items") <= matching.max_items_per_seed)
-    ranked = join_splittable(found, sharing, ["seed"]).withColumn("rank", rarest)
-    usable = ranked.where(rare | (F.col("rank") <= _SEEDS_OF_LAST_RESORT))
-    return usable.groupBy("item", "size", "position").agg(F.min(F.struct("bits", "seed"))["seed"].alias("seed"))
+    rarest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("bits"), "position"))
+    least_shared = F.row_number().over(Window.partitionBy("item").orderBy("items", F.desc("bits"), "position"))
+    ranked = join_splittable(found, sharing, ["seed"]).withColumn("rank", F.least(rarest, least_shared))
+    usable = ranked.where((F.col("bits") >= matching.seed_bits) | (F.col("rank") <= _SEEDS_OF_LAST_RESORT))
+    shortest = F.min(F.struct("bits", "seed", F.ceil(F.col("items") / _ITEMS_PER_SALT).alias("salts")))
+    chosen = usable.groupBy("item", "size", "position").agg(shortest.alias("ngram"))
+    return chosen.select("item", "size", "position", "ngram.seed", "ngram.salts")
 
 
 def _ngrams(items: pa.Array, rated: pa.ListArray, matching: Matching) -> Iterator[pa.RecordBatch]:
@@ -174,7 +177,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, seed_count: int, reach: int, m
 
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``document`` and ``item`` that share seeds, with the ``window`` of words in which the copy would lie."""
-    hits = passages.select("document", "section", F.inline("hits")).join(seeds, "seed")
+    hits = _with_items(passages.select("document", "section", F.inline("hits")), seeds)
     # Each hit says where the item would begin. Hits that roughly agree on that are aligned in one go.
     begin, size = F.col("at") - F.col("position"), F.col("size")
     places = hits.groupBy("document", "section", "item", "size", F.floor(begin / size).alias("band")).agg(
@@ -186,6 +189,14 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     return located.select("document", "item", window.alias("window"))
 
 
+def _with_items(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each hit with every item that has its seed. The join is salted, so a widely shared seed isn't one task's work."""
+    counted = join_splittable(hits, seeds.select("seed", "salts").distinct(), ["seed"])
+    repeated = counted.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    salted = seeds.withColumn(SALT, F.pmod("item", "salts"))
+    return repeated.drop("salts").join(salted.drop("salts"), ["seed", SALT]).drop(SALT)
+
+
 def _words(texts: pa.Array) -> pa.Array:
     words, bounds = WordHasher()(texts.to_pylist())
     return pa.ListArray.from_arrays(bounds.astype(np.int32), words)
