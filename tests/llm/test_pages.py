@@ -78,6 +78,28 @@ def test_the_template_tells_the_article_from_unlabelled_furniture(spark, broadca
     assert found == [(0, articles[0]), *enumerate(articles)]
 
 
+def test_a_minority_layout_keeps_its_template_on_a_large_host(spark):
+    others = [(f"<article><p>{prose(20, i)}</article>", prose(20, i)) for i in range(2000)]
+    pages, articles = zip(*map(unlabelled_page, range(1, 31)), *others)
+    rows = [(i, f"http://example.com/{i}", page) for i, page in enumerate(pages)]
+    assert tuples(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text") == list(enumerate(articles))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10_000_000, -1])
+def test_a_host_keeps_all_of_many_layouts_in_rows_no_larger_than_a_page(spark, broadcast_bytes):
+    site = [unlabelled_page(number) for number in range(1, 31)]
+    sections = [(page.replace("<div class=", f"<div class=s{i}"), text) for i in range(80) for page, text in site]
+    cases = [("http://a.example.com", page, text) for page, text in sections]
+    cases += [("http://b.example.com", page, text) for page, text in site]
+    cases += [cases[0], ("http://a.example.com", None, ""), (None, "<p>No address", "No address")]
+    pages = frame(spark, PAGES, [(i, url, page) for i, (url, page, _) in enumerate(cases)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        found = tuples(extract_main_text(pages), "page_id", "text")
+    assert found == [(i, text) for i, (_, _, text) in enumerate(cases)]
+    (largest,) = deduce_templates(pages).selectExpr("max(size(template))").first()
+    assert largest <= max(len(outline(page)) for page, _ in site)
+
+
 def test_classes_nest_and_those_out_of_order_are_left_out(spark):
     def page(number: int) -> str:
         pair = ["<h2>x{number}</h2>", "<h3>y{number}</h3>"][:: 1 if number % 4 else -1] if number % 2 == 0 else []

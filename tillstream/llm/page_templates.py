@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm.batches import small_batches
 from tillstream.llm.columns import let, text_or_empty
-from tillstream.llm.page_outline import ROOT, outline
+from tillstream.llm.page_outline import outline
 from tillstream.llm.page_slots import Slot, Template, main_text
-from tillstream.operators.lookup import join_lookup
+from tillstream.operators.lookup import join_lookup, join_splittable
 from tillstream.plans.lineage import Iterations, materialize
 
 # A row for each distinct token of a page.
@@ -30,43 +30,44 @@ _OCCURRENCES = pa.schema(
 _NEARLY_ALL = 0.9
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.02) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 4, *, row_tokens: int = 1000) -> DataFrame:
     """Each row's ``page_id`` and ``url``, and as ``text`` the article in its whole ``html``, a line for each block.
 
     See ``deduce_templates`` for the parameters. A page whose host has no template, or whose URL is null, is judged
     by its own markup. A null page or one without an article gives the empty text. Every row gives one row, repeated
     ones too, and other columns are ignored.
     """
-    templates = deduce_templates(pages, min_pages, min_share)
-    rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"), _host())
+    templates = deduce_templates(pages, min_pages, row_tokens=row_tokens)
+    rows = pages.select(F.col("page_id").cast("long"), "url", _host(), _page(), text_or_empty("html").alias("html"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known, texts = {}, []
-            for host, tokens, page in zip(batch["host"].to_pylist(), batch["template"], batch["html"], strict=True):
-                if host not in known:
-                    known[host] = _as_template(tokens.as_py() or [])
-                texts.append(main_text(outline(page.as_py()), known[host]))
+            keys = zip(batch["host"].to_pylist(), batch["page"].to_pylist(), strict=True)
+            for key, tokens, markup in zip(keys, batch["template"], batch["html"], strict=True):
+                if key not in known:
+                    known[key] = _as_template(tokens.as_py() or [])
+                texts.append(main_text(outline(markup.as_py()), known[key]))
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, batch["html"].type))
 
-    return join_lookup(rows, templates, "host").mapInArrow(extract, "page_id long, url string, text string")
+    return _with_templates(rows, templates).mapInArrow(extract, "page_id long, url string, text string")
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.02) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = 4, *, row_tokens: int = 1000) -> DataFrame:
     """The ``template`` of each ``host`` (a hash of its name), as an array of tokens.
 
     A token has its equivalence ``class`` and the ``parent_class`` in which that is nested. It is a ``fixed`` text,
-    or an element with the figures of its ``slot``. A class must be on ``min_pages`` and on ``min_share`` of the
-    host's pages, so a template has at most 1 / ``min_share`` times as many tokens as the average page.
+    or an element with the figures of its ``slot``. A class must be on ``min_pages`` pages, however large the host.
+
+    A template of up to ``row_tokens`` tokens is one row with a null ``page``. A larger one has a row for each ``page``
+    (a hash of its markup) with the tokens on that page, so no row grows with the number of a host's layouts.
     """
     with Iterations() as stored:
-        hosted = pages.select(_host(), F.xxhash64("html").alias("page"), "html").dropna()
+        hosted = pages.select(_host(), _page(), "html").dropna()
         occurrences = stored.keep(hosted.mapInArrow(_occurrences, from_arrow_schema(_OCCURRENCES)))
         tokens = stored.keep(_with_classes(occurrences))
 
-        hosts = tokens.where(F.col("token") == ROOT.token).select("host", F.col("pages").alias("host_pages"))
-        frequent = tokens.where(F.col("pages") >= min_pages).join(hosts, "host")
-        frequent = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
+        frequent = tokens.where(F.col("pages") >= min_pages)
         # Texts that go together without any markup of their own are copied articles, not parts of a template.
         with_markup = frequent.where("chars = 0").select("host", "class")
         frequent = stored.keep(frequent.join(with_markup, ["host", "class"], "left_semi"))
@@ -76,7 +77,30 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         per_page = [F.col("occurrences"), *[F.coalesce(f"slot_{name}", F.lit(0)) for name in Slot._fields[1:]]]
         slot = F.struct(*[(value / F.col("pages")).alias(name) for name, value in zip(Slot._fields, per_page)])
         entry = F.struct("token", "class", "parent_class", (F.col("chars") > 0).alias("fixed"), slot.alias("slot"))
-        return materialize(members.groupBy("host").agg(F.sort_array(F.collect_list(entry)).alias("template")))
+        entries = stored.keep(members.select("host", "token", entry.alias("entry")))
+        large = stored.keep(entries.groupBy("host").count().where(F.col("count") > row_tokens).select("host"))
+        return materialize(_template_rows(entries, occurrences, large))
+
+
+def _template_rows(entries: DataFrame, occurrences: DataFrame, large: DataFrame) -> DataFrame:
+    """The entries as one ``template`` for each page of the ``large`` hosts, and as one for each other host."""
+    whole = entries.join(large, "host", "left_anti").select("host", F.lit(None).cast("long").alias("page"), "entry")
+    template = F.sort_array(F.collect_set("entry")).alias("template")
+    if large.isEmpty():
+        return whole.groupBy("host", "page").agg(template)
+    parts = join_splittable(occurrences, entries.join(large, "host", "left_semi"), ["host", "token"])
+    return whole.union(parts.select(*whole.columns)).groupBy("host", "page").agg(template)
+
+
+def _with_templates(rows: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each row with its ``template``. Its ``page`` is null where that is the whole host's."""
+    whole, parts = templates.where("page IS NULL"), templates.where("page IS NOT NULL")
+    if parts.isEmpty():
+        return join_lookup(rows.drop("page"), whole, "host")
+    # Stored apart from the parts, these two may fit a broadcast, and then the other hosts' pages aren't shuffled.
+    whole, large = materialize(whole), materialize(parts.select("host").distinct())
+    by_host = join_lookup(rows.drop("page").join(large, "host", "left_anti"), whole, "host")
+    return by_host.unionByName(join_splittable(rows.join(large, "host", "left_semi"), parts, ["host", "page"], "left"))
 
 
 def _host() -> Column:
@@ -84,6 +108,10 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name)).alias("host")
 
 
+def _page() -> Column:
+    return F.xxhash64("html").alias("page")
+
+
 def _with_classes(occurrences: DataFrame) -> DataFrame:
     """Each host's tokens with their ``class``, a digest of the occurrence vector that adds up page by page."""
     count = F.size("positions")
