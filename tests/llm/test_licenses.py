@@ -1,6 +1,7 @@
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import data_folder, tuples
 from tillstream.llm import queries
+from tillstream.llm.license_rules import SENTENCES
 from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.tables import read_documents
 
@@ -41,6 +42,29 @@ CASES = {
     None: ([], None),
 }
 
+NAMES = (
+    "MIT, Expat, ISC, zlib, _MIT_, MIT-style, Apache 2, BSD-2-Clause, new BSD, BSL-1.0, GPLv2, GPLv3, LGPL 2.1, "
+    "LGPL 3, AGPL, GFDL, MPL 2, EPL, CC0, Creative Commons Zero, Unlicense, CC BY, CC BY-SA, CC BY-ND, CC BY-NC, "
+    "CC BY-NC-SA, CC BY-NC-ND"
+).split(", ")
+CLAUSES = [
+    *MIT.split("\n *\n"),
+    *[BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME],
+    "Copyright 2020 Example Inc.",
+    "All rights reserved.",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is granted.",
+    "All advertising materials mentioning features or use of this software must display this line.",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications.",
+    "The origin of this software must not be misrepresented.",
+    "This is free and unencumbered software released into the public domain.",
+    "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software.",
+    "Apache License, Version 2.0, January 2004",
+    "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    "GNU General Public License, Version 2, June 1991",
+    "GNU General Public License, Version 3, 29 June 2007",
+    "Everyone is permitted to copy and distribute verbatim copies of this license document.",
+]
+
 
 def test_sentences_in_the_right_order_make_a_licence(spark):
     found = by_id(scan_licenses(documents(spark, CASES)))
@@ -48,6 +72,16 @@ def test_sentences_in_the_right_order_make_a_licence(spark):
     assert found[0]["sentence_ids"] == ["copyright", "all-rights", "mit-grant", "mit-notice", "as-is"]
 
 
+def test_the_keyword_screen_changes_no_result(spark, monkeypatch):
+    grants = [f"Released under, at your option, {name}." for name in NAMES]
+    docs = documents(spark, ["Released under either MIT or ISC.", "Kaffee mit Milch.", *grants, *CLAUSES])
+    screened = by_id(scan_licenses(docs))
+    monkeypatch.setattr("tillstream.llm.licenses.KEYWORDS", "")
+    assert screened == by_id(scan_licenses(docs))
+    assert [row["licenses"] for row in screened[:2]] == [["ISC", "MIT"], []]
+    assert {name for row in screened for name in row["sentence_ids"]} == set(SENTENCES)
+
+
 def test_supplied_documents_have_the_licences_of_their_notices(spark):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",

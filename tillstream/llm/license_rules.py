@@ -78,10 +78,10 @@ OTHER_TERMS = r"\blicensed under\b|\b(?:released|distributed|available) under .{
 # Matches just the sentences that one of the above does, in one search that starts only at words.
 _ANY_NAME = "|".join(naming for naming, _ in NAMED.values())
 ANY_TERMS = "(?<![^ ])(?:" + "|".join([*_CLAUSES.values(), f"{_GRANT}(?:{_ANY_NAME})", OTHER_TERMS]) + ")"
-# A raw text in which no word begins like this states no licence, and isn't split into sentences.
+# A raw text in which no word begins like this has none of the above sentences, and isn't split into any.
 KEYWORDS = (
     r"(?i)(?<![a-z])(?:(?:un)?licen[sc]|reserved|permi|unencumbered|[al]?gpl|gfdl|[em]pl|bs[dl]|apache|commons|cc"
-    r"|(?:under|by|to|of|the)\W++(?:mit|expat|isc|zlib))"
+    r"|copyright|software|reproduction|(?:mit|expat|isc|zlib)(?![a-z]))"
 )
 
 
