@@ -128,6 +128,21 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     assert offers[:2] == [("all", "x"), ("all", "y")] and len(offers) == 12
 
 
+def test_buyers_of_few_and_of_many_items_are_ranked_in_one_pass_without_a_cross_join(spark, monkeypatch, capsys):
+    materialize = recommendations.materialize
+
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", explained)
+    bought = [(str(count), str(item)) for count in (1, 20, 70) for item in range(count)]
+    sales = [(seq, at(seq), *pair, Decimal(1)) for seq, pair in enumerate(bought)]
+    assert recommendations.recommend_items(frame(spark, schemas.ITEM_TRANSACTIONS, sales)).count() == 20
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and plan.count("InArrow") == 1
+
+
 def test_the_forecast_beats_repeating_the_last_day(spark, supplied):
     truth = f"""SELECT item_id, DATE {CUTOFF} + ahead AS forecast_day,
             count(*) FILTER (arrival_ts::DATE = DATE {CUTOFF} + ahead),

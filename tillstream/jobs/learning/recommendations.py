@@ -1,14 +1,12 @@
 """Which items to offer each buyer, by matrix factorization of who has bought what."""
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.jobs.sales.reports import purchases
+from tillstream.operators.inner_products import best_items
 from tillstream.operators.ordered import OrderedRows, running_count
-from tillstream.operators.ranking import top_per_group
 from tillstream.plans.lineage import Iterations, materialize
 from tillstream.plans.sizing import shuffle_partitions
 from tillstream.sources.tables import no_rows
@@ -37,17 +35,9 @@ def recommend_items(
         als.setNumBlocks(min(shuffle_partitions(spark), 1 + size["pairs"] // _PAIRS_PER_BLOCK))
         model = als.fit(bought.withColumn("rating", F.lit(1.0)))
 
-        # A buyer of n items needs the best n + top. That is rounded up to a power of 4, and each power ranked at once.
-        depths = users.withColumn("depth", F.pow(4, F.floor(F.log2(F.col("count") + top) / 2) + 1).cast("int"))
-        best = [
-            model.recommendForUserSubset(depths.where(F.col("depth") == depth), depth)
-            for (depth,) in depths.select("depth").distinct().collect()
-        ]
-        candidates = reduce(DataFrame.union, best).select("user", F.inline("recommendations"))
-        new = candidates.join(bought, ["user", "item"], "left_anti")
-        offers = top_per_group(new, ["user"], [F.desc("rating"), "item"], top, "rec_rank")
-        named = offers.join(users, "user").join(items, "item").withColumn("score", F.col("rating").cast("double"))
-        return materialize(named.select("user_id", "rec_rank", "item_id", "score"))
+        offers = best_items(model.userFactors, model.itemFactors, bought, top).withColumnRenamed("rank", "rec_rank")
+        named = offers.join(users, "user").join(items, "item")
+        return materialize(named.select("user_id", "rec_rank", "item_id", F.col("score").cast("double")))
 
 
 def _numbered(pairs: DataFrame, name: str) -> DataFrame:
