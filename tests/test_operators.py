@@ -170,6 +170,17 @@ def test_random_walk_scores_solve_the_walks_equations(spark, broadcast_limit):
     assert [score for _, score in tuples(scores)] == pytest.approx(exact / exact.sum(), rel=2e-7)
 
 
+def test_random_walk_scores_stay_exact_when_a_hubs_edges_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_MOVES_PER_SALT", 4)
+    edges = [(0, leaf, leaf) for leaf in range(1, 30)] + [(leaf, 0, 1) for leaf in range(1, 20)]
+    moves = np.zeros((30, 30))
+    moves[:, 0], moves[0, 1:20] = np.arange(30) / sum(range(30)), 1
+    exact = np.linalg.solve(np.eye(30) - 0.2 * moves, np.ones(30))
+    nodes, weighted = spark.range(30).toDF("node"), frame(spark, "src long, dst long, weight int", edges)
+    scores = graph.random_walk_scores(nodes, weighted, damping=0.2)
+    assert [score for _, score in tuples(scores)] == pytest.approx(exact / exact.sum(), rel=2e-7)
+
+
 @pytest.mark.parametrize("min_count", [1, 3])
 def test_frequent_pairs_are_exact_when_large_baskets_are_set_aside(spark, min_count):
     rng = random.Random(6)

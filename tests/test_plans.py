@@ -16,6 +16,7 @@ from tillstream.jobs.sales import queries as sales
 from tillstream.jobs.sales.addresses import join_within_batches
 from tillstream.jobs.sessions import queries as sessions
 from tillstream.jobs.topics import queries as topics
+from tillstream.operators.graph import random_walk_scores
 from tillstream.operators.ordered import MIN_PART_ROWS
 from tillstream.operators.pairs import frequent_pairs
 from tillstream.plans import lineage
@@ -97,6 +98,29 @@ def test_candidate_pairs_are_never_written(spark, tmp_path, monkeypatch):
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 4 * 200
 
 
+def test_the_steps_of_a_random_walk_never_shuffle_the_edges(spark, monkeypatch):
+    shuffled, save = [], lineage.Iterations.save
+
+    def note_shuffled_columns(plan):
+        if "Exchange" in plan.nodeName():
+            shuffled.extend(plan.schema().fieldNames())
+        for child in range(plan.children().size()):
+            note_shuffled_columns(plan.children().apply(child))
+
+    def recorded(iterations, rows, **measures):
+        if "mass_before" in rows.columns:
+            note_shuffled_columns(rows._jdf.queryExecution().executedPlan().executedPlan())
+        return save(iterations, rows, **measures)
+
+    monkeypatch.setattr(lineage.Iterations, "save", recorded)
+    edges = spark.range(200).selectExpr("id % 20 AS src", "id DIV 20 AS dst", "1 AS weight")
+    cached = set(spark._jsc.getPersistentRDDs())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        random_walk_scores(spark.range(20).toDF("node"), edges)
+    assert "mass" in shuffled and "share" not in shuffled
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
 def test_processed_ids_are_read_once_for_all_increments(spark, output, monkeypatch):
     labels, read = [], AppendTable.read
 

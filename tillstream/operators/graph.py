@@ -5,6 +5,8 @@ skewed keys. Each loop runs until it has converged and stores its state in the s
 """
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from tillstream.operators.lookup import join_splittable
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans.lineage import Iterations, materialize
-from tillstream.plans.sizing import fits_broadcast
 
 _WALK_STEPS_PER_SAVE = 4
+_MOVES_PER_SALT = 20_000
+_MOST_MOVES_PER_PARTITION = 2_000_000
 _PASSES_BEFORE_SHORTCUTS = 8
 # Lengths would double without end around a cycle that nothing leads into.
 _LONGEST_SHORTCUT = 2**24
@@ -106,18 +109,17 @@ def random_walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85
     numbered = iterations.keep(nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node")))
     moves = iterations.keep(_numbered_moves(numbered, edges, damping))
     loops = moves.where(F.col("jumping").isNotNull())
-    start = loops.select(F.col("src").alias("node"), F.lit(1.0).alias("mass"), "jumping")
+    start = loops.select(F.col("src").alias("node"), F.lit(1.0).alias("mass"), "jumping", "salts")
 
     # The mass that jumps is spread evenly. Using a slightly old figure for it only changes the scale of the limit.
     sums = {"jump": F.avg(F.col("mass") * F.col("jumping")), "total": F.sum("mass")}
     state, measures = iterations.save(start, **sums, change=F.max("mass"))
-    while (measures["change"] or 0) > tolerance:
-        # Every state has one row per node, so the sizes of what is stored hold for the steps in between.
-        is_small = fits_broadcast(numbered) and fits_broadcast(state)
-        for _ in range(_WALK_STEPS_PER_SAVE):
-            state = _walk_step(state, moves, measures["jump"], is_small)
-        change = F.max(F.abs(F.col("mass_before") / F.col("mass") - 1))
-        state, measures = iterations.save(state, **sums, change=change)
+    with _held_by_source(moves) as (held, partitions):
+        while (measures["change"] or 0) > tolerance:
+            for _ in range(_WALK_STEPS_PER_SAVE):
+                state = _walk_step(state, held, measures["jump"], partitions)
+            change = F.max(F.abs(F.col("mass_before") / F.col("mass") - 1))
+            state, measures = iterations.save(state, **sums, change=change)
     score = (F.col("mass") / F.lit(measures["total"])).alias("score")
     return state.join(numbered, "node").select(F.col("name").alias("node"), score)
 
@@ -125,27 +127,49 @@ def random_walk_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85
 def _numbered_moves(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The edges with the ``share`` of their source's mass that they carry, and one empty loop per node.
 
-    The loops keep every node in each step's aggregation without a second join. They alone have ``jumping``, the
-    share of the node's mass that follows no edge.
+    The edges that leave a hub are divided by ``salt``. The loops keep every node in each step's aggregation without
+    a second join. They alone have ``jumping``, the share of the node's mass that follows no edge, and its number of
+    ``salts``.
     """
-    leaving = edges.groupBy(F.col("src").alias("name")).agg(F.sum("weight").alias("leaving"))
+    leaving = edges.groupBy(F.col("src").alias("name")).agg(
+        F.sum("weight").alias("leaving"), F.ceil(F.count("*") / _MOVES_PER_SALT).cast("int").alias("salts")
+    )
     sources = numbered.join(leaving, "name", "left")
+    share, salt = damping * F.col("weight") / F.col("leaving"), F.pmod(F.hash("to"), "salts")
     moves = (
-        join_splittable(edges, sources.toDF("src", "from", "leaving"), ["src"])
+        join_splittable(edges, sources.toDF("src", "from", "leaving", "salts"), ["src"])
         .join(numbered.toDF("dst", "to"), "dst")
-        .select("from", "to", damping * F.col("weight") / F.col("leaving"), F.lit(None))
+        .select("from", "to", share, salt, F.lit(None), F.lit(None))
     )
-    loops = sources.select("node", "node", F.lit(0.0), F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping))
-    return moves.union(loops).toDF("src", "dst", "share", "jumping")
-
-
-def _walk_step(state: DataFrame, moves: DataFrame, jump: float, is_small: bool) -> DataFrame:
-    masses = state.select(F.col("node").alias("src"), "mass")
-    loaded = moves.join(F.broadcast(masses), "src") if is_small else join_splittable(moves, masses, ["src"])
+    jumping = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping)
+    loops = sources.select("node", "node", F.lit(0.0), F.lit(0), jumping, F.coalesce("salts", F.lit(1)))
+    return moves.union(loops).toDF("src", "dst", "share", "salt", "jumping", "salts")
+
+
+@contextmanager
+def _held_by_source(moves: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The stored moves, cached in partitions by ``src`` and ``salt`` so that no step shuffles them, and how many."""
+    count, cores = moves.count(), moves.sparkSession.sparkContext.defaultParallelism
+    # Spark would shuffle a single partition again for the join.
+    partitions = max(2, min(cores, count // _MOVES_PER_SALT), 1 + count // _MOST_MOVES_PER_PARTITION)
+    held = moves.repartition(partitions, "src", "salt").persist()
+    try:
+        # The planner learns a cache's partitioning only once it is filled.
+        held.count()
+        yield held, partitions
+    finally:
+        held.unpersist()
+
+
+def _walk_step(state: DataFrame, moves: DataFrame, jump: float, partitions: int) -> DataFrame:
+    salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    masses = state.select(F.col("node").alias("src"), salt, "mass").repartition(partitions, "src", "salt")
+    loaded = moves.join(masses.hint("shuffle_hash"), ["src", "salt"])
     return loaded.groupBy(F.col("dst").alias("node")).agg(
         (F.sum(F.col("mass") * F.col("share")) + jump).alias("mass"),
         F.max(F.when(F.col("jumping").isNotNull(), F.col("mass"))).alias("mass_before"),
         F.max("jumping").alias("jumping"),
+        F.max("salts").alias("salts"),
     )
 
 
