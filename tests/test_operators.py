@@ -120,6 +120,22 @@ def test_spacing_follows_a_long_chain_of_kept_rows(spark):
         assert tuples(keep_spaced(with_copies, "id", 10, iterations)) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("arrivals", "kept"),
+    [
+        pytest.param([], [], id="no rows"),
+        pytest.param([(None, 0), (None, 5), (None, 50), (1, 5), (1, 50)], [0, 3, 4], id="null keys"),
+        pytest.param([(1, 0), (1, None), (1, None), (1, 50), (2, None)], [1, 4], id="null times"),
+        pytest.param([(1, 0), (1, 0), (1, 10), (1, 10), (2, 10)], [0, 2, 4], id="equal times"),
+    ],
+)
+def test_spacing_of_odd_rows_that_all_come_twice(spark, arrivals, kept):
+    rows = [(key, seq, None if second is None else at(second), None) for seq, (key, second) in enumerate(arrivals)]
+    twice = frame(spark, "id int, seq bigint, arrival_ts timestamp, text string", rows * 2)
+    with Iterations() as iterations:
+        assert tuples(keep_spaced(twice, "id", 10, iterations)) == [rows[seq] for seq in kept]
+
+
 def test_components_span_long_chains_and_hubs(spark):
     names = random.Random(3).sample([f"n{number}" for number in range(400)], 400)
     chain, star = names[:300], names[300:]

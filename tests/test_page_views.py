@@ -114,6 +114,22 @@ def test_an_id_is_forgotten_exactly_ten_minutes_after_it_was_kept(spark, source,
     assert tuples(streams.kept_views(spark, output).read(), "arrival_ts") == [(at(0),), (at(600),), (at(1200),)]
 
 
+def test_only_views_that_a_memory_can_reach_are_looked_up(spark, source, output, run, drain, monkeypatch):
+    asked, lookup = [], KeyedTable.lookup
+
+    def recorded(memory, wanted, before):
+        asked.append(tuples(wanted, "page_view_id"))
+        return lookup(memory, wanted, before)
+
+    monkeypatch.setattr(KeyedTable, "lookup", recorded)
+    arrivals = [(1, 1.999999), (2, 1.999999), (3, 2), (None, 3), (1, 601.999998), (1, 602), (2, 602)]
+    views = numbered([view(view_id, None, arrived=second, user=None) for view_id, second in arrivals])
+    for rows, how in [(views[:3], run), (views[3:] * 2, drain)]:
+        wait_for(streams.start_expiring_dedup(spark, deliver(source, schemas.PAGE_VIEWS, rows), output, how))
+    assert tuples(streams.kept_views(spark, output).read()) == views[:3] + views[5:]
+    assert asked == [[], [(1,), (1,), (3,)]]
+
+
 def test_a_wrong_clock_is_set_aside_and_does_not_close_others_windows(spark, source, output, run, drain):
     views = numbered([view(1), view(2, happened=10**8), *[view(3, arrived=600)] * 2, view(4, arrived=601)])
     for rows, how in [(views[:2], run), (views[2:], drain)]:

@@ -19,6 +19,7 @@ from tillstream.jobs.topics import queries as topics
 from tillstream.operators.graph import random_walk_scores
 from tillstream.operators.ordered import MIN_PART_ROWS
 from tillstream.operators.pairs import frequent_pairs
+from tillstream.operators.spacing import keep_spaced
 from tillstream.plans import lineage
 from tillstream.sources.stored import AppendTable
 from tillstream.sources.tables import read_table, stream_files
@@ -31,6 +32,12 @@ def final_plan(result):
     return execution.executedPlan().executedPlan().toString()
 
 
+def shuffled_types(plan):
+    """The row types of all shuffles in a physical plan, as one text."""
+    below = "".join(shuffled_types(plan.children().apply(child)) for child in range(plan.children().size()))
+    return below + (plan.schema().catalogString() if plan.nodeName() == "Exchange" else "")
+
+
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(query):
@@ -98,6 +105,18 @@ def test_candidate_pairs_are_never_written(spark, tmp_path, monkeypatch):
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 4 * 200
 
 
+def test_spacing_stores_only_the_times_of_repeats_and_shuffles_whole_rows_once(spark, tmp_path, monkeypatch):
+    folders = (f"{tmp_path}/{number}" for number in itertools.count())
+    monkeypatch.setattr(lineage, "work_folder", lambda *_: next(folders))
+    views = frame(spark, schemas.PAGE_VIEWS, [(n, at(n), n % 997, "ann", "/", at(0)) for n in range(1000)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), lineage.Iterations() as iterations:
+        kept = keep_spaced(views, "page_view_id", 10, iterations)
+        assert kept.count() == 1000
+        assert shuffled_types(kept._jdf.queryExecution().executedPlan().executedPlan()).count("url:") == 1
+        stored = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert sum(file.num_rows for file in stored) < 30 and not any("url" in file.schema.names for file in stored)
+
+
 def test_the_steps_of_a_random_walk_never_shuffle_the_edges(spark, monkeypatch):
     shuffled, save = [], lineage.Iterations.save
 

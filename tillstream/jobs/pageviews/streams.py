@@ -82,15 +82,18 @@ def start_expiring_dedup(
     kept_table = kept_views(spark, output)
 
     def deduplicate(batch: MicroBatch) -> None:
-        views, _, clock, _ = whole_batches.release(batch, batch.rows)
+        views, since, clock, _ = whole_batches.release(batch, batch.rows)
+        # All remembered views arrived before the last release, so they have expired for any view but these.
+        within_reach = views.where(F.col("arrival_ts") < plus_seconds(since, memory_seconds))
+        remembered = batch.cache(memory.lookup(within_reach, before=batch.label))
         # A remembered id enters as a row without a seq. As its id's first row it is kept, and is removed again.
-        with_memory = views.unionByName(memory.lookup(views, before=batch.label), allowMissingColumns=True)
+        with_memory = views.unionByName(remembered, allowMissingColumns=True)
         with Iterations() as iterations:
             kept = keep_spaced(with_memory, "page_view_id", memory_seconds, iterations).where(F.col("seq").isNotNull())
             kept_table.append(kept, batch.label)
-            is_remembered = plus_seconds("arrival_ts", memory_seconds) > clock
-            latest = kept.where(is_remembered).groupBy("page_view_id").agg(F.max("arrival_ts").alias("arrival_ts"))
-            memory.upsert(latest, batch.label, keep=is_remembered)
+            # An id's kept views are too far apart for two of them to be remembered.
+            is_remembered = F.col("arrival_ts") > plus_seconds(clock, -memory_seconds)
+            memory.upsert(kept.where(is_remembered), batch.label, keep=is_remembered)
 
     views = run.read_records(spark, source, schemas.PAGE_VIEWS).where(F.col("page_view_id").isNotNull())
     return whole_batches.start(views, deduplicate)

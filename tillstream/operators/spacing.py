@@ -1,50 +1,63 @@
 """Thinning each key's rows so that those kept are a minimum time apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import plus_seconds
 from tillstream.operators.asof import join_as_of
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans.lineage import Iterations
-from tillstream.schemas import ARRIVAL_ORDER
 
 
 def keep_spaced(rows: DataFrame, key: str, seconds: int, iterations: Iterations) -> DataFrame:
     """Keep each key's first row in arrival order, and every row at least ``seconds`` after the last one kept.
 
-    One aggregation settles the keys whose rows all lie within ``seconds``, which are nearly all. For the others
-    each choice depends on the one before. Rather than walk that chain in one task, every row points to the row
-    that would be kept after it, and the pointers are doubled, so a chain of n rows takes log2(n) joins.
-    The result reads from ``iterations``.
+    What to drop is decided on keys and arrival times alone, so whole rows are shuffled once and never stored.
+    A key's repeats within ``seconds`` of its first row just go. For later ones each choice depends on the one
+    before. Rather than walk that chain in one task, every row points to the row that would be kept after it, and the
+    pointers are doubled, so a chain of n rows takes log2(n) joins. Of the rows without a key only the first is kept.
+    The result reads from ``rows`` and ``iterations``.
     """
-    others = [name for name in rows.columns if name not in (key, *ARRIVAL_ORDER)]
-    spans = iterations.keep(
-        rows.groupBy(key).agg(
-            F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first"), F.max("arrival_ts").alias("last_ts")
-        )
-    )
-    firsts = spans.select(key, "first.*")
-    # Stored, so that Spark knows how few they are and needn't shuffle all rows to find theirs.
-    returning = iterations.keep(spans.where(F.col("last_ts") >= plus_seconds("first.arrival_ts", seconds)))
-    if returning.isEmpty():
-        return firsts.select(*rows.columns)
+    found = Observation()
+    counts = [F.count_if("is_candidate").alias("candidates"), F.count_if(F.isnull(key)).alias("null_keys")]
+    dropped = times = iterations.keep(_times_in_doubt(rows, key, seconds).observe(found, *counts))
+    if found.get["candidates"]:
+        dropped = times.join(_follow_chains(times, key, seconds, iterations), [key, "arrival_ts"], "left_anti")
+
+    dropped = dropped.select(F.col(key).alias("_key"), F.col("arrival_ts").alias("_at"))
+    # Only a join on plain equality can make do with the shuffle of the aggregation before it.
+    same_key = F.equal_null(key, "_key") if found.get["null_keys"] else F.col(key) == F.col("_key")
+    arrivals = first_per_key(rows, [key, "arrival_ts"], ["seq"])
+    return arrivals.join(dropped, same_key & (F.col("arrival_ts") == F.col("_at")), "left_anti")
+
+
+def _times_in_doubt(rows: DataFrame, key: str, seconds: int) -> DataFrame:
+    """The distinct arrival times of each key that go unless its chain reaches them.
 
-    later = rows.join(returning.select(key, plus_seconds("first.arrival_ts", seconds).alias("_free_from")), key)
-    later = later.where(F.col("arrival_ts") >= F.col("_free_from")).drop("_free_from")
-    candidates = iterations.keep(first_per_key(later, [key, "arrival_ts"], ["seq"]))
-    kept = _follow_chains(returning.select(key, "first.*"), candidates, key, seconds, iterations)
-    return firsts.unionByName(candidates.join(kept, [key, "arrival_ts"], "left_semi")).select(*rows.columns)
+    These are all but its first, and ``is_candidate`` marks those at least ``seconds`` later. If there are any,
+    the first is listed too, as ``is_start``. A null time comes before all others, and no chain starts from it.
+    """
+    first_ts = F.when(F.every(F.isnotnull("arrival_ts")), F.min("arrival_ts"))
+    spans = rows.groupBy(F.col(key).alias("_key")).agg(first_ts.alias("first_ts"), F.max("arrival_ts").alias("last_ts"))
+    repeated = spans.where(~F.equal_null("first_ts", "last_ts"))
+    free_from = F.when(F.isnotnull(key), plus_seconds("first_ts", seconds))
+    is_start, is_candidate = F.equal_null("arrival_ts", "first_ts"), F.col("arrival_ts") >= free_from
+    return (
+        rows.select(key, "arrival_ts")
+        .join(repeated, F.equal_null(key, "_key"))
+        .where(~is_start | (F.col("last_ts") >= free_from))
+        .select(key, "arrival_ts", is_start.alias("is_start"), is_candidate.alias("is_candidate"))
+        .distinct()
+    )
 
 
-def _follow_chains(
-    starts: DataFrame, candidates: DataFrame, key: str, seconds: int, iterations: Iterations
-) -> DataFrame:
-    """The key and arrival time of all rows that are reached from ``starts``."""
-    targets = candidates.select(key, *ARRIVAL_ORDER)
-    nodes = starts.select(key, *ARRIVAL_ORDER, F.lit(True).alias("kept")).unionByName(
-        targets.withColumn("kept", F.lit(False))
+def _follow_chains(times: DataFrame, key: str, seconds: int, iterations: Iterations) -> DataFrame:
+    """The key and arrival time of the starts, and of all candidates that are reached from them."""
+    # A key's times are distinct, so seq has no ties to break.
+    nodes = times.where("is_start OR is_candidate").select(
+        key, "arrival_ts", F.lit(0).alias("seq"), F.col("is_start").alias("kept")
     )
+    targets = nodes.where("NOT kept").drop("kept")
     expiries = nodes.withColumns({"at": F.col("arrival_ts"), "arrival_ts": plus_seconds("arrival_ts", seconds)})
     pointers = join_as_of(expiries, targets, key, "arrival_ts", "seq", forward=True).select(
         key, "at", "kept", F.col("match.arrival_ts").alias("next")
