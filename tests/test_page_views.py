@@ -14,7 +14,7 @@ from tillstream import schemas
 from tillstream.jobs.pageviews import cleaning, journeys, ledger, queries, sql, streams
 from tillstream.jobs.pageviews.cleaning_stream import read_cleaned_views, start_page_view_cleaning
 from tillstream.sources.stored import KeyedTable, read_snapshot
-from tillstream.streaming.run import Mode, wait_for
+from tillstream.streaming.run import Mode, StreamRun, wait_for
 from tillstream.streaming.sinks import Quarantine
 
 
@@ -149,6 +149,28 @@ def test_each_view_is_counted_or_set_aside_however_late_its_delivery_and_even_be
     assert tuples(streams.off_time_views(spark, output).read(), "page_view_id", "timing") == [(2, "delayed")]
 
 
+def test_counting_by_event_time_caches_only_what_it_writes(spark, source, output, run, drain, monkeypatch):
+    cached, start = [], StreamRun.start
+
+    def recorded(how, stream, handle, **options):
+        def count_and_handle(batch):
+            cached.append(batch.rows.count())
+            handle(batch)
+
+        return start(how, stream, count_and_handle, **options)
+
+    monkeypatch.setattr(StreamRun, "start", recorded)
+    skipped = [view(None), view(4, None), view(5, user=None), view(6, "/bot", arrived=601)]
+    views = numbered([view(1, arrived=601), view(2), view(2), view(3, ""), *skipped])
+    for rows, how in [(views * 2, run), ([], drain)]:
+        wait_for(streams.start_event_time_url_counts(spark, deliver(source, schemas.PAGE_VIEWS, rows), output, how))
+    counts, set_aside = streams.url_counts(spark, output), streams.off_time_views(spark, output)
+    assert tuples(counts.read()) == [(at(0), "", 1), (at(0), "/", 1)]
+    assert tuples(set_aside.read()) == [(*views[0], "late")] * 2
+    # Two late copies, two distinct views, and no write without rows.
+    assert sum(cached) == 4 and len(counts.labels()) == len(set_aside.labels()) == 1
+
+
 def test_counters_survive_a_stop_between_the_two_writes_and_another_grouping(spark, output, monkeypatch):
     days = [view(1, "/bot"), view(2), view(1, arrived=86_400), view(3, arrived=86_400), view(4, arrived=200_000)]
 

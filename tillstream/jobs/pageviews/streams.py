event_time_url_counts_stream: cache and scan only what is written

Symptom: Each micro-batch cached all its views and scanned them for both output tables, even with nothing to write to one of them.
Evidence: For 1.6M page views, 12 cache scans read 7,170,301 rows, although only 58,233 views are set aside; four of the eight writes were empty.
Fix: Drop the on-time views before the cache (new option "needed" of StreamRun.start; watermark_before now takes a session and a batch number), and write a table only if a view was set aside or a window has closed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1229 -> 996 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 3.69 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4128 -> 3375 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 53.70 -> 25.22 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1120 -> 977 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 3.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,6 @@
 """Streaming jobs over typed page views: the order check, expiring deduplication, and counts by event time."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -120,23 +120,37 @@ def start_event_time_url_counts(
     )
     views = run.read_records(spark, source, schemas.PAGE_VIEWS).where(cleaning.is_complete())
     views = cleaning.drop_bots(views).withColumn("timing", timing)
-    is_on_time = F.col("timing").isNull()
     shift = -(-_BEFORE_THE_EPOCH // window_seconds) * window_seconds
     # The run's signals move the watermark like views without a URL.
     signals = run.signals(spark).stream().select(F.timestamp_micros("micros").alias("event_time"))
-    timed = views.where(is_on_time).unionByName(signals, allowMissingColumns=True)
+    timed = views.where(F.isnull("timing")).unionByName(signals, allowMissingColumns=True)
     delay = run.lateness_seconds + max_late_seconds + max_early_seconds
     timed = timed.withColumn("shifted", plus_seconds("event_time", shift)).withWatermark("shifted", f"{delay} seconds")
     # Unlike dropDuplicates, an aggregation merges a view's copies before the shuffle, and gives out whole windows.
     distinct_views = timed.groupBy(F.window("shifted", f"{window_seconds} seconds"), "url", "page_view_id").count()
+    # Without the count, Spark would prune it from the state and refuse the checkpoints that have it.
+    closed = distinct_views.select(plus_seconds("window.start", -shift).alias("window_start"), "url", "count")
     counts_table, off_time_table = url_counts(spark, output), off_time_views(spark, output)
 
-    def store(batch: MicroBatch) -> None:
+    def verdict(number: int) -> Column:
         closes_at = F.unix_millis(plus_seconds(interval_start("event_time", window_seconds), window_seconds + shift))
-        verdict = F.coalesce("timing", F.when(closes_at <= run.watermark_before(batch), "delayed"))
-        batch.write_meanwhile(off_time_table.append, batch.rows.withColumn("timing", verdict).where(~is_on_time))
-        closed = batch.rows.where(F.col("window").isNotNull() & F.col("url").isNotNull())
-        windows = closed.groupBy(plus_seconds("window.start", -shift).alias("window_start"), "url")
-        counts_table.append(windows.agg(F.count("*").alias("view_count")), batch.label)
+        return F.coalesce("timing", F.when(closes_at <= run.watermark_before(spark, number), "delayed"))
+
+    def is_written(number: int) -> Column:
+        return F.isnotnull("window_start") | F.isnotnull(verdict(number))
 
-    return run.start(distinct_views.unionByName(views, allowMissingColumns=True), store, when_idle=lambda: False)
+    def first_open_window(number: int) -> int:
+        return run.watermark_before(spark, number) // (1000 * window_seconds)
+
+    def store(batch: MicroBatch) -> None:
+        # Only the views that are set aside have an arrival time.
+        if batch.oldest is not None:
+            set_aside = batch.rows.where(F.isnull("window_start")).withColumn("timing", verdict(batch.number))
+            batch.write_meanwhile(off_time_table.append, set_aside)
+        if first_open_window(batch.number + 1) > first_open_window(batch.number):
+            windows = batch.rows.where(F.isnotnull("window_start") & F.isnotnull("url")).groupBy("window_start", "url")
+            counts_table.append(windows.agg(F.count("*").alias("view_count")), batch.label)
+
+    # The aggregation can't hand over the views that it drops, so they also come in beside it.
+    stream = closed.unionByName(views, allowMissingColumns=True)
+    return run.start(stream, store, when_idle=lambda: False, needed=is_written)

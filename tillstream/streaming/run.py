@@ -12,7 +12,7 @@ from datetime import datetime
 from enum import StrEnum
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,11 +151,11 @@ class StreamRun:
         """The run's ticks and its end."""
         return Signals(spark, f"{self.checkpoint}/{_SIGNALS_FOLDER}")
 
-    def watermark_before(self, batch: MicroBatch) -> int:
+    def watermark_before(self, spark: SparkSession, number: int) -> int:
         """The epoch millisecond up to which Spark had closed windows before a micro-batch, and so drops its rows."""
-        if batch.number == 0:
+        if number == 0:
             return 0
-        planned = Location(batch.rows.sparkSession, f"{self.checkpoint}/query/offsets/{batch.number - 1}")
+        planned = Location(spark, f"{self.checkpoint}/query/offsets/{number - 1}")
         return json.loads(planned.read_text().splitlines()[1])["batchWatermarkMs"]
 
     def start(
@@ -165,11 +165,14 @@ class StreamRun:
         batch_seconds: int = BATCH_SECONDS,
         output_mode: str = "append",
         when_idle: Callable[[], bool] | None = None,
+        needed: Callable[[int], Column] | None = None,
     ) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch that has rows, and with the last one of a drained run.
 
         A job that goes by the clock passes ``when_idle``. Run live, it is then called at each interval for which
         that returns true, with or without rows. A drain under a rate limit returns only once it has caught up.
+
+        ``needed`` turns a micro-batch's number into a condition on its rows. The others go before they are cached.
         """
         interval = batch_seconds if self.trigger_seconds is None else self.trigger_seconds
         spark = configure(stream.sparkSession, LIVE_DEFAULTS if self.mode == Mode.LIVE and interval > 0 else None)
@@ -182,6 +185,8 @@ class StreamRun:
                 signals.tick(_last_idle_time(started) if self._is_rate_limited() else time.time())
 
         def each(rows: DataFrame, number: int) -> None:
+            if needed is not None:
+                rows = rows.where(F.isnotnull(_SIGNAL) | needed(number))
             _handle_micro_batch(handle, when_idle, rows, number, identity)
             if self.after_batch is not None:
                 self.after_batch()
