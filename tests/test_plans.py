@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, data_folder, deliver, frame, settings, tuples
+from tests.support import at, data_folder, deliver, frame, messages, settings, tuples
 from tillstream import schemas
+from tillstream.jobs.pageviews import cleaning
 from tillstream.jobs.pageviews import queries as pageviews
+from tillstream.jobs.pageviews.cleaning_stream import read_cleaned_views, start_page_view_cleaning
 from tillstream.jobs.pageviews.ledger import merge_url_counters
 from tillstream.jobs.payments import queries as payments
 from tillstream.jobs.payments.screening import drop_blocked
@@ -21,8 +23,10 @@ from tillstream.operators.ordered import MIN_PART_ROWS
 from tillstream.operators.pairs import frequent_pairs
 from tillstream.operators.spacing import keep_spaced
 from tillstream.plans import lineage
-from tillstream.sources.stored import AppendTable
+from tillstream.sources.stored import AppendTable, KeyedTable
 from tillstream.sources.tables import read_table, stream_files
+from tillstream.streaming.run import wait_for
+from tillstream.streaming.sinks import Quarantine
 
 
 def final_plan(result):
@@ -157,6 +161,33 @@ def test_a_message_is_parsed_once(plan_of):
     assert plan_of(topics.json_decode).count("from_json(ArrayType") == 1
 
 
+def test_a_warm_start_on_odd_rows_prunes_history_and_finds_its_urls_once(spark, source, output, drain, monkeypatch):
+    shuffled, asked, first_views, lookup = [], [], cleaning.first_views, KeyedTable.lookup
+
+    def recorded_first_views(views):
+        shuffled.extend(views.columns)
+        return first_views(views)
+
+    def recorded_lookup(counters, wanted, before):
+        asked.append((wanted.is_cached, tuples(wanted)))
+        return lookup(counters, wanted, before)
+
+    monkeypatch.setattr(cleaning, "first_views", recorded_first_views)
+    monkeypatch.setattr(KeyedTable, "lookup", recorded_lookup)
+    # Views and broken messages are made up for the test.
+    stored = [(1, "ann", "/"), (1, "ann", "/copy"), (2, "ann", "/bot"), (3, None, "/"), (None, "ann", "/")]
+    history = frame(spark, schemas.PAGE_VIEWS, [(seq, at(0), *view, at(0)) for seq, view in enumerate(stored)] * 2)
+    view = {"userId": "ann", "url": "/", "eventTime": at(0).isoformat()}
+    invalid = [None, "", "{", view, view | {"pageViewId": 4, "url": None}]
+    log = messages("page_views", invalid + [view | {"pageViewId": number} for number in (1, 2, 3, 3, 4)])
+    folder = deliver(source, schemas.TOPIC_MESSAGES, log)
+    wait_for(start_page_view_cleaning(spark, folder, output, drain, history=history))
+    assert tuples(read_cleaned_views(spark, output), "page_view_id", "views_counter") == [(3, 2), (4, 3)]
+    assert tuples(Quarantine(spark, output).table.read(), "msg_offset") == list(zip(range(len(invalid))))
+    assert "url" in shuffled and "event_time" not in shuffled
+    assert asked == [(True, [("/",)])]
+
+
 def test_filters_and_column_choice_reach_the_scan(plan_of):
     plan = plan_of(payments.payment_amount_outliers)
     assert "GreaterThan(amount,0.0000)" in plan and "to_user_id" not in plan

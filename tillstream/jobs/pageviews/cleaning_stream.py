@@ -52,14 +52,16 @@ def start_page_view_cleaning(
         rows = quarantine.sift(batch).select("arrival_ts", "seq", *cleaning.VIEW_FIELDS, "is_new")
         views = cleaning.drop_bots(whole_batches.release(batch, rows, merge=_first_views_of_new_ids).rows)
         views = cleaning.with_cleaning_order(views)
-        numbered = cleaning.number_views(views, counters.lookup(views, before=batch.label), guide=views)
+        # A lookup uses its keys once for each of the table's versions.
+        urls = batch.cache(views.select("url").distinct())
+        numbered = cleaning.number_views(views, counters.lookup(urls, before=batch.label), guide=views)
         counted = batch.cache(numbered.select(*cleaning.VIEW_FIELDS, "views_counter"))
-        reached = counted.groupBy("url").agg(F.max("views_counter").alias("views_counter"))
-        batch.write_meanwhile(counters.upsert, reached)
         if sink is None:
             write_avro(as_avro_records(counted), batch.label)
         else:
             sink(counted, batch.label)
+        # Side by side, both writes would find the cache empty and number the views.
+        counters.upsert(counted.groupBy("url").agg(F.max("views_counter").alias("views_counter")), batch.label)
 
     stream = decoded.unionByName(_new_ids(valid_records(decoded), earlier_ids), allowMissingColumns=True)
     return whole_batches.start(stream, clean, output_mode="update")
@@ -78,7 +80,7 @@ def _load_history(
     if history is not None and not folder.exists():
         if run.has_started(spark):
             raise ValueError("history can be loaded only before a run's first batch")
-        firsts = cleaning.first_views(cleaning.usable_views(history, batch_seconds))
+        firsts = cleaning.first_views(cleaning.usable_views(history, batch_seconds).drop("event_time"))
         folder.create_once(firsts.select("page_view_id", "url").write.parquet)
     if not folder.exists():
         return None
