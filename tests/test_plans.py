@@ -169,7 +169,7 @@ def test_a_warm_start_on_odd_rows_prunes_history_and_finds_its_urls_once(spark,
         return first_views(views)
 
     def recorded_lookup(counters, wanted, before):
-        asked.append((wanted.is_cached, tuples(wanted)))
+        asked.append((wanted.is_cached, tuples(wanted, "url")))
         return lookup(counters, wanted, before)
 
     monkeypatch.setattr(cleaning, "first_views", recorded_first_views)
